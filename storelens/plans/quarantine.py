@@ -67,7 +67,7 @@ class HeldSales:
         )
         self.accepted.write_partition(change, lines.where(_BOTH_KNOWN))
         still_held = lines.where(f"NOT ({_BOTH_KNOWN})")
-        self.held.revise(change, still_held, self.held.partitions_of(waiting))
+        self.held.revise(change, still_held, clear=self.held.partitions_of(waiting))
 
     def ever_held(self) -> DataFrame:
         """Every line that was held, with what it lacked at first and whether it still waits."""

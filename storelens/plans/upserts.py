@@ -133,8 +133,8 @@ def _upsert(table: RevisableTable, batch: str, rows: DataFrame, keys: Sequence[s
         stored = table.read(arriving if "date_id" in keys else None).select(*keys, "month")
         hit = lookup(stored, winners.select(*keys), keys, "left_semi").distinct()
         with staged(hit) as replaced:
-            months = sorted({*arriving, *table.partitions_of(replaced)})
+            vacated = sorted(set(table.partitions_of(replaced)).difference(arriving))
             updated = replaced.select(*keys).distinct().withColumn("action", F.lit("UPDATED"))
-            kept = lookup(table.read(months), updated, keys, "left_anti")
+            kept = lookup(table.read(arriving + vacated), updated, keys, "left_anti")
             new = winners.join(updated, list(keys), "left").fillna({"action": "INSERTED"})
-            table.revise(batch, kept.unionByName(new), months)
+            table.revise(batch, kept.unionByName(new), clear=vacated)

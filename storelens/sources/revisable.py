@@ -27,7 +27,7 @@ class RevisableTable:
     """A Parquet folder with a declared schema, and a journal beside it in ``path.journal``.
 
     ``partition`` names a column of the schema with few, non-null values, such as a month. A
-    revision rewrites only the partitions that it names, or the whole table if there are none.
+    revision rewrites only the partitions that it touches, or the whole of an unpartitioned table.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
@@ -81,11 +81,14 @@ class RevisableTable:
         writer = cast_to(rows, stored).write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{self.partition}={value}", "overwrite", list(subfolders))
 
-    def revise(self, change: str, rows: DataFrame, partitions: Sequence = ()) -> None:
-        """After ``begin``, replace some partitions with rows that may derive from the table."""
+    def revise(self, change: str, rows: DataFrame, clear: Sequence = ()) -> None:
+        """After ``begin``, let rows that may derive from the table replace their partitions.
+
+        The partitions in ``clear`` are replaced too, even if no row is left in them.
+        """
         draft = OwnFolder(self.spark, str(self._journal), "draft")
         cast_to(rows, self.schema).write.parquet(str(draft))
-        pending = {"change": change, "draft": draft.name, "partitions": list(partitions)}
+        pending = {"change": change, "draft": draft.name, "clear": list(clear)}
         (self._journal / "pending.json").write_text(json.dumps(pending))
         self._install(**pending)
         draft.remove()
@@ -96,16 +99,16 @@ class RevisableTable:
         """Add partial totals once: ``combine`` sums them with the partitions that they touch."""
         if self.begin(change):
             with cached(additions):
-                touched = self.partitions_of(additions)
-                both = self.read(touched).unionByName(additions, allowMissingColumns=True)
-                self.revise(change, combine(both), touched)
+                touched = self.read(self.partitions_of(additions))
+                both = touched.unionByName(additions, allowMissingColumns=True)
+                self.revise(change, combine(both))
 
-    def _install(self, change: str, draft: str, partitions: Sequence) -> None:
+    def _install(self, change: str, draft: str, clear: Sequence) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{self._journal}/{draft}")
         self._overwrite(rows)
-        # A dynamic overwrite leaves a partition alone if no row falls in it.
-        for emptied in partitions and set(partitions) - set(self.partitions_of(rows)):
-            self.write_partition(emptied, rows.limit(0))
+        if clear:
+            for emptied in set(clear).difference(self.partitions_of(rows)):
+                self.write_partition(emptied, rows.limit(0))
         self.record(change)
 
     def _overwrite(self, rows: DataFrame) -> None:

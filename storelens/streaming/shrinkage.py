@@ -60,11 +60,13 @@ class ShrinkageAlerts:
         first = additions.agg(F.min("period")).scalar()
         periods = self.weeks.partitions_of(weeks.where(F.col("period") >= first))
         stores = additions.select("store_id").distinct()
-        standing = self.alerts.read(periods).join(stores, "store_id", "left_anti")
+        raised = self.alerts.read(periods)
+        standing = raised.join(stores, "store_id", "left_anti")
         rescored = rolling_zscores(weeks.join(stores, "store_id", "left_semi")).where(
             F.col("alert_level").isNotNull() & F.col("period").isin(periods)
         )
-        self.alerts.revise(batch, standing.unionByName(rescored.select(standing.columns)), periods)
+        current = standing.unionByName(rescored.select(standing.columns))
+        self.alerts.revise(batch, current, clear=self.alerts.partitions_of(raised))
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
