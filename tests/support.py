@@ -5,16 +5,47 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storelens.model import STAR_SCHEMAS, Star
+from storelens.operators.calendar import STAR_PERIOD, star_calendar
+
+TILL_HEADER = (
+    "transaction_id,store_id,product_id,transaction_date,transaction_hour,quantity,unit_price,"
+    "net_sales_value,transaction_type"
+)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, step: str, call: int = 1) -> Iterator[None]:
+    """Kill the job in the block just before its n-th call of a function."""
+    calls, original = count(1), getattr(owner, step)
+
+    def stop_or_go(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, step, stop_or_go), pytest.raises(Exception, match="on purpose"):
+        yield
+
 
 def data_dir(scale: str) -> str:
     """One of the shared snapshots."""
@@ -46,6 +77,68 @@ def table(schema: str, columns: str = "", rows=()) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow_table(schema, columns, rows), schema)
 
 
+def star_of(schemas=STAR_SCHEMAS, **tables: tuple[str, list] | DataFrame) -> Star:
+    """A star from (columns, rows) per table. Others are empty, but for a 2024 to 2025 calendar."""
+
+    def open_table(name: str) -> DataFrame:
+        if name == "dim_date" and name not in tables:
+            return star_calendar(SparkSession.active(), *STAR_PERIOD)
+        given = tables.get(name, ())
+        return given if isinstance(given, DataFrame) else table(schemas[name], *given)
+
+    return Star(open_table)
+
+
+def mini_star() -> Star:
+    """Three stores and a handful of facts, few enough to work every report out by hand."""
+    return star_of(
+        dim_store=(
+            "store_id store_name region",
+            [(1, "Alpha", "North"), (2, "Beta", "South"), (3, "Gamma", "South")],
+        ),
+        dim_product=(
+            "product_id product_name category subcategory",
+            [(1, "Tea", "Ambient", "Hot"), (2, "Milk", "Fresh", "Dairy")],
+        ),
+        fact_transactions=(
+            "transaction_id date_id store_id product_id quantity unit_price",
+            [
+                (1, 20240102, 1, 1, 10, 5),
+                (2, 20240102, 1, 2, 25, 2),
+                (3, 20240108, 1, 1, 20, 5),
+                (4, 20240122, 1, 2, 150, 2),
+                (5, 20240102, 2, 1, 80, 5),
+                (5, 20240102, 2, 9999, 10, 10),
+                (7, 20240115, 2, 2, 1, 0),
+            ],
+        ),
+        fact_labour=(
+            "date_id store_id hours_worked total_labour_cost",
+            [
+                (20240102, 1, 1, 14),
+                (20240108, 1, 1, 14),
+                (20240122, 1, 4, 48),
+                (20240102, 2, 1, 12),
+                (20240115, 2, 1, 12),
+            ],
+        ),
+        fact_shrinkage=(
+            "date_id store_id shrinkage_value shrinkage_units cause_code",
+            [
+                (20240102, 1, 1.5, 1, "THEFT"),
+                (20240103, 1, 9, 4, "WASTE"),
+                (20240102, 2, 6, 2, "THEFT"),
+                (20240102, 2, 6, 3, "WASTE"),
+            ],
+        ),
+    )
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files under a folder. A rewrite always gives them new names."""
+    return set(folder.rglob("part-*.parquet"))
+
+
 def bag(result: DataFrame, columns: str = "") -> Counter:
     """The rows as a multiset of plain tuples: decimals as floats, dates and times as ISO text."""
 
