@@ -10,7 +10,7 @@ from storelens.functions.money import or_zero
 from storelens.model import BRONZE_SCHEMAS, EXTRACT_SCHEMAS
 from storelens.operators import cleaning, conform, performance
 from storelens.operators.profile import profile_columns
-from storelens.plans import promotion
+from storelens.plans import promotion, reports
 from storelens.plans.loads import folder_manifest, manifest_load
 from storelens.plans.till_ingest import TillIngest
 from storelens.queries.snapshot import FEEDS, LOAD_TIME, TODAY, as_doubles, bronze, star, till_lines
@@ -54,6 +54,13 @@ def star_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(stored, text_length=text_length, inferred_type=inferred_type)
 
 
+def store_review_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the star through CSV, store the analyst's five reports and count the alerts by level."""
+    folder = work_folder(spark, "review")
+    export_tables(star(spark, data_dir), f"{folder}/csv")
+    return reports.store_review_run(spark, f"{folder}/csv", folder)
+
+
 def till_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw till files into bronze; return the stored lines."""
     return as_doubles(_load_till_files(spark, data_dir).accepted.read().drop("load"))

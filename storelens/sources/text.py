@@ -28,6 +28,10 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select(*block, (lines_so_far - F.col("last_serial")).alias("shift"))
     )
+    # Spark reports the name as part of a URI, where a space is escaped but a plus sign is not.
+    file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     return lines.join(shifts, block).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+        file_name.alias("file_name"),
+        (F.col("serial") + F.col("shift")).alias("line_no"),
+        "line_text",
     )

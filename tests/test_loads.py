@@ -148,7 +148,8 @@ def test_till_files_load_once_across_a_stop_and_a_redelivery(spark, tmp_path):
 
 
 def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
-    files = {"long day.csv": [f"line {at}" if at % 9 else "" for at in range(400)], "b.csv": ["x"]}
+    long_file = [f"line {at}" if at % 9 else "" for at in range(400)]
+    files = {"long day.csv": long_file, "b.csv": ["x"], "a+b 100%.csv": ["y"]}
     for name, texts in files.items():
         (tmp_path / name).write_bytes("".join(f"{text}\r\n" for text in texts).encode())
     session = spark.newSession()
