@@ -13,7 +13,6 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.model import BRONZE_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA
 from storelens.operators import calendar, performance
 from storelens.plans import extracts, promotion, reports
 from storelens.plans.loads import folder_manifest, manifest_load
@@ -22,6 +21,7 @@ from storelens.plans.refresh import WeeklySalesTable
 from storelens.plans.till_ingest import TillIngest
 from storelens.plans.upserts import History
 from storelens.queries.listing import all_queries
+from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS
 from storelens.session import build_session
 from storelens.sources import catalog
 from storelens.sources.catalog import Warehouse
@@ -30,8 +30,9 @@ from storelens.sources.tables import read_star
 from storelens.sources.text import numbered_lines
 from storelens.streaming.feeds import read_feed
 from storelens.streaming.labour import LabourSanity
-from storelens.streaming.sales import DailySales, DistinctLines, QualityCounters, follow_till_files
+from storelens.streaming.sales import DailySales, DistinctLines, QualityCounters
 from storelens.streaming.shrinkage import ShrinkageAlerts
+from storelens.streaming.tills import follow_till_folder
 
 _OPTIONS = {
     "as_of": {"type": date.fromisoformat, "help": "today's date (default: the current date)"},
@@ -120,7 +121,7 @@ def load_tills(spark: SparkSession, files: str, warehouse: Warehouse) -> DataFra
 @_command
 def promote(spark: SparkSession, warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """Take bronze through cleaning and the quality gate to gold; show the labour KPI."""
-    gold = promotion.bronze_to_gold(read_star(spark, warehouse.bronze), warehouse, as_of)
+    gold = promotion.bronze_to_gold(promotion.read_bronze(spark, warehouse), warehouse, as_of)
     return performance.weekly_costs(gold)
 
 
@@ -163,14 +164,11 @@ def review(spark: SparkSession, csv: str, output: str) -> DataFrame:
 
 
 @_command
-def merge(spark: SparkSession, star: str, bronze: str, output: str, batch: str) -> None:
-    """Apply the sales, payroll and store feeds to a history that starts as the star."""
-    history, feeds = History(spark, output), read_star(spark, bronze)
-    for table in ("fact_transactions", "fact_labour", "dim_store"):
-        history.seed(table, read_star(spark, star)[table])
-    history.merge_transactions(feeds.fact_transactions, batch)
-    history.upsert_labour(feeds.fact_labour, batch)
-    history.upsert_stores(feeds.dim_store, batch)
+def merge(spark: SparkSession, star: str, bronze: str, output: str, batch: str) -> DataFrame:
+    """Apply all five feeds to a history that starts as the star; show the labour KPI."""
+    history, initial = History(spark, output), read_star(spark, star)
+    history.refresh(initial, read_star(spark, bronze), batch)
+    return performance.weekly_costs(history.star(initial.dim_date))
 
 
 @_command
@@ -199,11 +197,10 @@ def refresh_weeks(spark: SparkSession, star: str, bronze: str, output: str, batc
 
 @_command
 def follow_tills(
-    spark: SparkSession, feed: str, warehouse: Warehouse, every: str | None = None
+    spark: SparkSession, files: str, warehouse: Warehouse, every: str | None = None
 ) -> None:
-    """Stream: load the numbered lines of till files into bronze, each file once."""
-    lines = read_feed(spark, feed, TILL_LINES_SCHEMA)
-    follow_till_files(lines, TillIngest(spark, warehouse), every=every).awaitTermination()
+    """Stream: load raw till files into bronze as they land, each once."""
+    follow_till_folder(spark, files, TillIngest(spark, warehouse), every).awaitTermination()
 
 
 @_command
@@ -267,7 +264,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
     options = vars(_parser().parse_args(arguments))
-    run, rows, path = _COMMANDS[options.pop("command")], options.pop("show"), options.pop("save_csv")
+    run = _COMMANDS[options.pop("command")]
+    rows, path = options.pop("show"), options.pop("save_csv")
     logging.basicConfig(format="%(levelname)s %(message)s")
     result = run(build_session(), **options)
     if result is None:

@@ -9,6 +9,7 @@ from storelens.functions.money import exact
 
 LABOUR_TARGET = (0.08, 0.14)  # a healthy labour cost, as a share of sales
 LABOUR_PLAUSIBLE = (0.03, 0.25)  # outside this share, suspect the data before the store
+ROTA_TOLERANCE = (0.95, 1.05)  # hours worked that count as on the rota, as a share of it
 SHRINKAGE_BENCHMARK = 0.015  # the acceptable stock loss, as a share of sales
 ALERT_LEVELS = (2.0, 2.5, 3.0)  # z-scores from which a week is elevated, high and critical
 PRICE_CUTS = (2, 5)  # prices in pounds from which a product is Mid and High
@@ -29,6 +30,11 @@ def labour_plausibility(share: Column, band: tuple[float, float] = LABOUR_PLAUSI
     return _band(share, band, "LABOUR_LOW", "OK", "LABOUR_HIGH")
 
 
+def rota_status(share: Column, band: tuple[float, float] = ROTA_TOLERANCE) -> Column:
+    """Grade the hours worked as a share of those scheduled; an unknown share is on the rota."""
+    return _band(share, band, "UNDER_ROTA", "ON_ROTA", "OVER_ROTA")
+
+
 def benchmark_status(share: Column, threshold: float = SHRINKAGE_BENCHMARK) -> Column:
     """Compare stock loss's unrounded share of sales with the benchmark."""
     return F.when(share > exact(threshold), "ABOVE_THRESHOLD").otherwise("WITHIN_BENCHMARK")

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
+WIDE_MONEY = "decimal(26,2)"
 
 
 def _column(value: Column | str) -> Column:
@@ -58,9 +59,12 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def ratio(part: Column | str, whole: Column | str) -> Column:
-    """A quotient to 18 places, enough to round or compare exactly; null if ``whole`` is 0."""
-    return F.try_divide(_column(part).cast(MONEY), _column(whole).cast(MONEY))
+def ratio(part: Column | str, whole: Column | str, kind: str = MONEY) -> Column:
+    """A quotient with enough places to round or compare exactly; null if ``whole`` is 0.
+
+    It has 18 places, or 12 if the operands need to be ``WIDE_MONEY``.
+    """
+    return F.try_divide(_column(part).cast(kind), _column(whole).cast(kind))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

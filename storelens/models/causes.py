@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.model import Star
+from storelens.functions.text import fold_upper
 from storelens.operators.joins import lookup, mark_known
-from storelens.sources.scratch import work_folder
-from storelens.sources.tables import table_replace
+from storelens.schema import Star
+from storelens.sources.scratch import stored
 
 CAUSES = ("STOLEN", "EXPIRED", "BROKEN", "MISCOUNT", "SHORT_DELIVERY")
 FEATURES = ("detected_by", "category", "value_band", "units_band")
@@ -38,7 +37,7 @@ def shrinkage_cause_classifier(
         return others.selectExpr("shrinkage_id", "known_cause", *nothing)
 
     priors = {cause: count / sum(seen.values()) for cause, count in seen.items()}
-    model = table_replace(_evidence(training, priors), work_folder(others.sparkSession, "causes"))
+    model = stored(_evidence(training, priors), "causes")
     odds = [F.lit(prior) for prior in priors.values()]
     for feature in FEATURES:
         lifts = model.where(F.col("feature") == feature).select(
@@ -66,7 +65,7 @@ def _incidents(star: Star, train_before: date, causes: Sequence[str]) -> DataFra
     early_days = star.dim_date.where(F.col("full_date") < F.lit(train_before))
     incidents = mark_known(star.fact_shrinkage, early_days, "date_id", "is_early")
     categories = star.dim_product.select("product_id", "category")
-    cause = F.translate(F.trim("cause_code"), ascii_lowercase, ascii_uppercase)
+    cause = fold_upper("cause_code")
     return (
         lookup(incidents, categories, "product_id", "left")
         .withColumn("known_cause", F.when(cause.isin(*causes), cause))

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.money import ratio
-from storelens.model import STORE_WEEK, WEEK, Star
 from storelens.operators.calendar import week_anchors, week_of_day
 from storelens.operators.joins import lookup
 from storelens.operators.quality import valid_sales
 from storelens.operators.totals import store_week_totals, with_store
-from storelens.sources.scratch import checkpointed
+from storelens.schema import STORE_WEEK, WEEK, Star
+from storelens.sources.scratch import checkpointed, stored
 
 
 def weekly_sales_forecast(
@@ -58,9 +58,9 @@ def weekly_sales_forecast(
     actual = weeks.where(this_year & (week > last_week)).select(*STORE_WEEK, "net_sales")
 
     forecast = F.col("daily_lines") * F.col("uplift") * F.col("calendar_days") * F.col("line_value")
+    planned = lookup(planned, lengths, WEEK, "left")
     return (
-        lookup(planned, lengths, WEEK, "left")
-        .join(F.broadcast(uplift), "fiscal_week", "left")  # one row per week of a year
+        lookup(planned, stored(uplift, "uplift"), "fiscal_week", "left")
         .fillna({"uplift": 1.0, "calendar_days": 7})
         .join(actual, list(STORE_WEEK), "left")
         .select(

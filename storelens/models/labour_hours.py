@@ -8,11 +8,11 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.model import Star
 from storelens.operators.calendar import distinct_days
 from storelens.operators.joins import lookup
 from storelens.operators.quality import valid_sales
 from storelens.operators.totals import store_day_totals, with_store
+from storelens.schema import Star
 
 # Predictors whose correlation matrix has a smaller determinant cannot be told apart.
 SINGULAR_BELOW = 1e-12
@@ -57,13 +57,13 @@ def labour_hours_model(star: Star) -> DataFrame:
         slopes[coefficient] = F.when(solvable, F.try_divide(_determinant(replaced), determinant))
         intercept -= F.col(coefficient) * F.col(f"mean_{name}")
         explained += F.col(coefficient) * _covariance(name, "hours")
-    r_squared = F.when(F.col("hours_varies"), F.try_divide(explained, _covariance("hours", "hours")))
+    r_squared = F.try_divide(explained, _covariance("hours", "hours"))
     return moments.withColumns(slopes).select(
         "store_format",
         "observations",
         intercept.alias("intercept"),
         *slopes,
-        r_squared.alias("r_squared"),
+        F.when(F.col("hours_varies"), r_squared).alias("r_squared"),
     )
 
 

@@ -10,9 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from storelens.model import Star
 from storelens.operators.joins import lookup
 from storelens.operators.totals import with_store
+from storelens.schema import Star
 from storelens.sources.scratch import checkpointed
 from storelens.sources.tables import small_table
 

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from storelens.functions.labels import ALERT_LEVELS, alert_level
 from storelens.functions.moments import Baseline, moments_over
 from storelens.functions.money import exact, money_sum
-from storelens.model import STORE_WEEK, WEEK, Star
 from storelens.operators.joins import lookup
 from storelens.operators.ranking import first_per_key
 from storelens.operators.shrinkage import weekly_shrinkage
+from storelens.schema import STORE_WEEK, WEEK, Star
 
 LOOKBACK_WEEKS = 12
 MIN_HISTORY_WEEKS = 4

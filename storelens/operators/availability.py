@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.money import percent
-from storelens.model import STORE_WEEK, WEEK, Star
 from storelens.operators.calendar import numbered_weeks, week_of_day
 from storelens.operators.joins import lookup
 from storelens.operators.totals import with_store
+from storelens.schema import STORE_WEEK, WEEK, Star
 
 
 def availability_kpi(star: Star, range_weeks: int = 13, significance: float = 0.01) -> DataFrame:

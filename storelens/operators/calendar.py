@@ -19,7 +19,8 @@ from storelens.functions.dates import (
     holiday_flag,
     is_trading_day,
 )
-from storelens.model import WEEK
+from storelens.operators.joins import lookup
+from storelens.schema import WEEK
 
 # The bank holidays of England and Wales in 2024 and 2025.
 BANK_HOLIDAYS = tuple(
@@ -121,7 +122,16 @@ def store_period_grid(periods: DataFrame, stores: DataFrame) -> DataFrame:
     years = periods.agg(F.collect_set("year")).scalar()
     tasks = int(stores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     store_years = stores.repartition(tasks, "store_id").withColumn("year", years)
-    return store_years.withColumn("year", F.explode("year")).join(periods, "year")
+    return lookup(store_years.withColumn("year", F.explode("year")), periods, "year")
+
+
+def within_period(fact: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows from the first to the last of some calendar days.
+
+    Unlike a join with those days, this filter reaches the scan, which then skips other periods.
+    """
+    first, last = (days.agg(bound("date_id")).scalar() for bound in (F.min, F.max))
+    return fact.where(F.col("date_id").between(first, last))
 
 
 def _days(spark: SparkSession, start: date, end: date) -> DataFrame:

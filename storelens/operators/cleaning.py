@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import date_id
-from storelens.model import Star
 from storelens.operators.conform import conform
 from storelens.operators.joins import mark_known
 from storelens.operators.quality import impossible_line_rules, today
 from storelens.operators.ranking import mark_first
+from storelens.schema import Star
 
 FLAG = "data_quality_flag"
 OK = "OK"
@@ -96,4 +96,5 @@ def _first_failure(failures: Mapping[str, Column]) -> Column:
 def _flag_duplicates(judged: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     sound = F.col(FLAG) == OK
     flag = F.when(sound & ~F.col("is_first"), "DUPLICATE").otherwise(F.col(FLAG))
-    return mark_first(judged, keys, order, sound, "is_first").withColumn(FLAG, flag).drop("is_first")
+    marked = mark_first(judged, keys, order, sound, "is_first")
+    return marked.withColumn(FLAG, flag).drop("is_first")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.functions.dates import date_id
-from storelens.model import EXTRACT_SCHEMAS, STAR_SCHEMAS, Star
+from storelens.schema import EXTRACT_SCHEMAS, STAR_SCHEMAS, Star
 from storelens.sources.tables import cast_to
 
 _RENAMES = {

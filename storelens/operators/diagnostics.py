@@ -4,27 +4,54 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.money import line_pence, money_sum, net_sales, or_zero, pence, pounds
-from storelens.model import STORE_DAY, Star
+from storelens.functions.money import line_pence, net_sales, or_zero, pence, pounds
 from storelens.operators.calendar import distinct_days, store_period_grid, trading_days
+from storelens.operators.distinct import repeated_words, word_and_bit
 from storelens.operators.joins import lookup, mark_known, union_all
-from storelens.operators.quality import RELATIONS, orphan_keys
+from storelens.operators.quality import RELATIONS
 from storelens.operators.ranking import with_run
 from storelens.operators.totals import store_day_totals
+from storelens.schema import STORE_DAY, Star
+from storelens.sources.scratch import stored
 
 
 def dq_orphan_keys(star: Star) -> DataFrame:
-    """Each unknown store, product and date, with the rows, money and period that it affects."""
-    amounts = {"fact_transactions": net_sales(), "fact_shrinkage": money_sum("shrinkage_value")}
-    period = (F.min("date_id").alias("first_date_id"), F.max("date_id").alias("last_date_id"))
-    return union_all(
-        orphan_keys(star, relation, amounts[relation.fact].alias("amount_gbp"), *period)
-        .withColumnRenamed(relation.key, "missing_key")
-        .select(F.lit(name).alias("issue_type"), "*")
-        for name, relation in RELATIONS.items()
+    """Each unknown store, product and date, with the rows, money and period that it affects.
+
+    One scan of each fact totals all of its keys, and only those totals meet the dimensions.
+    """
+    numbered = list(enumerate(RELATIONS.values()))
+
+    def entry(number: int, key: str) -> Column:
+        return F.struct(F.lit(number).alias("relation"), F.col(key).cast("long").alias("key"))
+
+    def totals_per_key(fact: str, amount: Column) -> DataFrame:
+        entries = (entry(at, relation.key) for at, relation in numbered if relation.fact == fact)
+        return (
+            star[fact]
+            .select("date_id", amount.alias("pence"), F.inline(F.array(*entries)))
+            .groupBy("relation", "key")
+            .agg(
+                F.count("*").alias("record_count"),
+                pounds(F.sum("pence")).alias("amount_gbp"),
+                F.min("date_id").alias("first_date_id"),
+                F.max("date_id").alias("last_date_id"),
+            )
+        )
+
+    amounts = {"fact_transactions": line_pence(), "fact_shrinkage": pence("shrinkage_value")}
+    used = union_all(totals_per_key(fact, amount) for fact, amount in amounts.items())
+    listed = union_all(
+        star[relation.dimension].select(entry(at, relation.key).alias("entry"))
+        for at, relation in numbered
+    )
+    return (
+        used.join(listed.select("entry.*"), ["relation", "key"], "left_anti")
+        .withColumn("relation", F.lit(list(RELATIONS))[F.col("relation")])
+        .withColumnsRenamed({"relation": "issue_type", "key": "missing_key"})
     )
 
 
@@ -32,12 +59,16 @@ def dq_duplicate_ids(lines: DataFrame) -> DataFrame:
     """Each reused transaction id, with the sales that its surplus copies add.
 
     A COPY is one line delivered again, a CONFLICT is different lines under one id, and MIXED is
-    both. Rows are counted per version first, so no task ever holds all rows of an id.
+    both. A bitmap of the ids first narrows the lines to the few that may be affected. Those are
+    counted per version and then per id, so no task ever holds all rows of an id.
     """
+    word, bit = word_and_bit(lines, "transaction_id")
+    repeats = stored(repeated_words(lines, "transaction_id"), "repeats")
     rows, versions = F.col("row_count"), F.col("version_count")
     kind = F.when(versions == 1, "COPY").when(versions == rows, "CONFLICT").otherwise("MIXED")
     return (
-        lines.where("transaction_id IS NOT NULL")
+        lookup(lines.withColumn("word", word), repeats, "word")
+        .where(F.col("suspects").bitwiseAND(bit) != 0)
         .groupBy(*lines.columns)
         .count()
         .groupBy("transaction_id")

@@ -48,3 +48,38 @@ def count_distinct_by(
         .groupBy(*keys)
         .agg(bits_set("bits").alias(name), *(F.sum(total).alias(total) for total in sums))
     )
+
+
+def value_totals(rows: DataFrame, columns: Sequence[str], **sums: Column) -> DataFrame:
+    """The distinct values of several integer keys from one scan: a row per column and value.
+
+    A row has its value under its own column and null under the others. The named sums are taken
+    per value of the first column, null included, so that they add up to the table's.
+    """
+    place = F.col("place")
+    return (
+        rows.select("*", F.posexplode(F.array(*columns)).alias("place", "_value"))
+        .groupBy(place, "_value")
+        .agg(*(F.sum(F.when(place == 0, value)).alias(name) for name, value in sums.items()))
+        .select(
+            *(F.when(place == at, F.col("_value")).alias(name) for at, name in enumerate(columns)),
+            *sums,
+        )
+    )
+
+
+def repeated_words(rows: DataFrame, column: str) -> DataFrame:
+    """Each ``word`` with a repeated value, and the bits that may be repeats as ``suspects``.
+
+    XOR leaves the bits of values that occur an odd number of times. If the others, taken twice,
+    explain the word's number of rows, they are its only repeats; if not, every bit is suspect.
+    """
+    word, bit = word_and_bit(rows, column)
+    present, rows_in_word = F.bit_or(bit), F.count(bit)
+    even = present.bitwiseXOR(F.bit_xor(bit))
+    explained = rows_in_word == F.bit_count(present) + F.bit_count(even)
+    return (
+        rows.groupBy(word.alias("word"))
+        .agg(F.when(explained, even).otherwise(present).alias("suspects"))
+        .where("suspects <> 0")
+    )

@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 16 * 2**20
-HOT_KEY_SHARE = 0.001
-HOT_KEY_SAMPLE = 0.01
 SALTS = 1024
 
+# A key is hot from this many rows, judged by a sample. Only the hottest keys are listed, so one
+# that is not holds under a thousandth of the rows.
+HOT_KEY_ROWS = 1000
+HOT_KEY_SAMPLE = 0.01
+HOT_KEYS_LISTED = 1000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -24,9 +28,16 @@ def lookup(
     grouped by store need none of this and use a plain join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _estimated_bytes(table) <= BROADCAST_LIMIT_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows.join(table, keys, how)
+    # The input partition is the salt: it separates exact copies and is the same on a retry.
+    salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    salted, replicated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
+    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 def mark_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
@@ -40,18 +51,26 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    """The optimiser's estimate, from file sizes. A table of unknown size counts as huge."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(table: DataFrame) -> bool:
+    """Judge by the optimiser's estimate, from file sizes. A table of unknown size is too large."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= BROADCAST_LIMIT_BYTES
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    # The sample only decides which keys are spread, never which rows match.
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys with most rows, null included; None if none is hot.
+
+    This runs a small job on a sample of the key columns. Callers use the answer only to decide
+    which rows to spread over more tasks, so no result depends on it.
+    """
     tag = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).select(tag.alias("tag"))
-    is_hot = tag.isin(sample.freqItems(["tag"], HOT_KEY_SHARE).first()[0])
-    # The input partition is the salt: it separates exact copies and is the same on a retry.
-    salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    salted, replicated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    hottest = (
+        rows.select(*keys)
+        .sample(HOT_KEY_SAMPLE, seed=0)
+        .groupBy(tag.alias("tag"))
+        .count()
+        .where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+        .orderBy(F.desc("count"), "tag")
+        .take(HOT_KEYS_LISTED)
+    )
+    return tag.isin([key.tag for key in hottest]) if hottest else None

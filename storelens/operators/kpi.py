@@ -7,43 +7,45 @@ audit first, or read them from gold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.labels import LABOUR_TARGET, labour_status
 from storelens.functions.money import line_pence, percent, pounds, ratio
-from storelens.model import STORE_WEEK, WEEK, Star
+from storelens.operators.calendar import within_period
 from storelens.operators.distinct import bitmaps, bits_set, count_distinct_by
 from storelens.operators.joins import lookup
 from storelens.operators.totals import store_week_totals, with_store
+from storelens.schema import STORE_WEEK, WEEK, Star
+from storelens.sources.scratch import staged
 
 
 def weekly_sales(star: Star) -> DataFrame:
     """Weekly sales, selling days and sales per selling day. Namesakes in a region merge."""
-    group = ("fiscal_week", "year", "store_name", "region")
-    lines = lookup(star.fact_transactions, star.dim_date.select("date_id", *WEEK), "date_id")
-    selling_days = bitmaps(lines, STORE_WEEK, "date_id", pence=line_pence())
-    return (
-        with_store(selling_days, star.dim_store, "store_name", "region")
-        .groupBy(*group, "word")
-        .agg(F.bit_or("bits").alias("bits"), F.sum("pence").alias("pence"))
-        .groupBy(*group)
-        .agg(pounds(F.sum("pence")).alias("net_sales"), bits_set("bits").alias("trading_days"))
-        .withColumn("avg_daily_sales", F.round(ratio("net_sales", "trading_days"), 2))
-    )
+    return _weekly_sales(_selling_days(star), star.dim_store)
 
 
 def labour_cost_pct(star: Star, band: tuple[float, float] = LABOUR_TARGET) -> DataFrame:
     """Labour cost as a share of sales, for each store-week that has rows in both facts."""
-    return _labour_weeks(star, star.dim_date, band)
+    weeks = store_week_totals(star.dim_date, sales=star.fact_transactions, labour=star.fact_labour)
+    staffed = weeks.where("line_count > 0 AND booking_count > 0")
+    return _labour_cost_pct(staffed, star.dim_store, band)
 
 
 def labour_period_review(
     star: Star, year: int = 2024, max_week: int = 8, band: tuple[float, float] = LABOUR_TARGET
 ) -> DataFrame:
-    """``labour_cost_pct`` for a year's opening weeks; other facts never reach the shuffle."""
+    """``labour_cost_pct`` for a year's opening weeks, reading only that part of the facts."""
     period = star.dim_date.where((F.col("year") == year) & (F.col("fiscal_week") <= max_week))
-    return _labour_weeks(star, period, band).select(
+    opening = star.with_tables(
+        dim_date=period,
+        fact_transactions=within_period(star.fact_transactions, period),
+        fact_labour=within_period(star.fact_labour, period),
+    )
+    return labour_cost_pct(opening, band).select(
         "store_id",
         "fiscal_week",
         "store_name",
@@ -58,14 +60,21 @@ def labour_period_review(
 def week_on_week(star: Star) -> DataFrame:
     """Each store-week's sales against the store's previous selling week, across year ends."""
     weeks = store_week_totals(star.dim_date, sales=star.fact_transactions)
-    history = Window.partitionBy("store_id").orderBy(*WEEK)
-    return (
-        with_store(weeks, star.dim_store, "store_name")
-        .select("store_id", "fiscal_week", "year", "store_name", "net_sales")
-        .withColumn("prior_week_sales", F.lag("net_sales").over(history))
-        .withColumn("variance_gbp", F.col("net_sales") - F.col("prior_week_sales"))
-        .withColumn("variance_pct", F.round(percent("variance_gbp", "prior_week_sales"), 1))
-    )
+    return _week_on_week(weeks, star.dim_store)
+
+
+@contextmanager
+def weekly_reports(star: Star) -> Iterator[dict[str, DataFrame]]:
+    """The three weekly reports by name, sharing one scan of the sales for the length of a block."""
+    with staged(_selling_days(star)) as selling_days:
+        sales = selling_days.groupBy(*STORE_WEEK).agg(pounds(F.sum("pence")).alias("net_sales"))
+        labour = store_week_totals(star.dim_date, labour=star.fact_labour)
+        staffed = sales.join(labour, list(STORE_WEEK))
+        yield {
+            "weekly_sales": _weekly_sales(selling_days, star.dim_store),
+            "labour_cost_pct": _labour_cost_pct(staffed, star.dim_store, LABOUR_TARGET),
+            "week_on_week": _week_on_week(sales, star.dim_store),
+        }
 
 
 def category_region_sales(star: Star) -> DataFrame:
@@ -121,10 +130,28 @@ def top_products(star: Star, n: int = 20) -> DataFrame:
     )
 
 
-def _labour_weeks(star: Star, calendar: DataFrame, band: tuple[float, float]) -> DataFrame:
-    weeks = store_week_totals(calendar, sales=star.fact_transactions, labour=star.fact_labour)
-    staffed = weeks.where("line_count > 0 AND booking_count > 0")
-    return with_store(staffed, star.dim_store, "store_name", "region").select(
+def _selling_days(star: Star) -> DataFrame:
+    """Each store-week's selling days as a bitmap, with their sales in pence."""
+    lines = lookup(star.fact_transactions, star.dim_date.select("date_id", *WEEK), "date_id")
+    return bitmaps(lines, STORE_WEEK, "date_id", pence=line_pence())
+
+
+def _weekly_sales(selling_days: DataFrame, dim_store: DataFrame) -> DataFrame:
+    group = ("fiscal_week", "year", "store_name", "region")
+    return (
+        with_store(selling_days, dim_store, "store_name", "region")
+        .groupBy(*group, "word")
+        .agg(F.bit_or("bits").alias("bits"), F.sum("pence").alias("pence"))
+        .groupBy(*group)
+        .agg(pounds(F.sum("pence")).alias("net_sales"), bits_set("bits").alias("trading_days"))
+        .withColumn("avg_daily_sales", F.round(ratio("net_sales", "trading_days"), 2))
+    )
+
+
+def _labour_cost_pct(
+    staffed_weeks: DataFrame, dim_store: DataFrame, band: tuple[float, float]
+) -> DataFrame:
+    return with_store(staffed_weeks, dim_store, "store_name", "region").select(
         "store_id",
         "fiscal_week",
         "year",
@@ -137,3 +164,14 @@ def _labour_weeks(star: Star, calendar: DataFrame, band: tuple[float, float]) ->
         F.round(ratio("net_sales", "hours_worked"), 2).alias("sales_per_hour"),
         labour_status(ratio("labour_cost", "net_sales"), band).alias("labour_status"),
     )
+
+
+def _week_on_week(weeks: DataFrame, dim_store: DataFrame) -> DataFrame:
+    history = Window.partitionBy("store_id").orderBy(*WEEK)
+    return (
+        with_store(weeks, dim_store, "store_name")
+        .select("store_id", "fiscal_week", "year", "store_name", "net_sales")
+        .withColumn("prior_week_sales", F.lag("net_sales").over(history))
+        .withColumn("variance_gbp", F.col("net_sales") - F.col("prior_week_sales"))
+        .withColumn("variance_pct", F.round(percent("variance_gbp", "prior_week_sales"), 1))
+    )

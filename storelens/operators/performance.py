@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from storelens.functions.dates import date_id
 from storelens.functions.labels import LABOUR_TARGET, labour_status
 from storelens.functions.money import exact, or_zero, percent, ratio
-from storelens.model import STORE_WEEK, WEEK, Star
+from storelens.functions.text import fold_lower
 from storelens.operators.calendar import (
     numbered_weeks,
     store_period_grid,
@@ -19,9 +18,11 @@ from storelens.operators.calendar import (
     week_of_day,
 )
 from storelens.operators.joins import lookup
-from storelens.operators.quality import today
+from storelens.operators.quality import today, valid_sales
 from storelens.operators.ranking import rank_within, with_run
-from storelens.operators.totals import store_week_totals, with_store
+from storelens.operators.totals import store_totals, store_week_totals, with_store
+from storelens.schema import STORE_WEEK, WEEK, Star
+from storelens.sources.scratch import checkpointed, stored
 
 
 def all_weekly_totals(star: Star) -> DataFrame:
@@ -62,7 +63,7 @@ def store_week_scorecard(star: Star) -> DataFrame:
 def weekly_costs(star: Star, band: tuple[float, float] = LABOUR_TARGET) -> DataFrame:
     """The labour KPI with the week's stock loss beside it, for weeks with sales and labour."""
     staffed = all_weekly_totals(star).where("line_count > 0 AND booking_count > 0")
-    return staffed.select(
+    return with_store(staffed, star.dim_store).select(
         *STORE_WEEK,
         "net_sales",
         "labour_cost",
@@ -117,7 +118,7 @@ def sales_vs_target(
 
 def manager_of(email: Column) -> Column:
     """A manager's identity: the address without padding or capitals, or else UNASSIGNED."""
-    address = F.translate(F.trim(email), ascii_uppercase, ascii_lowercase)
+    address = fold_lower(email)
     return F.when(address != "", address).otherwise("UNASSIGNED")
 
 
@@ -130,3 +131,39 @@ def manager_weeks(star: Star) -> DataFrame:
     return with_store(weeks, managed, "manager").select(
         "manager", *STORE_WEEK, "net_sales", "labour_cost"
     )
+
+
+def peer_benchmark(star: Star, peer_groups: DataFrame) -> DataFrame:
+    """Each store's labour and stock loss as shares of its sales, beside those of its peers.
+
+    ``peer_groups`` gives each ``store_id`` its ``peer_group``. A store is no peer of itself, so
+    one that is alone has no benchmark. ``excess_gbp`` is what it would save at its peers' rates.
+    """
+    measures = ("net_sales", "labour_cost", "shrinkage_value")
+    totals = store_totals(
+        sales=valid_sales(star.fact_transactions), labour=star.fact_labour, loss=star.fact_shrinkage
+    )
+    stores = checkpointed(
+        totals.join(peer_groups.select("store_id", "peer_group"), "store_id").select(
+            "store_id", "peer_group", *(or_zero(name).alias(name) for name in measures)
+        )
+    )
+    groups = stores.groupBy("peer_group").agg(*(F.sum(n).alias(f"group_{n}") for n in measures))
+    sales, labour, loss = map(F.col, measures)
+    peer_sales, peer_labour, peer_loss = (F.col(f"group_{n}") - F.col(n) for n in measures)
+    peer_rate = F.col("peer_labour_pct") + F.col("peer_shrinkage_pct")
+    return (
+        lookup(stores, stored(groups, "peers"), "peer_group")
+        .select(
+            "store_id",
+            "peer_group",
+            "net_sales",
+            F.round(percent(labour, sales), 2).alias("labour_pct"),
+            F.round(percent(peer_labour, peer_sales), 2).alias("peer_labour_pct"),
+            F.round(percent(loss, sales), 2).alias("shrinkage_pct"),
+            F.round(percent(peer_loss, peer_sales), 2).alias("peer_shrinkage_pct"),
+            (labour + loss).alias("costs"),
+        )
+        .withColumn("excess_gbp", F.round(F.col("costs") - sales * peer_rate / 100, 2))
+        .drop("costs")
+    )

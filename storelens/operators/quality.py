@@ -17,18 +17,20 @@ from storelens.functions.dates import is_trading_day
 from storelens.functions.labels import LABOUR_PLAUSIBLE, labour_plausibility
 from storelens.functions.money import (
     MONEY,
+    WIDE_MONEY,
     line_pence,
     money_sum,
-    net_sales,
     or_zero,
     percent,
+    pounds,
     ratio,
 )
-from storelens.model import Star
 from storelens.operators.calendar import distinct_days
-from storelens.operators.distinct import bitmaps, bits_set, count_distinct_by
+from storelens.operators.distinct import count_distinct_by, value_totals
 from storelens.operators.joins import lookup, union_all
+from storelens.operators.rules import Barred, Listed, Never, Rule, Unique, count_violations
 from storelens.operators.totals import store_day_totals
+from storelens.schema import Star
 
 MAX_LINE_VALUE = 10_000
 MIN_COVERAGE_PCT = 90
@@ -58,6 +60,14 @@ UNIQUE_KEYS = {
     "calendar_date_id": ("dim_date", ("date_id",)),
 }
 
+# What each blocking check's report calls a rule and its number of violations.
+BLOCKING_CHECKS = {
+    "dq_nulls": ("column_name", "null_count"),
+    "dq_orphans": ("issue_type", "record_count"),
+    "dq_duplicates": ("issue", "duplicate_count"),
+    "dq_impossible_values": ("issue", "count"),
+}
+
 
 def today(as_of: date | None) -> Column:
     """The day after which a date is in the future: the given one, or else the current date."""
@@ -81,56 +91,20 @@ def valid_sales(lines: DataFrame, max_line: float = MAX_LINE_VALUE) -> DataFrame
 
 
 def dq_nulls(star: Star, columns: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
-    """Nulls in the columns that the KPIs cannot do without; one scan per table."""
-
-    def check(table: str, names: Sequence[str]) -> DataFrame:
-        nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in names)
-        return (
-            star[table]
-            .agg(F.count("*").alias("_rows"), *nulls)
-            .unpivot("_rows", list(names), "column_name", "null_count")
-            .select(
-                F.lit(table).alias("table_name"),
-                "column_name",
-                "null_count",
-                F.round(percent("null_count", "_rows"), 2).alias("null_pct"),
-            )
-        )
-
-    return union_all(check(table, names) for table, names in columns.items())
-
-
-def orphan_keys(star: Star, relation: Relation, *measures: Column) -> DataFrame:
-    """Each unlisted key of a relation, null included, with its ``record_count`` and measures."""
-    per_key = star[relation.fact].groupBy(relation.key)
-    counted = per_key.agg(F.count("*").alias("record_count"), *measures)
-    return counted.join(star[relation.dimension], relation.key, "left_anti")
+    """Nulls in the columns that the KPIs cannot do without."""
+    return check_report(count_violations(star, _null_rules(columns)), "dq_nulls")
 
 
 def dq_orphans(star: Star, relations: Mapping[str, Relation] = RELATIONS) -> DataFrame:
     """Fact rows that point to no store, product or date. A null key points nowhere."""
-    return union_all(
-        orphan_keys(star, relation).agg(
-            F.lit(name).alias("issue_type"), or_zero(F.sum("record_count")).alias("record_count")
-        )
-        for name, relation in relations.items()
-    )
+    return check_report(count_violations(star, _orphan_rules(star, relations)), "dq_orphans")
 
 
 def dq_duplicates(
     star: Star, keys: Mapping[str, tuple[str, Sequence[str]]] = UNIQUE_KEYS
 ) -> DataFrame:
     """Rows minus distinct keys, where keys should be unique. Each row with a null key adds 1."""
-
-    def check(name: str, table: str, key: Sequence[str]) -> DataFrame:
-        *leading, last = key
-        words = bitmaps(star[table], leading, last, records=F.lit(1))
-        for column in leading:
-            words = words.withColumn("bits", F.when(F.col(column).isNotNull(), F.col("bits")))
-        surplus = or_zero(F.sum("records")) - bits_set("bits")
-        return words.agg(F.lit(name).alias("issue"), surplus.alias("duplicate_count"))
-
-    return union_all(check(name, table, key) for name, (table, key) in keys.items())
+    return check_report(count_violations(star, _duplicate_rules(keys)), "dq_duplicates")
 
 
 def dq_impossible_values(
@@ -140,33 +114,33 @@ def dq_impossible_values(
 
     A sale is in the future by its calendar row, so an unlisted date is an orphan instead.
     """
-
-    def count(rows: DataFrame, **rules: Column) -> DataFrame:
-        counts = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
-        return counts.unpivot([], list(rules), "issue", "count")
-
-    future = star.dim_date.where(F.col("full_date") > today(as_of)).select("date_id")
-    return union_all(
-        [
-            count(star.fact_transactions, **impossible_line_rules(max_line)),
-            count(star.fact_labour, negative_labour_cost=F.col("total_labour_cost") < 0),
-            count(lookup(star.fact_transactions, future, "date_id"), future_dated=F.lit(True)),
-        ]
-    )
+    rules = _impossible_value_rules(star, as_of, max_line)
+    return check_report(count_violations(star, rules), "dq_impossible_values")
 
 
 def blocking_rules(star: Star, as_of: date | None = None) -> DataFrame:
-    """The sixteen rules of the four blocking checks, each with its number of violations."""
-    checks = {
-        "dq_nulls": dq_nulls(star).selectExpr("table_name || '.' || column_name", "null_count"),
-        "dq_orphans": dq_orphans(star),
-        "dq_duplicates": dq_duplicates(star),
-        "dq_impossible_values": dq_impossible_values(star, as_of),
-    }
-    return union_all(
-        report.select(F.lit(name), "*").toDF("check_name", "rule_name", "violations")
-        for name, report in checks.items()
-    ).withColumn("passed", F.col("violations") == 0)
+    """The sixteen rules of the four blocking checks, counted together, and whether each passed."""
+    rules = [
+        *_null_rules(REQUIRED_COLUMNS),
+        *_orphan_rules(star, RELATIONS),
+        *_duplicate_rules(UNIQUE_KEYS),
+        *_impossible_value_rules(star, as_of, MAX_LINE_VALUE),
+    ]
+    return count_violations(star, rules).withColumn("passed", F.col("violations") == 0)
+
+
+def check_report(counts: DataFrame, check: str) -> DataFrame:
+    """One blocking check's report, from rule counts such as those of ``blocking_rules``."""
+    rule, violations = BLOCKING_CHECKS[check]
+    own = counts.where(F.col("check_name") == check).withColumnRenamed("violations", violations)
+    if check != "dq_nulls":
+        return own.select(F.col("rule_name").alias(rule), violations)
+    return own.select(
+        F.substring_index("rule_name", ".", 1).alias("table_name"),
+        F.substring_index("rule_name", ".", -1).alias(rule),
+        violations,
+        F.round(percent(violations, "table_rows"), 2).alias("null_pct"),
+    )
 
 
 def dq_date_gaps(dim_date: DataFrame) -> DataFrame:
@@ -219,31 +193,62 @@ def dq_labour_sanity_corrected(
 
 
 def dq_summary(star: Star) -> DataFrame:
-    """The eight control totals of a load. No column of the sales is read twice."""
+    """The eight control totals of a load, from one scan of each fact."""
 
     def totals(rows: DataFrame, **metrics: Column) -> DataFrame:
         row = rows.agg(*(value.cast(MONEY).alias(name) for name, value in metrics.items()))
         return row.unpivot([], list(metrics), "metric", "value")
 
-    lines = star.fact_transactions
-    daily = lines.groupBy("date_id").agg(F.count("*").alias("lines"), net_sales().alias("sales"))
+    keys = ["date_id", "store_id", "product_id"]
+    per_key = value_totals(star.fact_transactions, keys, lines=F.lit(1), pence=line_pence())
+    sales = pounds(F.sum("pence"))
     return union_all(
         [
             totals(
-                daily,
+                per_key,
                 transactions=or_zero(F.sum("lines")),
+                stores=F.count("store_id"),
+                products=F.count("product_id"),
                 days=F.count("date_id"),
-                net_sales_gbp=F.sum("sales"),
-                avg_daily_sales_gbp=F.round(ratio(F.sum("sales"), F.count("sales")), 2),
+                net_sales_gbp=sales,
+                avg_daily_sales_gbp=F.round(ratio(sales, F.count("pence")), 2),
             ),
-            totals(lines, stores=F.count_distinct("store_id")),
-            totals(lines, products=F.count_distinct("product_id")),
             totals(star.fact_shrinkage, shrinkage_gbp=money_sum("shrinkage_value")),
             totals(star.fact_labour, labour_cost_gbp=money_sum("total_labour_cost")),
         ]
     )
 
 
+def _null_rules(columns: Mapping[str, Sequence[str]]) -> list[Rule]:
+    return [
+        Never("dq_nulls", f"{table}.{name}", table, F.col(name).isNull())
+        for table, names in columns.items()
+        for name in names
+    ]
+
+
+def _orphan_rules(star: Star, relations: Mapping[str, Relation]) -> list[Rule]:
+    return [
+        Listed("dq_orphans", name, fact, star[dimension].select(key))
+        for name, (fact, key, dimension) in relations.items()
+    ]
+
+
+def _duplicate_rules(keys: Mapping[str, tuple[str, Sequence[str]]]) -> list[Rule]:
+    return [Unique("dq_duplicates", name, table, key) for name, (table, key) in keys.items()]
+
+
+def _impossible_value_rules(star: Star, as_of: date | None, max_line: float) -> list[Rule]:
+    check, sales = "dq_impossible_values", "fact_transactions"
+    future = star.dim_date.where(F.col("full_date") > today(as_of)).select("date_id")
+    line_rules = impossible_line_rules(max_line)
+    return [
+        *(Never(check, name, sales, broken) for name, broken in line_rules.items()),
+        Never(check, "negative_labour_cost", "fact_labour", F.col("total_labour_cost") < 0),
+        Barred(check, "future_dated", sales, future),
+    ]
+
+
 def _trading_steps(dim_date: DataFrame) -> DataFrame:
     """Each trading day's distance from the previous one, in real days and in listed days."""
     by_date = Window.orderBy("full_date")
@@ -277,11 +282,13 @@ def _coverage(dim_store: DataFrame, lines: DataFrame, expected_days: DataFrame)
 
 
 def _implausible_labour(days: DataFrame, band: tuple[float, float]) -> DataFrame:
+    # Totals over pairs of rows outgrow ordinary money when a busy day has many bookings too.
+    share = ratio("labour_cost", "net_sales", WIDE_MONEY)
     return days.select(
         "date_id",
         "store_id",
         "net_sales",
         "labour_cost",
-        F.round(percent("labour_cost", "net_sales"), 2).alias("labour_pct"),
-        labour_plausibility(ratio("labour_cost", "net_sales"), band).alias("dq_flag"),
+        (F.round(share, 4) * 100).cast(WIDE_MONEY).alias("labour_pct"),
+        labour_plausibility(share, band).alias("dq_flag"),
     ).where("dq_flag <> 'OK'")

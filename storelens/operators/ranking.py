@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.operators.joins import hot_key_test
 from storelens.sources.scratch import checkpointed
 
 HEATS = 65536
@@ -24,38 +25,50 @@ def mark_first(
 ) -> DataFrame:
     """Keep all rows and flag exactly one per key: the first of those that are eligible.
 
-    A key's rows first meet in many small heats, and only the winners of the heats meet in the
-    final, so a key that holds a third of the table is still spread over the cluster.
+    This takes one shuffle, unless a key is hot. Its rows then meet in many small heats first and
+    only the winners go on to the final, so even a third of the table is spread over the cluster.
     """
     heat = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(HEATS))
     marked = rows.withColumns({"_heat": heat, flag: eligible})
-    for rivals in (F.col("_heat"), F.when(~F.col(flag), F.col("_heat"))):
-        place = F.row_number().over(Window.partitionBy(*keys, flag, rivals).orderBy(*order))
-        marked = marked.withColumn(flag, F.col(flag) & (place == 1))
+    is_out, is_hot = ~F.col(flag), hot_key_test(rows.where(eligible), keys)
+    for spread in [is_out] if is_hot is None else [is_out | is_hot, is_out]:
+        rivals = Window.partitionBy(*keys, flag, F.when(spread, F.col("_heat"))).orderBy(*order)
+        marked = marked.withColumn(flag, F.col(flag) & (F.row_number().over(rivals) == 1))
     return marked.drop("_heat")
 
 
 def rank_within(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Rank a number within each group: highest first, nulls last, ties leaving gaps.
+    """Rank a number within each group: highest first, nulls last, ties leaving gaps."""
+    rank = (F.col("ahead") + 1).cast("int")
+    return weigh_ahead(rows, group, value, F.lit(1)).select(*rows.columns, rank.alias(name))
+
+
+def weigh_ahead(rows: DataFrame, group: Sequence[str], value: str, weight: Column) -> DataFrame:
+    """Add the weight of the group's rows with a higher value as ``ahead``, and ``group_total``.
 
     Values are cut into bands about 1% wide, of which there are a few thousand at most. Each band
-    is ranked on its own and shifted by the number of the group's rows in higher bands.
+    is ordered on its own and shifted by the weight of the group's higher bands.
     """
     amount = F.col(value).cast("double")
     band = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BANDS_PER_E_FOLD)
     # As a struct, the key also matches where the group or the band is null.
     banded = checkpointed(rows.withColumn("_band", F.struct(*group, band.alias("_level"))))
 
-    bands = Window.partitionBy(*(f"_band.{key}" for key in group)).orderBy(F.desc("_band._level"))
-    ahead = (
+    bands = Window.partitionBy(*(f"_band.{key}" for key in group))
+    down_to_band = F.sum("weight").over(bands.orderBy(F.desc("_band._level")))
+    shifts = (
         banded.groupBy("_band")
-        .count()
-        .select("_band", (F.sum("count").over(bands) - F.col("count")).alias("_ahead"))
-    )
-    in_band = F.rank().over(Window.partitionBy("_band").orderBy(F.desc(value)))
-    return banded.join(ahead, "_band").select(
-        *rows.columns, (F.col("_ahead") + in_band).cast("int").alias(name)
+        .agg(F.sum(weight).alias("weight"))
+        .select(
+            "_band",
+            (down_to_band - F.col("weight")).alias("_shift"),
+            F.sum("weight").over(bands).alias("group_total"),
+        )
     )
+    in_band = Window.partitionBy("_band").orderBy(F.desc(value))
+    ties = in_band.rangeBetween(Window.currentRow, Window.currentRow)
+    ahead = F.col("_shift") + F.sum(weight).over(in_band) - F.sum(weight).over(ties)
+    return banded.join(shifts, "_band").select(*rows.columns, ahead.alias("ahead"), "group_total")
 
 
 def with_run(rows: DataFrame, position: str) -> DataFrame:

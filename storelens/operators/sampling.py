@@ -13,10 +13,11 @@ def sample_cap(rows: DataFrame, n: int = 200_000, seed: int = 42) -> DataFrame:
 
     Every row waits an exponentially distributed time, derived from its content and the seed,
     and the first ``n`` to finish are the sample. So no key is needed, and neither the order of
-    the rows nor their division into files matters.
+    the rows nor their division into files matters. Barely more than ``n`` rows reach the sort.
 
-    Exact copies wait independently. Their times are generated in ascending order as spacings
-    (Renyi, 1953), so a huge group of copies needs no more than the ``n`` that could be drawn.
+    Exact copies wait independently, which is why they are counted in a shuffle first. Their
+    times are generated in ascending order as spacings (Renyi, 1953), so a huge group of copies
+    needs no more than the ``n`` that could be drawn.
     """
     total = rows.count()
     if total <= n:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from storelens.functions.labels import SHRINKAGE_BENCHMARK, benchmark_status
 from storelens.functions.money import exact, money_sum, net_sales, or_zero, percent, ratio
-from storelens.model import WEEK, Star
 from storelens.operators.calendar import week_of_day
 from storelens.operators.joins import lookup
 from storelens.operators.ranking import rank_within
 from storelens.operators.totals import store_day_totals, store_week_totals, with_store
+from storelens.schema import WEEK, Star
 
 
 def weekly_shrinkage(star: Star) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.money import line_pence, pounds
-from storelens.model import Star
 from storelens.operators.calendar import distinct_days
 from storelens.operators.joins import lookup
 from storelens.operators.quality import MAX_LINE_VALUE
+from storelens.schema import Star
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
@@ -78,8 +78,8 @@ def approx_frequent_products(star: Star, share: float = 0.005, error: float = 0.
     A frequent-items sketch of k counters is off by at most 3.5 / k of the lines, so it is sized
     for half the error and the cut lies halfway.
     """
-    reported, counters = math.ceil(1 / (share - error)), math.ceil(7 / error)
-    frequent = F.call_function("approx_top_k", F.col("product_id"), F.lit(reported), F.lit(counters))
+    reported, counters = F.lit(math.ceil(1 / (share - error))), F.lit(math.ceil(7 / error))
+    frequent = F.call_function("approx_top_k", F.col("product_id"), reported, counters)
     lines = star.fact_transactions.where("product_id IS NOT NULL")
     return (
         lookup(lines, star.dim_store.select("store_id", "region"), "store_id")

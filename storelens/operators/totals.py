@@ -19,13 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.money import line_pence, or_zero, pence, pounds
-from storelens.model import STORE_DAY, STORE_WEEK, WEEK
 from storelens.operators.joins import lookup, union_all
+from storelens.schema import STORE_DAY, STORE_WEEK, WEEK
 
 _COUNTS = ("line_count", "booking_count", "incident_count")
 _MONEY = ("net_sales", "labour_cost", "shrinkage_value")
 
 
+def store_totals(**facts: DataFrame) -> DataFrame:
+    """Totals of ``sales``, ``labour`` or ``loss`` per store, whatever their dates."""
+    return _totals(_entries(**facts), ["store_id"])
+
+
 def store_day_totals(**facts: DataFrame) -> DataFrame:
     """Totals of ``sales``, ``labour`` or ``loss`` per non-null store and date, known or not."""
     return _totals(_entries(**facts).dropna(subset=STORE_DAY), STORE_DAY)

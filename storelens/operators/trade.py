@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from storelens.functions.dates import fiscal_week_reset, fiscal_week_running
 from storelens.functions.labels import PRICE_CUTS, price_band
 from storelens.functions.money import line_pence, net_sales, or_zero, pence, percent, pounds
-from storelens.model import WEEK, Star
 from storelens.operators.calendar import BRONZE_PERIOD, STAR_PERIOD, distinct_days, week_of_day
 from storelens.operators.distinct import bits_set, word_and_bit
 from storelens.operators.joins import lookup
 from storelens.operators.totals import store_week_totals, with_store
+from storelens.schema import WEEK, Star
 
 
 def sales_rollup(star: Star) -> DataFrame:

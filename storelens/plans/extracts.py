@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.model import STORE_WEEK, Star
 from storelens.operators.performance import manager_of, manager_weeks
+from storelens.schema import STORE_WEEK, Star
 
 
 def write_manager_extracts(star: Star, output: str) -> DataFrame:

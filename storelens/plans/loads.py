@@ -10,8 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.concurrency import run_together
-from storelens.model import EXTRACT_SCHEMAS
 from storelens.operators.conform import stamp_load
+from storelens.schema import EXTRACT_SCHEMAS
 from storelens.sources.csv import csv_scan, extract_path
 from storelens.sources.files import SharedPath
 from storelens.sources.tables import small_table, table_replace

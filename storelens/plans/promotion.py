@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.concurrency import run_together
-from storelens.model import STAR_SCHEMAS, Star
 from storelens.operators.cleaning import FLAG, OK, flag_labour, flag_shrinkage, flag_transactions
 from storelens.operators.conform import conform
+from storelens.operators.joins import union_all
 from storelens.operators.quality import blocking_rules
+from storelens.plans.till_ingest import TillIngest
+from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS, Star
 from storelens.sources.catalog import Warehouse
+from storelens.sources.files import SharedPath
 from storelens.sources.scratch import cached
-from storelens.sources.tables import read_star, replace_tables, small_table, table_replace
+from storelens.sources.tables import (
+    read_star,
+    read_table,
+    replace_tables,
+    small_table,
+    table_replace,
+)
 
 _VERDICT_SCHEMA = (
     "check_name string, rule_name string, violations bigint, passed boolean, published boolean"
@@ -25,16 +34,29 @@ class QualityGateError(RuntimeError):
     """Cleaned data still breaks a blocking rule, so gold was left as it was."""
 
 
+def read_bronze(spark: SparkSession, warehouse: Warehouse) -> Star:
+    """A warehouse's bronze tables. Its sales are those of the extract and of the till files."""
+    extracts, tills = read_star(spark, warehouse.bronze), TillIngest(spark, warehouse)
+    if not tills.finished_loads():
+        return extracts
+    name, sales = "fact_transactions", [tills.lines().drop("file_name", "line_no")]
+    if SharedPath(spark, f"{warehouse.bronze}/{name}").exists():
+        sales.append(read_table(spark, warehouse.bronze, name, BRONZE_SCHEMAS[name]))
+    return extracts.with_tables(fact_transactions=union_all(sales))
+
+
 def split_by_flag(
     flagged: DataFrame, table: str, warehouse: Warehouse
 ) -> tuple[DataFrame, DataFrame]:
     """Store a fact's OK rows in silver and the rest in quarantine, and return both as stored.
 
-    Silver has the star layout. The quarantine keeps the senders' layout, to be sent back.
+    Silver has the star layout, in date order within each file so that a report on one period can
+    skip the others. The quarantine keeps the senders' layout, to be sent back.
     """
     with cached(flagged):
+        sound = conform(flagged.where(F.col(FLAG) == OK), table)
         parts = {
-            warehouse.silver: conform(flagged.where(F.col(FLAG) == OK), table),
+            warehouse.silver: sound.sortWithinPartitions("date_id"),
             warehouse.quarantine: flagged.where(F.col(FLAG) != OK),
         }
         stored = run_together(lambda layer: table_replace(parts[layer], f"{layer}/{table}"), parts)
@@ -52,7 +74,8 @@ def silver_clean(bronze: Star, warehouse: Warehouse, as_of: date | None = None)
     def promote(table: str) -> DataFrame:
         if table in flaggers:
             return split_by_flag(flaggers[table](), table, warehouse)[0]
-        return table_replace(conform(bronze[table].distinct(), table), f"{warehouse.silver}/{table}")
+        entries = conform(bronze[table].distinct(), table)
+        return table_replace(entries, f"{warehouse.silver}/{table}")
 
     return Star.of(**run_together(promote, STAR_SCHEMAS))
 
@@ -63,12 +86,13 @@ def gold_publish(star: Star, warehouse: Warehouse, as_of: date | None = None) ->
     All rules are evaluated before anything is written. The six tables are not replaced in one
     step, so a publish that was stopped must be run again.
     """
-    rules = blocking_rules(star, as_of)
+    rules = blocking_rules(star, as_of).drop("table_rows")
     verdict = rules.collect()
     published = all(rule.passed for rule in verdict)
     if published:
         replace_tables(star, warehouse.gold)
-    return small_table(rules.sparkSession, [(*rule, published) for rule in verdict], _VERDICT_SCHEMA)
+    outcome = [(*rule, published) for rule in verdict]
+    return small_table(rules.sparkSession, outcome, _VERDICT_SCHEMA)
 
 
 def bronze_to_gold(bronze: Star, warehouse: Warehouse, as_of: date | None = None) -> Star:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.concurrency import run_together
-from storelens.model import BRONZE_SCHEMAS
 from storelens.operators.joins import mark_known, union_all
+from storelens.schema import BRONZE_SCHEMAS
 from storelens.sources.revisable import RevisableTable
 
 _LINE = f"{BRONZE_SCHEMAS['fact_transactions']}, held_for string"

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import date_id, period_partition
 from storelens.functions.money import MONEY
-from storelens.model import STORE_WEEK
 from storelens.operators.calendar import week_of_day
 from storelens.operators.joins import lookup
 from storelens.operators.totals import store_day_totals
+from storelens.schema import STORE_WEEK
 from storelens.sources.revisable import RevisableTable
 
 _SCHEMA = (

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.money import or_zero
-from storelens.model import STAR_SCHEMAS, Star
 from storelens.operators import anomalies, kpi, profile, quality, shrinkage
 from storelens.operators.joins import union_all
 from storelens.plans.loads import folder_manifest, manifest_load
+from storelens.schema import STAR_SCHEMAS, Star
+from storelens.sources.scratch import staged
 from storelens.sources.tables import read_star, replace_tables, table_replace
 
 # The order in which people read each report; a leading minus means highest first.
@@ -42,23 +42,26 @@ def in_reading_order(name: str, report: DataFrame) -> DataFrame:
 
 def quality_audit_run(star: Star, output: str, as_of: date | None = None) -> DataFrame:
     """Store the eight audit reports and a pass/fail view of them, and return that view."""
-    checks = {
-        "dq_nulls": (quality.dq_nulls(star), F.sum("null_count")),
-        "dq_orphans": (quality.dq_orphans(star), F.sum("record_count")),
-        "dq_duplicates": (quality.dq_duplicates(star), F.sum("duplicate_count")),
-        "dq_impossible_values": (quality.dq_impossible_values(star, as_of), F.sum("count")),
-        "dq_date_gaps": (quality.dq_date_gaps(star.dim_date), F.count("*")),
-        "dq_store_coverage": (
-            quality.dq_store_coverage(star),
-            F.count_if(F.col("coverage_pct") < quality.MIN_COVERAGE_PCT),
-        ),
-        "dq_labour_sanity": (quality.dq_labour_sanity(star), F.count("*")),
-        "dq_summary": (quality.dq_summary(star), F.lit(0)),
+    advisory = {
+        "dq_date_gaps": quality.dq_date_gaps(star.dim_date),
+        "dq_store_coverage": quality.dq_store_coverage(star),
+        "dq_labour_sanity": quality.dq_labour_sanity(star),
+        "dq_summary": quality.dq_summary(star),
+    }
+    with staged(quality.blocking_rules(star, as_of)) as counts:
+        blocking = {check: quality.check_report(counts, check) for check in quality.BLOCKING_CHECKS}
+        stored = replace_tables(advisory | blocking, output)
+
+    findings = {
+        **{check: F.sum(count) for check, (_, count) in quality.BLOCKING_CHECKS.items()},
+        "dq_date_gaps": F.count("*"),
+        "dq_store_coverage": F.count_if(F.col("coverage_pct") < quality.MIN_COVERAGE_PCT),
+        "dq_labour_sanity": F.count("*"),
+        "dq_summary": F.lit(0),
     }
-    stored = replace_tables({name: report for name, (report, _) in checks.items()}, output)
     view = union_all(
-        stored[name].agg(*_heading(name), or_zero(findings).alias("findings"))
-        for name, (_, findings) in checks.items()
+        stored[name].agg(*_heading(name), or_zero(found).alias("findings"))
+        for name, found in findings.items()
     )
     return table_replace(view.withColumn("passed", F.col("findings") == 0), f"{output}/dq_verdict")
 
@@ -68,17 +71,16 @@ def kpi_report_run(star: Star, output: str) -> DataFrame:
 
     The totals differ, as each report loses only the lines that lack a dimension it needs.
     """
-    reports = {
-        "weekly_sales": (kpi.weekly_sales(star), "net_sales"),
-        "labour_cost_pct": (kpi.labour_cost_pct(star), "net_sales"),
-        "week_on_week": (kpi.week_on_week(star), "net_sales"),
-        "category_region_sales": (kpi.category_region_sales(star), "net_sales"),
-        "top_products": (kpi.top_products(star), "total_sales"),
+    by_product = {
+        "category_region_sales": kpi.category_region_sales(star),
+        "top_products": kpi.top_products(star),
     }
-    stored = replace_tables({name: report for name, (report, _) in reports.items()}, output)
+    with kpi.weekly_reports(star) as by_week:
+        stored = replace_tables(by_week | by_product, output)
+    sales = dict.fromkeys(stored, "net_sales") | {"top_products": "total_sales"}
     return union_all(
-        stored[name].agg(*_heading(name), F.sum(sales).alias("sales_total"))
-        for name, (_, sales) in reports.items()
+        report.agg(*_heading(name), F.sum(sales[name]).alias("sales_total"))
+        for name, report in stored.items()
     )
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from storelens.concurrency import run_together
 from storelens.functions.money import money_sum, or_zero
-from storelens.model import BRONZE_SCHEMAS
 from storelens.operators.conform import stamp_load
-from storelens.operators.joins import lookup
+from storelens.operators.joins import lookup, union_all
 from storelens.operators.till import check_till_lines
+from storelens.schema import BRONZE_SCHEMAS
 from storelens.sources.catalog import Warehouse
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.scratch import cached
@@ -24,7 +24,7 @@ class TillIngest:
     """A warehouse's accepted till lines, its rejected ones and its register of files.
 
     Each load writes one new partition of all three tables and is recorded last. A load that was
-    stopped leaves no record, so the next one takes its number and writes over its remains.
+    stopped leaves no record, so readers pass over its remains and the next load replaces them.
     """
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse):
@@ -44,9 +44,8 @@ class TillIngest:
     def load(self, lines: DataFrame, loaded_at: datetime | None = None) -> None:
         """Load the lines of whole files. A file whose name is registered already is ignored."""
         self.files.recover()
-        load = len(self.files.applied()) + 1
-        registered = self.files.read().where(F.col("load") < load).select("file_name")
-        new_lines = lookup(lines, registered, "file_name", "left_anti")
+        load = self.finished_loads() + 1
+        new_lines = lookup(lines, self._finished(self.files), "file_name", "left_anti")
 
         with cached(check_till_lines(new_lines)) as records:
             outcome = {
@@ -57,19 +56,34 @@ class TillIngest:
         self.files.write_partition(load, new_lines.select("file_name").distinct())
         self.files.record(f"load-{load}")
 
+    def finished_loads(self) -> int:
+        """The number of loads that ran to their end."""
+        return len(self.files.applied())
+
+    def lines(self) -> DataFrame:
+        """The accepted lines in the bronze layout, each with its file and line number."""
+        return self._finished(self.accepted)
+
+    def rejects(self) -> DataFrame:
+        """The lines that could not be loaded, each with its reason and its original text."""
+        return self._finished(self.rejected)
+
     def file_report(self) -> DataFrame:
         """Every registered file with its stored and rejected lines and the till's own total."""
-        accepted = self.accepted.read().groupBy("file_name")
-        rejected = self.rejected.read().groupBy("file_name")
-        totals = (F.count("*").alias("accepted"), money_sum("net_sales_value").alias("total"))
+        entries = [
+            self._finished(self.files),
+            self.lines().select("file_name", "net_sales_value", F.lit(1).alias("accepted")),
+            self.rejects().select("file_name", F.lit(1).alias("rejected")),
+        ]
         return (
-            self.files.read()
-            .join(accepted.agg(*totals), "file_name", "left")
-            .join(rejected.agg(F.count("*").alias("rejected")), "file_name", "left")
-            .select(
-                "file_name",
-                or_zero("accepted").alias("accepted_lines"),
-                or_zero("rejected").alias("rejected_lines"),
-                or_zero("total").alias("till_total_gbp"),
+            union_all(entries)
+            .groupBy("file_name")
+            .agg(
+                F.count("accepted").alias("accepted_lines"),
+                F.count("rejected").alias("rejected_lines"),
+                or_zero(money_sum("net_sales_value")).alias("till_total_gbp"),
             )
         )
+
+    def _finished(self, table: RevisableTable) -> DataFrame:
+        return table.read().where(F.col("load") <= self.finished_loads()).drop("load")

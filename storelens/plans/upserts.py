@@ -2,7 +2,7 @@
 
 The fact histories are partitioned by month, and a batch rewrites only the months in which it
 adds or replaces a row. ``action`` tells how each stored row last got there. A batch has a name
-and is applied once; applying the same rows under another name changes no value either.
+and is applied once; where rows have a key, applying them under another name changes nothing.
 """
 
 from __future__ import annotations
@@ -12,16 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.concurrency import run_together
 from storelens.functions.dates import month_partition
 from storelens.functions.money import net_sales
-from storelens.model import STAR_SCHEMAS, STORE_DAY
 from storelens.operators.cleaning import PAYROLL_PRECEDENCE
 from storelens.operators.conform import conform
 from storelens.operators.joins import lookup
 from storelens.operators.ranking import first_per_key
+from storelens.schema import STAR_SCHEMAS, STORE_DAY, Star
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.scratch import staged
-from storelens.sources.tables import table_replace
+from storelens.sources.tables import cast_to, table_replace
 
 # Of several deliveries of one sales line, the greatest by these columns is the true one.
 _DELIVERY_PRECEDENCE = (
@@ -33,11 +34,15 @@ _DELIVERY_PRECEDENCE = (
     "unit_price",
     "transaction_hour",
 )
-_LISTED_ATTRIBUTES = ("store_name", "region", "store_format", "store_size_sqft", "open_date")
+# What the senders' lists say about each dimension. Its other columns are the chain's own.
+_LISTED_ATTRIBUTES = {
+    "dim_store": ("store_name", "region", "store_format", "store_size_sqft", "open_date"),
+    "dim_product": ("product_name", "category", "subcategory", "unit_cost"),
+}
 
 
 class History:
-    """The sales, labour and store tables of a folder, kept current by the feeds."""
+    """A star's three facts, stores and products in a folder, kept current by the feeds."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -46,14 +51,37 @@ class History:
     def table(self, name: str) -> RevisableTable:
         """One of the stored tables: the star's columns, ``action`` and, for a fact, ``month``."""
         path, schema = f"{self._folder}/{name}", f"{STAR_SCHEMAS[name]}, action string"
-        if name == "dim_store":
+        if name in _LISTED_ATTRIBUTES:
             return RevisableTable(self._spark, path, schema)
         return RevisableTable(self._spark, path, f"{schema}, month int", "month")
 
+    def star(self, dim_date: DataFrame) -> Star:
+        """The stored tables with a calendar, ready for any report."""
+        tables = Star(lambda name: self.table(name).read().drop("action", "month"))
+        return tables.with_tables(dim_date=dim_date)
+
     def seed(self, name: str, rows: DataFrame) -> None:
         """Store a table's initial rows, unless that was done before."""
         rows = rows.withColumn("action", F.lit("KEPT"))
-        self.table(name).seed(rows if name == "dim_store" else _with_month(rows))
+        if name not in _LISTED_ATTRIBUTES:
+            rows = _with_month(rows)
+        self.table(name).seed(rows, in_order=True)  # facts lie in order of arrival
+
+    def refresh(self, initial: Star, feeds: Star, batch: str) -> None:
+        """Apply a batch of all five feeds. A table that is not stored yet starts as ``initial``."""
+        steps = {
+            "fact_transactions": self.merge_transactions,
+            "fact_labour": self.upsert_labour,
+            "fact_shrinkage": self.append_shrinkage,
+            "dim_store": self.upsert_stores,
+            "dim_product": self.upsert_products,
+        }
+
+        def bring_up_to_date(name: str) -> None:
+            self.seed(name, initial[name])
+            steps[name](feeds[name], batch)
+
+        run_together(bring_up_to_date, steps)
 
     def quarantine_path(self, name: str, batch: str) -> str:
         """Where a batch's rows without a usable key are set aside."""
@@ -88,14 +116,27 @@ class History:
         )
         _upsert(table, batch, conform(greatest, "fact_labour"), STORE_DAY)
 
+    def append_shrinkage(self, feed: DataFrame, batch: str) -> None:
+        """Add the feed's incidents. They have no id, so only the batch's name stops a repeat."""
+        incidents = cast_to(conform(feed, "fact_shrinkage"), STAR_SCHEMAS["fact_shrinkage"])
+        additions = _with_month(incidents).withColumn("action", F.lit("INSERTED"))
+        self.table("fact_shrinkage").fold(batch, additions, lambda both: both)
+
     def upsert_stores(self, store_list: DataFrame, batch: str) -> None:
         """Take over the newer list's attributes. Unlisted stores stay, so their history joins."""
-        table = self.table("dim_store")
+        self._upsert_list("dim_store", "store_id", store_list, batch)
+
+    def upsert_products(self, product_list: DataFrame, batch: str) -> None:
+        """Take over the newer list's names and costs. Unlisted products stay as they are."""
+        self._upsert_list("dim_product", "product_id", product_list, batch)
+
+    def _upsert_list(self, name: str, key: str, new_list: DataFrame, batch: str) -> None:
+        table = self.table(name)
         if not table.begin(batch):
             return
-        attributes = F.struct(*_LISTED_ATTRIBUTES)
-        stored = table.read().select("store_id", "manager_email", attributes.alias("old"))
-        listed = conform(store_list, "dim_store").select("store_id", attributes.alias("new"))
+        attributes = _LISTED_ATTRIBUTES[name]
+        stored = table.read().withColumn("old", F.struct(*attributes)).drop(*attributes)
+        listed = conform(new_list, name).select(key, F.struct(*attributes).alias("new"))
         old, new = F.col("old"), F.col("new")
         action = (
             F.when(old.isNull(), "INSERTED")
@@ -103,10 +144,10 @@ class History:
             .when(old == new, "UNCHANGED")
             .otherwise("UPDATED")
         )
-        stores = stored.join(listed.distinct(), "store_id", "full").withColumns(
+        entries = stored.join(listed.distinct(), key, "full").withColumns(
             {"current": F.coalesce(new, old), "action": action}
         )
-        table.revise(batch, stores.select("store_id", "manager_email", "action", "current.*"))
+        table.revise(batch, entries.select("*", "current.*"))
 
 
 def merge_summary(merged: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import diagnostics, profile, quality
+from storelens.operators import consistency, diagnostics, profile, quality
 from storelens.plans import reports
 from storelens.queries.snapshot import STAR_END, TODAY, as_doubles, bronze, star
 from storelens.sources.scratch import work_folder
@@ -80,6 +80,22 @@ def dq_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(diagnostics.dq_duplicate_ids(star(spark, data_dir).fact_transactions))
 
 
+def dq_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions, categories and causes spelled in another case or with padding."""
+    return consistency.dq_label_variants(star(spark, data_dir))
+
+
+def dq_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices paid that are over three times a product's median price, or under a third of it."""
+    return as_doubles(consistency.dq_price_outliers(star(spark, data_dir)))
+
+
+def dq_double_booked_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-loss incidents booked again under a new id, with the loss that they overstate."""
+    incidents = star(spark, data_dir).fact_shrinkage
+    return as_doubles(consistency.dq_double_booked_incidents(incidents))
+
+
 def store_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of trading days without sales, told into feed failures and closures by payroll."""
     return diagnostics.store_feed_outages(star(spark, data_dir), STAR_END)

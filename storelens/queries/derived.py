@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import calendar, derive, sampling
 from storelens.queries.snapshot import as_doubles, bronze, star
-from storelens.sources.csv import csv_scan, csv_sink
+from storelens.sources.csv import csv_sink
 from storelens.sources.scratch import work_folder
 
 
@@ -57,7 +57,6 @@ def sample_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows without free text as CSV, and return what the files hold."""
-    path = work_folder(rows.sparkSession, purpose)
-    csv_sink(rows, path)
-    return csv_scan(rows.sparkSession, path, rows.schema, line_breaks=False)
+    """Write the rows as CSV and return them, which is cheaper than parsing the files again."""
+    csv_sink(rows, work_folder(rows.sparkSession, purpose))
+    return rows

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.models import causes, forecast, labour_hours, outliers, peers, seasonality
+from storelens.operators import performance
 from storelens.queries.snapshot import STAR_END, as_doubles, star
 
 
@@ -20,6 +21,12 @@ def store_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.store_peer_groups(star(spark, data_dir))
 
 
+def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's labour and loss rates beside those of the stores that sell a similar mix."""
+    tables = star(spark, data_dir)
+    return as_doubles(performance.peer_benchmark(tables, peers.store_peer_groups(tables)))
+
+
 def weekly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's sales in weeks 45 to 52 of 2024, forecast from earlier weeks and back-tested."""
     tables = star(spark, data_dir)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import date_from_id
 from storelens.functions.money import or_zero
-from storelens.model import BRONZE_SCHEMAS, EXTRACT_SCHEMAS
 from storelens.operators import cleaning, conform, performance
-from storelens.operators.profile import profile_columns
+from storelens.operators.profile import profile_columns, profile_distinct_values
 from storelens.plans import promotion, reports
 from storelens.plans.loads import folder_manifest, manifest_load
 from storelens.plans.till_ingest import TillIngest
 from storelens.queries.snapshot import FEEDS, LOAD_TIME, TODAY, as_doubles, bronze, star, till_lines
+from storelens.schema import BRONZE_SCHEMAS, EXTRACT_SCHEMAS
 from storelens.sources import catalog
 from storelens.sources.csv import export_tables
 from storelens.sources.scratch import work_folder
@@ -63,19 +63,19 @@ def store_review_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def till_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw till files into bronze; return the stored lines."""
-    return as_doubles(_load_till_files(spark, data_dir).accepted.read().drop("load"))
+    return as_doubles(_load_till_files(spark, data_dir).lines())
 
 
 def till_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw till files; return the quarantined lines, each with its reason."""
-    return _load_till_files(spark, data_dir).rejected.read().drop("load")
+    return _load_till_files(spark, data_dir).rejects()
 
 
 def conform_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five feeds in the star layout; count rows, nulls and values per column."""
     conformed = conform.conform_bronze(bronze(spark, data_dir))
     stored = replace_tables({name: conformed[name] for name in FEEDS}, work_folder(spark, "star"))
-    return profile_columns(stored, distinct_count=lambda _, column: F.count_distinct(column))
+    return profile_distinct_values(stored)
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.queries import audit, derived, fitted, layers, live, sales, stock_loss, upkeep
+from storelens.queries import (
+    audit,
+    buying,
+    derived,
+    fitted,
+    layers,
+    live,
+    sales,
+    stock_loss,
+    upkeep,
+)
 
-_MODULES = (sales, stock_loss, audit, derived, layers, upkeep, live, fitted)
+_MODULES = (sales, buying, stock_loss, audit, derived, layers, upkeep, live, fitted)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -11,8 +11,9 @@ from storelens.sources.catalog import Warehouse
 from storelens.sources.scratch import work_folder
 from storelens.streaming.backfill import Backlog, backfill
 from storelens.streaming.labour import LabourSanity
-from storelens.streaming.sales import DailySales, DistinctLines, QualityCounters, follow_till_files
+from storelens.streaming.sales import DailySales, DistinctLines, QualityCounters
 from storelens.streaming.shrinkage import ShrinkageAlerts
+from storelens.streaming.tills import follow_till_files
 
 
 def stream_till_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

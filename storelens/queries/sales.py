@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import availability, kpi, performance, sketches, trade
+from storelens.operators import availability, kpi, performance, planning, sketches, trade
 from storelens.plans import reports
 from storelens.plans.extracts import write_manager_extracts
 from storelens.queries.snapshot import TODAY, as_doubles, bronze, star
 from storelens.sources.catalog import run_sql
-from storelens.sources.scratch import work_folder
-from storelens.sources.tables import table_replace
+from storelens.sources.scratch import stored, work_folder
 
 PROMOTION_QUESTION = """
     SELECT store_format, category,
@@ -73,7 +72,7 @@ def store_week_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_week_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sales, labour and loss per store-week, with each store's rank in its region."""
     scorecard = performance.store_week_scorecard(star(spark, data_dir))
-    return as_doubles(table_replace(scorecard, work_folder(spark, "scorecard")))
+    return as_doubles(stored(scorecard, "scorecard"))
 
 
 def overspend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +96,7 @@ def manager_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sales per store, region and chain, with exact distinct counts."""
-    rollup = trade.sales_rollup(star(spark, data_dir))
-    return as_doubles(table_replace(rollup, work_folder(spark, "rollup")))
+    return as_doubles(stored(trade.sales_rollup(star(spark, data_dir)), "rollup"))
 
 
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +119,21 @@ def hourly_trade_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(trade.hourly_trade_profile(star(spark, data_dir)))
 
 
+def rota_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours worked against the rota per store-week, and what the difference cost."""
+    return as_doubles(planning.rota_adherence(star(spark, data_dir)))
+
+
+def bank_holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's sales on every bank holiday against the same weekday just before."""
+    return as_doubles(planning.bank_holiday_effect(star(spark, data_dir)))
+
+
+def sales_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales per 1,000 square feet for each store and year, ranked within its format."""
+    return as_doubles(planning.sales_density(star(spark, data_dir)))
+
+
 def sales_by_fiscal_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new feed's weekly sales under both fiscal week rules."""
     return as_doubles(trade.sales_by_fiscal_rule(bronze(spark, data_dir).fact_transactions))
@@ -129,8 +142,7 @@ def sales_by_fiscal_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store id sketches per region and month; estimate distinct counts from those alone."""
     summaries = sketches.distinct_summaries(star(spark, data_dir))
-    stored = table_replace(summaries, work_folder(spark, "summaries"))
-    return sketches.approx_distinct_rollup(stored)
+    return sketches.approx_distinct_rollup(stored(summaries, "summaries"))
 
 
 def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

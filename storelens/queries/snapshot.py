@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.model import BRONZE_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA, Star
+from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA, Star
 from storelens.sources.tables import read_table
 
 TODAY = date(2025, 5, 31)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.operators.performance import weekly_costs
 from storelens.plans.quarantine import HeldSales
 from storelens.plans.refresh import WeeklySalesTable
 from storelens.plans.upserts import History, merge_summary
@@ -36,6 +37,13 @@ def store_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.table("dim_store").read()
 
 
+def history_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all five feeds to the stored star; return the labour KPI over the whole history."""
+    history, initial = History(spark, work_folder(spark, "history")), star(spark, data_dir)
+    history.refresh(initial, bronze(spark, data_dir), _BATCH)
+    return as_doubles(weekly_costs(history.star(initial.dim_date)))
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the feed's lines that the star's lists lack, then release them by the newer lists."""
     old, new = star(spark, data_dir), bronze(spark, data_dir)

@@ -109,6 +109,10 @@ class Star(Mapping[str, DataFrame]):
         """Wrap existing DataFrames. Tables that no report will touch may be left out."""
         return cls(tables.__getitem__, tables)
 
+    def with_tables(self, **tables: DataFrame) -> Star:
+        """This star with some of its tables exchanged."""
+        return Star(lambda name: tables[name] if name in tables else self[name], self._names)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
             raise KeyError(name)

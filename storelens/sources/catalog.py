@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from storelens.model import BRONZE_SCHEMAS, STAR_SCHEMAS, Star
+from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS, Star
 from storelens.sources.files import SharedPath
 from storelens.sources.tables import small_table
 

@@ -66,13 +66,16 @@ class RevisableTable:
         """Note that a change is complete."""
         self._marker(change).write_text("")
 
-    def seed(self, rows: DataFrame) -> None:
-        """Store the initial rows. Once that is done it is never repeated, so revisions stay."""
+    def seed(self, rows: DataFrame, in_order: bool = False) -> None:
+        """Store the initial rows. Once that is done it is never repeated, so revisions stay.
+
+        Rows that lie roughly ``in_order`` of their partitions are written without a shuffle.
+        """
         if not self.begin(SEED):
             return
         if self.applied():
             raise ValueError(f"{self.path} has been revised already and cannot be seeded")
-        self._overwrite(cast_to(rows, self.schema))
+        self._overwrite(cast_to(rows, self.schema), in_order)
         self.record(SEED)
 
     def write_partition(self, value: int | str, rows: DataFrame, *subfolders: str) -> None:
@@ -111,8 +114,8 @@ class RevisableTable:
                 self.write_partition(emptied, rows.limit(0))
         self.record(change)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        if self.partition:
+    def _overwrite(self, rows: DataFrame, in_order: bool = False) -> None:
+        if self.partition and not in_order:
             rows = rows.hint("rebalance", self.partition)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", self.partition)

@@ -31,6 +31,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return str(OwnFolder(spark, shared_folder(spark), purpose))
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows as a new table in the shared folder, so that joins see their true size."""
+    return table_replace(rows, work_folder(rows.sparkSession, purpose))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for a result that reads them repeatedly."""
     shared_folder(rows.sparkSession)
@@ -39,7 +44,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold the rows as Parquet for the length of a block, so that joins see their true size."""
+    """Like ``stored``, but the table is removed again at the end of the block."""
     folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "staged")
     try:
         yield table_replace(rows, str(folder))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storelens.concurrency import run_together
-from storelens.model import Star
+from storelens.schema import Star
 from storelens.sources.files import SharedPath
 
 

@@ -7,30 +7,35 @@ from pyspark.sql import functions as F
 
 from storelens.sources.scratch import checkpointed
 
+_BLOCK = ["file_name", "file_block_start"]
+
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line_text`` for the files of one folder.
+    """``file_name``, ``line_no`` from 1 and ``line_text`` for the files of one folder."""
+    return number_blocks(text_blocks(spark.read.text(path)))
+
+
+def text_blocks(text: DataFrame) -> DataFrame:
+    """The lines of a batch or streaming text source, each with the file block it was read from."""
+    return text.select(*(f"_metadata.{name}" for name in _BLOCK), F.col("value").alias("line_text"))
+
+
+def number_blocks(blocks: DataFrame) -> DataFrame:
+    """Number the lines of ``text_blocks`` within their files.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, which are then
     shifted by the lengths of the file's earlier blocks.
     """
-    block = ["file_name", "file_block_start"]
-    lines = checkpointed(
-        spark.read.text(path).select(
-            *(f"_metadata.{name}" for name in block),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    lines = checkpointed(blocks.withColumn("serial", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     shifts = (
-        lines.groupBy(*block)
+        lines.groupBy(*_BLOCK)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*block, (lines_so_far - F.col("last_serial")).alias("shift"))
+        .select(*_BLOCK, (lines_so_far - F.col("last_serial")).alias("shift"))
     )
     # Spark reports the name as part of a URI, where a space is escaped but a plus sign is not.
     file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    return lines.join(shifts, block).select(
+    return lines.join(shifts, _BLOCK).select(
         file_name.alias("file_name"),
         (F.col("serial") + F.col("shift")).alias("line_no"),
         "line_text",

@@ -11,12 +11,16 @@ from storelens.sources.files import SharedPath
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 10_000
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int = 10_000,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a declared schema."""
+    """The files that land in a folder, as a stream with a declared schema."""
     SharedPath(spark, folder).make_folder()  # a job may start before the first file lands
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.load(folder, file_format)
 
 
 def follow(

@@ -1,18 +1,15 @@
-"""Live jobs on the sales feed: load it, drop redeliveries, total it and watch its quality."""
+"""Live jobs on the sales feed: drop redeliveries, total it and watch its quality."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.dates import date_id, month_partition
 from storelens.functions.money import MONEY, net_sales
-from storelens.model import EXTRACT_SCHEMAS, Star
 from storelens.operators.cleaning import check_sales_lines
-from storelens.plans.till_ingest import TillIngest
+from storelens.schema import EXTRACT_SCHEMAS, Star
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.scratch import cached
 from storelens.sources.tables import cast_to
@@ -22,16 +19,6 @@ _LINE = EXTRACT_SCHEMAS["fact_transactions"]
 _COUNTERS = {"null_lines": "NULL_VALUE", "orphan_lines": "ORPHAN", "invalid_lines": "INVALID"}
 
 
-def follow_till_files(
-    lines: DataFrame,
-    ingest: TillIngest,
-    loaded_at: datetime | None = None,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Load till files as they land, each whole. The register of files drops redeliveries."""
-    return follow(lines, ingest.files.path, lambda rows, _: ingest.load(rows, loaded_at), every)
-
-
 class DistinctLines:
     """Each sales line once, however late its redeliveries come.
 
@@ -54,9 +41,11 @@ class DistinctLines:
         with cached(cast_to(rows, _LINE).distinct().withColumn("month", month)) as lines:
             months = [row.month for row in lines.select("month").distinct().collect()]
             earlier = (F.col("batch") != batch) & F.col("month").isin(months)
-            # Intersecting first lets a small batch be broadcast to the much larger history.
-            seen = self.table.read().where(earlier).select(*lines.columns).intersect(lines)
-            new = lines.subtract(seen).hint("rebalance", "month")
+            line = F.struct(*lines.columns).alias("line")  # as structs, nulls are equal too
+            arrived, history = lines.select(line), self.table.read().where(earlier).select(line)
+            # Finding the matches first lets a small batch be broadcast to the larger history.
+            seen = history.join(arrived, "line", "left_semi")
+            new = arrived.join(seen, "line", "left_anti").select("line.*")
             self.table.write_partition(batch, new, "month")
         self.table.record(batch)
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.dates import period_partition
 from storelens.functions.money import MONEY
-from storelens.model import STORE_WEEK, Star
 from storelens.operators.anomalies import rolling_zscores
 from storelens.operators.totals import store_week_totals, with_store
+from storelens.schema import STORE_WEEK, Star
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.scratch import cached
 from storelens.streaming.feeds import follow

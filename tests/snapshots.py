@@ -12,8 +12,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from storelens.model import BRONZE_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA
 from storelens.queries.snapshot import FEEDS
+from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA
 from tests.support import TILL_HEADER, arrow_table
 
 SCHEMAS = {

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from storelens.model import STAR_SCHEMAS, Star
 from storelens.operators.calendar import STAR_PERIOD, star_calendar
+from storelens.schema import STAR_SCHEMAS, Star
 
 TILL_HEADER = (
     "transaction_id,store_id,product_id,transaction_date,transaction_hour,quantity,unit_price,"

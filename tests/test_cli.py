@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from storelens.cli import main
-from storelens.model import EXTRACT_SCHEMAS
 from storelens.queries import snapshot
+from storelens.schema import EXTRACT_SCHEMAS
 from storelens.sources.csv import csv_scan, export_tables
 from storelens.sources.tables import cast_to
 from tests.support import TILL_HEADER

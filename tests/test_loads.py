@@ -6,13 +6,13 @@ from datetime import datetime
 
 import pytest
 
-from storelens.model import BRONZE_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA
 from storelens.operators.conform import bronze_ingest
 from storelens.operators.till import check_till_lines
 from storelens.plans.loads import Extract, manifest_load
 from storelens.plans.till_ingest import TillIngest
 from storelens.queries import layers
 from storelens.queries.snapshot import FEEDS
+from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA
 from storelens.sources.catalog import LAYERS, Warehouse, create_layers, describe_layer, run_sql
 from storelens.sources.csv import csv_scan, csv_sink
 from storelens.sources.revisable import RevisableTable

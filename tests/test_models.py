@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.model import Star
 from storelens.models import causes, forecast, labour_hours, outliers, peers
 from storelens.queries import fitted, snapshot
+from storelens.schema import Star
 from tests.support import assert_rows, bag, duck, star_of
 
 

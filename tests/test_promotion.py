@@ -6,10 +6,10 @@ from datetime import date
 
 import pytest
 
-from storelens.model import BRONZE_SCHEMAS, STAR_SCHEMAS
 from storelens.operators import kpi, trade
 from storelens.operators.calendar import bronze_calendar
 from storelens.plans import promotion
+from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS
 from storelens.sources import tables
 from storelens.sources.catalog import Warehouse
 from tests.support import assert_rows, bag, data_files, mini_star, star_of, stopped_at

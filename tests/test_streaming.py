@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from storelens.model import BRONZE_SCHEMAS, STAR_SCHEMAS
+from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS
 from storelens.sources.revisable import RevisableTable
 from storelens.streaming.feeds import read_feed
 from storelens.streaming.labour import LabourSanity

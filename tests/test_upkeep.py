@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.model import BRONZE_SCHEMAS
 from storelens.plans.quarantine import HeldSales
 from storelens.plans.refresh import WeeklySalesTable
 from storelens.plans.upserts import History
+from storelens.schema import BRONZE_SCHEMAS
 from storelens.sources import scratch
 from storelens.sources.files import OwnFolder, SharedPath
 from storelens.sources.revisable import RevisableTable
