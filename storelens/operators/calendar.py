@@ -130,7 +130,7 @@ def within_period(fact: DataFrame, days: DataFrame) -> DataFrame:
 
     Unlike a join with those days, this filter reaches the scan, which then skips other periods.
     """
-    first, last = (days.agg(bound("date_id")).scalar() for bound in (F.min, F.max))
+    first, last = days.agg(F.min("date_id"), F.max("date_id")).first()
     return fact.where(F.col("date_id").between(first, last))
 
 

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 2**20
+BROADCAST_LIMIT_SETTING = "spark.storelens.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 SALTS = 1024
 
 # A key is hot from this many rows, judged by a sample. Only the hottest keys are listed, so one
@@ -54,7 +55,8 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def fits_broadcast(table: DataFrame) -> bool:
     """Judge by the optimiser's estimate, from file sizes. A table of unknown size is too large."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= BROADCAST_LIMIT_BYTES
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return int(estimate) <= int(limit)
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:

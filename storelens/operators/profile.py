@@ -78,31 +78,5 @@ def profile_columns(
     ).select(F.inline("columns"))
 
 
-def profile_distinct_values(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of each table, with its rows, nulls and exact number of distinct values.
-
-    All cells are counted under one narrow key, their column's position and their text.
-    """
-
-    def describe(table: str, column: str, position: int) -> Column:
-        own, is_null = F.col("position") == position, F.col("text").isNull()
-        return F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            or_zero(F.sum(F.when(own, F.col("count")))).alias("row_count"),
-            or_zero(F.sum(F.when(own & is_null, F.col("count")))).alias("null_count"),
-            F.count_if(own & ~is_null).alias("distinct_count"),
-        )
-
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        texts = F.array(*(F.col(column).cast("string") for column in rows.columns))
-        cells = rows.select(F.posexplode(texts).alias("position", "text"))
-        columns = (describe(table, column, at) for at, column in enumerate(rows.columns))
-        return cells.groupBy("position", "text").count().agg(F.array(*columns).alias("columns"))
-
-    profiles = union_all(profile(table, rows) for table, rows in tables.items())
-    return profiles.select(F.inline("columns"))
-
-
 def _mean_line_value() -> Column:
     return F.round(ratio(net_sales(), F.count(line_pence())), 2)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import fiscal_week_reset, fiscal_week_running
@@ -19,63 +19,42 @@ from storelens.operators.joins import lookup
 from storelens.operators.totals import store_week_totals, with_store
 from storelens.schema import WEEK, Star
 
+_MONTH = ("year", "month_number")
+
 
 def sales_rollup(star: Star) -> DataFrame:
     """Monthly sales per store, per region and for the chain, with exact distinct counts.
 
-    One scan reduces each store-month to bitmaps of its transaction and product ids. The higher
-    levels are rolled up from those bitmaps, not from the lines.
+    One scan reduces each store-month to bitmaps of its transaction and product ids. A store's
+    bits are simply counted; for the higher levels, equal words of different stores are merged.
     """
-    month = ("year", "month_number")
-    store_month = ("store_id", *month)
-    words = ("of_products", "id_word", "product_word")
-    lines = lookup(star.fact_transactions, distinct_days(star.dim_date, *month), "date_id")
-    id_word, id_bit = word_and_bit(lines, "transaction_id")
-    product_word, product_bit = word_and_bit(lines, "product_id")
+    words = [*_MONTH, "id_word", "product_word"]
+    per_store = F.grouping("store_id") == 0
+    level = F.when(per_store, "STORE").when(F.grouping("region") == 0, "REGION").otherwise("CHAIN")
 
-    of_products = F.grouping("id_word") == 1
-    store_words = (
-        lines.withColumns({"id_word": id_word, "product_word": product_word, "pence": line_pence()})
-        .groupingSets(
-            [[*store_month, "id_word"], [*store_month, "product_word"]],
-            *store_month,
-            "id_word",
-            "product_word",
-        )
-        .agg(
-            of_products.alias("of_products"),
-            F.when(~of_products, F.bit_or(id_bit)).alias("id_bits"),
-            F.when(of_products, F.bit_or(product_bit)).alias("product_bits"),
-            F.when(of_products, F.count("*")).alias("lines"),
-            F.when(of_products, F.sum("pence")).alias("pence"),
-        )
-    )
+    def values_in(bits: str) -> Column:
+        return F.when(per_store, bits_set(bits)).otherwise(or_zero(F.bit_count(F.bit_or(bits))))
 
-    chain = [*month, *words]
-    level = (
-        F.when(F.grouping("region") == 1, "CHAIN")
-        .when(F.grouping("store_id") == 1, "REGION")
-        .otherwise("STORE")
-    )
+    regions = star.dim_store.select("store_id", "region")
     return (
-        lookup(store_words, star.dim_store.select("store_id", "region"), "store_id")
+        lookup(_store_month_bitmaps(star), regions, "store_id")
         .groupingSets(
-            [chain, [*chain, "region"], [*chain, "region", "store_id"]],
-            *chain,
+            [words, [*words, "region"], [*_MONTH, "region", "store_id"]],
+            *words,
             "region",
             "store_id",
         )
         .agg(
             level.alias("level"),
-            *(F.bit_or(bits).alias(bits) for bits in ("id_bits", "product_bits")),
+            values_in("id_bits").alias("transactions"),
+            values_in("product_bits").alias("products"),
             *(F.sum(total).alias(total) for total in ("lines", "pence")),
         )
-        .groupBy("level", "region", *store_month)
+        .groupBy("level", "region", "store_id", *_MONTH)
         .agg(
             F.sum("lines").alias("line_count"),
             pounds(F.sum("pence")).alias("net_sales"),
-            bits_set("id_bits").alias("transactions"),
-            bits_set("product_bits").alias("products"),
+            *(F.sum(count).alias(count) for count in ("transactions", "products")),
         )
     )
 
@@ -193,3 +172,30 @@ def sales_by_fiscal_rule(
             pounds(F.sum("pence")).alias("net_sales"),
         )
     )
+
+
+def _store_month_bitmaps(star: Star) -> DataFrame:
+    """Per store-month, a row for each word of its transaction ids and for each of its products.
+
+    The product rows also carry the month's lines and pence.
+    """
+    store_month = ["store_id", *_MONTH]
+    lines = lookup(star.fact_transactions, distinct_days(star.dim_date, *_MONTH), "date_id")
+    id_word, id_bit = word_and_bit(lines, "transaction_id")
+    product_word, product_bit = word_and_bit(lines, "product_id")
+    of_products = F.grouping("id_word") == 1
+    return (
+        lines.withColumns({"id_word": id_word, "product_word": product_word, "pence": line_pence()})
+        .groupingSets(
+            [[*store_month, "id_word"], [*store_month, "product_word"]],
+            *store_month,
+            "id_word",
+            "product_word",
+        )
+        .agg(
+            F.when(~of_products, F.bit_or(id_bit)).alias("id_bits"),
+            F.when(of_products, F.bit_or(product_bit)).alias("product_bits"),
+            F.when(of_products, F.count("*")).alias("lines"),
+            F.when(of_products, F.sum("pence")).alias("pence"),
+        )
+    )

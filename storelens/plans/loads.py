@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.concurrency import run_together
 from storelens.operators.conform import stamp_load
 from storelens.schema import EXTRACT_SCHEMAS
-from storelens.sources.csv import csv_scan, extract_path
+from storelens.sources.csv import csv_scan, extract_path, should_split
 from storelens.sources.files import SharedPath
 from storelens.sources.tables import small_table, table_replace
 
@@ -53,7 +53,8 @@ def manifest_load(
         if not SharedPath(spark, extract.path).exists():
             log.warning("%s not found; %s is left as it is", extract.path, extract.table)
             return extract.table, "MISSING", 0
-        rows = csv_scan(spark, extract.path, extract.schema)
+        whole_files = not should_split(spark, extract.path)
+        rows = csv_scan(spark, extract.path, extract.schema, line_breaks=whole_files)
         if loaded_at and extract.table == "fact_transactions":
             rows = stamp_load(rows, loaded_at)
         return extract.table, "LOADED", table_replace(rows, f"{target}/{extract.table}").count()

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.concurrency import run_together
+from storelens.sources.files import SharedPath
 
 # A file with line breaks inside values cannot be split, so no file may outgrow one task.
 ROWS_PER_FILE = 2_000_000
+ONE_TASK_BYTES = 256 * 2**20
 
 
 def csv_scan(
@@ -22,7 +25,7 @@ def csv_scan(
     """Read a headed CSV file or folder; without a schema, types are inferred in an extra pass.
 
     A header that disagrees with the schema, or a value that does not fit it, fails the read.
-    Pass ``line_breaks=False`` if no value holds one, so that large files are read in parallel.
+    Pass ``line_breaks=False`` if no value holds one, so that a large file is read in parallel.
     """
     return spark.read.csv(
         path,
@@ -36,6 +39,17 @@ def csv_scan(
     )
 
 
+def should_split(spark: SparkSession, path: str) -> bool:
+    """Whether the CSV files at a path are too large for a task each, and safe to cut at any line.
+
+    They are safe if no line leaves a quote open. Looking for one is a plain parallel text scan.
+    """
+    if SharedPath(spark, path).mean_file_bytes() <= ONE_TASK_BYTES:
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def csv_sink(rows: DataFrame, path: str) -> None:
     """Replace a folder of headed CSV parts. Every value reads back as it was, but '' as null."""
     rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(

@@ -31,6 +31,11 @@ class SharedPath:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def mean_file_bytes(self) -> float:
+        """The size of this file, or the mean size of the files under this folder."""
+        content = self._file_system.getContentSummary(self._path)
+        return content.getLength() / max(content.getFileCount(), 1)
+
     def make_folder(self) -> None:
         """Create this folder and its parents where absent."""
         self._file_system.mkdirs(self._path)

@@ -11,7 +11,6 @@ from storelens.functions.money import MONEY, net_sales
 from storelens.operators.cleaning import check_sales_lines
 from storelens.schema import EXTRACT_SCHEMAS, Star
 from storelens.sources.revisable import RevisableTable
-from storelens.sources.scratch import cached
 from storelens.sources.tables import cast_to
 from storelens.streaming.feeds import follow
 
@@ -38,15 +37,17 @@ class DistinctLines:
         if not self.table.begin(batch):
             return
         month = month_partition(date_id("transaction_date"))
-        with cached(cast_to(rows, _LINE).distinct().withColumn("month", month)) as lines:
-            months = [row.month for row in lines.select("month").distinct().collect()]
-            earlier = (F.col("batch") != batch) & F.col("month").isin(months)
-            line = F.struct(*lines.columns).alias("line")  # as structs, nulls are equal too
-            arrived, history = lines.select(line), self.table.read().where(earlier).select(line)
-            # Finding the matches first lets a small batch be broadcast to the larger history.
-            seen = history.join(arrived, "line", "left_semi")
-            new = arrived.join(seen, "line", "left_anti").select("line.*")
-            self.table.write_partition(batch, new, "month")
+        lines = cast_to(rows, _LINE).withColumn("month", month)
+        months = [row.month for row in lines.select("month").distinct().collect()]
+        earlier = self.table.read().where((F.col("batch") != batch) & F.col("month").isin(months))
+
+        # Structs compare nulls as equal, and the leading hash makes them cheap to sort.
+        key = {"hash": F.xxhash64(*lines.columns), "line": F.struct(*lines.columns)}
+        arrived = lines.withColumns(key).select(*key).distinct()
+        # Finding the matches first lets a small batch be broadcast to the much larger history.
+        seen = earlier.withColumns(key).join(arrived, list(key), "left_semi")
+        new = arrived.join(seen, list(key), "left_anti")
+        self.table.write_partition(batch, new.select("line.*"), "month")
         self.table.record(batch)
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from storelens import build_session
+from storelens.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.snapshots import awkward_rows, write_snapshot
 from tests.support import data_dir
 
@@ -15,14 +16,26 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         # The tests are many short queries, for which the optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)  # a failed task is tried once more
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def no_broadcasts(spark):
+    """A session that plans as if every table were too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_LIMIT_SETTING, -1)
+    return session
+
+
 @pytest.fixture(scope="session")
 def chain():
     return data_dir("sf0.01")

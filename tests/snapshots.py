@@ -22,11 +22,8 @@ SCHEMAS = {
     "till_export": TILL_LINES_SCHEMA,
 }
 
-_DAYS = [
-    start + timedelta(offset)
-    for start, length in ((date(2023, 10, 1), 100), (date(2024, 10, 1), 110), (date(2025, 5, 28), 8))
-    for offset in range(length)
-]
+_SPELLS = {date(2023, 10, 1): 100, date(2024, 10, 1): 110, date(2025, 5, 28): 8}
+_DAYS = [start + timedelta(offset) for start, days in _SPELLS.items() for offset in range(days)]
 _NAMES = ["Alpha", "alpha", " Alpha ", 'a "b", c\\', "two\nlines", "Żółw 竹", "😀", "￮"]
 _GROUPS = ["North", "north", "North ", "Éire"]
 _PRICES = [0, -1, 0.01, 1.99, 2, 5, 10, 10, 25, 25, 50, 50, 5000]
@@ -96,7 +93,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
             (*line, "SALE", rng.choice(loads), "PENDING") for line in repeated(feed)
         ],
         "bronze_labour": repeated(many(500, stores, dates[150:], [1], *payroll)),
-        "bronze_shrinkage": repeated(many(200, stores, dates[150:], [1], _CAUSES, _GROUPS, _LOSSES)),
+        "bronze_shrinkage": repeated(
+            many(200, stores, dates[150:], [1], _CAUSES, _GROUPS, _LOSSES)
+        ),
         "till_export": repeated(_till_lines(rng)),
     }
 
@@ -108,7 +107,8 @@ def _key(day: date) -> int:
 def _calendar_row(day: date) -> tuple:
     week = (day.timetuple().tm_yday - 1) // 7 + 1
     names = (f"{day:%A}", day.isoweekday(), day.isocalendar().week, week, day.month, f"{day:%B}")
-    return (_key(day), day, *names, (day.month + 2) // 3, day.year, day.weekday() > 4, day.day == 25)
+    flags = (day.weekday() > 4, day.day == 25)
+    return (_key(day), day, *names, (day.month + 2) // 3, day.year, *flags)
 
 
 def _till_lines(rng: random.Random) -> list[tuple]:
@@ -120,7 +120,9 @@ def _till_lines(rng: random.Random) -> list[tuple]:
         header = [f'" {names[at]}"' if file == 1 else names[at] for at in order]
         texts = [",".join(header[:8] + header[:1] if file == 2 else header), "", "  ", None]
         for _ in range(150):
-            fields = [rng.choice(_TILL_FIELDS) if rng.random() < 0.12 else sound[at] for at in order]
+            fields = [
+                rng.choice(_TILL_FIELDS) if rng.random() < 0.12 else sound[at] for at in order
+            ]
             texts.append(",".join(fields))
         lines += [(f"{file}.csv", number, text) for number, text in enumerate(texts, start=1)]
     return lines

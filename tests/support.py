@@ -139,6 +139,11 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*.parquet"))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def bag(result: DataFrame, columns: str = "") -> Counter:
     """The rows as a multiset of plain tuples: decimals as floats, dates and times as ISO text."""
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from storelens.cli import main
 from storelens.queries import snapshot
+from storelens.queries.listing import all_queries
 from storelens.schema import EXTRACT_SCHEMAS
 from storelens.sources.csv import csv_scan, export_tables
 from storelens.sources.tables import cast_to
@@ -36,7 +39,9 @@ def test_a_refused_publish_fails_the_command(awkward, tmp_path):
 
 def test_raw_till_files_are_loaded(tmp_path, capsys):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/monday.csv").write_text(f"{TILL_HEADER}\nT1,1,2,2025-05-01,9,3,1.5,4.5,SALE\nx\n")
+    # The broken last line is made up for the test.
+    text = f"{TILL_HEADER}\nT1,1,2,2025-05-01,9,3,1.5,4.5,SALE\nx\n"
+    (tmp_path / "in/monday.csv").write_text(text)
     assert run(f"load-tills --files {tmp_path}/in --warehouse {tmp_path}") == 0
     assert "|monday.csv|1|1|4.50|" in capsys.readouterr().out.replace(" ", "")
 
@@ -46,3 +51,8 @@ def test_queries_are_run_by_name(awkward, capsys):
     assert "only showing top 3 rows" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run(f"query --name nothing --data {awkward}")
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in readme] == []

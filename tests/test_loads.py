@@ -7,17 +7,29 @@ from datetime import datetime
 import pytest
 
 from storelens.operators.conform import bronze_ingest
+from storelens.operators.derive import sales_lines
 from storelens.operators.till import check_till_lines
 from storelens.plans.loads import Extract, manifest_load
+from storelens.plans.promotion import read_bronze
 from storelens.plans.till_ingest import TillIngest
 from storelens.queries import layers
-from storelens.queries.snapshot import FEEDS
-from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA
+from storelens.queries.snapshot import FEEDS, star
+from storelens.schema import BRONZE_SCHEMAS, EXTRACT_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA
+from storelens.sources import csv
 from storelens.sources.catalog import LAYERS, Warehouse, create_layers, describe_layer, run_sql
 from storelens.sources.csv import csv_scan, csv_sink
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.text import numbered_lines
-from tests.support import TILL_HEADER, assert_rows, bag, duck, mini_star, stopped_at, table
+from tests.support import (
+    TILL_HEADER,
+    assert_rows,
+    bag,
+    data_files,
+    duck,
+    mini_star,
+    stopped_at,
+    table,
+)
 
 SOUND_LINE = "T00000001,1,2,2025-05-01,9,3,1.5,4.50,SALE"
 
@@ -36,6 +48,32 @@ def test_awkward_text_survives_csv(spark, tmp_path):
     assert bag(csv_scan(spark, str(tmp_path))) == bag(rows)
 
 
+def test_exported_sales_read_back_exactly_with_two_decimals(spark, awkward, tmp_path):
+    tables = star(spark, awkward)
+    lines = sales_lines(tables.fact_transactions, tables.dim_date)
+    csv_sink(lines, str(tmp_path))
+    assert bag(csv_scan(spark, str(tmp_path), EXTRACT_SCHEMAS["fact_transactions"])) == bag(lines)
+    text = "".join(part.read_text() for part in tmp_path.glob("part-*"))
+    assert text.startswith(TILL_HEADER) and ",9,1,10.00,10.00,SALE\n" in text
+
+
+@pytest.mark.parametrize(("name", "splits"), [('"a ""b"""', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(
+    spark, tmp_path, monkeypatch, name, splits
+):
+    path = tmp_path / "stores.csv"
+    path.write_text("id,name\n" + "".join(f"{number},{name}\n" for number in range(200)))
+    assert not csv.should_split(spark, str(path))
+    monkeypatch.setattr(csv, "ONE_TASK_BYTES", 500)
+    assert csv.should_split(spark, str(path)) == splits
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    manifest_load(session, [Extract(str(path), "stores", "id int, name string")], str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/stores"), "id", zip(range(200)))
+    assert (len(data_files(tmp_path / "stores")) > 1) == splits
+
+
 def test_a_manifest_replaces_tables_and_skips_missing_files(spark, tmp_path, caplog):
     for name in ("stores", "days"):
         table("old string", rows=[("kept",)]).write.parquet(f"{tmp_path}/bronze/{name}")
@@ -132,7 +170,8 @@ def test_each_broken_till_line_gets_its_first_reason():
         TILL_HEADER: ("BAD_VALUE", "transaction_id"),
     }
     files = till_files(good=[TILL_HEADER, " ", *verdicts], bad=[TILL_HEADER.upper(), "x"])
-    expected = [(text, *verdict) for text, verdict in verdicts.items()] + [("x", "BAD_HEADER", None)]
+    expected = [(text, *verdict) for text, verdict in verdicts.items()]
+    expected.append(("x", "BAD_HEADER", None))
     assert_rows(check_till_lines(files.union(files)), "line_text reason bad_column", expected)
 
 
@@ -142,11 +181,23 @@ def test_till_files_load_once_across_a_stop_and_a_redelivery(spark, tmp_path):
     ingest.load(till_files(monday=monday))
     with stopped_at(RevisableTable, "record"):
         ingest.load(till_files(tuesday=tuesday))
+    assert_rows(ingest.lines(), "file_name", [("monday",)] * 2)
     ingest.load(till_files(monday=monday, tuesday=tuesday, closed=[TILL_HEADER]))
     expected = [("monday", 2, 1, 9), ("tuesday", 1, 0, 4.5), ("closed", 0, 0, 0)]
     assert_rows(ingest.file_report(), "", expected)
 
 
+def test_bronze_sales_are_those_of_the_extract_and_the_tills(spark, tmp_path):
+    warehouse = Warehouse(str(tmp_path))
+    TillIngest(spark, warehouse).load(till_files(monday=[TILL_HEADER, SOUND_LINE]))
+    assert read_bronze(spark, warehouse).fact_transactions.count() == 1
+    extract = table(BRONZE_SCHEMAS["fact_transactions"], "transaction_id", [("T2",)])
+    extract.write.parquet(f"{warehouse.bronze}/fact_transactions")
+    sales = read_bronze(spark, warehouse).fact_transactions
+    assert sales.dtypes == extract.dtypes
+    assert_rows(sales, "transaction_id", [("T00000001",), ("T2",)])
+
+
 def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
     long_file = [f"line {at}" if at % 9 else "" for at in range(400)]
     files = {"long day.csv": long_file, "b.csv": ["x"], "a+b 100%.csv": ["y"]}

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from storelens.models import causes, forecast, labour_hours, outliers, peers
 from storelens.queries import fitted, snapshot
-from storelens.schema import Star
 from tests.support import assert_rows, bag, duck, star_of
 
 
@@ -22,7 +21,7 @@ def folder(request):
 
 
 def altered(star, name, change):
-    return Star.of(**{**star, name: change(star[name])})
+    return star.with_tables(**{name: change(star[name])})
 
 
 def test_seasonal_factors_reproduce_every_margin(spark, folder):
@@ -122,13 +121,14 @@ def test_causes_are_predicted_well_without_peeking(spark, chain):
     assert held_out.confidence.mean() == pytest.approx(accuracy, abs=0.1)
 
     early_cause = F.when(F.col("date_id") < 20240701, F.col("cause_code"))
-    hidden = altered(star, "fact_shrinkage", lambda loss: loss.withColumn("cause_code", early_cause))
+    hidden = altered(star, "fact_shrinkage", lambda t: t.withColumn("cause_code", early_cause))
     blind = causes.shrinkage_cause_classifier(hidden, split)
     assert bag(blind.drop("known_cause")) == bag(result.drop("known_cause"))
 
 
 def test_every_incident_outside_the_training_set_gets_a_row():
-    incidents = [(1, 20240102, " stolen "), (2, 20240102, "note"), (3, None, "BROKEN"), (4, 7, None)]
+    incidents = [(1, 20240102, " stolen "), (2, 20240102, "note")]
+    incidents += [(3, None, "BROKEN"), (4, 7, None)]
     star = star_of(fact_shrinkage=("shrinkage_id date_id cause_code", incidents))
     assert_rows(
         causes.shrinkage_cause_classifier(star, date(2024, 7, 1)),

@@ -114,7 +114,12 @@ def test_equal_causes_share_a_rank(star):
     assert_rows(
         shrinkage.shrinkage_by_cause(star),
         "region cause_code rank_by_region",
-        [("North", "WASTE", 1), ("North", "THEFT", 2), ("South", "THEFT", 1), ("South", "WASTE", 1)],
+        [
+            ("North", "WASTE", 1),
+            ("North", "THEFT", 2),
+            ("South", "THEFT", 1),
+            ("South", "WASTE", 1),
+        ],
     )
 
 
@@ -132,7 +137,7 @@ def test_only_a_fast_seller_that_goes_silent_is_a_suspected_stockout():
     star = star_of(
         dim_store=("store_id", [(1,)]),
         dim_product=("product_id", [(fast,), (slow,), (steady,)]),
-        fact_transactions=("date_id product_id store_id quantity", [(*sold, 1, 1) for sold in lines]),
+        fact_transactions=("date_id product_id store_id quantity", [(*at, 1, 1) for at in lines]),
     )
     assert_rows(
         availability.availability_kpi(star),
@@ -162,7 +167,8 @@ def test_a_manager_sees_only_their_current_stores(spark, tmp_path):
         write_manager_extracts(star, str(tmp_path))
 
     def stores_of(email):
-        return bag(spark.read.parquet(manager_extract_path(spark, str(tmp_path), email)), "store_id")
+        extract = spark.read.parquet(manager_extract_path(spark, str(tmp_path), email))
+        return bag(extract, "store_id")
 
     # The addresses are made up for the test.
     extracts("kim@shop.example", " KIM@shop.example", "ola@shop.example", None)

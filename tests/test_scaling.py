@@ -6,18 +6,17 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from storelens.operators import joins, kpi
-from storelens.operators.distinct import bitmaps, count_distinct_by
-from storelens.operators.ranking import first_per_key, mark_first, rank_within
+from storelens.operators import joins, kpi, quality
+from storelens.operators.calendar import within_period
+from storelens.operators.distinct import bitmaps, count_distinct_by, repeated_words, value_totals
+from storelens.operators.ranking import first_per_key, mark_first, rank_within, weigh_ahead
+from storelens.operators.sampling import sample_cap
 from storelens.queries import snapshot
-from tests.support import bag, table
-
-
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_rows, bag, plan_of, table
 
 
 @pytest.fixture(scope="module")
@@ -31,27 +30,67 @@ def skewed(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
+@pytest.fixture
+def fixed_shuffles(no_broadcasts, spark):
+    """A session that neither broadcasts nor merges small tasks, so that skew shows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    for setting in ("spark.sql.autoBroadcastJoinThreshold", joins.BROADCAST_LIMIT_SETTING):
+        session.conf.set(setting, no_broadcasts.conf.get(setting))
+    return session
+
+
+def rows_per_task(result):
+    return Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(skewed, monkeypatch, how):
     names = table("key int, name string", rows=[(1, "a"), (1, "b"), (2, "c"), (None, "d")])
     assert "_salt" not in plan_of(joins.lookup(skewed, names, "key", how))
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_LIMIT", 0)
     salted = joins.lookup(skewed, names, "key", how)
     assert "_salt" in plan_of(salted)
     assert bag(salted) == bag(skewed.join(names, "key", how))
 
 
-def test_salting_spreads_a_hot_key_over_the_tasks(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    facts = session.range(0, 32_000, 1, 32).selectExpr("if(id < 31000, 1, id) AS key")
-    joined = joins.lookup(facts, session.range(40_000).toDF("key"), "key")
-    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+def test_salting_spreads_a_hot_key_over_the_tasks(fixed_shuffles):
+    facts = fixed_shuffles.range(0, 32_000, 1, 32).selectExpr("if(id < 31000, 1, id) AS key")
+    per_task = rows_per_task(joins.lookup(facts, fixed_shuffles.range(40_000).toDF("key"), "key"))
     assert per_task.total() == 32_000 and max(per_task.values()) < 16_000
 
 
+def test_a_hot_group_of_copies_is_spread_while_its_first_row_is_found(fixed_shuffles):
+    facts = fixed_shuffles.range(0, 32_000, 1, 32).selectExpr("if(id < 31000, 1, id) AS key")
+    marked = mark_first(facts, ["key"], [F.asc("key")], F.lit(True), "first")
+    assert max(rows_per_task(marked).values()) < 16_000
+    assert marked.where("first").count() == 1001
+
+
+def test_marking_takes_one_shuffle_unless_a_key_is_hot(spark):
+    pairs = spark.range(0, 8000, 1, 4).selectExpr("id div 2 AS key", "id")
+    marked = mark_first(pairs, ["key"], [F.desc("id")], F.lit(True), "first")
+    assert plan_of(marked).count("Exchange") == 1
+    assert bag(marked.selectExpr("first", "id % 2")) == {(True, 1): 4000, (False, 0): 4000}
+
+
+def test_results_survive_tasks_that_die_halfway(skewed, monkeypatch):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+                raise RuntimeError("lost on purpose")
+
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_LIMIT", 0)
+    flaky = skewed.mapInArrow(die_on_first_attempt, skewed.schema)
+    for operator in (
+        lambda rows: joins.lookup(rows, table("key long", rows=[(1,)]), "key"),
+        lambda rows: mark_first(rows, ["key"], [F.desc("value")], F.lit(True), "first"),
+        lambda rows: sample_cap(rows, 500),
+    ):
+        assert bag(operator(flaky)) == bag(operator(skewed))
+
+
 @pytest.mark.parametrize("kind", ["long", "string"])
 def test_bitmap_counts_are_exact(skewed, kind):
     rows = skewed.withColumn("value", F.col("value").cast(kind))
@@ -63,6 +102,28 @@ def test_serial_ids_shrink_sixty_four_fold(spark):
     assert bitmaps(spark.range(6400), [], "id").count() == 100
 
 
+def test_one_scan_counts_the_values_of_several_keys(skewed):
+    totals = value_totals(skewed, ["key", "value"], lines=F.lit(1))
+    plain = skewed.agg(F.count_distinct("key"), F.count_distinct("value"), F.count("*"))
+    assert bag(totals.agg(F.count("key"), F.count("value"), F.sum("lines"))) == bag(plain)
+
+
+def test_no_repeated_value_escapes_suspicion():
+    rng = random.Random(4)
+    copies = {value: rng.choices(range(5), [9, 200, 4, 1, 1])[0] for value in range(-2000, 2000)}
+    rows = table("id long", rows=[*zip(Counter(copies).elements()), (None,), (None,)])
+    suspects = {
+        word * 64 + bit
+        for word, bits in repeated_words(rows, "id").collect()
+        for bit in range(64)
+        if bits >> bit & 1
+    }
+    assert {value for value, count in copies.items() if count > 1} <= suspects
+    assert len(suspects) < len(copies) * 0.6
+    only_pairs = table("id long", rows=zip([0, 1, 1, 2, 63, 63, 64]))
+    assert_rows(repeated_words(only_pairs, "id"), "", [(0, 2 - 2**63)])
+
+
 def test_one_eligible_row_per_key_is_marked_first(skewed):
     eligible, order = F.col("value").eqNullSafe(0) | (F.col("value") > 1010), [F.desc("value")]
     marked = mark_first(skewed, ["key"], order, eligible.eqNullSafe(True), "first")
@@ -78,6 +139,35 @@ def test_banded_ranks_equal_plain_ranks(skewed):
     assert bag(rank_within(skewed, ["key"], "value", "place")) == bag(skewed.select("*", plain))
 
 
+def test_banded_running_totals_equal_plain_ones(skewed):
+    rows = skewed.where("value BETWEEN -100 AND 2000")
+    group = Window.partitionBy("key")
+    higher = group.orderBy(F.desc("value")).rangeBetween(Window.unboundedPreceding, -1)
+    plain = (F.coalesce(F.sum("value").over(higher), F.lit(0)), F.sum("value").over(group))
+    assert bag(weigh_ahead(rows, ["key"], "value", F.col("value"))) == bag(rows.select("*", *plain))
+
+
+@pytest.mark.parametrize(
+    ("report", "scans"),
+    [(quality.dq_orphans, 1), (quality.dq_summary, 1), (quality.blocking_rules, 2)],
+)
+def test_the_audit_shares_its_scans_of_the_sales(spark, chain, report, scans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    assert plan_of(report(snapshot.star(session, chain))).count("/fact_transactions") == scans
+
+
+def test_a_period_filter_skips_the_files_of_other_periods(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.range(0, 4000, 1, 4).toDF("date_id").write.parquet(f"{tmp_path}/facts")
+    days = session.range(1100, 1200).toDF("date_id")
+    period = within_period(session.read.parquet(f"{tmp_path}/facts"), days)
+    assert len(period.collect()) == 100
+    scan = period._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 1000
+
+
 def test_the_flagship_prunes_its_scans_and_shuffles_once(spark, chain):
     plan = plan_of(kpi.labour_cost_pct(snapshot.star(spark, chain)))
     assert plan.count("Exchange hashpartitioning") == 1

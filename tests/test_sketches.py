@@ -18,8 +18,10 @@ def folder(request):
 
 def test_distinct_counts(spark, folder):
     exact = duck(folder).sql("""
-        SELECT ['REGION_MONTH', 'REGION_YEAR', '', 'CHAIN_YEAR'][grouping(region, month_number) + 1],
-               region, year, month_number, count(DISTINCT transaction_id), count(DISTINCT product_id)
+        SELECT CASE grouping(region, month_number)
+                   WHEN 0 THEN 'REGION_MONTH' WHEN 1 THEN 'REGION_YEAR' ELSE 'CHAIN_YEAR' END,
+               region, year, month_number,
+               count(DISTINCT transaction_id), count(DISTINCT product_id)
         FROM fact_transactions JOIN dim_date USING (date_id) JOIN dim_store USING (store_id)
         GROUP BY year, ROLLUP (region, month_number)
     """)

@@ -8,14 +8,22 @@ import pytest
 
 from storelens.queries.listing import all_queries
 from storelens.queries.statements import stated_queries, statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+# The fixtures that give each setting its session and its snapshot.
+SETTINGS = {
+    "chain": ("spark", "chain"),
+    "awkward": ("spark", "awkward"),
+    "shuffled": ("no_broadcasts", "awkward"),
+    "empty": ("spark", "empty"),
+}
 
-def check(spark, name, folder):
+
+def check(name, spark, folder):
     result = all_queries()[name](spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
     if name in stated_queries():
         assert_matches_sql(result, folder, statement(name))
@@ -24,22 +32,22 @@ def check(spark, name, folder):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def outcomes(request):
     """The selected cases, started side by side because each keeps only one core busy."""
     selected = (item for item in request.session.items if item.originalname == "test_query")
-    cases = [(item.callspec.params["name"], item.callspec.params["snapshot"]) for item in selected]
-    pool = ThreadPoolExecutor(6)
+    cases = [(item.callspec.params["name"], item.callspec.params["setting"]) for item in selected]
+    pool = ThreadPoolExecutor(8)
     yield {
-        (name, snapshot): pool.submit(check, spark, name, request.getfixturevalue(snapshot))
-        for name, snapshot in cases
+        (name, setting): pool.submit(check, name, *map(request.getfixturevalue, SETTINGS[setting]))
+        for name, setting in cases
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", all_queries())
-@pytest.mark.parametrize("snapshot", ["chain", "awkward", "empty"])
-def test_query(outcomes, snapshot, name):
-    outcomes[name, snapshot].result()
+@pytest.mark.parametrize("setting", SETTINGS)
+def test_query(outcomes, setting, name):
+    outcomes[name, setting].result()
 
 
 def test_every_statement_belongs_to_a_query():

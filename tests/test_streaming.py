@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 
+from storelens.plans.till_ingest import TillIngest
 from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS
+from storelens.sources.catalog import Warehouse
 from storelens.sources.revisable import RevisableTable
 from storelens.streaming.feeds import read_feed
 from storelens.streaming.labour import LabourSanity
 from storelens.streaming.sales import DailySales, DistinctLines
 from storelens.streaming.shrinkage import ShrinkageAlerts
-from tests.support import assert_rows, mini_star, stopped_at, table
+from storelens.streaming.tills import follow_till_folder
+from tests.support import TILL_HEADER, assert_rows, mini_star, stopped_at, table
 
 
 class Landing:
@@ -84,3 +87,17 @@ def test_late_incidents_regrade_and_withdraw_an_alert(spark, tmp_path):
     incidents.land((1, 20240115, 30), (2, 20240115, 30))
     job.start(incidents.stream).awaitTermination()
     assert job.read().isEmpty()
+
+
+def test_raw_till_files_are_loaded_once_as_they_land(spark, tmp_path):
+    ingest, folder = TillIngest(spark, Warehouse(str(tmp_path))), tmp_path / "tills"
+    folder.mkdir()
+    # The broken second line is made up for the test.
+    text = f"{TILL_HEADER}\nx\nT1,1,2,2025-05-01,9,3,1.5,4.5,SALE\n"
+    (folder / "monday.csv").write_text(text)
+    with stopped_at(RevisableTable, "record"):
+        follow_till_folder(spark, str(folder), ingest).awaitTermination()
+    (folder / "tuesday.csv").write_text(text)
+    follow_till_folder(spark, str(folder), ingest).awaitTermination()
+    assert_rows(ingest.lines(), "file_name line_no", [("monday.csv", 3), ("tuesday.csv", 3)])
+    assert_rows(ingest.rejects(), "line_no reason", [(2, "BAD_SHAPE")] * 2)

@@ -118,6 +118,26 @@ def test_payroll_and_store_lists_can_be_applied_again(spark, tmp_path):
         )
 
 
+def test_a_refresh_of_all_tables_can_be_stopped_and_run_again(spark, tmp_path):
+    history, initial = History(spark, str(tmp_path)), mini_star()
+    feeds = star_of(
+        BRONZE_SCHEMAS,
+        dim_product=("product_id product_name cost_price", [(1, "Chai", 2), (3, "Jam", 1)] * 2),
+        fact_shrinkage=("store_id shrinkage_date shrinkage_value", [(3, "2024-01-09", 4)] * 2),
+    )
+    with stopped_at(History, "upsert_products"):
+        history.refresh(initial, feeds, "monday")
+    history.refresh(initial, feeds, "monday")
+    current = history.star(initial.dim_date)
+    assert bag(current.fact_transactions) == bag(initial.fact_transactions)
+    assert_rows(current.fact_shrinkage, "shrinkage_value", zip([1.5, 9, 6, 6, 4, 4]))
+    assert_rows(
+        history.table("dim_product").read(),
+        "product_name unit_cost action",
+        [("Chai", 2, "UPDATED"), ("Milk", None, "RETAINED"), ("Jam", 1, "INSERTED")],
+    )
+
+
 @pytest.mark.parametrize("step", ["revise", "record"])
 def test_held_lines_are_released_once_and_no_id_is_forgotten(spark, tmp_path, step):
     def lists(store, product):
