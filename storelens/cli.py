@@ -32,6 +32,7 @@ from storelens.streaming.feeds import read_feed
 from storelens.streaming.labour import LabourSanity
 from storelens.streaming.sales import DailySales, DistinctLines, QualityCounters
 from storelens.streaming.shrinkage import ShrinkageAlerts
+from storelens.streaming.silences import FeedSilences
 from storelens.streaming.tills import follow_till_folder
 
 _OPTIONS = {
@@ -224,6 +225,12 @@ def follow_quality(
     job.start(read_feed(spark, feed, _SALES), every).awaitTermination()
 
 
+@_command
+def follow_silences(spark: SparkSession, feed: str, output: str, every: str | None = None) -> None:
+    """Stream: report the stores whose sales feed has gone quiet."""
+    FeedSilences(spark, output).start(read_feed(spark, feed, _SALES), every).awaitTermination()
+
+
 @_command
 def follow_labour(
     spark: SparkSession, feed: str, payroll: str, output: str, every: str | None = None
@@ -267,6 +274,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     run = _COMMANDS[options.pop("command")]
     rows, path = options.pop("show"), options.pop("save_csv")
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = run(build_session(), **options)
     if result is None:
         return 0

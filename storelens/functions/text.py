@@ -1,4 +1,4 @@
-"""Spellings that should count as one. Only ASCII letters are folded, the same in every locale."""
+"""Till ids, and spellings that should count as one. Nothing here depends on the locale."""
 
 from __future__ import annotations
 
@@ -7,6 +7,24 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TILL_ID_DIGITS = 8
+
+
+def till_id(number: Column) -> Column:
+    """A transaction number as the tills write it: T00000042, padded but never cut."""
+    digits = number.cast("string")
+    padded = (
+        F.when(F.length(digits) >= TILL_ID_DIGITS, digits)
+        .when(number < 0, F.format_string(f"%0{TILL_ID_DIGITS}d", number))
+        .otherwise(F.lpad(digits, TILL_ID_DIGITS, "0"))
+    )
+    return F.concat(F.lit("T"), padded)
+
+
+def till_id_number(text: Column) -> Column:
+    """The number of a till id; null unless the id is exactly T and 1 to 18 digits."""
+    return F.when(text.rlike(r"\AT[0-9]{1,18}\z"), F.substr(text, F.lit(2)).try_cast("long"))
+
 
 def fold_lower(text: Column | str) -> Column:
     """The text without outer spaces and with its ASCII letters in lower case."""

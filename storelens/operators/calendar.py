@@ -19,7 +19,7 @@ from storelens.functions.dates import (
     holiday_flag,
     is_trading_day,
 )
-from storelens.operators.joins import lookup
+from storelens.operators.joins import lookup, spread_by_store
 from storelens.schema import WEEK
 
 # The bank holidays of England and Wales in 2024 and 2025.
@@ -120,8 +120,7 @@ def store_period_grid(periods: DataFrame, stores: DataFrame) -> DataFrame:
     Each then takes the calendar's years and looks up the periods of that year.
     """
     years = periods.agg(F.collect_set("year")).scalar()
-    tasks = int(stores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    store_years = stores.repartition(tasks, "store_id").withColumn("year", years)
+    store_years = spread_by_store(stores).withColumn("year", years)
     return lookup(store_years.withColumn("year", F.explode("year")), periods, "year")
 
 

@@ -6,11 +6,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from storelens.functions.money import exact, net_sales, pence, pounds
-from storelens.functions.text import fold_lower
+from storelens.functions.text import fold_lower, till_id_number
+from storelens.operators.distinct import value_runs
 from storelens.operators.joins import union_all
 from storelens.schema import Star
+from storelens.sources.scratch import checkpointed
 
 LABEL_COLUMNS = {
     "dim_store": ("region", "store_format"),
@@ -18,6 +21,9 @@ LABEL_COLUMNS = {
     "fact_shrinkage": ("cause_code", "detected_by"),
 }
 
+# Ids are ordered within blocks of these sizes in turn, so no task sorts more than 2**21 rows.
+_BLOCK_BITS = (22, 42, 63)
+
 
 def dq_label_variants(
     star: Star, labels: Mapping[str, Sequence[str]] = LABEL_COLUMNS
@@ -82,3 +88,31 @@ def dq_double_booked_incidents(incidents: DataFrame) -> DataFrame:
         .where("bookings > 1")
         .withColumn("overstated_gbp", pounds(surplus))
     )
+
+
+def dq_transaction_id_gaps(lines: DataFrame) -> DataFrame:
+    """Each run of numbers that the serial transaction ids skip: lines that may never have arrived.
+
+    An id may be a number or a till id such as T00000042. Negative and unreadable ones are ignored.
+    """
+    number = F.col("transaction_id")
+    if isinstance(lines.schema["transaction_id"].dataType, StringType):
+        number = till_id_number(number)
+    runs = checkpointed(value_runs(lines.select(number.alias("id")).where("id >= 0"), "id"))
+
+    neighbours = []
+    for bits in _BLOCK_BITS:
+        block = F.shiftright("first", bits)
+        following = F.lead("first").over(Window.partitionBy(block).orderBy("first"))
+        neighbours.append(runs.select("last", following.alias("next")))
+        runs = runs.groupBy(block).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    missing = F.col("next") - F.col("last") - 1
+    return (
+        union_all(neighbours)
+        .where(missing > 0)
+        .select(
+            (F.col("last") + 1).alias("first_missing_id"),
+            (F.col("next") - 1).alias("last_missing_id"),
+            missing.alias("missing_ids"),
+        )
+    )

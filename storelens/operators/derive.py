@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.money import exact, line_pence, pence, pounds, whole_quotient
+from storelens.functions.text import till_id
 from storelens.operators.calendar import distinct_days, store_period_grid
 from storelens.operators.joins import lookup
 
 SUBCATEGORIES = 3
-TILL_ID_DIGITS = 8
 
 
 def flatten_catalogue(catalogue: DataFrame, order_by: str = "category") -> DataFrame:
@@ -47,15 +47,8 @@ def flatten_catalogue(catalogue: DataFrame, order_by: str = "category") -> DataF
 
 def sales_lines(lines: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The star's sales in the till layout: ids like T00000042, a date, a line value and a type."""
-    number = F.col("transaction_id")
-    digits = number.cast("string")
-    padded = (
-        F.when(F.length(digits) >= TILL_ID_DIGITS, digits)
-        .when(number < 0, F.format_string(f"%0{TILL_ID_DIGITS}d", number))
-        .otherwise(F.lpad(digits, TILL_ID_DIGITS, "0"))
-    )
     return lookup(lines, distinct_days(dim_date, "full_date"), "date_id", "left").select(
-        F.concat(F.lit("T"), padded).alias("transaction_id"),
+        till_id(F.col("transaction_id")).alias("transaction_id"),
         "store_id",
         "product_id",
         F.col("full_date").alias("transaction_date"),

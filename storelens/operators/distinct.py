@@ -83,3 +83,17 @@ def repeated_words(rows: DataFrame, column: str) -> DataFrame:
         .agg(F.when(explained, even).otherwise(present).alias("suspects"))
         .where("suspects <> 0")
     )
+
+
+def value_runs(rows: DataFrame, column: str) -> DataFrame:
+    """The ``first`` and ``last`` value of each run of consecutive integers within one word."""
+    bits = F.col("bits")
+
+    def values_without(neighbours: Column) -> Column:
+        ends = bits.bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.bit_get(ends, at) == 1)
+        return F.transform(places, lambda at: F.col("word") * 64 + at)
+
+    firsts = values_without(F.shiftleft(bits, 1)).alias("first")
+    lasts = values_without(F.shiftrightunsigned(bits, 1)).alias("last")
+    return bitmaps(rows, [], column).select(F.inline(F.arrays_zip(firsts, lasts)))

@@ -52,6 +52,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def spread_by_store(rows: DataFrame) -> DataFrame:
+    """Deal the stores out to all shuffle tasks, before work that far outweighs their bytes."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "store_id")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Judge by the optimiser's estimate, from file sizes. A table of unknown size is too large."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators.joins import spread_by_store
 from storelens.operators.performance import manager_of, manager_weeks
 from storelens.schema import STORE_WEEK, Star
+from storelens.sources.scratch import checkpointed
 
 
 def write_manager_extracts(star: Star, output: str) -> DataFrame:
-    """Replace all extracts, also those of managers who have left; return the stored rows.
+    """Replace all extracts, also those of managers who have left; return all their rows.
 
     Access can be granted per folder. A folder is named by a digest of the address, so any
     address makes a valid name and a listing gives none away.
     """
-    rows = manager_weeks(star).withColumn("extract", _folder_name(F.col("manager")))
-    spark = rows.sparkSession
+    rows = checkpointed(spread_by_store(manager_weeks(star)))
     (
-        rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "store_id")
+        rows.withColumn("extract", _folder_name(F.col("manager")))
         .sortWithinPartitions("extract", *STORE_WEEK)
         .write.option("partitionOverwriteMode", "static")
         .parquet(output, mode="overwrite", partitionBy="extract")
     )
-    return spark.read.schema(rows.schema).parquet(output).drop("extract")
+    return rows
 
 
 def manager_extract_path(spark: SparkSession, output: str, email: str) -> str:

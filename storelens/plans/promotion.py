@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from storelens.sources.tables import (
     table_replace,
 )
 
+log = logging.getLogger(__name__)
+
 _VERDICT_SCHEMA = (
     "check_name string, rule_name string, violations bigint, passed boolean, published boolean"
 )
@@ -91,6 +94,7 @@ def gold_publish(star: Star, warehouse: Warehouse, as_of: date | None = None) ->
     published = all(rule.passed for rule in verdict)
     if published:
         replace_tables(star, warehouse.gold)
+    log.info("%s: %s", warehouse.gold, "published" if published else "refused, left as it was")
     outcome = [(*rule, published) for rule in verdict]
     return small_table(rules.sparkSession, outcome, _VERDICT_SCHEMA)
 

@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from storelens.concurrency import run_together
 from storelens.functions.dates import month_partition
 from storelens.functions.money import net_sales
+from storelens.functions.text import till_id_number
 from storelens.operators.cleaning import PAYROLL_PRECEDENCE
 from storelens.operators.conform import conform
-from storelens.operators.joins import lookup
+from storelens.operators.joins import fits_broadcast, lookup
 from storelens.operators.ranking import first_per_key
 from storelens.schema import STAR_SCHEMAS, STORE_DAY, Star
 from storelens.sources.revisable import RevisableTable
-from storelens.sources.scratch import staged
+from storelens.sources.scratch import staged, stored
 from storelens.sources.tables import cast_to, table_replace
 
+ID_BLOCK_BITS = 16
+
 # Of several deliveries of one sales line, the greatest by these columns is the true one.
 _DELIVERY_PRECEDENCE = (
     "load_timestamp",
@@ -92,9 +95,9 @@ class History:
         table = self.table("fact_transactions")
         if not table.begin(batch):
             return
-        usable = F.col("transaction_id").rlike(r"\AT[0-9]{1,18}\z").eqNullSafe(True)
+        number = till_id_number(F.col("transaction_id"))
+        usable = number.isNotNull()
         table_replace(feed.where(~usable), self.quarantine_path("fact_transactions", batch))
-        number = F.substr("transaction_id", F.lit(2)).try_cast("long")
         latest = first_per_key(
             feed.where(usable).withColumn("transaction_id", number),
             ["transaction_id"],
@@ -135,7 +138,7 @@ class History:
         if not table.begin(batch):
             return
         attributes = _LISTED_ATTRIBUTES[name]
-        stored = table.read().withColumn("old", F.struct(*attributes)).drop(*attributes)
+        kept = table.read().withColumn("old", F.struct(*attributes)).drop(*attributes)
         listed = conform(new_list, name).select(key, F.struct(*attributes).alias("new"))
         old, new = F.col("old"), F.col("new")
         action = (
@@ -144,7 +147,7 @@ class History:
             .when(old == new, "UNCHANGED")
             .otherwise("UPDATED")
         )
-        entries = stored.join(listed.distinct(), key, "full").withColumns(
+        entries = kept.join(listed.distinct(), key, "full").withColumns(
             {"current": F.coalesce(new, old), "action": action}
         )
         table.revise(batch, entries.select("*", "current.*"))
@@ -171,11 +174,23 @@ def _upsert(table: RevisableTable, batch: str, rows: DataFrame, keys: Sequence[s
     with staged(_with_month(rows).select(*columns)) as winners:
         arriving = table.partitions_of(winners)
         # Unless the date is part of the key, a correction can move a row from any other month.
-        stored = table.read(arriving if "date_id" in keys else None).select(*keys, "month")
-        hit = lookup(stored, winners.select(*keys), keys, "left_semi").distinct()
-        with staged(hit) as replaced:
+        history = table.read(arriving if "date_id" in keys else None).select(*keys, "month")
+        with staged(_matches(history, winners.select(*keys)).distinct()) as replaced:
             vacated = sorted(set(table.partitions_of(replaced)).difference(arriving))
             updated = replaced.select(*keys).distinct().withColumn("action", F.lit("UPDATED"))
             kept = lookup(table.read(arriving + vacated), updated, keys, "left_anti")
             new = winners.join(updated, list(keys), "left").fillna({"action": "INSERTED"})
             table.revise(batch, kept.unionByName(new), clear=vacated)
+
+
+def _matches(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The history's rows with one of the keys, without shuffling the history for a large batch.
+
+    Till ids are serial, so the blocks of ids that a batch touches are few enough to broadcast
+    even when its ids are not, and they rule out nearly all of the history.
+    """
+    if "transaction_id" in keys.columns and not fits_broadcast(keys):
+        block = F.shiftright("transaction_id", ID_BLOCK_BITS).alias("block")
+        blocks = stored(keys.select(block).distinct(), "blocks")
+        history = lookup(history.select("*", block), blocks, "block", "left_semi").drop("block")
+    return lookup(history, keys, keys.columns, "left_semi")

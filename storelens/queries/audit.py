@@ -80,6 +80,11 @@ def dq_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(diagnostics.dq_duplicate_ids(star(spark, data_dir).fact_transactions))
 
 
+def dq_transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of transaction ids that are missing from the sales."""
+    return consistency.dq_transaction_id_gaps(star(spark, data_dir).fact_transactions)
+
+
 def dq_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions, categories and causes spelled in another case or with padding."""
     return consistency.dq_label_variants(star(spark, data_dir))

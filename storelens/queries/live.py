@@ -13,6 +13,7 @@ from storelens.streaming.backfill import Backlog, backfill
 from storelens.streaming.labour import LabourSanity
 from storelens.streaming.sales import DailySales, DistinctLines, QualityCounters
 from storelens.streaming.shrinkage import ShrinkageAlerts
+from storelens.streaming.silences import FeedSilences
 from storelens.streaming.tills import follow_till_files
 
 
@@ -49,6 +50,14 @@ def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report a store as soon as its sales feed has delivered nothing for two days."""
+    folder = work_folder(spark, "stream")
+    job = FeedSilences(spark, f"{folder}/silences")
+    backfill(job.start, _sales_backlog(spark, data_dir, folder))
+    return job.read()
+
+
 def stream_labour_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current verdict on each store-day's labour from the live sales and payroll feeds."""
     folder = work_folder(spark, "stream")

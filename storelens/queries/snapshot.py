@@ -12,7 +12,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA, Star
-from storelens.sources.tables import read_table
+from storelens.sources.files import SharedPath
+from storelens.sources.tables import read_star, read_table
 
 TODAY = date(2025, 5, 31)
 LOAD_TIME = datetime(2025, 5, 31, 23, 59, 59)
@@ -28,7 +29,9 @@ FEEDS = {
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
-    """The snapshot's star."""
+    """The snapshot's star. A layer such as gold will do too, and keeps its till ids as text."""
+    if SharedPath(spark, f"{data_dir}/fact_transactions").exists():
+        return read_star(spark, data_dir)
     return Star(lambda name: read_table(spark, data_dir, name, STAR_SCHEMAS[name]))
 
 

@@ -9,6 +9,7 @@ revision before it does anything else. There must be one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Sequence
 
@@ -20,6 +21,8 @@ from storelens.sources.files import OwnFolder, SharedPath
 from storelens.sources.scratch import cached
 from storelens.sources.tables import cast_to
 
+log = logging.getLogger(__name__)
+
 SEED = "seed"
 
 
@@ -50,21 +53,29 @@ class RevisableTable:
         """The names of the changes that the table holds."""
         return (self._journal / "applied").names()
 
+    def holds(self, change: str) -> bool:
+        """Whether the named change is complete."""
+        return self._marker(change).exists()
+
     def recover(self) -> None:
         """Make the table ready for writing: create its folder, finish a stopped revision."""
         SharedPath(self.spark, self.path).make_folder()
         pending = self._last_revision()
-        if pending and not self._marker(pending["change"]).exists():
+        if pending and not self.holds(pending["change"]):
+            log.warning("%s: finishing %s, which was stopped", self.path, pending["change"])
             self._install(**pending)
 
     def begin(self, change: str) -> bool:
         """Recover, and say whether the named change is still to be made."""
         self.recover()
-        return not self._marker(change).exists()
+        if done := self.holds(change):
+            log.info("%s: skipping %s, which was applied before", self.path, change)
+        return not done
 
     def record(self, change: str) -> None:
         """Note that a change is complete."""
         self._marker(change).write_text("")
+        log.info("%s: applied %s", self.path, change)
 
     def seed(self, rows: DataFrame, in_order: bool = False) -> None:
         """Store the initial rows. Once that is done it is never repeated, so revisions stay.

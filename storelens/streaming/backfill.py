@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storelens.sources.files import SharedPath
 from storelens.streaming.feeds import read_feed
 
 
@@ -20,6 +21,13 @@ class Backlog:
     arrival: Column
     folder: str
 
+    def stream(self) -> DataFrame:
+        """The folder as a stream in which an instalment is one batch, however many its files."""
+        spark = self.rows.sparkSession
+        if SharedPath(spark, self.folder).names():
+            raise FileExistsError(f"{self.folder} is not empty, so rows could land twice")
+        return read_feed(spark, self.folder, self.rows.schema.toDDL(), files_per_batch=None)
+
     def instalments(self, count: int) -> list[DataFrame]:
         """All rows, cut into about equal parts in order of arrival. Ties stay together."""
         shares = [part / count for part in range(1, count + 1)]
@@ -34,10 +42,7 @@ def backfill(start: Callable[..., StreamingQuery], *backlogs: Backlog, batches:
 
     Every start after the first resumes from the job's checkpoint.
     """
-    streams = [
-        read_feed(backlog.rows.sparkSession, backlog.folder, backlog.rows.schema.toDDL())
-        for backlog in backlogs
-    ]
+    streams = [backlog.stream() for backlog in backlogs]
     for parts in zip(*(backlog.instalments(batches) for backlog in backlogs), strict=True):
         for backlog, part in zip(backlogs, parts, strict=True):
             part.write.mode("append").parquet(backlog.folder)

@@ -5,33 +5,51 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storelens.sources.files import SharedPath
+from storelens.sources.revisable import RevisableTable
 
 
 def read_feed(
     spark: SparkSession,
     folder: str,
     schema: str,
-    files_per_batch: int = 10_000,
+    files_per_batch: int | None = 10_000,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """The files that land in a folder, as a stream with a declared schema."""
+    """The files that land in a folder, as a stream with a declared schema.
+
+    A backlog is worked off ``files_per_batch`` at a time or, with None, in one batch.
+    """
     SharedPath(spark, folder).make_folder()  # a job may start before the first file lands
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder, file_format)
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).load(folder, file_format, **pace)
 
 
 def follow(
-    feed: DataFrame, target: str, apply: Callable[[DataFrame, str], None], every: str | None = None
+    feed: DataFrame,
+    target: RevisableTable,
+    apply: Callable[[DataFrame, str], None],
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch and its name, which is the same after a restart.
+    """Call ``apply`` with each micro-batch and its name, which is the same after a restart."""
+    checkpoint = SharedPath(target.spark, _checkpoint_of(target.path))
+    if target.holds("batch-0") and not checkpoint.exists():
+        # The numbers would start again, and new batches would be taken for replays and skipped.
+        raise FileNotFoundError(f"{target.path} has been fed before, but {checkpoint} is gone")
+    writer = feed.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}"))
+    return start_stream(writer, target.path, every)
+
 
-    The stream takes what has landed and ends, or with ``every``, such as '10 minutes', runs on.
-    Its progress is kept beside the target, in ``target.checkpoint``; the two belong together.
+def start_stream(writer: DataStreamWriter, target: str, every: str | None) -> StreamingQuery:
+    """Take what has landed and end, or with ``every``, such as '10 minutes', run on.
+
+    The stream's progress is kept beside its target, in ``target.checkpoint``.
     """
-    writer = feed.writeStream.foreachBatch(lambda rows, number: apply(rows, f"batch-{number}"))
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{target.rstrip('/')}.checkpoint"
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    return writer.trigger(**trigger).option("checkpointLocation", _checkpoint_of(target)).start()
+
+
+def _checkpoint_of(target: str) -> str:
+    return f"{target.rstrip('/')}.checkpoint"

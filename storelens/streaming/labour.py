@@ -35,7 +35,7 @@ class LabourSanity:
         self, sales: DataFrame, payroll: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of bronze sales lines and one of bronze payroll rows."""
-        return follow(union_all([sales, payroll]), self.table.path, self.apply, every)
+        return follow(union_all([sales, payroll]), self.table, self.apply, every)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Add a batch of the stacked feeds, and judge the store-days again."""

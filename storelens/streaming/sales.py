@@ -30,7 +30,7 @@ class DistinctLines:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of bronze sales lines."""
-        return follow(feed, self.table.path, self.apply, every)
+        return follow(feed, self.table, self.apply, every)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Append those lines of a batch that were never seen, null being equal to null."""
@@ -67,7 +67,7 @@ class DailySales:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of bronze sales lines."""
-        return follow(feed, self.table.path, self.apply, every)
+        return follow(feed, self.table, self.apply, every)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Add a batch's lines that have a store and a date."""
@@ -108,7 +108,7 @@ class QualityCounters:
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of bronze sales lines."""
-        return follow(feed, self.table.path, self.apply, every)
+        return follow(feed, self.table, self.apply, every)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Count a batch. A line dated after the day of its load is impossible."""

@@ -37,7 +37,7 @@ class ShrinkageAlerts:
 
     def start(self, incidents: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of incidents in the star layout."""
-        return follow(incidents, self.alerts.path, self.apply, every)
+        return follow(incidents, self.alerts, self.apply, every)
 
     def apply(self, incidents: DataFrame, batch: str) -> None:
         """Add a batch to the weekly totals, then score its stores again."""

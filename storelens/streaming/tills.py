@@ -19,7 +19,7 @@ def follow_till_files(
     every: str | None = None,
 ) -> StreamingQuery:
     """Follow a stream of numbered lines, in which each till file arrives whole."""
-    return follow(lines, ingest.files.path, lambda rows, _: ingest.load(rows, loaded_at), every)
+    return follow(lines, ingest.files, lambda rows, _: ingest.load(rows, loaded_at), every)
 
 
 def follow_till_folder(
@@ -31,4 +31,4 @@ def follow_till_folder(
     def load(rows: DataFrame, _: str) -> None:
         ingest.load(number_blocks(rows))
 
-    return follow(blocks, ingest.files.path, load, every)
+    return follow(blocks, ingest.files, load, every)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,12 @@ def test_an_incident_is_double_booked_only_if_all_details_agree():
     star = star_of(fact_shrinkage=(columns, [(*incident, 20240102) for incident in incidents]))
     doubled = consistency.dq_double_booked_incidents(star.fact_shrinkage)
     assert_rows(doubled, "first_id last_id bookings overstated_gbp", [(1, 9, 3, 10)])
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_id_gaps_are_found_across_words_and_blocks(kind):
+    ids = [0, 2, 2, 62, 63, 64, 66, 2**22 - 1, 2**22, 2**23, 2**42 - 1, 2**42 + 1, 10**18 - 1]
+    written = [*ids, -5] if kind == "long" else [*(f"T{id_:08d}" for id_ in ids), "T-0000005", "1"]
+    lines = table(f"transaction_id {kind}", rows=zip([*written, None]))
+    gaps = [(low + 1, high - 1, high - low - 1) for low, high in pairwise(ids) if high - low > 1]
+    assert_rows(consistency.dq_transaction_id_gaps(lines), "", gaps)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.plans.till_ingest import TillIngest
 from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS
 from storelens.sources.catalog import Warehouse
 from storelens.sources.revisable import RevisableTable
+from storelens.streaming.backfill import Backlog
 from storelens.streaming.feeds import read_feed
 from storelens.streaming.labour import LabourSanity
 from storelens.streaming.sales import DailySales, DistinctLines
 from storelens.streaming.shrinkage import ShrinkageAlerts
+from storelens.streaming.silences import FeedSilences
 from storelens.streaming.tills import follow_till_folder
 from tests.support import TILL_HEADER, assert_rows, mini_star, stopped_at, table
 
@@ -101,3 +104,31 @@ def test_raw_till_files_are_loaded_once_as_they_land(spark, tmp_path):
     follow_till_folder(spark, str(folder), ingest).awaitTermination()
     assert_rows(ingest.lines(), "file_name line_no", [("monday.csv", 3), ("tuesday.csv", 3)])
     assert_rows(ingest.rejects(), "line_no reason", [(2, "BAD_SHAPE")] * 2)
+
+
+def test_a_silence_is_reported_once_and_before_the_store_returns(spark, tmp_path, sales):
+    def deliver(*loads):
+        sales.land(*((store, None, 1, 1, moment) for store, moment in loads))
+        job.start(sales.stream).awaitTermination()
+
+    job = FeedSilences(spark, f"{tmp_path}/silences", quiet_hours=24, grace_hours=0)
+    deliver((1, "2025-01-01T09:00"), (1, "2025-01-01T17:30"), (2, "2025-01-02T09:00"))
+    assert job.read().isEmpty()
+    silence = (1, "2025-01-01 09:00:00", "2025-01-01 17:30:00", 2)
+    deliver((2, "2025-01-03T08:00"))
+    assert_rows(job.read(), "", [silence])
+    deliver((1, "2025-01-03T10:00"))
+    assert_rows(job.read(), "", [silence])
+
+
+def test_a_table_that_has_lost_its_checkpoint_is_not_fed(spark, tmp_path, sales):
+    job = DailySales(spark, f"{tmp_path}/daily")
+    job.table.record("batch-0")
+    with pytest.raises(FileNotFoundError, match="daily.checkpoint"):
+        job.start(sales.stream)
+
+
+def test_a_backlog_does_not_land_on_top_of_an_earlier_one(sales):
+    sales.land((1, None, 1, 1, "2025-01-02"))
+    with pytest.raises(FileExistsError):
+        Backlog(table(sales.schema), F.col("load_timestamp"), sales.folder).stream()
