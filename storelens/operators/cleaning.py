@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import date_id
 from storelens.operators.conform import conform
-from storelens.operators.joins import mark_known
+from storelens.operators.joins import hot_key_test, mark_known
 from storelens.operators.quality import impossible_line_rules, today
 from storelens.operators.ranking import mark_first
 from storelens.schema import Star
@@ -50,7 +50,7 @@ def flag_transactions(bronze: Star, as_of: date | None = None) -> DataFrame:
     failures["DUPLICATE"] = F.col("transaction_id").isNull()
     judged = lines.select(*columns, _first_failure(failures))
     order = [F.asc_nulls_last(name) for name in ("transaction_date", *columns)]
-    return _flag_duplicates(judged, ["transaction_id"], order)
+    return _flag_duplicates(judged, bronze.fact_transactions, ["transaction_id"], order)
 
 
 def flag_labour(bronze: Star) -> DataFrame:
@@ -64,7 +64,7 @@ def flag_labour(bronze: Star) -> DataFrame:
     }
     judged = rows.select(*bronze.fact_labour.columns, _first_failure(failures))
     order = [F.desc(name) for name in PAYROLL_PRECEDENCE]
-    return _flag_duplicates(judged, ["store_id", "shift_date"], order)
+    return _flag_duplicates(judged, bronze.fact_labour, ["store_id", "shift_date"], order)
 
 
 def flag_shrinkage(bronze: Star) -> DataFrame:
@@ -93,8 +93,10 @@ def _first_failure(failures: Mapping[str, Column]) -> Column:
     return F.coalesce(*flags, F.lit(OK)).alias(FLAG)
 
 
-def _flag_duplicates(judged: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _flag_duplicates(
+    judged: DataFrame, feed: DataFrame, keys: Sequence[str], order: Sequence[Column]
+) -> DataFrame:
     sound = F.col(FLAG) == OK
+    is_hot = hot_key_test(feed.dropna(subset=keys), keys)  # a null key has failed already
     flag = F.when(sound & ~F.col("is_first"), "DUPLICATE").otherwise(F.col(FLAG))
-    marked = mark_first(judged, keys, order, sound, "is_first")
-    return marked.withColumn(FLAG, flag).drop("is_first")
+    return mark_first(judged, keys, order, sound, is_hot).withColumn(FLAG, flag).drop("is_first")

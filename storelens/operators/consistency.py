@@ -21,8 +21,8 @@ LABEL_COLUMNS = {
     "fact_shrinkage": ("cause_code", "detected_by"),
 }
 
-# Ids are ordered within blocks of these sizes in turn, so no task sorts more than 2**21 rows.
-_BLOCK_BITS = (22, 42, 63)
+# Ids are ordered within blocks of these sizes in turn, so no window holds over 65,536 rows.
+_BLOCK_BITS = (16, 32, 48, 63)
 
 
 def dq_label_variants(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.storelens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 2**20
-SALTS = 1024
+SALTS_PER_TASK = 4
 
 # A key is hot from this many rows, judged by a sample. Only the hottest keys are listed, so one
 # that is not holds under a thousandth of the rows.
@@ -35,8 +35,9 @@ def lookup(
     if is_hot is None:
         return rows.join(table, keys, how)
     # The input partition is the salt: it separates exact copies and is the same on a retry.
-    salt = F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
+    salts = SALTS_PER_TASK * _shuffle_tasks(rows)
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, replicated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
@@ -54,8 +55,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def spread_by_store(rows: DataFrame) -> DataFrame:
     """Deal the stores out to all shuffle tasks, before work that far outweighs their bytes."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, "store_id")
+    return rows.repartition(_shuffle_tasks(rows), "store_id")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -82,3 +82,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .take(HOT_KEYS_LISTED)
     )
     return tag.isin([key.tag for key in hottest]) if hottest else None
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.operators.joins import hot_key_test
-from storelens.sources.scratch import checkpointed
+from storelens.operators.joins import fits_broadcast, lookup
+from storelens.sources.scratch import checkpointed, stored
 
 HEATS = 65536
 BANDS_PER_E_FOLD = 100
@@ -21,19 +21,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def mark_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], eligible: Column, flag: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    eligible: Column,
+    is_hot: Column | None,
 ) -> DataFrame:
-    """Keep all rows and flag exactly one per key: the first of those that are eligible.
+    """Keep all rows and set ``is_first`` on exactly one per key: the first that is eligible.
 
-    This takes one shuffle, unless a key is hot. Its rows then meet in many small heats first and
-    only the winners go on to the final, so even a third of the table is spread over the cluster.
+    This takes one shuffle, unless ``is_hot`` from ``hot_key_test`` names some keys. Their rows
+    then meet in many small heats first and only the winners go on to the final, so even a key
+    with a third of the table is spread over the cluster.
     """
     heat = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(HEATS))
-    marked = rows.withColumns({"_heat": heat, flag: eligible})
-    is_out, is_hot = ~F.col(flag), hot_key_test(rows.where(eligible), keys)
-    for spread in [is_out] if is_hot is None else [is_out | is_hot, is_out]:
-        rivals = Window.partitionBy(*keys, flag, F.when(spread, F.col("_heat"))).orderBy(*order)
-        marked = marked.withColumn(flag, F.col(flag) & (F.row_number().over(rivals) == 1))
+    marked, running = rows.withColumns({"_heat": heat, "is_first": eligible}), F.col("is_first")
+    for spread in [~running] if is_hot is None else [~running | is_hot, ~running]:
+        rivals = Window.partitionBy(*keys, running, F.when(spread, F.col("_heat"))).orderBy(*order)
+        marked = marked.withColumn("is_first", running & (F.row_number().over(rivals) == 1))
     return marked.drop("_heat")
 
 
@@ -46,32 +50,47 @@ def rank_within(rows: DataFrame, group: Sequence[str], value: str, name: str) ->
 def weigh_ahead(rows: DataFrame, group: Sequence[str], value: str, weight: Column) -> DataFrame:
     """Add the weight of the group's rows with a higher value as ``ahead``, and ``group_total``.
 
-    Values are cut into bands about 1% wide, of which there are a few thousand at most. Each band
-    is ordered on its own and shifted by the weight of the group's higher bands.
+    A table that turns out to be small takes a plain window. In a larger one equal values are
+    merged, placed band by band and then looked up, so neither a huge group nor a tie is sorted
+    in one task.
     """
-    amount = F.col(value).cast("double")
-    band = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BANDS_PER_E_FOLD)
-    # As a struct, the key also matches where the group or the band is null.
-    banded = checkpointed(rows.withColumn("_band", F.struct(*group, band.alias("_level"))))
-
-    bands = Window.partitionBy(*(f"_band.{key}" for key in group))
-    down_to_band = F.sum("weight").over(bands.orderBy(F.desc("_band._level")))
-    shifts = (
-        banded.groupBy("_band")
-        .agg(F.sum(weight).alias("weight"))
-        .select(
-            "_band",
-            (down_to_band - F.col("weight")).alias("_shift"),
-            F.sum("weight").over(bands).alias("group_total"),
-        )
-    )
-    in_band = Window.partitionBy("_band").orderBy(F.desc(value))
-    ties = in_band.rangeBetween(Window.currentRow, Window.currentRow)
-    ahead = F.col("_shift") + F.sum(weight).over(in_band) - F.sum(weight).over(ties)
-    return banded.join(shifts, "_band").select(*rows.columns, ahead.alias("ahead"), "group_total")
+    weighed = stored(rows.withColumn("_weight", weight), "ranking")
+    if fits_broadcast(weighed):
+        return weighed.withColumns(_standing(group, value)).drop("_weight")
+    # As a struct, the key also matches where the group or the value is null.
+    keyed = weighed.withColumn("_key", F.struct(*group, value))
+    values = checkpointed(keyed.groupBy("_key").agg(F.sum("_weight").alias("_weight")))
+    standings = stored(_standings_by_band(values, group, value), "standings")
+    return lookup(keyed, standings, "_key").drop("_key", "_weight")
 
 
 def with_run(rows: DataFrame, position: str) -> DataFrame:
     """Add ``run``, which is equal for a store's rows with consecutive calendar positions."""
     place = F.row_number().over(Window.partitionBy("store_id").orderBy(position))
     return rows.withColumn("run", F.col(position) - place)
+
+
+def _standing(group: Sequence[str], value: str) -> dict[str, Column]:
+    whole = Window.partitionBy(*group)
+    so_far = whole.orderBy(F.desc(value))
+    ties = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    weight = F.sum("_weight")
+    return {"ahead": weight.over(so_far) - weight.over(ties), "group_total": weight.over(whole)}
+
+
+def _standings_by_band(values: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Cut the values into bands about 1% wide, of which a group has a few thousand at most.
+
+    Each band is ordered on its own and shifted by the weight of the group's higher bands.
+    """
+    amount = F.col(f"_key.{value}").cast("double")
+    level = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BANDS_PER_E_FOLD)
+    banded = values.withColumn("_band", F.col("_key").withField(value, level))
+    shifts = (
+        banded.groupBy("_band")
+        .agg(F.sum("_weight").alias("_weight"))
+        .withColumns(_standing([f"_band.{key}" for key in group], f"_band.{value}"))
+        .select("_band", F.col("ahead").alias("_shift"), "group_total")
+    )
+    ahead = F.col("_shift") + _standing(["_band"], f"_key.{value}")["ahead"]
+    return banded.join(shifts, "_band").select("_key", ahead.alias("ahead"), "group_total")

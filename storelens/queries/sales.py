@@ -11,15 +11,23 @@ from storelens.queries.snapshot import TODAY, as_doubles, bronze, star
 from storelens.sources.catalog import run_sql
 from storelens.sources.scratch import stored, work_folder
 
+# The lines are totalled per store before they meet the store list, which grows with the chain.
 PROMOTION_QUESTION = """
+    WITH store_categories AS (
+        SELECT store_id, category,
+               count(*) AS line_count,
+               count_if(is_promotion) AS promoted_lines,
+               sum(quantity * unit_price) AS net_sales,
+               sum(quantity * unit_price) FILTER (WHERE is_promotion) AS promoted_sales
+        FROM fact_transactions JOIN dim_product USING (product_id)
+        GROUP BY store_id, category
+    )
     SELECT store_format, category,
-           count(*) AS line_count,
-           count_if(is_promotion) AS promoted_lines,
-           sum(quantity * unit_price) AS net_sales,
-           sum(quantity * unit_price) FILTER (WHERE is_promotion) AS promoted_sales
-    FROM fact_transactions
-    JOIN dim_store USING (store_id)
-    JOIN dim_product USING (product_id)
+           sum(line_count) AS line_count,
+           sum(promoted_lines) AS promoted_lines,
+           sum(net_sales) AS net_sales,
+           sum(promoted_sales) AS promoted_sales
+    FROM store_categories JOIN dim_store USING (store_id)
     GROUP BY store_format, category
 """
 

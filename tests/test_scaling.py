@@ -40,6 +40,10 @@ def fixed_shuffles(no_broadcasts, spark):
     return session
 
 
+def first_by_key(rows, order, eligible=True):
+    return mark_first(rows, ["key"], order, F.lit(eligible), joins.hot_key_test(rows, ["key"]))
+
+
 def rows_per_task(result):
     return Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect())
 
@@ -62,16 +66,16 @@ def test_salting_spreads_a_hot_key_over_the_tasks(fixed_shuffles):
 
 def test_a_hot_group_of_copies_is_spread_while_its_first_row_is_found(fixed_shuffles):
     facts = fixed_shuffles.range(0, 32_000, 1, 32).selectExpr("if(id < 31000, 1, id) AS key")
-    marked = mark_first(facts, ["key"], [F.asc("key")], F.lit(True), "first")
+    marked = first_by_key(facts, [F.asc("key")])
     assert max(rows_per_task(marked).values()) < 16_000
-    assert marked.where("first").count() == 1001
+    assert marked.where("is_first").count() == 1001
 
 
 def test_marking_takes_one_shuffle_unless_a_key_is_hot(spark):
     pairs = spark.range(0, 8000, 1, 4).selectExpr("id div 2 AS key", "id")
-    marked = mark_first(pairs, ["key"], [F.desc("id")], F.lit(True), "first")
+    marked = first_by_key(pairs, [F.desc("id")])
     assert plan_of(marked).count("Exchange") == 1
-    assert bag(marked.selectExpr("first", "id % 2")) == {(True, 1): 4000, (False, 0): 4000}
+    assert bag(marked.selectExpr("is_first", "id % 2")) == {(True, 1): 4000, (False, 0): 4000}
 
 
 def test_results_survive_tasks_that_die_halfway(skewed, monkeypatch):
@@ -85,7 +89,7 @@ def test_results_survive_tasks_that_die_halfway(skewed, monkeypatch):
     flaky = skewed.mapInArrow(die_on_first_attempt, skewed.schema)
     for operator in (
         lambda rows: joins.lookup(rows, table("key long", rows=[(1,)]), "key"),
-        lambda rows: mark_first(rows, ["key"], [F.desc("value")], F.lit(True), "first"),
+        lambda rows: first_by_key(rows, [F.desc("value")]),
         lambda rows: sample_cap(rows, 500),
     ):
         assert bag(operator(flaky)) == bag(operator(skewed))
@@ -126,20 +130,31 @@ def test_no_repeated_value_escapes_suspicion():
 
 def test_one_eligible_row_per_key_is_marked_first(skewed):
     eligible, order = F.col("value").eqNullSafe(0) | (F.col("value") > 1010), [F.desc("value")]
-    marked = mark_first(skewed, ["key"], order, eligible.eqNullSafe(True), "first")
-    assert bag(marked.drop("first")) == bag(skewed)
+    marked = first_by_key(skewed, order, eligible.eqNullSafe(True))
+    assert bag(marked.drop("is_first")) == bag(skewed)
     winners = first_per_key(skewed.where(eligible), ["key"], order)
     assert "Partial" in plan_of(winners)
     plain = skewed.where(eligible).groupBy("key").agg(F.max("value"))
-    assert bag(marked.where("first").drop("first")) == bag(winners) == bag(plain)
+    assert bag(marked.where("is_first").drop("is_first")) == bag(winners) == bag(plain)
 
 
-def test_banded_ranks_equal_plain_ranks(skewed):
+@pytest.mark.parametrize("limit", [2**20, 0])
+def test_banded_ranks_equal_plain_ranks(skewed, monkeypatch, limit):
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_LIMIT", limit)
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
     assert bag(rank_within(skewed, ["key"], "value", "place")) == bag(skewed.select("*", plain))
 
 
-def test_banded_running_totals_equal_plain_ones(skewed):
+def test_a_huge_tie_is_ranked_by_many_tasks(fixed_shuffles):
+    fixed_shuffles.conf.set("spark.sql.files.minPartitionNum", 32)
+    rows = fixed_shuffles.range(0, 32_000, 1, 32).selectExpr("1 key", "greatest(id, 31000) value")
+    per_task = rows_per_task(rank_within(rows, ["key"], "value", "place"))
+    assert per_task.total() == 32_000 and max(per_task.values()) < 16_000
+
+
+@pytest.mark.parametrize("limit", [2**20, 0])
+def test_banded_running_totals_equal_plain_ones(skewed, monkeypatch, limit):
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_LIMIT", limit)
     rows = skewed.where("value BETWEEN -100 AND 2000")
     group = Window.partitionBy("key")
     higher = group.orderBy(F.desc("value")).rangeBetween(Window.unboundedPreceding, -1)
