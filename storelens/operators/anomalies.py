@@ -16,6 +16,7 @@ from storelens.operators.joins import lookup
 from storelens.operators.ranking import first_per_key
 from storelens.operators.shrinkage import weekly_shrinkage
 from storelens.schema import STORE_WEEK, WEEK, Star
+from storelens.sources.scratch import stored
 
 LOOKBACK_WEEKS = 12
 MIN_HISTORY_WEEKS = 4
@@ -119,8 +120,11 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
 
 def alert_cause_drilldown(star: Star) -> DataFrame:
     """Each high rolling alert with the cause and the product that cost most in that week."""
+    high = rolling_zscore_alerts(star).where(F.col("alert_level").isin(*HIGH_LEVELS))
+    alerts = stored(high.select(*STORE_WEEK, "alert_level", "this_week_gbp"), "alerts")
     valued = star.fact_shrinkage.where(F.col(_LOSS).isNotNull())
-    incidents = lookup(valued, star.dim_date.select("date_id", *WEEK), "date_id")
+    dated = lookup(valued, star.dim_date.select("date_id", *WEEK), "date_id")
+    incidents = lookup(dated, alerts.select(*STORE_WEEK), STORE_WEEK, "left_semi")
 
     def costliest(column: str, name: str, amount: str) -> DataFrame:
         totals = incidents.groupBy(*STORE_WEEK, F.col(column).alias(name)).agg(
@@ -128,13 +132,9 @@ def alert_cause_drilldown(star: Star) -> DataFrame:
         )
         return first_per_key(totals, STORE_WEEK, [F.desc(amount), F.asc_nulls_last(name)])
 
-    return (
-        rolling_zscore_alerts(star)
-        .where(F.col("alert_level").isin(*HIGH_LEVELS))
-        .select(*STORE_WEEK, "alert_level", "this_week_gbp")
-        .join(costliest("cause_code", "top_cause", "top_cause_gbp"), list(STORE_WEEK))
-        .join(costliest("product_id", "top_product_id", "top_product_gbp"), list(STORE_WEEK))
-    )
+    causes = costliest("cause_code", "top_cause", "top_cause_gbp")
+    products = costliest("product_id", "top_product_id", "top_product_gbp")
+    return alerts.join(causes, list(STORE_WEEK)).join(products, list(STORE_WEEK))
 
 
 def shrinkage_drift(weekly: DataFrame, slack: float = 0.5, alarm_at: float = 4.0) -> DataFrame:

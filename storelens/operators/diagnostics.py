@@ -13,8 +13,7 @@ from storelens.operators.distinct import repeated_words, word_and_bit
 from storelens.operators.joins import lookup, mark_known, union_all
 from storelens.operators.quality import RELATIONS
 from storelens.operators.ranking import with_run
-from storelens.operators.totals import store_day_totals
-from storelens.schema import STORE_DAY, Star
+from storelens.schema import Star
 from storelens.sources.scratch import stored
 
 
@@ -99,26 +98,15 @@ def store_feed_outages(star: Star, period_end: date) -> DataFrame:
 
     If staff worked on any of those days the feed failed; otherwise the store was closed.
     """
-    in_period = trading_days(star.dim_date).where(F.col("full_date") <= F.lit(period_end))
-    days = distinct_days(in_period, "full_date", "year").withColumn(
-        "position", F.row_number().over(Window.orderBy("full_date"))
-    )
-    expected = store_period_grid(days, star.dim_store.select("store_id", "open_date")).where(
-        "open_date IS NULL OR open_date <= full_date"
-    )
-    activity = store_day_totals(
-        sales=star.fact_transactions, labour=star.fact_labour.where("hours_worked > 0")
-    )
-    missed = expected.join(activity, list(STORE_DAY), "left").where(or_zero("line_count") == 0)
     cause = F.when(F.col("staffed_days") > 0, "FEED_FAILURE").otherwise("CLOSED")
     return (
-        with_run(missed, "position")
+        with_run(_missed_days(star, period_end), "position")
         .groupBy("store_id", "run")
         .agg(
             F.min("full_date").alias("first_date"),
             F.max("full_date").alias("last_date"),
             F.count("*").alias("missed_days"),
-            F.count_if(F.col("booking_count") > 0).alias("staffed_days"),
+            F.count_if("staffed").alias("staffed_days"),
         )
         .withColumn("likely_cause", cause)
         .drop("run")
@@ -136,3 +124,28 @@ def bronze_load_audit(feed: DataFrame, late_after_days: int = 1) -> DataFrame:
         F.count_if(difference != 0).alias("mismatched_lines"),
         pounds(or_zero(F.sum(difference))).alias("difference_gbp"),
     )
+
+
+def _missed_days(star: Star, period_end: date) -> DataFrame:
+    """Each open store's trading days without sales, with their ``position`` among trading days.
+
+    Selling and staffed days are shuffled as bitmaps, and only the missed days become rows.
+    """
+    in_period = trading_days(star.dim_date).where(F.col("full_date") <= F.lit(period_end))
+    word, bit = word_and_bit(in_period, "date_id")
+    days = distinct_days(in_period, "full_date", "year").withColumns(
+        {"word": word, "position": F.row_number().over(Window.orderBy("full_date"))}
+    )
+    facts = {"sold": star.fact_transactions, "staffed": star.fact_labour.where("hours_worked > 0")}
+    marks = union_all(
+        rows.select("store_id", word.alias("word"), bit.alias(name)) for name, rows in facts.items()
+    )
+    activity = marks.groupBy("store_id", "word").agg(*(F.bit_or(n).alias(n) for n in facts))
+
+    stores = star.dim_store.select("store_id", "open_date")
+    expected = store_period_grid(days.select("year", "word").distinct(), stores)
+    return (
+        lookup(expected.join(activity, ["store_id", "word"], "left"), days, ["year", "word"])
+        .withColumns({name: or_zero(name).bitwiseAND(bit) != 0 for name in facts})
+        .where("NOT sold AND (open_date IS NULL OR open_date <= full_date)")
+    )

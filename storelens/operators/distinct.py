@@ -31,6 +31,12 @@ def bits_set(bits: str) -> Column:
     return or_zero(F.sum(F.bit_count(bits)))
 
 
+def bitmap_values(word: Column, bits: Column) -> Column:
+    """The integers that a word's set bits stand for, as an ascending array."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.bit_get(bits, at) == 1)
+    return F.transform(places, lambda at: word * 64 + at)
+
+
 def bitmaps(rows: DataFrame, keys: Sequence[str], column: str, **sums: Column) -> DataFrame:
     """The ``word`` and ``bits`` of a column's values per group, with named sums alongside."""
     word, bit = word_and_bit(rows, column)
@@ -90,9 +96,7 @@ def value_runs(rows: DataFrame, column: str) -> DataFrame:
     bits = F.col("bits")
 
     def values_without(neighbours: Column) -> Column:
-        ends = bits.bitwiseAND(F.bitwise_not(neighbours))
-        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda at: F.bit_get(ends, at) == 1)
-        return F.transform(places, lambda at: F.col("word") * 64 + at)
+        return bitmap_values(F.col("word"), bits.bitwiseAND(F.bitwise_not(neighbours)))
 
     firsts = values_without(F.shiftleft(bits, 1)).alias("first")
     lasts = values_without(F.shiftrightunsigned(bits, 1)).alias("last")

@@ -1,4 +1,12 @@
-"""A repeatable uniform sample of an exact size."""
+"""A repeatable uniform sample of an exact size.
+
+Every row waits an exponentially distributed time, derived from its content and a seed, and the
+first ``n`` to finish are the sample. So no key is needed, and neither the order of the rows nor
+their division into files matters. Barely more than ``n`` rows reach the final sort.
+
+Exact copies wait independently. They are counted first, and their times are generated in
+ascending order as spacings (Renyi, 1953), so a huge group needs no more than ``n`` of them.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +15,24 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.money import or_zero
+from storelens.operators.distinct import bitmaps, word_and_bit
+from storelens.operators.joins import lookup
+from storelens.sources.scratch import stored
 
-def sample_cap(rows: DataFrame, n: int = 200_000, seed: int = 42) -> DataFrame:
-    """Draw exactly ``n`` rows without replacement; a smaller table passes whole.
 
-    Every row waits an exponentially distributed time, derived from its content and the seed,
-    and the first ``n`` to finish are the sample. So no key is needed, and neither the order of
-    the rows nor their division into files matters. Barely more than ``n`` rows reach the sort.
+def sample_cap(
+    rows: DataFrame, n: int = 200_000, seed: int = 42, serial_id: str | None = None
+) -> DataFrame:
+    """Draw exactly ``n`` rows without replacement; a smaller table passes whole.
 
-    Exact copies wait independently, which is why they are counted in a shuffle first. Their
-    times are generated in ascending order as spacings (Renyi, 1953), so a huge group of copies
-    needs no more than the ``n`` that could be drawn.
+    ``serial_id`` may name a column that mostly numbers the rows, nulls and repeats allowed. It
+    does not change the sample, but spares nearly all rows the shuffle that counts their copies.
     """
     total = rows.count()
     if total <= n:
         return rows
-    columns = rows.columns
+    columns, deadline = rows.columns, _deadline(n, total)
     # Hashing skips nulls, so their positions are hashed too.
     content = F.xxhash64(F.lit(seed), *columns, *(F.col(name).isNull() for name in columns))
 
@@ -31,12 +41,14 @@ def sample_cap(rows: DataFrame, n: int = 200_000, seed: int = 42) -> DataFrame:
         return -F.log(uniform) / (F.col("_copies") - copy)
 
     first_copy = F.lit(0).cast("long")
-    deadline = _deadline(n, total)
+    has_a_chance = spacing(first_copy) <= deadline
+    if serial_id:
+        rows = _with_most_copies(rows, serial_id, total).where(has_a_chance)
     earlier_copies = Window.partitionBy(*columns).orderBy("_copy")
     return (
         rows.groupBy(*columns)
         .agg(F.count("*").alias("_copies"))
-        .where(spacing(first_copy) <= deadline)
+        .where(has_a_chance)
         .withColumn("_copy", F.explode(F.sequence(first_copy, F.least("_copies", F.lit(n)) - 1)))
         .withColumn("_time", F.sum(spacing(F.col("_copy"))).over(earlier_copies))
         .where(F.col("_time") <= deadline)
@@ -50,3 +62,19 @@ def _deadline(n: int, total: int) -> float:
     """A time by which ``n`` rows have finished, but for a chance below 1e-30 (Chernoff bound)."""
     share = (n + 12 * math.sqrt(n) + 144) / total
     return math.inf if share >= 1 else -math.log1p(-share)
+
+
+def _with_most_copies(rows: DataFrame, serial_id: str, total: int) -> DataFrame:
+    """Add ``_copies``, a number that the row's copies cannot exceed.
+
+    Copies share their id, so the surplus rows in its bitmap word bound them. Only the words with
+    more than a usual surplus are looked up. What is usual grows with the table, so they stay few.
+    """
+    usual = max(1, round(math.log10(total)) - 3)
+    bound = F.col("lines") - or_zero(F.bit_count("bits")) + 1
+    words = bitmaps(rows, [], serial_id, lines=F.lit(1)).where(bound > usual)
+    crowded = stored(words.select(F.col("word").alias("_word"), bound.alias("_copies")), "crowded")
+    word, _ = word_and_bit(rows, serial_id)
+    most = F.when(word.isNull(), total).otherwise(F.coalesce("_copies", F.lit(usual)))
+    looked_up = lookup(rows.withColumn("_word", word), crowded, "_word", "left")
+    return looked_up.withColumn("_copies", most)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import date_id, period_partition
-from storelens.functions.money import MONEY
+from storelens.functions.money import MONEY, line_pence, pounds
 from storelens.operators.calendar import week_of_day
+from storelens.operators.distinct import bitmap_values, bitmaps
 from storelens.operators.joins import lookup
-from storelens.operators.totals import store_day_totals
 from storelens.schema import STORE_WEEK
 from storelens.sources.revisable import RevisableTable
 
@@ -49,12 +49,14 @@ class WeeklySalesTable:
         return self.table.read().drop("selling_days", "period")
 
     def _days(self, lines: DataFrame, refreshed: bool) -> DataFrame:
-        return lookup(store_day_totals(sales=lines), self._calendar, "date_id").select(
+        dated = lookup(lines.where("store_id IS NOT NULL"), self._calendar, "date_id")
+        days = bitmaps(dated, STORE_WEEK, "date_id", line_count=F.lit(1), pence=line_pence())
+        return days.select(
             *STORE_WEEK,
             "line_count",
-            "net_sales",
+            pounds("pence").alias("net_sales"),
             F.lit(refreshed).alias("refreshed"),
-            F.array("date_id").alias("selling_days"),
+            bitmap_values(F.col("word"), F.col("bits")).alias("selling_days"),
             period_partition().alias("period"),
         )
 

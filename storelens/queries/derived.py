@@ -53,7 +53,8 @@ def shrinkage_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of 200,000 sales lines, or all if there are fewer."""
-    return as_doubles(sampling.sample_cap(star(spark, data_dir).fact_transactions))
+    lines = star(spark, data_dir).fact_transactions
+    return as_doubles(sampling.sample_cap(lines, serial_id="transaction_id"))
 
 
 def _exported(rows: DataFrame, purpose: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,24 +13,71 @@ from storelens.queries.listing import all_queries
 from storelens.schema import EXTRACT_SCHEMAS
 from storelens.sources.csv import csv_scan, export_tables
 from storelens.sources.tables import cast_to
-from tests.support import TILL_HEADER
+from tests.support import TILL_HEADER, data_files
+
+JOBS = {
+    "audit": "--star {star}",
+    "load-star": "--csv {root}/star",
+    "review": "--csv {root}/star",
+    "report-kpis": "--star {gold}",
+    "report-shrinkage": "--star {gold}",
+    "report-managers": "--star {gold}",
+    "merge": "--star {star} --bronze {bronze} --batch monday",
+    "hold-sales": "--star {star} --bronze {bronze} --batch monday",
+    "refresh-weeks": "--star {star} --bronze {bronze} --batch monday",
+    "follow-lines": "--feed {sales}",
+    "follow-sales": "--feed {sales}",
+    "follow-silences": "--feed {sales}",
+    "follow-quality": "--feed {sales} --bronze {bronze}",
+    "follow-labour": "--feed {sales} --payroll {bronze}/fact_labour",
+    "follow-shrinkage": "--feed {gold}/fact_shrinkage --star {gold}",
+}
 
 
 def run(command_line, *more):
     return main([*command_line.split(), *more])
 
 
-def test_from_extracts_to_gold(spark, awkward, tmp_path):
-    feeds, csv, root = snapshot.bronze(spark, awkward), tmp_path / "csv", tmp_path / "warehouse"
+@pytest.fixture(scope="module")
+def root(spark, awkward, tmp_path_factory):
+    """A warehouse that the commands have filled from extracts, and a star exported as CSV."""
+    root = tmp_path_factory.mktemp("commands")
+    feeds, csv = snapshot.bronze(spark, awkward), root / "extracts"
     export_tables({n: cast_to(feeds[n], EXTRACT_SCHEMAS[n]) for n in snapshot.FEEDS}, str(csv))
     period = "--start 2024-01-01 --end 2025-06-30"
     assert run(f"build-calendar {period} --layout bronze --save-csv {csv}/dim_date.csv") == 0
     assert run(f"load-bronze --csv {csv} --warehouse {root}") == 0
     assert run(f"promote --warehouse {root} --as-of 2025-05-31") == 0
+    assert run(f"export-star --star {awkward} --csv {root}/star") == 0
+    return root
+
+
+@pytest.fixture(scope="module")
+def statuses(root, awkward):
+    """The exit status of each of ``JOBS``. They share no output, so they run side by side."""
+    places = {"star": awkward, "gold": root / "gold", "bronze": root / "bronze", "root": root}
+    places["sales"] = root / "bronze/fact_transactions"
+    with ThreadPoolExecutor(8) as pool:
+        return {
+            name: pool.submit(run, f"{name} {options.format(**places)} --output {root}/{name}")
+            for name, options in JOBS.items()
+        }
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_stores_its_output(root, statuses, name):
+    assert statuses[name].result() == (name == "audit")  # the awkward star fails its audit
+    assert data_files(root / name)
+
+
+def test_from_extracts_to_gold(spark, root):
     question = "SELECT count(*) AS lines, count(DISTINCT transaction_id) FROM fact_transactions"
-    assert run(f"sql --star {root}/gold --save-csv {tmp_path}/answer --text", question) == 0
-    lines, ids = csv_scan(spark, f"{tmp_path}/answer").first()
+    assert run(f"sql --star {root}/gold --save-csv {root}/answer --text", question) == 0
+    lines, ids = csv_scan(spark, f"{root}/answer").first()
     assert lines == ids > 0
+    assert run(f"query --name sales_rollup --data {root}/gold --save-csv {root}/rollup") == 0
+    months = csv_scan(spark, f"{root}/rollup").where("level = 'CHAIN'").collect()
+    assert sum(month.transactions for month in months) == ids
 
 
 def test_a_refused_publish_fails_the_command(awkward, tmp_path):

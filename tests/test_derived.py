@@ -122,3 +122,10 @@ def test_a_sample_is_uniform_and_repeatable_despite_a_hot_group_of_copies(spark,
         drawn = Counter(row[column] for row in sample.elements())
         for value, count in Counter(row[column] for row in whole.elements()).items():
             assert drawn[value] / 40_000 == pytest.approx(count / whole.total(), abs=0.01)
+
+
+def test_naming_a_serial_id_does_not_change_the_sample():
+    copies = {(at, 0): 1 + (at % 97 == 0) + 30 * (at % 999 == 0) for at in range(40_000)}
+    copies |= {(None, 1): 500, (None, 2): 1, (5, 3): 9000}
+    rows = table("id long, value int", rows=Counter(copies).elements())
+    assert bag(sample_cap(rows, 2000, serial_id="id")) == bag(sample_cap(rows, 2000))
