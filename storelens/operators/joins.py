@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.storelens.broadcastLimitBytes"
@@ -48,6 +48,17 @@ def mark_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> Da
     return lookup(rows, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def with_code(dimension: DataFrame, key: str, labels: Sequence[str], code: str) -> DataFrame:
+    """A dimension's key and labels, with a ``code`` that is equal exactly where the labels are.
+
+    Facts group about twice as fast by numbers as by text, so in a small dimension the code is the
+    lowest key with those labels. A large one is not worth sorting and just packs the labels.
+    """
+    table = dimension.select(key, *labels)
+    lowest_key = F.min(key).over(Window.partitionBy(*labels))
+    return table.withColumn(code, lowest_key if fits_broadcast(table) else F.struct(*labels))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -17,7 +17,7 @@ from storelens.functions.labels import LABOUR_TARGET, labour_status
 from storelens.functions.money import line_pence, percent, pounds, ratio
 from storelens.operators.calendar import within_period
 from storelens.operators.distinct import bitmaps, bits_set, count_distinct_by
-from storelens.operators.joins import lookup
+from storelens.operators.joins import lookup, with_code
 from storelens.operators.totals import store_week_totals, with_store
 from storelens.schema import STORE_WEEK, WEEK, Star
 from storelens.sources.scratch import staged
@@ -80,17 +80,27 @@ def weekly_reports(star: Star) -> Iterator[dict[str, DataFrame]]:
 def category_region_sales(star: Star) -> DataFrame:
     """Monthly sales, units, distinct transactions and basket value by region and category."""
     month = ("month_number", "month_name", "year")
-    group = ("region", "category", *month)
-    lines = lookup(star.fact_transactions, star.dim_store.select("store_id", "region"), "store_id")
-    lines = lookup(lines, star.dim_product.select("product_id", "category"), "product_id")
-    lines = lookup(lines, star.dim_date.select("date_id", *month), "date_id")
-    totals = count_distinct_by(
-        lines, group, "transaction_id", "transactions", pence=line_pence(), units=F.col("quantity")
-    )
+    axes = {
+        "region_code": (star.dim_store, "store_id", ["region"]),
+        "category_code": (star.dim_product, "product_id", ["category"]),
+        "month_code": (star.dim_date, "date_id", month),
+    }
+    lines, legends = star.fact_transactions, {}
+    for code, (dimension, key, labels) in axes.items():
+        coded = with_code(dimension, key, labels, code)
+        lines = lookup(lines, coded.select(key, code), key)
+        legends[code] = coded.drop(key).distinct()
+
+    sums = {"pence": line_pence(), "units_sold": F.col("quantity")}
+    totals = count_distinct_by(lines, list(axes), "transaction_id", "transactions", **sums)
+    for code, legend in legends.items():
+        totals = totals.join(legend, code)
     return totals.select(
-        *group,
+        "region",
+        "category",
+        *month,
         pounds("pence").alias("net_sales"),
-        F.col("units").alias("units_sold"),
+        "units_sold",
         "transactions",
         F.round(ratio(pounds("pence"), "transactions"), 2).alias("avg_basket_value"),
     )
