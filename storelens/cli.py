@@ -26,6 +26,7 @@ from storelens.session import build_session
 from storelens.sources import catalog
 from storelens.sources.catalog import Warehouse
 from storelens.sources.csv import csv_sink, export_tables
+from storelens.sources.files import SharedPath
 from storelens.sources.tables import read_star
 from storelens.sources.text import numbered_lines
 from storelens.streaming.feeds import read_feed
@@ -131,6 +132,8 @@ def publish(
     spark: SparkSession, star: str, warehouse: Warehouse, as_of: date | None = None
 ) -> DataFrame:
     """Publish a star to gold if it passes every blocking rule."""
+    if SharedPath(spark, star).uri() == SharedPath(spark, warehouse.gold).uri():
+        raise ValueError("gold cannot be published onto itself; use the audit command to check it")
     return promotion.gold_publish(read_star(spark, star), warehouse, as_of)
 
 

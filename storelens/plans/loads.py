@@ -55,6 +55,7 @@ def manifest_load(
             return extract.table, "MISSING", 0
         whole_files = not should_split(spark, extract.path)
         rows = csv_scan(spark, extract.path, extract.schema, line_breaks=whole_files)
+        rows.head()  # a wrong header must fail here, while the old table is still whole
         if loaded_at and extract.table == "fact_transactions":
             rows = stamp_load(rows, loaded_at)
         return extract.table, "LOADED", table_replace(rows, f"{target}/{extract.table}").count()

@@ -22,6 +22,10 @@ class SharedPath:
     def __str__(self) -> str:
         return self._location
 
+    def uri(self) -> str:
+        """The full name, which is the same however the path was spelled."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._path)

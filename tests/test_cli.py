@@ -85,6 +85,11 @@ def test_a_refused_publish_fails_the_command(awkward, tmp_path):
     assert not (tmp_path / "gold").exists()
 
 
+def test_gold_is_not_published_onto_itself(root):
+    with pytest.raises(ValueError, match="onto itself"):
+        run(f"publish --star file://{root}/silver/../gold/ --warehouse {root}")
+
+
 def test_raw_till_files_are_loaded(tmp_path, capsys):
     (tmp_path / "in").mkdir()
     # The broken last line is made up for the test.

@@ -98,6 +98,14 @@ def test_a_wrong_header_or_value_stops_the_load(spark, tmp_path, text):
         manifest_load(spark, manifest, f"{tmp_path}/bronze")
 
 
+def test_a_wrong_header_leaves_the_old_table_whole(spark, tmp_path):
+    table("id int", rows=[(1,)]).write.parquet(f"{tmp_path}/stores")
+    (tmp_path / "stores.csv").write_text("number\n2\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        manifest_load(spark, [Extract(f"{tmp_path}/stores.csv", "stores", "id int")], str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/stores"), "id", [(1,)])
+
+
 def test_the_star_arrives_whole_through_inferred_types(spark, awkward):
     source, columns = duck(awkward), layers.star_csv_load(spark, awkward).collect()
     assert len(columns) == sum(len(source.table(name).columns) for name in STAR_SCHEMAS)
