@@ -12,18 +12,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from storelens.functions.money import exact, pence, pounds, ratio, whole_quotient
+from storelens.functions.money import exact, or_zero, pence, pounds, ratio, whole_quotient
 
 _WHOLE = "decimal(38,0)"
 
 
-def moments_over(amount: Column | str, window: WindowSpec) -> Column:
-    """The count, sum and sum of squares of the non-null amounts in a window, as one struct."""
+def moments_over(
+    amount: Column | str, window: WindowSpec, without: WindowSpec | None = None
+) -> Column:
+    """The count, sum and sum of squares of the non-null amounts in a window, as one struct.
+
+    ``without`` is a part of the window to take off again. Spark sums a sliding frame afresh for
+    every row, but extends a growing one, so the difference of two growing frames is cheaper.
+    """
+
+    def over(aggregate: Column) -> Column:
+        whole = aggregate.over(window)
+        return whole if without is None else whole - or_zero(aggregate.over(without))
+
     value = pence(amount)
     return F.struct(
-        F.count(value).over(window).alias("count"),
-        F.sum(value).over(window).alias("total"),
-        F.sum(value.cast(_WHOLE) * value).over(window).alias("squares"),
+        over(F.count(value)).alias("count"),
+        over(F.sum(value)).alias("total"),
+        over(F.sum(value.cast(_WHOLE) * value)).alias("squares"),
     )
 
 

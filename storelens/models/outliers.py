@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import or_zero
 from storelens.operators.calendar import week_anchors
-from storelens.operators.joins import lookup
+from storelens.operators.joins import lookup, measured
 from storelens.operators.performance import all_weekly_totals
 from storelens.operators.totals import with_store
 from storelens.schema import STORE_WEEK, WEEK, Star
-from storelens.sources.scratch import checkpointed, stored
+from storelens.sources.scratch import checkpointed
 
 MEASURES = {"sales": "net_sales", "labour": "labour_cost", "shrinkage": "shrinkage_gbp"}
 
@@ -80,7 +80,7 @@ def _without_season(levels: DataFrame) -> DataFrame:
     """Each level less the chain's in that week; short weeks are noisier and are damped."""
     season = levels.groupBy(*WEEK).agg(*(F.avg(name).alias(f"chain_{name}") for name in MEASURES))
     damping = F.sqrt(F.col("calendar_days") / 7)
-    return lookup(levels, stored(season, "season"), WEEK).withColumns(
+    return lookup(levels, measured(season), WEEK).withColumns(
         {name: or_zero(F.col(name) - F.col(f"chain_{name}")) * damping for name in MEASURES}
     )
 

@@ -197,8 +197,10 @@ def clipped_shrinkage_baseline(weekly: DataFrame, clip_at: float = ALERT_LEVELS[
 
 
 def _with_history(weekly: DataFrame, lookback: int) -> tuple[DataFrame, Baseline]:
-    previous = Window.partitionBy("store_id").orderBy(*WEEK).rowsBetween(-lookback, -1)
-    history = weekly.withColumn("moments", moments_over(_LOSS, previous))
+    weeks = Window.partitionBy("store_id").orderBy(*WEEK)
+    earlier = weeks.rowsBetween(Window.unboundedPreceding, -1)
+    too_old = weeks.rowsBetween(Window.unboundedPreceding, -1 - lookback)
+    history = weekly.withColumn("moments", moments_over(_LOSS, earlier, without=too_old))
     return history, Baseline(F.col("moments"), sample=True)
 
 

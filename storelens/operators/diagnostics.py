@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from storelens.functions.money import line_pence, net_sales, or_zero, pence, pounds
 from storelens.operators.calendar import distinct_days, store_period_grid, trading_days
 from storelens.operators.distinct import repeated_words, word_and_bit
-from storelens.operators.joins import lookup, mark_known, union_all
+from storelens.operators.joins import lookup, mark_known, measured, union_all
 from storelens.operators.quality import RELATIONS
 from storelens.operators.ranking import with_run
 from storelens.schema import Star
-from storelens.sources.scratch import stored
 
 
 def dq_orphan_keys(star: Star) -> DataFrame:
@@ -62,7 +61,7 @@ def dq_duplicate_ids(lines: DataFrame) -> DataFrame:
     counted per version and then per id, so no task ever holds all rows of an id.
     """
     word, bit = word_and_bit(lines, "transaction_id")
-    repeats = stored(repeated_words(lines, "transaction_id"), "repeats")
+    repeats = measured(repeated_words(lines, "transaction_id"))
     rows, versions = F.col("row_count"), F.col("version_count")
     kind = F.when(versions == 1, "COPY").when(versions == rows, "CONFLICT").otherwise("MIXED")
     return (

@@ -8,9 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.operators.distinct import bitmaps, word_and_bit
+from storelens.sources.scratch import stored
+
 BROADCAST_LIMIT_SETTING = "spark.storelens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 SALTS_PER_TASK = 4
+SIEVE_BITS = 2**26  # at most 2**20 words of 16 bytes
 
 # A key is hot from this many rows, judged by a sample. Only the hottest keys are listed, so one
 # that is not holds under a thousandth of the rows.
@@ -48,6 +52,20 @@ def mark_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> Da
     return lookup(rows, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
+    """Without shuffling ``rows``, drop most of those whose ``hashed`` value is not ``wanted``.
+
+    This is a Bloom filter with one hash, for use ahead of an exact join. It never drops a match.
+    Its size is fixed, so with very many wanted values it just lets more rows through.
+    """
+    slot = F.pmod(F.col(hashed), F.lit(SIEVE_BITS))
+    filled = bitmaps(wanted.select(slot.alias("_slot")), [], "_slot").toDF("_word", "_bits")
+    slotted = rows.withColumn("_slot", slot)
+    word, bit = word_and_bit(slotted, "_slot")
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return slotted.join(F.broadcast(filled), passes, "left_semi").drop("_slot")
+
+
 def with_code(dimension: DataFrame, key: str, labels: Sequence[str], code: str) -> DataFrame:
     """A dimension's key and labels, with a ``code`` that is equal exactly where the labels are.
 
@@ -76,6 +94,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(estimate) <= int(limit)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Prepare a table for ``lookup`` that may be far smaller than what it was derived from.
+
+    The estimate knows nothing of filters and grouping, so if it is too high the table is stored.
+    """
+    return table if fits_broadcast(table) else stored(table, "lookup")
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys with most rows, null included; None if none is hot.
 

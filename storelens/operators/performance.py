@@ -17,12 +17,12 @@ from storelens.operators.calendar import (
     week_anchors,
     week_of_day,
 )
-from storelens.operators.joins import lookup
+from storelens.operators.joins import lookup, measured
 from storelens.operators.quality import today, valid_sales
 from storelens.operators.ranking import rank_within, with_run
 from storelens.operators.totals import store_totals, store_week_totals, with_store
 from storelens.schema import STORE_WEEK, WEEK, Star
-from storelens.sources.scratch import checkpointed, stored
+from storelens.sources.scratch import checkpointed
 
 
 def all_weekly_totals(star: Star) -> DataFrame:
@@ -153,7 +153,7 @@ def peer_benchmark(star: Star, peer_groups: DataFrame) -> DataFrame:
     peer_sales, peer_labour, peer_loss = (F.col(f"group_{n}") - F.col(n) for n in measures)
     peer_rate = F.col("peer_labour_pct") + F.col("peer_shrinkage_pct")
     return (
-        lookup(stores, stored(groups, "peers"), "peer_group")
+        lookup(stores, measured(groups), "peer_group")
         .select(
             "store_id",
             "peer_group",

@@ -9,12 +9,11 @@ from storelens.functions.labels import ROTA_TOLERANCE, rota_status
 from storelens.functions.money import line_pence, percent, pounds, ratio
 from storelens.operators.calendar import distinct_days, week_of_day
 from storelens.operators.distinct import count_distinct_by
-from storelens.operators.joins import lookup
+from storelens.operators.joins import lookup, measured
 from storelens.operators.quality import valid_sales
 from storelens.operators.ranking import rank_within
 from storelens.operators.totals import with_store
 from storelens.schema import STORE_WEEK, Star
-from storelens.sources.scratch import stored
 
 COMPARISON_WEEKS = 4
 
@@ -53,7 +52,7 @@ def bank_holiday_effect(star: Star) -> DataFrame:
     weeks_before = F.col("weeks_before")
     on_holiday = weeks_before == 0
     week_bit = F.call_function("shiftleft", F.lit(1), weeks_before)
-    days = stored(_comparison_days(star.dim_date), "holidays")
+    days = measured(_comparison_days(star.dim_date))
     stores = (
         lookup(valid_sales(star.fact_transactions), days, "date_id")
         .groupBy("store_id", "holiday")

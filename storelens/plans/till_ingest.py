@@ -47,7 +47,8 @@ class TillIngest:
         load = self.finished_loads() + 1
         new_lines = lookup(lines, self._finished(self.files), "file_name", "left_anti")
 
-        with cached(check_till_lines(new_lines)) as records:
+        rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+        with cached(check_till_lines(new_lines).withColumn("line_text", rejected_text)) as records:
             outcome = {
                 self.accepted: stamp_load(records.where("reason IS NULL"), loaded_at),
                 self.rejected: records.where("reason IS NOT NULL"),

@@ -18,11 +18,11 @@ from storelens.functions.money import net_sales
 from storelens.functions.text import till_id_number
 from storelens.operators.cleaning import PAYROLL_PRECEDENCE
 from storelens.operators.conform import conform
-from storelens.operators.joins import fits_broadcast, lookup
+from storelens.operators.joins import fits_broadcast, lookup, measured
 from storelens.operators.ranking import first_per_key
 from storelens.schema import STAR_SCHEMAS, STORE_DAY, Star
 from storelens.sources.revisable import RevisableTable
-from storelens.sources.scratch import staged, stored
+from storelens.sources.scratch import staged
 from storelens.sources.tables import cast_to, table_replace
 
 ID_BLOCK_BITS = 16
@@ -180,7 +180,7 @@ def _upsert(table: RevisableTable, batch: str, rows: DataFrame, keys: Sequence[s
             updated = replaced.select(*keys).distinct().withColumn("action", F.lit("UPDATED"))
             kept = lookup(table.read(arriving + vacated), updated, keys, "left_anti")
             new = winners.join(updated, list(keys), "left").fillna({"action": "INSERTED"})
-            table.revise(batch, kept.unionByName(new), clear=vacated)
+            table.revise(batch, kept.unionByName(new), clear=vacated, in_order=True)
 
 
 def _matches(history: DataFrame, keys: DataFrame) -> DataFrame:
@@ -191,6 +191,6 @@ def _matches(history: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if "transaction_id" in keys.columns and not fits_broadcast(keys):
         block = F.shiftright("transaction_id", ID_BLOCK_BITS).alias("block")
-        blocks = stored(keys.select(block).distinct(), "blocks")
+        blocks = measured(keys.select(block).distinct())
         history = lookup(history.select("*", block), blocks, "block", "left_semi").drop("block")
     return lookup(history, keys, keys.columns, "left_semi")

@@ -17,7 +17,6 @@ SETTINGS = {
     # Recording a Python call site for every Column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Generated code is compiled once and then reused by later reports and micro-batches.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

@@ -14,12 +14,11 @@ import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.sources.files import OwnFolder, SharedPath
 from storelens.sources.scratch import cached
-from storelens.sources.tables import cast_to
+from storelens.sources.tables import cast_to, small_table
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +30,7 @@ class RevisableTable:
 
     ``partition`` names a column of the schema with few, non-null values, such as a month. A
     revision rewrites only the partitions that it touches, or the whole of an unpartitioned table.
+    Rows that already lie roughly ``in_order`` of their partitions are written without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition: str | None = None):
@@ -41,9 +41,16 @@ class RevisableTable:
         self._journal = SharedPath(spark, f"{self.path}.journal")
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of some."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows if partitions is None else rows.where(F.col(self.partition).isin(partitions))
+        """The stored rows of all partitions, or of some without listing the others' files."""
+        reader = self.spark.read.schema(self.schema)
+        if partitions is None:
+            return reader.parquet(self.path)
+        wanted = {f"{self.partition}={value}" for value in partitions}
+        present = sorted(wanted.intersection(SharedPath(self.spark, self.path).names()))
+        if not present:
+            return small_table(self.spark, [], self.schema.toDDL())
+        folders = (f"{self.path}/{name}" for name in present)
+        return reader.option("basePath", self.path).parquet(*folders)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that some rows fall in."""
@@ -78,10 +85,7 @@ class RevisableTable:
         log.info("%s: applied %s", self.path, change)
 
     def seed(self, rows: DataFrame, in_order: bool = False) -> None:
-        """Store the initial rows. Once that is done it is never repeated, so revisions stay.
-
-        Rows that lie roughly ``in_order`` of their partitions are written without a shuffle.
-        """
+        """Store the initial rows. Once that is done it is never repeated, so revisions stay."""
         if not self.begin(SEED):
             return
         if self.applied():
@@ -95,14 +99,16 @@ class RevisableTable:
         writer = cast_to(rows, stored).write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{self.partition}={value}", "overwrite", list(subfolders))
 
-    def revise(self, change: str, rows: DataFrame, clear: Sequence = ()) -> None:
+    def revise(
+        self, change: str, rows: DataFrame, clear: Sequence = (), in_order: bool = False
+    ) -> None:
         """After ``begin``, let rows that may derive from the table replace their partitions.
 
         The partitions in ``clear`` are replaced too, even if no row is left in them.
         """
         draft = OwnFolder(self.spark, str(self._journal), "draft")
         cast_to(rows, self.schema).write.parquet(str(draft))
-        pending = {"change": change, "draft": draft.name, "clear": list(clear)}
+        pending = dict(change=change, draft=draft.name, clear=list(clear), in_order=in_order)
         (self._journal / "pending.json").write_text(json.dumps(pending))
         self._install(**pending)
         draft.remove()
@@ -117,15 +123,15 @@ class RevisableTable:
                 both = touched.unionByName(additions, allowMissingColumns=True)
                 self.revise(change, combine(both))
 
-    def _install(self, change: str, draft: str, clear: Sequence) -> None:
+    def _install(self, change: str, draft: str, clear: Sequence, in_order: bool) -> None:
         rows = self.spark.read.schema(self.schema).parquet(f"{self._journal}/{draft}")
-        self._overwrite(rows)
+        self._overwrite(rows, in_order)
         if clear:
             for emptied in set(clear).difference(self.partitions_of(rows)):
                 self.write_partition(emptied, rows.limit(0))
         self.record(change)
 
-    def _overwrite(self, rows: DataFrame, in_order: bool = False) -> None:
+    def _overwrite(self, rows: DataFrame, in_order: bool) -> None:
         if self.partition and not in_order:
             rows = rows.hint("rebalance", self.partition)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storelens.functions.dates import date_id, month_partition
 from storelens.functions.money import MONEY, net_sales
 from storelens.operators.cleaning import check_sales_lines
+from storelens.operators.joins import sieve
 from storelens.schema import EXTRACT_SCHEMAS, Star
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.tables import cast_to
@@ -22,7 +23,7 @@ class DistinctLines:
     """Each sales line once, however late its redeliveries come.
 
     New lines are appended and nothing is rewritten. A copy has the date of its original, so a
-    batch is only compared with the stored months that it has lines in.
+    batch reads only the stored months that it has lines in, and shuffles only likely matches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -43,10 +44,8 @@ class DistinctLines:
 
         # Structs compare nulls as equal, and the leading hash makes them cheap to sort.
         key = {"hash": F.xxhash64(*lines.columns), "line": F.struct(*lines.columns)}
-        arrived = lines.withColumns(key).select(*key).distinct()
-        # Finding the matches first lets a small batch be broadcast to the much larger history.
-        seen = earlier.withColumns(key).join(arrived, list(key), "left_semi")
-        new = arrived.join(seen, list(key), "left_anti")
+        arrived, history = (side.withColumns(key).select(*key) for side in (lines, earlier))
+        new = arrived.distinct().join(sieve(history, arrived, "hash"), list(key), "left_anti")
         self.table.write_partition(batch, new.select("line.*"), "month")
         self.table.record(batch)
 

@@ -95,6 +95,13 @@ def test_results_survive_tasks_that_die_halfway(skewed, monkeypatch):
         assert bag(operator(flaky)) == bag(operator(skewed))
 
 
+def test_a_sieve_keeps_every_match_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_BITS", 2**12)
+    rows = spark.range(20_000).withColumn("hash", F.xxhash64("id"))
+    kept = {row.id for row in joins.sieve(rows, rows.where("id < 200"), "hash").collect()}
+    assert set(range(200)) <= kept and len(kept) < 2000
+
+
 @pytest.mark.parametrize("kind", ["long", "string"])
 def test_bitmap_counts_are_exact(skewed, kind):
     rows = skewed.withColumn("value", F.col("value").cast(kind))
