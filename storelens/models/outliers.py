@@ -34,7 +34,8 @@ def store_week_outlier_model(
     without the outliers that it finds. So it also flags weeks that no single threshold would,
     such as labour rising while sales fall. ``main_measure`` is the one furthest from normal.
 
-    A store with fewer than ``min_weeks`` weeks is listed but not scored.
+    A week without sales or labour counts as zero, but one without a booked incident says nothing
+    about loss. A store with fewer than ``min_weeks`` weeks is listed but not scored.
     """
     totals = with_store(all_weekly_totals(star), star.dim_store)
     weeks = lookup(totals, week_anchors(star.dim_date), WEEK).withColumnRenamed(
@@ -70,19 +71,29 @@ def _relative_levels(weeks: DataFrame) -> DataFrame:
     store = Window.partitionBy("store_id")
     levels = []
     for name, column in MEASURES.items():
-        daily = or_zero(column).cast("double") / F.col("calendar_days")
+        amount = F.col(column) if name == "shrinkage" else or_zero(column)
+        daily = amount.cast("double") / F.col("calendar_days")
         root = F.signum(daily) * F.sqrt(F.abs(daily))
         levels.append(F.try_divide(root, F.avg(F.abs(root)).over(store)).alias(name))
     return weeks.select(*STORE_WEEK, *MEASURES.values(), "calendar_days", *levels)
 
 
 def _without_season(levels: DataFrame) -> DataFrame:
-    """Each level less the chain's in that week; short weeks are noisier and are damped."""
+    """Each level relative to the chain's in that week; short weeks are noisier and are damped.
+
+    A measure that a store keeps fixed, such as a flat weekly write-off, has no season to remove.
+    """
+
+    def residual(name: str) -> Column:
+        quartiles = F.percentile(name, [0.25, 0.75]).over(Window.partitionBy("store_id"))
+        is_fixed = F.size(F.array_distinct(quartiles)) == 1
+        expected = F.when(is_fixed, 1).otherwise(F.col(f"chain_{name}"))
+        surprise = F.try_divide(F.col(name) - expected, F.abs(expected))
+        return surprise * F.sqrt(F.col("calendar_days") / 7)
+
     season = levels.groupBy(*WEEK).agg(*(F.avg(name).alias(f"chain_{name}") for name in MEASURES))
-    damping = F.sqrt(F.col("calendar_days") / 7)
-    return lookup(levels, measured(season), WEEK).withColumns(
-        {name: or_zero(F.col(name) - F.col(f"chain_{name}")) * damping for name in MEASURES}
-    )
+    with_season = lookup(levels, measured(season), WEEK)
+    return with_season.withColumns({name: residual(name) for name in MEASURES})
 
 
 def _robust_scores(residuals: DataFrame, min_weeks: int) -> DataFrame:
@@ -91,7 +102,7 @@ def _robust_scores(residuals: DataFrame, min_weeks: int) -> DataFrame:
 
     def score(name: str) -> Column:
         spread = F.greatest(F.median(F.abs(name)).over(store) * MAD_TO_DEVIATION, F.lit(MIN_SPREAD))
-        return F.when(F.count("*").over(store) >= min_weeks, F.col(name) / spread)
+        return F.when(F.count("*").over(store) >= min_weeks, or_zero(name) / spread)
 
     centred = {name: F.col(name) - F.median(name).over(store) for name in MEASURES}
     return residuals.withColumns(centred).select(

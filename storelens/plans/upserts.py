@@ -17,7 +17,7 @@ from storelens.functions.dates import month_partition
 from storelens.functions.money import net_sales
 from storelens.functions.text import till_id_number
 from storelens.operators.cleaning import PAYROLL_PRECEDENCE
-from storelens.operators.conform import conform
+from storelens.operators.conform import LISTED_ATTRIBUTES, conform
 from storelens.operators.joins import fits_broadcast, lookup, measured
 from storelens.operators.ranking import first_per_key
 from storelens.schema import STAR_SCHEMAS, STORE_DAY, Star
@@ -37,11 +37,6 @@ _DELIVERY_PRECEDENCE = (
     "unit_price",
     "transaction_hour",
 )
-# What the senders' lists say about each dimension. Its other columns are the chain's own.
-_LISTED_ATTRIBUTES = {
-    "dim_store": ("store_name", "region", "store_format", "store_size_sqft", "open_date"),
-    "dim_product": ("product_name", "category", "subcategory", "unit_cost"),
-}
 
 
 class History:
@@ -54,7 +49,7 @@ class History:
     def table(self, name: str) -> RevisableTable:
         """One of the stored tables: the star's columns, ``action`` and, for a fact, ``month``."""
         path, schema = f"{self._folder}/{name}", f"{STAR_SCHEMAS[name]}, action string"
-        if name in _LISTED_ATTRIBUTES:
+        if name in LISTED_ATTRIBUTES:
             return RevisableTable(self._spark, path, schema)
         return RevisableTable(self._spark, path, f"{schema}, month int", "month")
 
@@ -66,7 +61,7 @@ class History:
     def seed(self, name: str, rows: DataFrame) -> None:
         """Store a table's initial rows, unless that was done before."""
         rows = rows.withColumn("action", F.lit("KEPT"))
-        if name not in _LISTED_ATTRIBUTES:
+        if name not in LISTED_ATTRIBUTES:
             rows = _with_month(rows)
         self.table(name).seed(rows, in_order=True)  # facts lie in order of arrival
 
@@ -137,7 +132,7 @@ class History:
         table = self.table(name)
         if not table.begin(batch):
             return
-        attributes = _LISTED_ATTRIBUTES[name]
+        attributes = LISTED_ATTRIBUTES[name]
         kept = table.read().withColumn("old", F.struct(*attributes)).drop(*attributes)
         listed = conform(new_list, name).select(key, F.struct(*attributes).alias("new"))
         old, new = F.col("old"), F.col("new")

@@ -18,6 +18,7 @@ from storelens.sources.tables import read_star, read_table
 TODAY = date(2025, 5, 31)
 LOAD_TIME = datetime(2025, 5, 31, 23, 59, 59)
 STAR_END = date(2024, 12, 31)
+FEED_START = date(2025, 1, 1)
 
 FEEDS = {
     "dim_store": "bronze_store",

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.operators import versions
+from storelens.operators.conform import conform
 from storelens.operators.performance import weekly_costs
 from storelens.plans.quarantine import HeldSales
 from storelens.plans.refresh import WeeklySalesTable
 from storelens.plans.upserts import History, merge_summary
-from storelens.queries.snapshot import TODAY, as_doubles, bronze, star
-from storelens.sources.scratch import work_folder
+from storelens.queries.snapshot import FEED_START, TODAY, as_doubles, bronze, star
+from storelens.sources.scratch import stored, work_folder
 
 _BATCH = TODAY.isoformat()
 
@@ -37,6 +39,20 @@ def store_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.table("dim_store").read()
 
 
+def store_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each store, the newer list holding from the start of 2025."""
+    newer = conform(bronze(spark, data_dir).dim_store, "dim_store")
+    history = versions.store_versions(star(spark, data_dir).dim_store, newer, FEED_START)
+    return stored(history, "versions")
+
+
+def region_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each region's past monthly sales shift because stores have since changed region."""
+    tables, history = star(spark, data_dir), store_dimension_history(spark, data_dir)
+    months = versions.region_restatement(tables.fact_transactions, history, tables.dim_date)
+    return as_doubles(months)
+
+
 def history_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all five feeds to the stored star; return the labour KPI over the whole history."""
     history, initial = History(spark, work_folder(spark, "history")), star(spark, data_dir)

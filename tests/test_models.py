@@ -195,7 +195,8 @@ def test_outliers_include_a_week_that_no_single_measure_gives_away():
         size = (store + 1) * season
         sales.append((store, day, 1, round(1000 * size * trade)))
         labour.append((store, day, round(100 * size * staffing)))
-        losses.append((store, day, round(size * loss, 2)))
+        if (store, week) != (8, 5):  # neither a week without incidents nor a fixed write-off is odd
+            losses.append((store, day, 25 if store == 7 else round(size * loss, 2)))
     star = star_of(
         dim_store=("store_id", [(store,) for store in range(13)]),
         fact_transactions=("store_id date_id quantity unit_price", [*sales, (12, 20240115, 1, 9)]),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from storelens.operators.versions import region_restatement, store_versions
 from storelens.plans.quarantine import HeldSales
 from storelens.plans.refresh import WeeklySalesTable
 from storelens.plans.upserts import History
@@ -172,3 +175,34 @@ def test_a_late_line_adds_a_selling_day_only_if_it_is_new(tmp_path):
         "fiscal_week line_count net_sales trading_days refreshed",
         [(1, 5, 202, 3, True), (3, 1, 300, 1, False)],
     )
+
+
+def test_a_store_gets_a_version_per_change_and_keeps_its_past_sales():
+    def stores(*rows):
+        return star_of(dim_store=("store_id region", rows)).dim_store
+
+    history = stores((1, "North"), (2, None))
+    for day, listed in (
+        (8, stores((1, "Typo"), (2, None))),
+        (8, stores((1, "West"), (1, "West"))),
+        (22, stores((1, "East"), (3, "East"))),
+        (23, stores((1, "East"))),
+    ):
+        history = store_versions(history, listed, date(2024, 1, day))
+    assert_rows(
+        history,
+        "store_id region valid_from valid_to",
+        [
+            (1, "North", None, "2024-01-08"),
+            (1, "West", "2024-01-08", "2024-01-22"),
+            (1, "East", "2024-01-22", None),
+            (2, None, None, None),
+            (3, "East", "2024-01-22", None),
+        ],
+    )
+    star = mini_star()
+    assert_rows(
+        region_restatement(star.fact_transactions, history, star.dim_date),
+        "region sales_then sales_now",
+        [("North", 100, 0), ("West", 100, 0), ("East", 300, 500), (None, 500, 500)],
+    )
