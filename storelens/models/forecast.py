@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import ratio
 from storelens.operators.calendar import week_anchors, week_of_day
-from storelens.operators.joins import lookup, measured
+from storelens.operators.joins import lookup
 from storelens.operators.quality import valid_sales
+from storelens.operators.sizing import measured
 from storelens.operators.totals import store_week_totals, with_store
 from storelens.schema import STORE_WEEK, WEEK, Star
 from storelens.sources.scratch import checkpointed

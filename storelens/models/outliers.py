@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import or_zero
 from storelens.operators.calendar import week_anchors
-from storelens.operators.joins import lookup, measured
+from storelens.operators.joins import lookup
 from storelens.operators.performance import all_weekly_totals
+from storelens.operators.sizing import measured
 from storelens.operators.totals import with_store
 from storelens.schema import STORE_WEEK, WEEK, Star
 from storelens.sources.scratch import checkpointed

@@ -19,7 +19,8 @@ from storelens.functions.dates import (
     holiday_flag,
     is_trading_day,
 )
-from storelens.operators.joins import lookup, spread_by_store
+from storelens.operators.joins import lookup
+from storelens.operators.sizing import spread_by_store
 from storelens.schema import WEEK
 
 # The bank holidays of England and Wales in 2024 and 2025.

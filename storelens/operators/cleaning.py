@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates import date_id
 from storelens.operators.conform import conform
-from storelens.operators.joins import hot_key_test, mark_known
+from storelens.operators.joins import mark_known
 from storelens.operators.quality import impossible_line_rules, today
 from storelens.operators.ranking import mark_first
+from storelens.operators.sizing import hot_key_test
 from storelens.schema import Star
 
 FLAG = "data_quality_flag"

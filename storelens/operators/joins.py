@@ -5,23 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.distinct import bitmaps, word_and_bit
-from storelens.sources.scratch import stored
+from storelens.operators.sizing import fits_broadcast, hot_key_test, shuffle_tasks
 
-BROADCAST_LIMIT_SETTING = "spark.storelens.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 SALTS_PER_TASK = 4
 SIEVE_BITS = 2**26  # at most 2**20 words of 16 bytes
 
-# A key is hot from this many rows, judged by a sample. Only the hottest keys are listed, so one
-# that is not holds under a thousandth of the rows.
-HOT_KEY_ROWS = 1000
-HOT_KEY_SAMPLE = 0.01
-HOT_KEYS_LISTED = 1000
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -39,7 +31,7 @@ def lookup(
     if is_hot is None:
         return rows.join(table, keys, how)
     # The input partition is the salt: it separates exact copies and is the same on a retry.
-    salts = SALTS_PER_TASK * _shuffle_tasks(rows)
+    salts = SALTS_PER_TASK * shuffle_tasks(rows)
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, replicated = rows.withColumn("_salt", salt), table.withColumn("_salt", every_salt)
@@ -80,46 +72,3 @@ def with_code(dimension: DataFrame, key: str, labels: Sequence[str], code: str)
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
-
-
-def spread_by_store(rows: DataFrame) -> DataFrame:
-    """Deal the stores out to all shuffle tasks, before work that far outweighs their bytes."""
-    return rows.repartition(_shuffle_tasks(rows), "store_id")
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Judge by the optimiser's estimate, from file sizes. A table of unknown size is too large."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return int(estimate) <= int(limit)
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """Prepare a table for ``lookup`` that may be far smaller than what it was derived from.
-
-    The estimate knows nothing of filters and grouping, so if it is too high the table is stored.
-    """
-    return table if fits_broadcast(table) else stored(table, "lookup")
-
-
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with most rows, null included; None if none is hot.
-
-    This runs a small job on a sample of the key columns. Callers use the answer only to decide
-    which rows to spread over more tasks, so no result depends on it.
-    """
-    tag = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    hottest = (
-        rows.select(*keys)
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy(tag.alias("tag"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-        .orderBy(F.desc("count"), "tag")
-        .take(HOT_KEYS_LISTED)
-    )
-    return tag.isin([key.tag for key in hottest]) if hottest else None
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

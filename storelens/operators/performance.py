@@ -17,9 +17,10 @@ from storelens.operators.calendar import (
     week_anchors,
     week_of_day,
 )
-from storelens.operators.joins import lookup, measured
+from storelens.operators.joins import lookup
 from storelens.operators.quality import today, valid_sales
 from storelens.operators.ranking import rank_within, with_run
+from storelens.operators.sizing import measured
 from storelens.operators.totals import store_totals, store_week_totals, with_store
 from storelens.schema import STORE_WEEK, WEEK, Star
 from storelens.sources.scratch import checkpointed

@@ -9,9 +9,10 @@ from storelens.functions.labels import ROTA_TOLERANCE, rota_status
 from storelens.functions.money import line_pence, percent, pounds, ratio
 from storelens.operators.calendar import distinct_days, week_of_day
 from storelens.operators.distinct import count_distinct_by
-from storelens.operators.joins import lookup, measured
+from storelens.operators.joins import lookup
 from storelens.operators.quality import valid_sales
 from storelens.operators.ranking import rank_within
+from storelens.operators.sizing import measured
 from storelens.operators.totals import with_store
 from storelens.schema import STORE_WEEK, Star
 

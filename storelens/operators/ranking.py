@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.operators.joins import fits_broadcast, lookup
+from storelens.operators.joins import lookup
+from storelens.operators.sizing import fits_broadcast
 from storelens.sources.scratch import checkpointed, stored
 
 HEATS = 65536
@@ -33,12 +34,14 @@ def mark_first(
     then meet in many small heats first and only the winners go on to the final, so even a key
     with a third of the table is spread over the cluster.
     """
+    home = F.xxhash64(*keys)  # sorts far faster than till ids, which all start alike
     heat = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(HEATS))
     marked, running = rows.withColumns({"_heat": heat, "is_first": eligible}), F.col("is_first")
+    place = F.row_number().over(Window.partitionBy("_lane", *keys, running).orderBy(*order))
     for spread in [~running] if is_hot is None else [~running | is_hot, ~running]:
-        rivals = Window.partitionBy(*keys, running, F.when(spread, F.col("_heat"))).orderBy(*order)
-        marked = marked.withColumn("is_first", running & (F.row_number().over(rivals) == 1))
-    return marked.drop("_heat")
+        lanes = marked.withColumn("_lane", F.when(spread, F.col("_heat")).otherwise(home))
+        marked = lanes.withColumn("is_first", running & (place == 1))
+    return marked.drop("_heat", "_lane")
 
 
 def rank_within(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import or_zero
 from storelens.operators.distinct import bitmaps, bits_set
-from storelens.operators.joins import fits_broadcast, lookup, union_all
+from storelens.operators.joins import lookup, union_all
+from storelens.operators.sizing import fits_broadcast
 
 
 @dataclass(frozen=True, eq=False)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import or_zero
 from storelens.operators.distinct import bitmaps, word_and_bit
-from storelens.operators.joins import lookup, measured
+from storelens.operators.joins import lookup
+from storelens.operators.sizing import measured
 
 
 def sample_cap(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.functions.csv_fields import field_text, split_fields, strict_cast
-from storelens.operators.joins import lookup, measured
+from storelens.operators.joins import lookup
+from storelens.operators.sizing import measured
 from storelens.schema import EXTRACT_SCHEMAS
 
 MAX_LENGTHS = {"transaction_id": 12, "transaction_type": 10}

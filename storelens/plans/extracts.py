@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators.joins import spread_by_store
 from storelens.operators.performance import manager_of, manager_weeks
+from storelens.operators.sizing import spread_by_store
 from storelens.schema import STORE_WEEK, Star
 from storelens.sources.scratch import checkpointed
 

@@ -18,8 +18,9 @@ from storelens.functions.money import net_sales
 from storelens.functions.text import till_id_number
 from storelens.operators.cleaning import PAYROLL_PRECEDENCE
 from storelens.operators.conform import LISTED_ATTRIBUTES, conform
-from storelens.operators.joins import fits_broadcast, lookup, measured
+from storelens.operators.joins import lookup
 from storelens.operators.ranking import first_per_key
+from storelens.operators.sizing import fits_broadcast, measured
 from storelens.schema import STAR_SCHEMAS, STORE_DAY, Star
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.scratch import staged

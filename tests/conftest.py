@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from storelens import build_session
-from storelens.operators.joins import BROADCAST_LIMIT_SETTING
+from storelens.operators.sizing import BROADCAST_LIMIT_SETTING
 from tests.snapshots import awkward_rows, write_snapshot
 from tests.support import data_dir
 

@@ -7,14 +7,14 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators import consistency, joins, quality
+from storelens.operators import consistency, quality, sizing
 from storelens.operators.rules import Barred, Listed, Never, Unique, count_violations
 from tests.support import assert_rows, star_of, table
 
 
 @pytest.mark.parametrize("broadcast_limit", [2**20, -1])
 def test_each_kind_of_rule_counts_its_own_rows(monkeypatch, broadcast_limit):
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_LIMIT", broadcast_limit)
+    monkeypatch.setattr(sizing, "DEFAULT_BROADCAST_LIMIT", broadcast_limit)
     rows = [("a", 1), ("a", 1), ("b", -1), ("c", None), (None, 2)]
     tables = {"full": table("code string, amount int", rows=rows), "empty": table("amount int")}
     codes = table("code string", rows=[("a",), ("a",), ("c",), (None,)])

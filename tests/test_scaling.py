@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from storelens.operators import joins, kpi, quality
+from storelens.operators import joins, kpi, quality, sizing
 from storelens.operators.calendar import within_period
 from storelens.operators.distinct import bitmaps, count_distinct_by, repeated_words, value_totals
 from storelens.operators.ranking import first_per_key, mark_first, rank_within, weigh_ahead
@@ -35,13 +35,13 @@ def fixed_shuffles(no_broadcasts, spark):
     """A session that neither broadcasts nor merges small tasks, so that skew shows."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
-    for setting in ("spark.sql.autoBroadcastJoinThreshold", joins.BROADCAST_LIMIT_SETTING):
+    for setting in ("spark.sql.autoBroadcastJoinThreshold", sizing.BROADCAST_LIMIT_SETTING):
         session.conf.set(setting, no_broadcasts.conf.get(setting))
     return session
 
 
 def first_by_key(rows, order, eligible=True):
-    return mark_first(rows, ["key"], order, F.lit(eligible), joins.hot_key_test(rows, ["key"]))
+    return mark_first(rows, ["key"], order, F.lit(eligible), sizing.hot_key_test(rows, ["key"]))
 
 
 def rows_per_task(result):
@@ -52,7 +52,7 @@ def rows_per_task(result):
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(skewed, monkeypatch, how):
     names = table("key int, name string", rows=[(1, "a"), (1, "b"), (2, "c"), (None, "d")])
     assert "_salt" not in plan_of(joins.lookup(skewed, names, "key", how))
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(sizing, "DEFAULT_BROADCAST_LIMIT", 0)
     salted = joins.lookup(skewed, names, "key", how)
     assert "_salt" in plan_of(salted)
     assert bag(salted) == bag(skewed.join(names, "key", how))
@@ -85,7 +85,7 @@ def test_results_survive_tasks_that_die_halfway(skewed, monkeypatch):
             if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
                 raise RuntimeError("lost on purpose")
 
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(sizing, "DEFAULT_BROADCAST_LIMIT", 0)
     flaky = skewed.mapInArrow(die_on_first_attempt, skewed.schema)
     for operator in (
         lambda rows: joins.lookup(rows, table("key long", rows=[(1,)]), "key"),
@@ -147,7 +147,7 @@ def test_one_eligible_row_per_key_is_marked_first(skewed):
 
 @pytest.mark.parametrize("limit", [2**20, 0])
 def test_banded_ranks_equal_plain_ranks(skewed, monkeypatch, limit):
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_LIMIT", limit)
+    monkeypatch.setattr(sizing, "DEFAULT_BROADCAST_LIMIT", limit)
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
     assert bag(rank_within(skewed, ["key"], "value", "place")) == bag(skewed.select("*", plain))
 
@@ -161,7 +161,7 @@ def test_a_huge_tie_is_ranked_by_many_tasks(fixed_shuffles):
 
 @pytest.mark.parametrize("limit", [2**20, 0])
 def test_banded_running_totals_equal_plain_ones(skewed, monkeypatch, limit):
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_LIMIT", limit)
+    monkeypatch.setattr(sizing, "DEFAULT_BROADCAST_LIMIT", limit)
     rows = skewed.where("value BETWEEN -100 AND 2000")
     group = Window.partitionBy("key")
     higher = group.orderBy(F.desc("value")).rangeBetween(Window.unboundedPreceding, -1)
