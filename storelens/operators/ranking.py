@@ -1,4 +1,4 @@
-"""Ordering within groups, without ever bringing a whole group to one task."""
+"""Ordering within groups, without ever bringing a large group to one task."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.joins import lookup
-from storelens.operators.sizing import fits_broadcast
+from storelens.operators.sizing import fits_broadcast, shuffle_tasks
 from storelens.sources.scratch import checkpointed, stored
 
-HEATS = 65536
+HEATS_PER_TASK = 32
 BANDS_PER_E_FOLD = 100
 
 
@@ -35,7 +35,8 @@ def mark_first(
     with a third of the table is spread over the cluster.
     """
     home = F.xxhash64(*keys)  # sorts far faster than till ids, which all start alike
-    heat = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(HEATS))
+    heats = F.lit(HEATS_PER_TASK * shuffle_tasks(rows))
+    heat = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), heats)
     marked, running = rows.withColumns({"_heat": heat, "is_first": eligible}), F.col("is_first")
     place = F.row_number().over(Window.partitionBy("_lane", *keys, running).orderBy(*order))
     for spread in [~running] if is_hot is None else [~running | is_hot, ~running]:

@@ -52,26 +52,26 @@ def create_layers(
 ) -> None:
     """Create the three namespaces and the empty, typed bronze tables, where they are absent."""
     for layer in LAYERS:
-        location = _quoted(getattr(warehouse, layer))
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {location}")
+        folder = _layer_folder(spark, warehouse, layer)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {_quoted(folder)}")
     for table, schema in schemas.items():
         columns = ", ".join(map(_column_definition, StructType.fromDDL(schema)))
-        location = f"{warehouse.bronze}/{table}"
-        SharedPath(spark, location).make_folder()
+        folder = _layer_folder(spark, warehouse, "bronze") / table
+        folder.make_folder()
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS bronze.`{table}` ({columns}) "
-            f"USING parquet LOCATION {_quoted(location)}"
+            f"USING parquet LOCATION {_quoted(folder)}"
         )
 
 
 def register_layer(spark: SparkSession, warehouse: Warehouse, layer: str) -> None:
     """Make a layer's stored tables visible as ``layer.table``, after ``create_layers``."""
     for table in STAR_SCHEMAS:
-        location = f"{getattr(warehouse, layer)}/{table}"
+        folder = _layer_folder(spark, warehouse, layer) / table
         if spark.catalog.tableExists(f"{layer}.{table}"):
             spark.catalog.refreshTable(f"{layer}.{table}")
-        elif SharedPath(spark, location).exists():
-            spark.catalog.createTable(f"{layer}.{table}", location, "parquet")
+        elif folder.exists():
+            spark.catalog.createTable(f"{layer}.{table}", str(folder), "parquet")
 
 
 def describe_layer(spark: SparkSession, layer: str) -> DataFrame:
@@ -99,5 +99,10 @@ def _column_definition(field: StructField) -> str:
     return f"{definition} DEFAULT {default}" if default else definition
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _layer_folder(spark: SparkSession, warehouse: Warehouse, layer: str) -> SharedPath:
+    """By its full name, since the catalog would look for a relative one in its own folder."""
+    return SharedPath(spark, SharedPath(spark, getattr(warehouse, layer)).uri())
+
+
+def _quoted(folder: SharedPath) -> str:
+    return "'" + str(folder).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -16,7 +17,14 @@ from storelens.queries import layers
 from storelens.queries.snapshot import FEEDS, star
 from storelens.schema import BRONZE_SCHEMAS, EXTRACT_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA
 from storelens.sources import csv
-from storelens.sources.catalog import LAYERS, Warehouse, create_layers, describe_layer, run_sql
+from storelens.sources.catalog import (
+    LAYERS,
+    Warehouse,
+    create_layers,
+    describe_layer,
+    register_layer,
+    run_sql,
+)
 from storelens.sources.csv import csv_scan, csv_sink
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.text import numbered_lines
@@ -144,9 +152,24 @@ def test_ingest_types_and_stamps_an_extract_in_utc():
     assert_rows(lines, "load_timestamp data_quality_flag", [("2025-05-31 23:30:00", "PENDING")])
 
 
-def test_creating_the_layers_again_keeps_their_rows(spark, tmp_path):
+@pytest.fixture
+def empty_catalog(spark):
     for layer in LAYERS:
         spark.sql(f"DROP SCHEMA IF EXISTS {layer} CASCADE")
+
+
+@pytest.mark.usefixtures("empty_catalog")
+def test_the_catalog_finds_a_warehouse_with_a_relative_path(spark, tmp_path):
+    warehouse = Warehouse(os.path.relpath(tmp_path / "the chain's data"))
+    mini_star().dim_store.write.parquet(f"{warehouse.gold}/dim_store")
+    create_layers(spark, warehouse)
+    register_layer(spark, warehouse, "gold")
+    spark.sql("INSERT INTO bronze.dim_store (store_id) SELECT store_id FROM gold.dim_store")
+    assert spark.read.parquet(f"{warehouse.bronze}/dim_store").count() == 3
+
+
+@pytest.mark.usefixtures("empty_catalog")
+def test_creating_the_layers_again_keeps_their_rows(spark, tmp_path):
     create_layers(spark, Warehouse(str(tmp_path)))
     spark.sql("INSERT INTO bronze.fact_transactions (transaction_id) VALUES ('T1')")
     create_layers(spark, Warehouse(str(tmp_path)))
