@@ -53,10 +53,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create or replace a small text file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace a small file."""
         stream = self._file_system.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
