@@ -26,6 +26,12 @@ def read_star(spark: SparkSession, folder: str) -> Star:
     return Star(partial(read_table, spark, folder))
 
 
+def table_create(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table where there is none yet, and return it as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def table_replace(rows: DataFrame, path: str) -> DataFrame:
     """Replace a table's columns and rows, and return the table as stored."""
     rows.write.mode("overwrite").parquet(path)
