@@ -27,11 +27,12 @@ class Workspace:
         return {own.lower(): aside for aside, own in self._names.items()}[name.lower()]
 
     def finish(self, rows: DataFrame, *results: str) -> DataFrame:
-        """The table's own columns, then the ``results``, which replace their namesakes."""
+        """What is left of the table's columns, then the ``results``, which replace namesakes."""
+        left = set(rows.columns)
         own = (
             F.col(aside).alias(name)
             for aside, name in self._names.items()
-            if name.lower() not in results
+            if aside in left and name.lower() not in results
         )
         return rows.select(*own, *results)
 

@@ -47,7 +47,7 @@ def fit_ratios(
     trusted: Column,
     text: str = "text",
     buckets: int = BUCKETS,
-    smoothing: float = 2.0,
+    smoothing: float = 12.0,
 ) -> RatioModel:
     """Count the n-grams of all documents, and of those for which ``trusted`` is true.
 
@@ -101,19 +101,19 @@ def judge_quality(
         .withColumn("sorted_windows", _sorted_if_any_repeats(F.col("windows")))
         .withColumn("repeats", _repeated_positions(F.col("sorted_windows")))
     )
-    counts = {
-        "n_words": F.size("words"),
+    deciding = F.struct(
+        F.size("hashes").cast("long").alias("n_words"),
+        _covered_words(F.col("repeats")).cast("long").alias("n_repeat_words"),
+        _mean_log_ratio(model).alias("log_ratio"),
+    )
+    reported = {
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.length("text") - F.length(F.regexp_replace("text", f"{SYMBOL}+", "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _covered_words(F.col("repeats")),
     }
-    measures = F.struct(
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-        _mean_log_ratio(model).alias("log_ratio"),
-    )
-    # A filter cannot be pushed through a generator, so the measures are computed only once.
-    measured = parsed.select("*", F.inline(F.array(measures)))
+    counted = parsed.withColumns({name: count.cast("long") for name, count in reported.items()})
+    # A filter cannot be pushed through a generator, so what decides is computed only once.
+    measured = counted.select("*", F.inline(F.array(deciding)))
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * n_words)
     judged = measured.withColumns(

@@ -12,9 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import quality_rules, recipe, simhash
+from storelens.llm import knn, language_model, licences, pieces, quality_rules, recipe, simhash, urls
+from storelens.llm.columns import fold
+from storelens.sources.scratch import work_folder
 from storelens.sources.tables import read_table
 
+URL_RULES = (
+    urls.UrlRule(urls.ALLOW, "com", "/"),
+    urls.UrlRule(urls.BLOCK, "example.com", "/en/"),
+    urls.UrlRule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.UrlRule(urls.BLOCK, "net", "/es/"),
+    urls.UrlRule(urls.BLOCK, "net", "/fr/"),
+)
+# Weak signs of a bad page: these words in its address, or this share of these signs in its HTML.
+SPAM_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam")
+NOISE, MAX_NOISE_SHARE = "[#*$%|!]+", 0.05
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence family, or ``unknown``, with the paragraphs that show it."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = licences.scan_licences(docs, licences.fit_licence_model(docs))
+    return scanned.select("doc_id", "licence", "licences", "findings")
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
@@ -29,12 +49,43 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe.judged_by_rules(spark, docs, data_dir).select("doc_id", *quality_rules.RESULTS)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest integer inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", knn.quantised("embedding").alias("vector"))
+    return knn.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the rules or else by its path template.
+
+    The corpus has no labels for pages, so the templates learn from weak signs of spam and noise.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    spam = F.col("url").rlike(rf"(?i)\b({'|'.join(SPAM_WORDS)})\b")
+    noisy = F.length(F.regexp_replace("html", NOISE, "")) < (1 - MAX_NOISE_SHARE) * F.length("html")
+    judged = urls.judge_urls(pages, urls.learn_templates(pages, spam | noisy), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model learnt from six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold("doc_id", 7) == 2
+    scores = language_model.train_and_score(docs, work_folder(spark, "model"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, and whether its label was held out."""
     scored = recipe.scored_by_classifier(spark, read_table(spark, data_dir, "documents"), data_dir)
     return scored.select("doc_id", recipe.label_held_out().alias("held_out"), "score", "predicted")
 
 
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's four best SentencePiece segmentations, with a check that it decodes."""
+    return pieces.encode(read_table(spark, data_dir, "documents"), pieces.Vocabulary())
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id and size of its group of copies."""
     docs = read_table(spark, data_dir, "documents")

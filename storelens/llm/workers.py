@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +49,20 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into even runs of whole rows with at most about ``size`` bytes of ``text``."""
+    for batch in filter(len, batches):
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1)
+        marks = np.linspace(0, ends[-1], 2 + ends[-1] // size)
+        for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, side="right"))):
+            yield batch.slice(start, stop - start)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where consecutive runs of these lengths begin, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
 def map_texts(
     spark: SparkSession, function: Callable[[bytes], object], result: DataType, text: Column
 ) -> Column:
