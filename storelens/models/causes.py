@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storelens.functions.text import fold_upper
 from storelens.operators.joins import lookup, mark_known
 from storelens.schema import Star
-from storelens.sources.scratch import stored
+from storelens.sources.scratch import checkpointed
 
 CAUSES = ("STOLEN", "EXPIRED", "BROKEN", "MISCOUNT", "SHORT_DELIVERY")
 FEATURES = ("detected_by", "category", "value_band", "units_band")
@@ -37,7 +37,7 @@ def shrinkage_cause_classifier(
         return others.selectExpr("shrinkage_id", "known_cause", *nothing)
 
     priors = {cause: count / sum(seen.values()) for cause, count in seen.items()}
-    model = stored(_evidence(training, priors), "causes")
+    model = checkpointed(_evidence(training, priors))
     odds = [F.lit(prior) for prior in priors.values()]
     for feature in FEATURES:
         lifts = model.where(F.col("feature") == feature).select(

@@ -9,7 +9,6 @@ from storelens.functions.money import ratio
 from storelens.operators.calendar import week_anchors, week_of_day
 from storelens.operators.joins import lookup
 from storelens.operators.quality import valid_sales
-from storelens.operators.sizing import measured
 from storelens.operators.totals import store_week_totals, with_store
 from storelens.schema import STORE_WEEK, WEEK, Star
 from storelens.sources.scratch import checkpointed
@@ -61,7 +60,7 @@ def weekly_sales_forecast(
     forecast = F.col("daily_lines") * F.col("uplift") * F.col("calendar_days") * F.col("line_value")
     planned = lookup(planned, lengths, WEEK, "left")
     return (
-        lookup(planned, measured(uplift), "fiscal_week", "left")
+        lookup(planned, checkpointed(uplift), "fiscal_week", "left")
         .fillna({"uplift": 1.0, "calendar_days": 7})
         .join(actual, list(STORE_WEEK), "left")
         .select(

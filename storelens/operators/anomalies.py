@@ -16,7 +16,6 @@ from storelens.operators.joins import lookup
 from storelens.operators.ranking import first_per_key
 from storelens.operators.shrinkage import weekly_shrinkage
 from storelens.schema import STORE_WEEK, WEEK, Star
-from storelens.sources.scratch import stored
 
 LOOKBACK_WEEKS = 12
 MIN_HISTORY_WEEKS = 4
@@ -121,10 +120,9 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
 def alert_cause_drilldown(star: Star) -> DataFrame:
     """Each high rolling alert with the cause and the product that cost most in that week."""
     high = rolling_zscore_alerts(star).where(F.col("alert_level").isin(*HIGH_LEVELS))
-    alerts = stored(high.select(*STORE_WEEK, "alert_level", "this_week_gbp"), "alerts")
+    alerts = high.select(*STORE_WEEK, "alert_level", "this_week_gbp")
     valued = star.fact_shrinkage.where(F.col(_LOSS).isNotNull())
-    dated = lookup(valued, star.dim_date.select("date_id", *WEEK), "date_id")
-    incidents = lookup(dated, alerts.select(*STORE_WEEK), STORE_WEEK, "left_semi")
+    incidents = lookup(valued, star.dim_date.select("date_id", *WEEK), "date_id")
 
     def costliest(column: str, name: str, amount: str) -> DataFrame:
         totals = incidents.groupBy(*STORE_WEEK, F.col(column).alias(name)).agg(

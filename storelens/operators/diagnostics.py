@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import line_pence, net_sales, or_zero, pence, pounds
 from storelens.operators.calendar import distinct_days, store_period_grid, trading_days
-from storelens.operators.distinct import repeated_words, word_and_bit
+from storelens.operators.distinct import possible_repeats
 from storelens.operators.joins import lookup, mark_known, union_all
 from storelens.operators.quality import RELATIONS
 from storelens.operators.ranking import with_run
-from storelens.operators.sizing import measured
 from storelens.schema import Star
 
 
@@ -61,13 +60,10 @@ def dq_duplicate_ids(lines: DataFrame) -> DataFrame:
     both. A bitmap of the ids first narrows the lines to the few that may be affected. Those are
     counted per version and then per id, so no task ever holds all rows of an id.
     """
-    word, bit = word_and_bit(lines, "transaction_id")
-    repeats = measured(repeated_words(lines, "transaction_id"))
     rows, versions = F.col("row_count"), F.col("version_count")
     kind = F.when(versions == 1, "COPY").when(versions == rows, "CONFLICT").otherwise("MIXED")
     return (
-        lookup(lines.withColumn("word", word), repeats, "word")
-        .where(F.col("suspects").bitwiseAND(bit) != 0)
+        possible_repeats(lines, "transaction_id")
         .groupBy(*lines.columns)
         .count()
         .groupBy("transaction_id")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from storelens.functions.money import or_zero
+from storelens.operators.joins import lookup
+from storelens.sources.scratch import checkpointed
 
 
 def word_and_bit(rows: DataFrame, column: str) -> tuple[Column, Column]:
@@ -91,6 +93,14 @@ def repeated_words(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def possible_repeats(rows: DataFrame, column: str) -> DataFrame:
+    """All rows whose value is repeated and a few others, found without shuffling the rest."""
+    word, bit = word_and_bit(rows, column)
+    words = checkpointed(repeated_words(rows, column))
+    suspect = F.col("suspects").bitwiseAND(bit) != 0
+    return lookup(rows.withColumn("word", word), words, "word").where(suspect).select(rows.columns)
+
+
 def value_runs(rows: DataFrame, column: str) -> DataFrame:
     """The ``first`` and ``last`` value of each run of consecutive integers within one word."""
     bits = F.col("bits")

@@ -8,11 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.operators.distinct import bitmaps, word_and_bit
-from storelens.operators.sizing import fits_broadcast, hot_key_test, shuffle_tasks
+from storelens.operators.sizing import fits_broadcast, hot_key_test, never_broadcast, shuffle_tasks
 
 SALTS_PER_TASK = 4
-SIEVE_BITS = 2**26  # at most 2**20 words of 16 bytes
 
 
 def lookup(
@@ -27,9 +25,16 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    is_hot = hot_key_test(rows, keys)
+    table, is_hot = never_broadcast(table), hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
+    return salted_join(rows, table, keys, is_hot, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "inner"
+) -> DataFrame:
+    """A join in which the rows of hot keys are spread out, each part with a copy of its match."""
     # The input partition is the salt: it separates exact copies and is the same on a retry.
     salts = SALTS_PER_TASK * shuffle_tasks(rows)
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -44,20 +49,6 @@ def mark_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> Da
     return lookup(rows, known, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, hashed: str) -> DataFrame:
-    """Without shuffling ``rows``, drop most of those whose ``hashed`` value is not ``wanted``.
-
-    This is a Bloom filter with one hash, for use ahead of an exact join. It never drops a match.
-    Its size is fixed, so with very many wanted values it just lets more rows through.
-    """
-    slot = F.pmod(F.col(hashed), F.lit(SIEVE_BITS))
-    filled = bitmaps(wanted.select(slot.alias("_slot")), [], "_slot").toDF("_word", "_bits")
-    slotted = rows.withColumn("_slot", slot)
-    word, bit = word_and_bit(slotted, "_slot")
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return slotted.join(F.broadcast(filled), passes, "left_semi").drop("_slot")
-
-
 def with_code(dimension: DataFrame, key: str, labels: Sequence[str], code: str) -> DataFrame:
     """A dimension's key and labels, with a ``code`` that is equal exactly where the labels are.
 

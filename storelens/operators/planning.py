@@ -12,9 +12,9 @@ from storelens.operators.distinct import count_distinct_by
 from storelens.operators.joins import lookup
 from storelens.operators.quality import valid_sales
 from storelens.operators.ranking import rank_within
-from storelens.operators.sizing import measured
 from storelens.operators.totals import with_store
 from storelens.schema import STORE_WEEK, Star
+from storelens.sources.scratch import checkpointed
 
 COMPARISON_WEEKS = 4
 
@@ -53,7 +53,7 @@ def bank_holiday_effect(star: Star) -> DataFrame:
     weeks_before = F.col("weeks_before")
     on_holiday = weeks_before == 0
     week_bit = F.call_function("shiftleft", F.lit(1), weeks_before)
-    days = measured(_comparison_days(star.dim_date))
+    days = checkpointed(_comparison_days(star.dim_date))
     stores = (
         lookup(valid_sales(star.fact_transactions), days, "date_id")
         .groupBy("store_id", "holiday")

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.operators.joins import lookup
-from storelens.operators.sizing import fits_broadcast, shuffle_tasks
-from storelens.sources.scratch import checkpointed, stored
+from storelens.operators.joins import salted_join
+from storelens.operators.sizing import HOT_KEY_ROWS, HOT_KEYS_LISTED, shuffle_tasks
 
 HEATS_PER_TASK = 32
 BANDS_PER_E_FOLD = 100
@@ -54,18 +53,20 @@ def rank_within(rows: DataFrame, group: Sequence[str], value: str, name: str) ->
 def weigh_ahead(rows: DataFrame, group: Sequence[str], value: str, weight: Column) -> DataFrame:
     """Add the weight of the group's rows with a higher value as ``ahead``, and ``group_total``.
 
-    A table that turns out to be small takes a plain window. In a larger one equal values are
-    merged, placed band by band and then looked up, so neither a huge group nor a tie is sorted
-    in one task.
+    Equal values are merged, placed band by band and then looked up, so neither a huge group nor a
+    tie is sorted in one task. The plan is lazy, and the same at every size.
     """
-    weighed = stored(rows.withColumn("_weight", weight), "ranking")
-    if fits_broadcast(weighed):
-        return weighed.withColumns(_standing(group, value)).drop("_weight")
-    # As a struct, the key also matches where the group or the value is null.
-    keyed = weighed.withColumn("_key", F.struct(*group, value))
-    values = checkpointed(keyed.groupBy("_key").agg(F.sum("_weight").alias("_weight")))
-    standings = stored(_standings_by_band(values, group, value), "standings")
-    return lookup(keyed, standings, "_key").drop("_key", "_weight")
+    # As a struct, the key also matches where the group or the value is null. The lane splits ties,
+    # and since it reads every column, both sides of the join share the shuffles behind ``rows``.
+    lane = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_tasks(rows))).alias("_lane")
+    keyed = rows.withColumn("_key", F.struct(*group, value, lane))
+    values = keyed.groupBy("_key").agg(F.sum(weight).alias("_weight"))
+    copies = keyed.groupBy(F.xxhash64("_key").alias("tag")).count()
+    hottest = copies.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"), "tag")
+    tags = hottest.limit(HOT_KEYS_LISTED).agg(F.collect_list("tag")).scalar()
+    is_hot = F.array_contains(tags, F.xxhash64("_key"))
+    sides = (side.withColumn("_hot", is_hot) for side in (keyed, _by_band(values, group, value)))
+    return salted_join(*sides, ["_key", "_hot"], F.col("_hot")).drop("_key", "_hot")
 
 
 def with_run(rows: DataFrame, position: str) -> DataFrame:
@@ -82,14 +83,14 @@ def _standing(group: Sequence[str], value: str) -> dict[str, Column]:
     return {"ahead": weight.over(so_far) - weight.over(ties), "group_total": weight.over(whole)}
 
 
-def _standings_by_band(values: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def _by_band(values: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Cut the values into bands about 1% wide, of which a group has a few thousand at most.
 
     Each band is ordered on its own and shifted by the weight of the group's higher bands.
     """
     amount = F.col(f"_key.{value}").cast("double")
     level = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * BANDS_PER_E_FOLD)
-    banded = values.withColumn("_band", F.col("_key").withField(value, level))
+    banded = values.withColumn("_band", F.col("_key").dropFields("_lane").withField(value, level))
     shifts = (
         banded.groupBy("_band")
         .agg(F.sum("_weight").alias("_weight"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storelens.functions.money import or_zero
 from storelens.operators.distinct import bitmaps, word_and_bit
 from storelens.operators.joins import lookup
-from storelens.operators.sizing import measured
+from storelens.sources.scratch import checkpointed
 
 
 def sample_cap(
@@ -73,7 +73,7 @@ def _with_most_copies(rows: DataFrame, serial_id: str, total: int) -> DataFrame:
     usual = max(1, round(math.log10(total)) - 3)
     bound = F.col("lines") - or_zero(F.bit_count("bits")) + 1
     words = bitmaps(rows, [], serial_id, lines=F.lit(1)).where(bound > usual)
-    crowded = measured(words.select(F.col("word").alias("_word"), bound.alias("_copies")))
+    crowded = checkpointed(words.select(F.col("word").alias("_word"), bound.alias("_copies")))
     word, _ = word_and_bit(rows, serial_id)
     most = F.when(word.isNull(), total).otherwise(F.coalesce("_copies", F.lit(usual)))
     looked_up = lookup(rows.withColumn("_word", word), crowded, "_word", "left")

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.sources.scratch import stored
-
 BROADCAST_LIMIT_SETTING = "spark.storelens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 
@@ -18,20 +16,34 @@ HOT_KEY_ROWS = 1000
 HOT_KEY_SAMPLE = 0.01
 HOT_KEYS_LISTED = 1000
 
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Judge by the optimiser's estimate, from file sizes. A table of unknown size is too large."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return int(estimate) <= int(limit)
+_measurements: dict[tuple[int, int, int], int] = {}
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """Prepare a table for ``lookup`` that may be far smaller than what it was derived from.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's rows, as they lie in memory, are within the broadcast limit.
 
-    The estimate knows nothing of filters and grouping, so if it is too high the table is stored.
+    Compressed files can be hundreds of times smaller than their rows, so file sizes can only rule
+    a table out. Otherwise it is measured by a small job, once for the same plan and files.
+    Checkpoint a table that is far smaller than the files it derives from, to have it measured.
     """
-    return table if fits_broadcast(table) else stored(table, "lookup")
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if limit <= 0:
+        return False
+    files = table._jdf.inputFiles()  # left in the JVM, since a fact has very many
+    if not files:
+        return _bytes_in_memory(table) <= limit
+    if (estimate := _estimate(table)) > limit:
+        return False
+    identity = (table.semanticHash(), estimate, hash(frozenset(files)))
+    if identity not in _measurements:
+        _measurements[identity] = _bytes_in_memory(table)
+    return _measurements[identity] <= limit
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a table that does not fit, whose files may look small to it."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table.hint("merge") if _estimate(table) <= threshold else table
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -61,3 +73,19 @@ def shuffle_tasks(rows: DataFrame) -> int:
 def spread_by_store(rows: DataFrame) -> DataFrame:
     """Deal the stores out to all shuffle tasks, before work that far outweighs their bytes."""
     return rows.repartition(shuffle_tasks(rows), "store_id")
+
+
+def _estimate(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _bytes_in_memory(table: DataFrame) -> int:
+    """Eight bytes for each row and field, plus the length of all text and nested values."""
+    rows = table.toDF(*(f"c{at}" for at in range(len(table.columns))))
+    lengths = [
+        f"coalesce(octet_length(CAST({name} AS string)), 0)"
+        for name, kind in rows.dtypes
+        if kind.startswith(("string", "binary", "array", "map", "struct"))
+    ]
+    row_bytes = " + ".join([f"{8 + 8 * len(rows.columns)}L", *lengths])
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from storelens.functions.csv_fields import field_text, split_fields, strict_cast
 from storelens.operators.joins import lookup
-from storelens.operators.sizing import measured
 from storelens.schema import EXTRACT_SCHEMAS
+from storelens.sources.scratch import checkpointed
 
 MAX_LENGTHS = {"transaction_id": 12, "transaction_type": 10}
 
@@ -27,7 +27,7 @@ def check_till_lines(lines: DataFrame) -> DataFrame:
     declared = StructType.fromDDL(EXTRACT_SCHEMAS["fact_transactions"])
     names = declared.names
     records = lines.where("line_no > 1 AND trim(line_text) <> ''").distinct()
-    split = lookup(records, measured(_layouts(lines, names)), "file_name", "left").withColumn(
+    split = lookup(records, checkpointed(_layouts(lines, names)), "file_name", "left").withColumn(
         "fields", split_fields(F.col("line_text"))
     )
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import line_pence, or_zero, pence, pounds
 from storelens.operators.joins import lookup, union_all
+from storelens.operators.sizing import fits_broadcast, never_broadcast
 from storelens.schema import STORE_DAY, STORE_WEEK, WEEK
 
 _COUNTS = ("line_count", "booking_count", "incident_count")
@@ -47,7 +48,8 @@ def store_week_totals(calendar: DataFrame, **facts: DataFrame) -> DataFrame:
 
 def with_store(totals: DataFrame, dim_store: DataFrame, *attributes: str) -> DataFrame:
     """Keep the totals of listed stores and add some of their attributes."""
-    return totals.join(dim_store.select("store_id", *attributes), "store_id")
+    stores = dim_store.select("store_id", *attributes)
+    return totals.join(stores if fits_broadcast(stores) else never_broadcast(stores), "store_id")
 
 
 def _entries(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -15,8 +16,10 @@ from storelens.operators.calendar import within_period
 from storelens.operators.distinct import bitmaps, count_distinct_by, repeated_words, value_totals
 from storelens.operators.ranking import first_per_key, mark_first, rank_within, weigh_ahead
 from storelens.operators.sampling import sample_cap
+from storelens.operators.totals import with_store
 from storelens.queries import snapshot
-from tests.support import assert_rows, bag, plan_of, table
+from storelens.queries.listing import all_queries
+from tests.support import assert_rows, bag, counting_rows, data_files, plan_of, table
 
 
 @pytest.fixture(scope="module")
@@ -95,11 +98,31 @@ def test_results_survive_tasks_that_die_halfway(skewed, monkeypatch):
         assert bag(operator(flaky)) == bag(operator(skewed))
 
 
-def test_a_sieve_keeps_every_match_and_few_others(spark, monkeypatch):
-    monkeypatch.setattr(joins, "SIEVE_BITS", 2**12)
-    rows = spark.range(20_000).withColumn("hash", F.xxhash64("id"))
-    kept = {row.id for row in joins.sieve(rows, rows.where("id < 200"), "hash").collect()}
-    assert set(range(200)) <= kept and len(kept) < 2000
+def test_a_small_file_that_is_huge_in_memory_is_not_broadcast(spark, tmp_path):
+    wide = spark.range(20_000).selectExpr("id AS store_id", "repeat('x', 2000) AS store_name")
+    wide.write.parquet(f"{tmp_path}/stores")
+    assert sum(file.stat().st_size for file in data_files(tmp_path)) < 2**20
+    stores, facts = spark.read.parquet(f"{tmp_path}/stores"), spark.range(2**21).toDF("store_id")
+    assert "Broadcast" not in plan_of(joins.lookup(facts, stores, "store_id"))
+    assert "Broadcast" not in plan_of(with_store(facts, stores, "store_name"))
+    assert "Broadcast" in plan_of(joins.lookup(facts, stores.select("store_id"), "store_id"))
+
+
+@pytest.mark.parametrize(
+    "name", ["shrinkage_by_cause", "product_loss_rate", "sales_density", "alert_cause_drilldown"]
+)
+def test_a_report_writes_nothing(spark, awkward, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    all_queries()[name](spark, awkward).collect()
+    assert set(shared.rglob("part-*")) <= before
+
+
+def test_a_ranking_reads_the_facts_behind_it_once(spark, skewed):
+    totals = skewed.groupBy("key", "value").count()
+    with counting_rows(spark) as rows:
+        rank_within(totals, ["key"], "count", "place").collect()
+    assert rows["read"] == 6000
 
 
 @pytest.mark.parametrize("kind", ["long", "string"])
@@ -145,9 +168,7 @@ def test_one_eligible_row_per_key_is_marked_first(skewed):
     assert bag(marked.where("is_first").drop("is_first")) == bag(winners) == bag(plain)
 
 
-@pytest.mark.parametrize("limit", [2**20, 0])
-def test_banded_ranks_equal_plain_ranks(skewed, monkeypatch, limit):
-    monkeypatch.setattr(sizing, "DEFAULT_BROADCAST_LIMIT", limit)
+def test_banded_ranks_equal_plain_ranks(skewed):
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
     assert bag(rank_within(skewed, ["key"], "value", "place")) == bag(skewed.select("*", plain))
 
@@ -159,9 +180,7 @@ def test_a_huge_tie_is_ranked_by_many_tasks(fixed_shuffles):
     assert per_task.total() == 32_000 and max(per_task.values()) < 16_000
 
 
-@pytest.mark.parametrize("limit", [2**20, 0])
-def test_banded_running_totals_equal_plain_ones(skewed, monkeypatch, limit):
-    monkeypatch.setattr(sizing, "DEFAULT_BROADCAST_LIMIT", limit)
+def test_banded_running_totals_equal_plain_ones(skewed):
     rows = skewed.where("value BETWEEN -100 AND 2000")
     group = Window.partitionBy("key")
     higher = group.orderBy(F.desc("value")).rangeBetween(Window.unboundedPreceding, -1)
