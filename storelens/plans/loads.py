@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.concurrency import run_together
 from storelens.operators.conform import stamp_load
 from storelens.schema import EXTRACT_SCHEMAS
-from storelens.sources.csv import csv_scan, extract_path, should_split
+from storelens.sources.catalog import Warehouse, create_layer, register_tables
+from storelens.sources.csv import csv_scan, extract_path
 from storelens.sources.files import SharedPath
 from storelens.sources.tables import small_table, table_replace
 
@@ -44,7 +45,8 @@ def manifest_load(
     """Replace each listed table in ``target``, and report its stored rows and their total.
 
     A missing extract is skipped with a warning and leaves its table alone; any other failure
-    stops the job. With ``loaded_at``, sales lines also get bronze's two audit columns.
+    stops the job and leaves that table as it was. If ``target`` is a layer of the catalog, SQL sees
+    each new table at once. With ``loaded_at``, sales lines also get bronze's two audit columns.
     """
     if len({extract.table for extract in manifest}) < len(manifest):
         raise ValueError("a manifest may list each table only once")
@@ -53,13 +55,21 @@ def manifest_load(
         if not SharedPath(spark, extract.path).exists():
             log.warning("%s not found; %s is left as it is", extract.path, extract.table)
             return extract.table, "MISSING", 0
-        whole_files = not should_split(spark, extract.path)
-        rows = csv_scan(spark, extract.path, extract.schema, line_breaks=whole_files)
-        rows.head()  # a wrong header must fail here, while the old table is still whole
+        rows = csv_scan(spark, extract.path, extract.schema)
         if loaded_at and extract.table == "fact_transactions":
             rows = stamp_load(rows, loaded_at)
-        return extract.table, "LOADED", table_replace(rows, f"{target}/{extract.table}").count()
+        stored = table_replace(rows, f"{target}/{extract.table}")
+        register_tables(spark, target, [extract.table])
+        return extract.table, "LOADED", stored.count()
 
     loads = list(run_together(load, manifest).values())
     total = ("TOTAL", "TOTAL", sum(rows for _, _, rows in loads))
     return small_table(spark, [*loads, total], "table_name string, status string, rows_loaded long")
+
+
+def load_named_table(
+    spark: SparkSession, extract: Extract, warehouse: Warehouse, layer: str
+) -> DataFrame:
+    """Load one extract as the table that SQL calls ``layer.table``, creating an absent layer."""
+    create_layer(spark, warehouse, layer)
+    return manifest_load(spark, [extract], getattr(warehouse, layer))

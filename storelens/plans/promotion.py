@@ -15,10 +15,11 @@ from storelens.operators.joins import union_all
 from storelens.operators.quality import blocking_rules
 from storelens.plans.till_ingest import TillIngest
 from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS, Star
-from storelens.sources.catalog import Warehouse
+from storelens.sources.catalog import Warehouse, register_tables
 from storelens.sources.files import SharedPath
 from storelens.sources.scratch import cached
 from storelens.sources.tables import (
+    finish_replacing,
     read_star,
     read_table,
     replace_tables,
@@ -80,20 +81,24 @@ def silver_clean(bronze: Star, warehouse: Warehouse, as_of: date | None = None)
         entries = conform(bronze[table].distinct(), table)
         return table_replace(entries, f"{warehouse.silver}/{table}")
 
-    return Star.of(**run_together(promote, STAR_SCHEMAS))
+    silver = Star.of(**run_together(promote, STAR_SCHEMAS))
+    register_tables(silver.dim_date.sparkSession, warehouse.silver, silver)
+    return silver
 
 
 def gold_publish(star: Star, warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """Replace gold with the star if no blocking rule is broken; return the verdict per rule.
 
-    All rules are evaluated before anything is written. The six tables are not replaced in one
-    step, so a publish that was stopped must be run again.
+    All rules are evaluated, and all six tables written, before gold is touched. So the star may
+    derive from gold itself. A publish that was stopped while it moved files is finished first.
     """
+    finish_replacing(SparkSession.active(), warehouse.gold, star)
     rules = blocking_rules(star, as_of).drop("table_rows")
     verdict = rules.collect()
     published = all(rule.passed for rule in verdict)
     if published:
         replace_tables(star, warehouse.gold)
+        register_tables(rules.sparkSession, warehouse.gold, star)
     log.info("%s: %s", warehouse.gold, "published" if published else "refused, left as it was")
     outcome = [(*rule, published) for rule in verdict]
     return small_table(rules.sparkSession, outcome, _VERDICT_SCHEMA)

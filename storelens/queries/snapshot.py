@@ -49,9 +49,10 @@ def till_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_doubles(result: DataFrame) -> DataFrame:
     """The result with its decimals as doubles, now that all arithmetic is done."""
-    return result.selectExpr(
-        *(
-            f"CAST(`{name}` AS double) AS `{name}`" if kind.startswith("decimal") else f"`{name}`"
-            for name, kind in result.dtypes
-        )
+    casts = (
+        f"CAST(c{at} AS double)" if kind.startswith("decimal") else f"c{at}"
+        for at, (_, kind) in enumerate(result.dtypes)
     )
+    # By position, since the names in a caller's own SQL may repeat.
+    numbered = result.toDF(*(f"c{at}" for at in range(len(result.columns))))
+    return numbered.selectExpr(*casts).toDF(*result.columns)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS, Star
 from storelens.sources.files import SharedPath
+from storelens.sources.scratch import shared_folder
 from storelens.sources.tables import small_table
 
 LAYERS = ("bronze", "silver", "gold")
@@ -52,26 +54,50 @@ def create_layers(
 ) -> None:
     """Create the three namespaces and the empty, typed bronze tables, where they are absent."""
     for layer in LAYERS:
-        folder = _layer_folder(spark, warehouse, layer)
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {_quoted(folder)}")
+        create_layer(spark, warehouse, layer)
     for table, schema in schemas.items():
-        columns = ", ".join(map(_column_definition, StructType.fromDDL(schema)))
         folder = _layer_folder(spark, warehouse, "bronze") / table
         folder.make_folder()
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS bronze.`{table}` ({columns}) "
-            f"USING parquet LOCATION {_quoted(folder)}"
-        )
+        _create_table(spark, f"bronze.`{table}`", StructType.fromDDL(schema), folder)
+
+
+def create_layer(spark: SparkSession, warehouse: Warehouse, layer: str) -> None:
+    """Create a layer's namespace if it is absent. It must not belong to another warehouse."""
+    folder = _layer_folder(spark, warehouse, layer)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {_quoted(folder)}")
+    if (location := _location_of(spark, layer)) != str(folder):
+        raise ValueError(f"the catalog's {layer} layer lies at {location}, not at {folder}")
+
+
+def session_warehouse(spark: SparkSession) -> Warehouse:
+    """The warehouse whose layers the catalog knows, or else one for this application alone."""
+    if bronze := _location_of(spark, "bronze"):
+        return Warehouse(bronze.rpartition("/")[0])
+    return Warehouse(f"{shared_folder(spark)}/warehouse-{spark.sparkContext.applicationId}")
+
+
+def register_tables(spark: SparkSession, folder: str, tables: Iterable[str]) -> None:
+    """If the folder is a layer of the catalog, let SQL see these tables as they are stored now."""
+    stored = SharedPath(spark, SharedPath(spark, folder).uri())
+    layer = str(stored).rpartition("/")[2]
+    if layer not in LAYERS or _location_of(spark, layer) != str(stored):
+        return
+    for table in tables:
+        name, columns = f"{layer}.`{table}`", spark.read.parquet(str(stored / table)).schema
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+            if spark.table(name).schema.simpleString() == columns.simpleString():
+                continue
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} has new columns, but dropping it would remove its files")
+            spark.sql(f"DROP TABLE {name}")
+        _create_table(spark, name, columns, stored / table)
 
 
 def register_layer(spark: SparkSession, warehouse: Warehouse, layer: str) -> None:
     """Make a layer's stored tables visible as ``layer.table``, after ``create_layers``."""
-    for table in STAR_SCHEMAS:
-        folder = _layer_folder(spark, warehouse, layer) / table
-        if spark.catalog.tableExists(f"{layer}.{table}"):
-            spark.catalog.refreshTable(f"{layer}.{table}")
-        elif folder.exists():
-            spark.catalog.createTable(f"{layer}.{table}", str(folder), "parquet")
+    folder = _layer_folder(spark, warehouse, layer)
+    register_tables(spark, str(folder), [name for name in STAR_SCHEMAS if (folder / name).names()])
 
 
 def describe_layer(spark: SparkSession, layer: str) -> DataFrame:
@@ -93,6 +119,20 @@ def run_sql(star: Star, query: str) -> DataFrame:
     return next(iter(tables.values())).sparkSession.sql(query)
 
 
+def _location_of(spark: SparkSession, layer: str) -> str | None:
+    if not spark.catalog.databaseExists(layer):
+        return None
+    details = dict(spark.sql(f"DESCRIBE SCHEMA {layer}").collect())
+    return SharedPath(spark, unquote(details["Location"])).uri()
+
+
+def _create_table(spark: SparkSession, name: str, schema: StructType, folder: SharedPath) -> None:
+    columns = ", ".join(map(_column_definition, schema))
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_quoted(folder)}"
+    )
+
+
 def _column_definition(field: StructField) -> str:
     definition = f"`{field.name}` {field.dataType.simpleString()}"
     default = _COLUMN_DEFAULTS.get(field.name)

@@ -1,58 +1,74 @@
-"""Headed CSV at the edge of the warehouse. Quotes are doubled, as spreadsheets expect."""
+"""Headed CSV at the edge of the warehouse. Quotes are doubled, as spreadsheets expect.
+
+Spark's own reader either cannot split a file or cannot keep a line break inside a value, and its
+two modes disagree about line ends. So files are read as plain lines, in parallel whatever their
+size, and one rule makes the records: a record ends at an LF or CRLF outside quotes, and blank
+lines outside quotes are skipped. What stands inside quotes is kept byte for byte.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import csv
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from storelens.concurrency import run_together
-from storelens.sources.files import SharedPath
+from storelens.sources.scratch import checkpointed
 
-# A file with line breaks inside values cannot be split, so no file may outgrow one task.
 ROWS_PER_FILE = 2_000_000
-ONE_TASK_BYTES = 256 * 2**20
+
+_QUOTED = r'"(?:[^"]++|"")*+'
+_LEAVES_QUOTE_OPEN = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_FIELD = rf'(?:{_QUOTED}"|[^",\n]*+)'
+_WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+
+# The types that can be inferred, narrowest first, with the spelling that each needs.
+_SPELLINGS = {
+    "int": r"-?(0|[1-9]\d{0,8})",
+    "bigint": r"-?(0|[1-9]\d{0,18})",
+    "double": r"-?(0|[1-9]\d{0,14})(\.\d+)?([eE][-+]?\d+)?",
+    "boolean": r"(?i)(true|false)",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d([T ]\d\d:\S+)?",
+}
 
 
-def csv_scan(
-    spark: SparkSession,
-    path: str,
-    schema: str | StructType | None = None,
-    line_breaks: bool = True,
-) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """Read a headed CSV file or folder; without a schema, types are inferred in an extra pass.
 
-    A header that disagrees with the schema, or a value that does not fit it, fails the read.
-    Pass ``line_breaks=False`` if no value holds one, so that a large file is read in parallel.
+    A first pass checks every file's header against the schema. A value that does not fit its type
+    fails the read. So does a stray quote in an unquoted value, if other values span lines.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=line_breaks,
-        mode="FAILFAST",
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("text"),
     )
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = fields.names if fields else _first_header(lines)
+    is_header = F.col("text").rlike(rf"(?i)^{','.join(map(_maybe_quoted, names))}\r?\z")
+    spans_lines, repeats_header = _inspect(lines, is_header, names)
 
-
-def should_split(spark: SparkSession, path: str) -> bool:
-    """Whether the CSV files at a path are too large for a task each, and safe to cut at any line.
-
-    They are safe if no line leaves a quote open. Looking for one is a plain parallel text scan.
-    """
-    if SharedPath(spark, path).mean_file_bytes() <= ONE_TASK_BYTES:
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    records = _rejoined(lines) if spans_lines else lines
+    rows = records.where(~is_header & ~_is_blank())
+    if repeats_header:
+        place = F.row_number().over(Window.partitionBy("file").orderBy("block", "serial"))
+        alike = records.where(is_header).withColumn("place", place)
+        rows = rows.union(alike.where("place > 1").drop("place"))
+    return _parsed(rows, fields or _inferred(rows, names))
 
 
 def csv_sink(rows: DataFrame, path: str) -> None:
     """Replace a folder of headed CSV parts. Every value reads back as it was, but '' as null."""
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).options(
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    ).csv(
         path,
         mode="overwrite",
         header=True,
@@ -70,3 +86,108 @@ def extract_path(folder: str, table: str) -> str:
 def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table as a CSV extract under its own name."""
     run_together(lambda name: csv_sink(tables[name], extract_path(folder, name)), tables)
+
+
+def _is_blank() -> Column:
+    return F.btrim("text", F.lit(" \t\r")) == ""
+
+
+def _maybe_quoted(name: str) -> str:
+    return '"?' + re.escape(name.replace('"', '""')) + '"?'
+
+
+def _first_header(lines: DataFrame) -> list[str]:
+    first = lines.where((F.col("block") == 0) & ~_is_blank()).first()
+    if first is None:
+        raise ValueError("an extract without a header needs a schema")
+    return next(csv.reader([first.text]))
+
+
+def _inspect(lines: DataFrame, is_header: Column, names: Sequence[str]) -> tuple[bool, bool]:
+    """Check the headers. Say whether a value spans lines, and whether a row reads like a header."""
+    text = F.col("text")
+    files = (
+        lines.where(~_is_blank())
+        .groupBy("file", "block")
+        .agg(
+            F.min_by(is_header, "serial").alias("headed"),
+            F.count_if(is_header).alias("headers"),
+            F.bool_or(text.contains('"') & text.rlike(_LEAVES_QUOTE_OPEN)).alias("spans"),
+        )
+        .groupBy("file")
+        .agg(
+            F.min_by("headed", "block").alias("headed"),
+            F.sum("headers").alias("headers"),
+            F.bool_or("spans").alias("spans"),
+        )
+    )
+    unheaded, spans, headers = files.selectExpr(
+        "min(file) FILTER (WHERE NOT headed)", "bool_or(spans)", "max(headers)"
+    ).first()
+    if unheaded:
+        raise ValueError(f"{unheaded} does not start with the header {','.join(names)}")
+    return bool(spans), (headers or 0) > 1
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that spans several, even across the blocks of a file.
+
+    Such a record starts and ends with a line that has an odd number of quotes, so a running count
+    of those lines tells which record a line is in. Blocks without such records skip the sort.
+    """
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    marked, block = checkpointed(lines.withColumn("odd", quotes % 2)), ["file", "block"]
+    up_to_block = F.sum("in_block").over(Window.partitionBy("file").orderBy("block"))
+    touched = (
+        marked.groupBy(*block)
+        .agg(F.sum("odd").alias("in_block"))
+        .withColumn("before", up_to_block - F.col("in_block"))
+        .where("in_block > 0 OR before % 2 = 1")
+    )
+    touched = F.broadcast(touched)  # at most a row per input split, which Spark lists anyway
+    count = F.col("before") + F.sum("odd").over(Window.partitionBy(*block).orderBy("serial"))
+    counted = marked.join(touched, block).withColumn("count", count)
+    in_span = F.expr("odd = 1 OR count % 2 = 1")
+
+    parts = F.sort_array(F.collect_list(F.struct("block", "serial", "text")))
+    whole = F.array_join("parts.text", "\n")
+    stray = F.raise_error(F.concat(F.lit("unbalanced quotes in "), "file"))
+    joined = (
+        counted.where(in_span)
+        .groupBy("file", F.expr("(count + 1) div 2"))
+        .agg(parts.alias("parts"))
+        .select(
+            "file",
+            F.col("parts")[0]["block"],
+            F.col("parts")[0]["serial"],
+            F.when(whole.rlike(_WELL_QUOTED), whole).otherwise(stray),
+        )
+    )
+    untouched = marked.join(touched, block, "left_anti").select(lines.columns)
+    return untouched.union(counted.where(~in_span).select(lines.columns)).union(joined)
+
+
+def _parsed(records: DataFrame, fields: StructType) -> DataFrame:
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    values = F.from_csv(record, fields.toNullable().toDDL(), {"escape": '"', "mode": "FAILFAST"})
+    return records.select(values.alias("values")).select("values.*")
+
+
+def _inferred(records: DataFrame, names: Sequence[str]) -> StructType:
+    """For each column the narrowest type that all its values have, and text if there is none."""
+    as_text = [StructField(f"c{at}", StringType()) for at in range(len(names))]
+    texts = _parsed(records, StructType(as_text))
+
+    def narrowest(column: str) -> str:
+        cases = (
+            f"WHEN bool_and({column} RLIKE r'^{spelling}\\z' AND "
+            f"try_cast({column} AS {kind}) IS NOT NULL) FILTER (WHERE {column} IS NOT NULL) "
+            f"THEN '{kind}'"
+            for kind, spelling in _SPELLINGS.items()
+        )
+        return f"CASE {' '.join(cases)} ELSE 'string' END"
+
+    kinds = texts.selectExpr(*map(narrowest, texts.columns)).first()
+    quoted = (f"`{name.replace('`', '``')}`" for name in names)
+    return StructType.fromDDL(", ".join(map(" ".join, zip(quoted, kinds, strict=True))))

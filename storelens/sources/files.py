@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,11 +15,19 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return self._spark._jvm.org.apache.hadoop.fs.Path(self._location or "/")
+
+    @cached_property
+    def _file_system(self):
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self._location}/{name}")
+        child = SharedPath(self._spark, f"{self._location}/{name}")
+        child._path, child._file_system = self._path.suffix(f"/{name}"), self._file_system
+        return child
 
     def __str__(self) -> str:
         return self._location
@@ -35,10 +45,10 @@ class SharedPath:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def mean_file_bytes(self) -> float:
-        """The size of this file, or the mean size of the files under this folder."""
-        content = self._file_system.getContentSummary(self._path)
-        return content.getLength() / max(content.getFileCount(), 1)
+    def move_to(self, target: SharedPath) -> None:
+        """Give this file or folder a name that is still free."""
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
 
     def make_folder(self) -> None:
         """Create this folder and its parents where absent."""
@@ -52,6 +62,17 @@ class SharedPath:
         finally:
             stream.close()
 
+    def read_json(self) -> dict | None:
+        """The content of a note; None if it is absent or its writer was stopped halfway."""
+        try:
+            return json.loads(self.read_text()) if self.exists() else None
+        except json.JSONDecodeError:
+            return None
+
+    def write_json(self, note: dict) -> None:
+        """Create or replace a note."""
+        self.write_text(json.dumps(note))
+
     def write_text(self, text: str) -> None:
         """Create or replace a small text file."""
         self.write_bytes(text.encode())

@@ -1,24 +1,24 @@
 """Update a plain Parquet table in place, exactly once per change, even if the job is stopped.
 
 Spark cannot overwrite files that it is reading, and an overwrite that stops halfway loses
-rows. So a revision is first written beside the table, then noted as pending, then copied over
-the partitions it replaces, and last recorded as applied. The next writer finishes a pending
+rows. So a revision is first written beside the table and noted as pending. Then its files are
+moved into their partitions, and last it is recorded as applied. The next writer finishes a pending
 revision before it does anything else. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from storelens.concurrency import run_together
 from storelens.sources.files import OwnFolder, SharedPath
 from storelens.sources.scratch import cached
-from storelens.sources.tables import cast_to, small_table
+from storelens.sources.tables import cast_to, move_in, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,7 @@ class RevisableTable:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
+        self._in_files = StructType([field for field in self.schema if field.name != partition])
         self._journal = SharedPath(spark, f"{self.path}.journal")
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ class RevisableTable:
         wanted = {f"{self.partition}={value}" for value in partitions}
         present = sorted(wanted.intersection(SharedPath(self.spark, self.path).names()))
         if not present:
-            return small_table(self.spark, [], self.schema.toDDL())
+            return no_rows(self.spark, self.schema)
         folders = (f"{self.path}/{name}" for name in present)
         return reader.option("basePath", self.path).parquet(*folders)
 
@@ -67,7 +68,7 @@ class RevisableTable:
     def recover(self) -> None:
         """Make the table ready for writing: create its folder, finish a stopped revision."""
         SharedPath(self.spark, self.path).make_folder()
-        pending = self._last_revision()
+        pending = (self._journal / "pending.json").read_json()
         if pending and not self.holds(pending["change"]):
             log.warning("%s: finishing %s, which was stopped", self.path, pending["change"])
             self._install(**pending)
@@ -90,13 +91,14 @@ class RevisableTable:
             return
         if self.applied():
             raise ValueError(f"{self.path} has been revised already and cannot be seeded")
-        self._overwrite(cast_to(rows, self.schema), in_order)
+        self._writer(rows, in_order).option("partitionOverwriteMode", "dynamic").parquet(
+            self.path, "overwrite"
+        )
         self.record(SEED)
 
     def write_partition(self, value: int | str, rows: DataFrame, *subfolders: str) -> None:
         """Replace one partition with rows from elsewhere. Doing so again is harmless."""
-        stored = StructType([field for field in self.schema if field.name != self.partition])
-        writer = cast_to(rows, stored).write.option("partitionOverwriteMode", "static")
+        writer = cast_to(rows, self._in_files).write.option("partitionOverwriteMode", "static")
         writer.parquet(f"{self.path}/{self.partition}={value}", "overwrite", list(subfolders))
 
     def revise(
@@ -106,12 +108,11 @@ class RevisableTable:
 
         The partitions in ``clear`` are replaced too, even if no row is left in them.
         """
-        draft = OwnFolder(self.spark, str(self._journal), "draft")
-        cast_to(rows, self.schema).write.parquet(str(draft))
-        pending = dict(change=change, draft=draft.name, clear=list(clear), in_order=in_order)
-        (self._journal / "pending.json").write_text(json.dumps(pending))
-        self._install(**pending)
-        draft.remove()
+        self._commit(change, rows, in_order, replace=True, clear=list(clear))
+
+    def append(self, change: str, rows: DataFrame) -> None:
+        """After ``begin``, add rows to their partitions without reading or rewriting any."""
+        self._commit(change, rows, in_order=False, replace=False, clear=[])
 
     def fold(
         self, change: str, additions: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -123,26 +124,31 @@ class RevisableTable:
                 both = touched.unionByName(additions, allowMissingColumns=True)
                 self.revise(change, combine(both))
 
-    def _install(self, change: str, draft: str, clear: Sequence, in_order: bool) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{self._journal}/{draft}")
-        self._overwrite(rows, in_order)
-        if clear:
-            for emptied in set(clear).difference(self.partitions_of(rows)):
-                self.write_partition(emptied, rows.limit(0))
+    def _commit(self, change: str, rows: DataFrame, in_order: bool, **effect) -> None:
+        draft = OwnFolder(self.spark, str(self._journal), "draft")
+        self._writer(rows, in_order).parquet(str(draft))
+        pending = dict(change=change, draft=draft.name, **effect)
+        (self._journal / "pending.json").write_json(pending)
+        self._install(**pending)
+        draft.remove()
+
+    def _install(self, change: str, draft: str, replace: bool, clear: Sequence) -> None:
+        source, target = self._journal / draft, SharedPath(self.spark, self.path)
+        empty = no_rows(self.spark, self._in_files) if replace else None
+        if self.partition:
+            folders = {name for name in source.names() if name.startswith(f"{self.partition}=")}
+            folders.update(f"{self.partition}={value}" for value in clear)
+            run_together(lambda name: move_in(source / name, target / name, empty), folders)
+        else:
+            move_in(source, target, empty)
         self.record(change)
 
-    def _overwrite(self, rows: DataFrame, in_order: bool) -> None:
-        if self.partition and not in_order:
-            rows = rows.hint("rebalance", self.partition)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", self.partition)
-
-    def _last_revision(self) -> dict | None:
-        note = self._journal / "pending.json"
-        try:
-            return json.loads(note.read_text()) if note.exists() else None
-        except json.JSONDecodeError:
-            return None  # the job stopped while writing the note, before it touched the table
+    def _writer(self, rows: DataFrame, in_order: bool) -> DataFrameWriter:
+        rows = cast_to(rows, self.schema)
+        if not self.partition:
+            return rows.write
+        arranged = rows if in_order else rows.hint("rebalance", self.partition)
+        return arranged.write.partitionBy(self.partition)
 
     def _marker(self, change: str) -> SharedPath:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", change):

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.sources.files import OwnFolder
-from storelens.sources.tables import table_replace
+from storelens.sources.tables import table_create
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,12 +31,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows as a new table in the shared folder, so that joins see their true size."""
-    return table_replace(rows, work_folder(rows.sparkSession, purpose))
+    """Write the rows as a new table in the shared folder, where it stays."""
+    return table_create(rows, work_folder(rows.sparkSession, purpose))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, for a result that reads them repeatedly."""
+    """Compute the rows once and cut their lineage, for a result that reads them repeatedly.
+
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints``, the files go when the result does.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -46,7 +49,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``stored``, but the table is removed again at the end of the block."""
     folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "staged")
     try:
-        yield table_replace(rows, str(folder))
+        yield table_create(rows, str(folder))
     finally:
         folder.remove()
 

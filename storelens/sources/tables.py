@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.concurrency import run_together
 from storelens.schema import Star
-from storelens.sources.files import SharedPath
+from storelens.sources.files import OwnFolder, SharedPath
+
+# Readers pass over names that start with an underscore.
+_DRAFT, _READY = "_draft", "_ready.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
@@ -33,14 +37,56 @@ def table_create(rows: DataFrame, path: str) -> DataFrame:
 
 
 def table_replace(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a table's columns and rows, and return the table as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace a table's columns and rows as ``replace_tables`` does, and return it as stored."""
+    folder, _, name = SharedPath(rows.sparkSession, path).uri().rpartition("/")
+    return replace_tables({name: rows}, folder)[name]
 
 
 def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace several tables of one folder side by side, and return them as stored."""
-    return run_together(lambda name: table_replace(tables[name], f"{folder}/{name}"), tables)
+    """Replace several tables of one folder, and return them as stored.
+
+    No old table is touched until all new ones are whole, so the rows may derive from the old
+    tables, and a failed write changes nothing. The finished files are then moved in, not copied.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    finish_replacing(spark, folder, tables)
+    draft = OwnFolder(spark, folder, _DRAFT)
+    try:
+        run_together(lambda name: table_create(tables[name], f"{draft}/{name}"), tables)
+    except Exception:
+        draft.remove()
+        raise
+    schemas = {name: rows.schema.toNullable().toDDL() for name, rows in tables.items()}
+    (draft / _READY).write_json(schemas)
+    _move_tables_in(spark, draft, folder, schemas)
+    draft.remove()
+    return {name: spark.read.schema(schemas[name]).parquet(f"{folder}/{name}") for name in tables}
+
+
+def finish_replacing(spark: SparkSession, folder: str, tables: Collection[str]) -> None:
+    """Complete a replacement of any of these tables that was stopped while it moved files."""
+    for name in SharedPath(spark, folder).names():
+        draft = SharedPath(spark, f"{folder}/{name}")
+        schemas = name.startswith(_DRAFT) and (draft / _READY).read_json()
+        if schemas and not set(tables).isdisjoint(schemas):
+            _move_tables_in(spark, draft, folder, schemas)
+
+
+def move_in(draft: SharedPath, target: SharedPath, empty: DataFrame | None) -> None:
+    """Move a draft's data files to a table or partition. A stopped move can be repeated.
+
+    Given an ``empty`` table of the new columns, they replace what is there; else they add to it.
+    """
+    begun = draft / "_begun"
+    if empty is not None and not begun.exists():
+        if target.exists():
+            writer = empty.write.option("partitionOverwriteMode", "static")
+            writer.parquet(str(target), "overwrite")
+        begun.make_folder()
+    target.make_folder()
+    for name in draft.names():
+        if name.startswith("part-"):
+            (draft / name).move_to(target / name)
 
 
 def cast_to(rows: DataFrame, schema: str | StructType) -> DataFrame:
@@ -51,8 +97,24 @@ def cast_to(rows: DataFrame, schema: str | StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty table."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows of job metadata as a DataFrame, handed over without starting Python workers."""
     fields = StructType.fromDDL(schema)
     columns = {name: [row[at] for row in rows] for at, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)
+
+
+def _move_tables_in(
+    spark: SparkSession, draft: SharedPath, folder: str, schemas: Mapping[str, str]
+) -> None:
+    def move(name: str) -> None:
+        move_in(draft / name, SharedPath(spark, f"{folder}/{name}"), no_rows(spark, schemas[name]))
+
+    run_together(move, schemas)
+    (draft / _READY).write_json({})

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.operators.conform import bronze_ingest
 from storelens.operators.derive import sales_lines
 from storelens.operators.till import check_till_lines
-from storelens.plans.loads import Extract, manifest_load
+from storelens.plans.loads import Extract, load_named_table, manifest_load
 from storelens.plans.promotion import read_bronze
 from storelens.plans.till_ingest import TillIngest
-from storelens.queries import layers
+from storelens.queries import layers, sales
 from storelens.queries.snapshot import FEEDS, star
 from storelens.schema import BRONZE_SCHEMAS, EXTRACT_SCHEMAS, STAR_SCHEMAS, TILL_LINES_SCHEMA
-from storelens.sources import csv
 from storelens.sources.catalog import (
     LAYERS,
     Warehouse,
@@ -32,7 +33,6 @@ from tests.support import (
     TILL_HEADER,
     assert_rows,
     bag,
-    data_files,
     duck,
     mini_star,
     stopped_at,
@@ -65,21 +65,59 @@ def test_exported_sales_read_back_exactly_with_two_decimals(spark, awkward, tmp_
     assert text.startswith(TILL_HEADER) and ",9,1,10.00,10.00,SALE\n" in text
 
 
-@pytest.mark.parametrize(("name", "splits"), [('"a ""b"""', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(
-    spark, tmp_path, monkeypatch, name, splits
-):
-    path = tmp_path / "stores.csv"
-    path.write_text("id,name\n" + "".join(f"{number},{name}\n" for number in range(200)))
-    assert not csv.should_split(spark, str(path))
-    monkeypatch.setattr(csv, "ONE_TASK_BYTES", 500)
-    assert csv.should_split(spark, str(path)) == splits
-
+@pytest.fixture
+def small_splits(spark):
+    """A session to which a few hundred bytes are a large file."""
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
-    manifest_load(session, [Extract(str(path), "stores", "id int, name string")], str(tmp_path))
-    assert_rows(spark.read.parquet(f"{tmp_path}/stores"), "id", zip(range(200)))
-    assert (len(data_files(tmp_path / "stores")) > 1) == splits
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    return session
+
+
+@pytest.mark.parametrize("spanning", [False, True])
+def test_line_ends_and_blank_lines_load_alike_at_any_size(spark, small_splits, tmp_path, spanning):
+    written = {"x": "x", '"a ""b"""': 'a "b"', " y ": " y ", '"z\r"': "z\r", "": None}
+    if spanning:
+        long = "line\n" * 100
+        written |= {'"x\r\ny"': "x\r\ny", '"\n \nid,name\n"': "\n \nid,name\n", f'"{long}"': long}
+    ends = ["\n", "\r\n", "\n\n", "\r\n   \r\n"]
+    records = list(enumerate(product(written, ends)))
+    text = "id,name\r\n" + "".join(f"{number},{field}{end}" for number, (field, end) in records)
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    (tmp_path / "small.csv").write_bytes('\ufeff"id",name\n-1,last'.encode())
+    expected = [(-1, "last"), *((number, written[field]) for number, (field, _) in records)]
+    for session in (spark, small_splits):
+        assert_rows(csv_scan(session, str(tmp_path), "id int, name string"), "", expected)
+
+
+@pytest.mark.parametrize("name", ['"a ""b"""', '"two\nlines"'])
+def test_one_large_file_among_small_ones_is_read_in_parallel(small_splits, tmp_path, name):
+    rows = [f"{number},{name if number == 7 else 'x'}\n" for number in range(200)]
+    (tmp_path / "large.csv").write_text("id,name\n" + "".join(rows))
+    for number in range(5):
+        (tmp_path / f"{number}.csv").write_text("id,name\n")
+    read = csv_scan(small_splits, str(tmp_path), "id int, name string")
+    tasks = dict(read.select("id", F.spark_partition_id()).collect())
+    assert sorted(tasks) == list(range(200)) and len(set(tasks.values())) >= 5
+
+
+def test_a_row_that_reads_like_the_header_is_kept(spark, tmp_path):
+    (tmp_path / "words.csv").write_text("a,b\na,b\nc,d\n")
+    assert_rows(csv_scan(spark, str(tmp_path)), "a b", [("a", "b"), ("c", "d")])
+
+
+def test_a_stray_quote_never_swallows_rows(spark, tmp_path):
+    (tmp_path / "pots.csv").write_text('id,name\n1,5" pot\n2,x\n3,7" pot\n')
+    assert_rows(csv_scan(spark, str(tmp_path)), "name", zip(['5" pot', "x", '7" pot']))
+    (tmp_path / "more.csv").write_text('id,name\n4,"two\nlines"\n')
+    with pytest.raises(Exception, match="unbalanced quotes"):
+        csv_scan(spark, str(tmp_path))
+
+
+def test_inferred_types_change_no_value(spark, tmp_path):
+    text = "a,b,c,d,e,f,g\n1,3000000000,1.5,true,2025-01-02,007,\n,1,2,FALSE,,8,\n"
+    (tmp_path / "values.csv").write_text(text)
+    kinds = [kind for _, kind in csv_scan(spark, str(tmp_path)).dtypes]
+    assert kinds == ["int", "bigint", "double", "boolean", "date", "string", "string"]
 
 
 def test_a_manifest_replaces_tables_and_skips_missing_files(spark, tmp_path, caplog):
@@ -98,20 +136,24 @@ def test_a_manifest_replaces_tables_and_skips_missing_files(spark, tmp_path, cap
     assert_rows(spark.read.parquet(f"{tmp_path}/bronze/days"), "old", [("kept",)])
 
 
-@pytest.mark.parametrize("text", ["name,id\nAlpha,1\n", "id,name\none,Alpha\n"])
-def test_a_wrong_header_or_value_stops_the_load(spark, tmp_path, text):
+@pytest.mark.parametrize(
+    ("text", "error"),
+    [
+        ("name,id\nAlpha,1\n", "header"),
+        ("number\n2\n", "header"),
+        ("id,name\none,Alpha\n", "MALFORMED_RECORD"),
+        ("id,name\n2,Beta,surplus\n", "MALFORMED_RECORD"),
+        ("id,name\n2,Beta\n3,Gamma\nlast,Delta\n", "MALFORMED_RECORD"),
+    ],
+)
+def test_a_wrong_header_or_value_stops_the_load_and_keeps_the_table(spark, tmp_path, text, error):
+    table("id int", rows=[(1,)]).write.parquet(f"{tmp_path}/bronze/stores")
     (tmp_path / "stores.csv").write_text(text)
     manifest = [Extract(f"{tmp_path}/stores.csv", "stores", "id int, name string")]
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=error):
         manifest_load(spark, manifest, f"{tmp_path}/bronze")
-
-
-def test_a_wrong_header_leaves_the_old_table_whole(spark, tmp_path):
-    table("id int", rows=[(1,)]).write.parquet(f"{tmp_path}/stores")
-    (tmp_path / "stores.csv").write_text("number\n2\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        manifest_load(spark, [Extract(f"{tmp_path}/stores.csv", "stores", "id int")], str(tmp_path))
-    assert_rows(spark.read.parquet(f"{tmp_path}/stores"), "id", [(1,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/bronze/stores"), "id", [(1,)])
+    assert os.listdir(tmp_path / "bronze") == ["stores"]
 
 
 def test_the_star_arrives_whole_through_inferred_types(spark, awkward):
@@ -182,6 +224,30 @@ def test_creating_the_layers_again_keeps_their_rows(spark, tmp_path):
     assert ("fact_labour", 4, "contracted_hours", "decimal(6,1)") in columns
 
 
+@pytest.mark.usefixtures("empty_catalog")
+def test_sql_sees_each_load_at_once(spark, tmp_path):
+    warehouse, extract = Warehouse(str(tmp_path)), tmp_path / "stores.csv"
+    create_layers(spark, warehouse)
+    assert spark.table("bronze.dim_store").isEmpty()
+    for text, schema, rows in (
+        ("store_id\n1\n2\n", "store_id bigint", [(1,), (2,)]),
+        ("store_id\n3\n", "store_id bigint", [(3,)]),
+        ("name,size\nAlpha,9\n", "name string, size int", [("Alpha", 9)]),
+    ):
+        extract.write_text(text)
+        load_named_table(spark, Extract(str(extract), "dim_store", schema), warehouse, "bronze")
+        assert_rows(spark.sql("SELECT * FROM bronze.dim_store"), "", rows)
+    with pytest.raises(ValueError, match="bronze layer lies at"):
+        create_layers(spark, Warehouse(f"{tmp_path}/another"))
+
+
+def test_own_sql_may_repeat_a_column_name(spark, awkward):
+    question = "SELECT * FROM fact_labour l JOIN dim_store s ON l.store_id = s.store_id"
+    answer = sales.adhoc_sql(spark, awkward, question)
+    assert answer.columns.count("store_id") == 2 and not answer.isEmpty()
+    assert dict(answer.dtypes)["total_labour_cost"] == "double"
+
+
 def test_own_sql_reaches_all_six_tables():
     counts = " + ".join(f"(SELECT count(*) FROM {name})" for name in STAR_SCHEMAS)
     assert_rows(run_sql(mini_star(), f"SELECT {counts}, '{{braces}}'"), "", [(752, "{braces}")])

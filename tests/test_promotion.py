@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.operators import kpi, trade
 from storelens.operators.calendar import bronze_calendar
@@ -12,9 +14,11 @@ from storelens.plans import promotion
 from storelens.schema import BRONZE_SCHEMAS, STAR_SCHEMAS
 from storelens.sources import tables
 from storelens.sources.catalog import Warehouse
+from storelens.sources.files import SharedPath
 from tests.support import assert_rows, bag, data_files, mini_star, star_of, stopped_at
 
 TODAY = date(2025, 1, 10)
+MOVES_INTO_SILVER = 9  # six tables and three quarantines
 
 
 @pytest.fixture(scope="module")
@@ -49,9 +53,9 @@ def bronze(spark):
 def root(bronze, tmp_path_factory):
     """A warehouse whose first publish was stopped halfway and then run again."""
     root = tmp_path_factory.mktemp("warehouse")
-    with stopped_at(tables, "table_replace", call=4):
+    with stopped_at(tables, "move_in", call=MOVES_INTO_SILVER + 4):
         promotion.bronze_to_gold(bronze, Warehouse(str(root)), TODAY)
-    assert len(list(root.glob("gold/*"))) == 5
+    assert len(list(root.glob("gold/[!_]*"))) == 5
     promotion.bronze_to_gold(bronze, Warehouse(str(root)), TODAY)
     return root
 
@@ -90,3 +94,35 @@ def test_a_refused_star_leaves_gold_untouched(root):
     verdict = promotion.gold_publish(mini_star(), Warehouse(str(root)), TODAY)
     assert_rows(verdict, "published", [(False,)] * 16)
     assert data_files(root / "gold") == before
+
+
+@pytest.fixture
+def published(spark, root, tmp_path):
+    """A warehouse of its own with the same gold, and the rows of that."""
+    gold, warehouse = tables.read_star(spark, f"{root}/gold"), Warehouse(str(tmp_path))
+    tables.replace_tables(gold, warehouse.gold)
+    return warehouse, {name: bag(rows) for name, rows in gold.items()}
+
+
+def test_a_star_derived_from_gold_is_published_whole_even_after_a_stop(spark, published):
+    warehouse, before = published
+
+    def renamed():
+        gold = tables.read_star(spark, warehouse.gold)
+        return gold.with_tables(dim_store=star_of(dim_store=("store_id", [(1,), (2,)])).dim_store)
+
+    with stopped_at(SharedPath, "move_to", call=3):
+        promotion.gold_publish(renamed(), warehouse, TODAY)
+    assert_rows(promotion.gold_publish(renamed(), warehouse, TODAY), "published", [(True,)] * 16)
+    gold = tables.read_star(spark, warehouse.gold)
+    assert_rows(gold.dim_store, "store_id", [(1,), (2,)])
+    assert all(bag(gold[name]) == before[name] for name in before if name != "dim_store")
+
+
+def test_a_table_that_cannot_be_written_leaves_all_of_gold_as_it_was(spark, published):
+    warehouse, _ = published
+    gold, files = tables.read_star(spark, warehouse.gold), data_files(Path(warehouse.gold))
+    broken = gold.dim_store.withColumn("region", F.raise_error("on purpose").cast("string"))
+    with pytest.raises(Exception, match="on purpose"):
+        promotion.gold_publish(gold.with_tables(dim_store=broken), warehouse, TODAY)
+    assert data_files(Path(warehouse.gold)) == files
