@@ -12,6 +12,7 @@ from storelens.operators.distinct import bitmap_values, bitmaps
 from storelens.operators.joins import lookup
 from storelens.schema import STORE_WEEK
 from storelens.sources.revisable import RevisableTable
+from storelens.sources.scratch import staged
 
 _SCHEMA = (
     f"store_id bigint, year int, fiscal_week int, line_count bigint, net_sales {MONEY}, "
@@ -39,20 +40,26 @@ class WeeklySalesTable:
         self.table.fold(batch, self._days(lines, refreshed=True), _add_up)
 
     def add_by_load_month(self, feed: DataFrame) -> None:
-        """Add a backlog of complete months of loads, oldest first, one batch per month."""
+        """Add a backlog of complete months of loads, oldest first, one batch per month.
+
+        The feed is read once, however many months it spans, and reduced to store-weeks.
+        """
         month = F.year("load_timestamp") * 100 + F.month("load_timestamp")
-        for (loaded,) in sorted(feed.select(month).distinct().collect()):
-            self.add(feed.where(month == loaded), f"loads-{loaded}")
+        lines = feed.withColumns({"date_id": date_id("transaction_date"), "loaded": month})
+        with staged(self._days(lines, True, "loaded")) as days:
+            for (loaded,) in sorted(days.select("loaded").distinct().collect()):
+                self.table.fold(f"loads-{loaded}", days.where(F.col("loaded") == loaded), _add_up)
 
     def read(self) -> DataFrame:
         """The current weeks; ``refreshed`` marks those that a batch has touched."""
         return self.table.read().drop("selling_days", "period")
 
-    def _days(self, lines: DataFrame, refreshed: bool) -> DataFrame:
+    def _days(self, lines: DataFrame, refreshed: bool, *apart: str) -> DataFrame:
         dated = lookup(lines.where("store_id IS NOT NULL"), self._calendar, "date_id")
-        days = bitmaps(dated, STORE_WEEK, "date_id", line_count=F.lit(1), pence=line_pence())
+        keys = [*apart, *STORE_WEEK]
+        days = bitmaps(dated, keys, "date_id", line_count=F.lit(1), pence=line_pence())
         return days.select(
-            *STORE_WEEK,
+            *keys,
             "line_count",
             pounds("pence").alias("net_sales"),
             F.lit(refreshed).alias("refreshed"),

@@ -8,8 +8,11 @@ and is applied once; where rows have a key, applying them under another name cha
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.concurrency import run_together
@@ -20,13 +23,12 @@ from storelens.operators.cleaning import PAYROLL_PRECEDENCE
 from storelens.operators.conform import LISTED_ATTRIBUTES, conform
 from storelens.operators.joins import lookup
 from storelens.operators.ranking import first_per_key
-from storelens.operators.sizing import fits_broadcast, measured
 from storelens.schema import STAR_SCHEMAS, STORE_DAY, Star
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.scratch import staged
 from storelens.sources.tables import cast_to, table_replace
 
-ID_BLOCK_BITS = 16
+ID_BLOCKS, ID_RANGES = 4096, 32
 
 # Of several deliveries of one sales line, the greatest by these columns is the true one.
 _DELIVERY_PRECEDENCE = (
@@ -119,7 +121,9 @@ class History:
         """Add the feed's incidents. They have no id, so only the batch's name stops a repeat."""
         incidents = cast_to(conform(feed, "fact_shrinkage"), STAR_SCHEMAS["fact_shrinkage"])
         additions = _with_month(incidents).withColumn("action", F.lit("INSERTED"))
-        self.table("fact_shrinkage").fold(batch, additions, lambda both: both)
+        table = self.table("fact_shrinkage")
+        if table.begin(batch):
+            table.append(batch, additions)
 
     def upsert_stores(self, store_list: DataFrame, batch: str) -> None:
         """Take over the newer list's attributes. Unlisted stores stay, so their history joins."""
@@ -169,9 +173,12 @@ def _upsert(table: RevisableTable, batch: str, rows: DataFrame, keys: Sequence[s
     columns = [name for name in table.schema.names if name != "action"]
     with staged(_with_month(rows).select(*columns)) as winners:
         arriving = table.partitions_of(winners)
-        # Unless the date is part of the key, a correction can move a row from any other month.
-        history = table.read(arriving if "date_id" in keys else None).select(*keys, "month")
-        with staged(_matches(history, winners.select(*keys)).distinct()) as replaced:
+        if "date_id" in keys:
+            history = table.read(arriving)
+        else:  # a correction can move a row from any other month
+            history = table.read().where(_near_ids(winners, *keys))
+        matches = lookup(history.select(*keys, "month"), winners.select(*keys), keys, "left_semi")
+        with staged(matches.distinct()) as replaced:
             vacated = sorted(set(table.partitions_of(replaced)).difference(arriving))
             updated = replaced.select(*keys).distinct().withColumn("action", F.lit("UPDATED"))
             kept = lookup(table.read(arriving + vacated), updated, keys, "left_anti")
@@ -179,14 +186,16 @@ def _upsert(table: RevisableTable, batch: str, rows: DataFrame, keys: Sequence[s
             table.revise(batch, kept.unionByName(new), clear=vacated, in_order=True)
 
 
-def _matches(history: DataFrame, keys: DataFrame) -> DataFrame:
-    """The history's rows with one of the keys, without shuffling the history for a large batch.
+def _near_ids(batch: DataFrame, key: str) -> Column:
+    """A few ranges that cover the batch's ids, leaving out the widest gaps between them.
 
-    Till ids are serial, so the blocks of ids that a batch touches are few enough to broadcast
-    even when its ids are not, and they rule out nearly all of the history.
+    Unlike a join this reaches the scan. Till ids are serial, so it skips nearly all row groups.
     """
-    if "transaction_id" in keys.columns and not fits_broadcast(keys):
-        block = F.shiftright("transaction_id", ID_BLOCK_BITS).alias("block")
-        blocks = measured(keys.select(block).distinct())
-        history = lookup(history.select("*", block), blocks, "block", "left_semi").drop("block")
-    return lookup(history, keys, keys.columns, "left_semi")
+    ids = batch.select(F.col(key).alias("id"))
+    span = ids.agg(F.max("id") - F.min("id")).first()[0] or 0
+    block = F.shiftright("id", (span // ID_BLOCKS).bit_length())
+    blocks = sorted(row[1:] for row in ids.groupBy(block).agg(F.min("id"), F.max("id")).collect())
+    by_gap = sorted(range(1, len(blocks)), key=lambda at: blocks[at - 1][1] - blocks[at][0])
+    cuts = sorted({0, *by_gap[: ID_RANGES - 1], len(blocks)})
+    ranges = (F.col(key).between(blocks[a][0], blocks[b - 1][1]) for a, b in pairwise(cuts))
+    return reduce(or_, ranges, F.lit(False))

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from storelens.functions.dates import date_id, month_partition
 from storelens.functions.money import MONEY, net_sales
 from storelens.operators.cleaning import check_sales_lines
-from storelens.operators.joins import sieve
 from storelens.schema import EXTRACT_SCHEMAS, Star
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.tables import cast_to
@@ -22,12 +21,12 @@ _COUNTERS = {"null_lines": "NULL_VALUE", "orphan_lines": "ORPHAN", "invalid_line
 class DistinctLines:
     """Each sales line once, however late its redeliveries come.
 
-    New lines are appended and nothing is rewritten. A copy has the date of its original, so a
-    batch reads only the stored months that it has lines in, and shuffles only likely matches.
+    New lines are appended with a 128-bit digest, by day, and nothing is rewritten. A copy has the
+    date of its original, so a batch reads only the digests of the days that it has lines in.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = RevisableTable(spark, path, f"{_LINE}, batch string, month int", "batch")
+        self.table = RevisableTable(spark, path, f"{_LINE}, digest binary, day int", "day")
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of bronze sales lines."""
@@ -37,21 +36,18 @@ class DistinctLines:
         """Append those lines of a batch that were never seen, null being equal to null."""
         if not self.table.begin(batch):
             return
-        month = month_partition(date_id("transaction_date"))
-        lines = cast_to(rows, _LINE).withColumn("month", month)
-        months = [row.month for row in lines.select("month").distinct().collect()]
-        earlier = self.table.read().where((F.col("batch") != batch) & F.col("month").isin(months))
-
-        # Structs compare nulls as equal, and the leading hash makes them cheap to sort.
-        key = {"hash": F.xxhash64(*lines.columns), "line": F.struct(*lines.columns)}
-        arrived, history = (side.withColumns(key).select(*key) for side in (lines, earlier))
-        new = arrived.distinct().join(sieve(history, arrived, "hash"), list(key), "left_anti")
-        self.table.write_partition(batch, new.select("line.*"), "month")
-        self.table.record(batch)
+        lines, day = cast_to(rows, _LINE), date_id("transaction_date")
+        digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct("*")), 256), 1, 32))
+        # Null and wild dates share one folder, so that the folders stay few.
+        folder = F.when(month_partition(day) > 0, day).otherwise(0)
+        arrived = lines.distinct().select("*", digest.alias("digest"), folder.alias("day"))
+        days = self.table.partitions_of(lines.select(folder.alias("day")))
+        seen = self.table.read(days).select("digest")
+        self.table.append(batch, arrived.join(seen, "digest", "left_anti"))
 
     def read(self) -> DataFrame:
         """The lines passed on so far."""
-        return self.table.read().drop("batch", "month")
+        return self.table.read().drop("digest", "day")
 
 
 class DailySales:

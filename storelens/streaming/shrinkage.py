@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.dates import period_partition
 from storelens.functions.money import MONEY
-from storelens.operators.anomalies import rolling_zscores
+from storelens.operators.anomalies import LOOKBACK_WEEKS, rolling_zscores
 from storelens.operators.totals import store_week_totals, with_store
 from storelens.schema import STORE_WEEK, Star
 from storelens.sources.revisable import RevisableTable
-from storelens.sources.scratch import cached
+from storelens.sources.scratch import cached, staged
 from storelens.streaming.feeds import follow
 
 _KEY = "store_id bigint, year int, fiscal_week int"
@@ -26,13 +26,15 @@ _ALERTS_SCHEMA = (
 class ShrinkageAlerts:
     """The alerts that the batch report would give for all incidents so far.
 
-    ``folder/weeks`` holds the weekly totals and ``folder/alerts`` the alerts. ``dimensions``
-    holds the star's calendar and stores.
+    ``folder/weeks`` holds the weekly totals and ``folder/alerts`` the alerts. ``folder/index``
+    lists each store's weeks in one row, so that a batch finds the weeks it needs without reading
+    the others. ``dimensions`` holds the star's calendar and stores.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Star):
         self.weeks = RevisableTable(spark, f"{folder}/weeks", _WEEKS_SCHEMA, "period")
         self.alerts = RevisableTable(spark, f"{folder}/alerts", _ALERTS_SCHEMA, "period")
+        self.index = RevisableTable(spark, f"{folder}/index", "store_id bigint, weeks array<int>")
         self._dimensions = dimensions
 
     def start(self, incidents: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,13 +42,15 @@ class ShrinkageAlerts:
         return follow(incidents, self.alerts, self.apply, every)
 
     def apply(self, incidents: DataFrame, batch: str) -> None:
-        """Add a batch to the weekly totals, then score its stores again."""
+        """Add a batch to the weekly totals, then score the weeks that it affects again."""
         totals = store_week_totals(self._dimensions.dim_date, loss=incidents)
         additions = with_store(totals, self._dimensions.dim_store).select(
             *STORE_WEEK, "shrinkage_value", period_partition().alias("period")
         )
         with cached(additions):
             self.weeks.fold(batch, additions, _add_up)
+            if self.index.begin(batch):
+                self.index.revise(batch, _indexed(self.index.read(), additions))
             if self.alerts.begin(batch):
                 self._rescore(additions, batch)
 
@@ -55,18 +59,35 @@ class ShrinkageAlerts:
         return self.alerts.read().drop("period")
 
     def _rescore(self, additions: DataFrame, batch: str) -> None:
-        """A week shapes only later baselines, so alerts before the batch's first week stand."""
-        weeks = self.weeks.read()
-        first = additions.agg(F.min("period")).scalar()
-        periods = self.weeks.partitions_of(weeks.where(F.col("period") >= first))
-        stores = additions.select("store_id").distinct()
-        raised = self.alerts.read(periods)
-        standing = raised.join(stores, "store_id", "left_anti")
-        rescored = rolling_zscores(weeks.join(stores, "store_id", "left_semi")).where(
-            F.col("alert_level").isNotNull() & F.col("period").isin(periods)
+        """Score each store from its first changed week on, reading back as far as a baseline."""
+        changed = additions.groupBy("store_id").agg(F.min(_week_key()).alias("changed"))
+        start = F.greatest(F.array_position("weeks", F.col("changed")) - LOOKBACK_WEEKS, F.lit(1))
+        week = F.explode(F.slice("weeks", start.cast("int"), F.size("weeks")))
+        listed = self.index.read().join(changed, "store_id").withColumn("week", week)
+        needed = listed.selectExpr(
+            "store_id",
+            "int(week div 1000) AS year",
+            "week % 1000 AS fiscal_week",
+            "week >= changed AS affected",
         )
-        current = standing.unionByName(rescored.select(standing.columns))
-        self.alerts.revise(batch, current, clear=self.alerts.partitions_of(raised))
+        with staged(needed.withColumn("period", period_partition())) as needed:
+            weeks = self.weeks.read(self.weeks.partitions_of(needed))
+            scored = rolling_zscores(weeks.join(needed, [*STORE_WEEK, "period"]))
+            affected = needed.where("affected")
+            raised = self.alerts.read(self.alerts.partitions_of(affected))
+            standing = raised.join(affected, list(STORE_WEEK), "left_anti")
+            rescored = scored.where("affected AND alert_level IS NOT NULL").select(standing.columns)
+            self.alerts.revise(batch, standing.union(rescored), self.alerts.partitions_of(raised))
+
+
+def _week_key() -> Column:
+    return F.col("year") * 1000 + F.col("fiscal_week")
+
+
+def _indexed(index: DataFrame, additions: DataFrame) -> DataFrame:
+    entries = index.union(additions.select("store_id", F.array(_week_key())))
+    weeks = F.sort_array(F.array_distinct(F.flatten(F.collect_list("weeks"))))
+    return entries.groupBy("store_id").agg(weeks.alias("weeks"))
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

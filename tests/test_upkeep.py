@@ -39,7 +39,8 @@ def totals(spark, tmp_path):
     ("owner", "step"),
     [
         (SharedPath, "write_text"),
-        (RevisableTable, "_overwrite"),
+        (RevisableTable, "_install"),
+        (SharedPath, "move_to"),
         (RevisableTable, "record"),
         (OwnFolder, "remove"),
     ],
@@ -54,9 +55,9 @@ def test_a_change_stopped_at_any_step_counts_once(totals, tmp_path, owner, step)
 
 
 def test_a_partition_lost_in_mid_overwrite_is_restored_by_the_next_writer(totals):
-    with stopped_at(RevisableTable, "_overwrite"):
+    with stopped_at(SharedPath, "move_to"):
         totals.fold("first", table(TOTALS, rows=[(1, 2)]), add_up)
-    totals.write_partition(2, table(TOTALS))
+    assert totals.read([2]).isEmpty()
     totals.fold("second", table(TOTALS, rows=[(100, 2)]), add_up)
     assert_rows(totals.read(), "", [(10, 1), (121, 2)])
     assert totals.applied() == ["first", "second", "seed"]
@@ -88,7 +89,7 @@ def test_a_correction_moves_a_line_out_of_its_old_month(spark, tmp_path):
         ("T3", None, 9, "2025-01-01"),
         ("3", None, 9, "2025-01-01"),
     )
-    with stopped_at(RevisableTable, "write_partition"):
+    with stopped_at(SharedPath, "move_to"):
         history.merge_transactions(deliveries, "monday")
     for batch in ("monday", "tuesday"):
         history.seed("fact_transactions", lines)
