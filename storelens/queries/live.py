@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans.till_ingest import TillIngest
-from storelens.queries.snapshot import LOAD_TIME, as_doubles, bronze, star, till_lines
+from storelens.queries.snapshot import LOAD_TIME, TODAY, as_doubles, bronze, star, till_lines
 from storelens.sources.catalog import Warehouse
 from storelens.sources.scratch import work_folder
 from storelens.streaming.backfill import Backlog, backfill
@@ -50,12 +52,12 @@ def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report a store as soon as its sales feed has delivered nothing for two days."""
+def stream_feed_silences(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
+    """Each time up to the end of a day that a store's feed delivered nothing for two days."""
     folder = work_folder(spark, "stream")
     job = FeedSilences(spark, f"{folder}/silences")
     backfill(job.start, _sales_backlog(spark, data_dir, folder))
-    return job.read()
+    return job.silences(datetime.combine(as_of, time(23, 59, 59)))
 
 
 def stream_labour_sanity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,9 @@
--- A session is reported once the feed has moved on by its 48 quiet hours and 2 hours of grace.
 WITH loads AS (
-    SELECT store_id, date_trunc('hour', load_timestamp) AS load_hour, count(*) AS lines,
-           min(load_timestamp) AS earliest, max(load_timestamp) AS latest
-    FROM bronze_transactions WHERE store_id IS NOT NULL GROUP BY ALL
-), breaks AS (
-    SELECT *, load_hour - INTERVAL 48 HOUR
-                  > lag(load_hour) OVER (PARTITION BY store_id ORDER BY load_hour) AS resumes
-    FROM loads
-), sessions AS (
-    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY store_id ORDER BY load_hour) AS number
-    FROM breaks
+    SELECT DISTINCT store_id, load_timestamp, TIMESTAMP '2025-05-31 23:59:59' AS clock
+    FROM bronze_transactions WHERE store_id IS NOT NULL AND load_timestamp <= clock
 )
-SELECT store_id, min(earliest) AS active_since, max(latest) AS silent_since,
-       sum(lines)::BIGINT AS line_count
-FROM sessions
-GROUP BY store_id, number
-HAVING max(load_hour) + INTERVAL 50 HOUR <= (SELECT max(load_hour) FROM loads)
+SELECT store_id, load_timestamp AS silent_since,
+       lead(load_timestamp) OVER (PARTITION BY store_id ORDER BY load_timestamp) AS resumed_at,
+       date_sub('hour', silent_since, coalesce(resumed_at, clock)) AS silent_hours
+FROM loads
+QUALIFY silent_hours >= 48

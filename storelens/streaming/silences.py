@@ -2,53 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storelens.sources.tables import cast_to
-from storelens.streaming.feeds import start_stream
+from storelens.functions.dates import date_id, month_partition
+from storelens.sources.revisable import RevisableTable
+from storelens.streaming.feeds import follow
 
 _SCHEMA = (
-    "store_id bigint, active_since timestamp_ntz, silent_since timestamp_ntz, line_count bigint"
+    "store_id bigint, load_date date, first_load timestamp_ntz, last_load timestamp_ntz, month int"
 )
 
 
 class FeedSilences:
-    """An append-only table with a row for each time that a store stopped delivering.
-
-    A store's loads form a session that ends after ``quiet_hours`` without one. The other stores'
-    loads move the watermark on, so the row is written without waiting for the store to return.
-    It gives the first and last load and the number of lines of the session that ended.
+    """Each store's first and last load of every day, and the silences between them.
 
-    Loads must land in order, give or take ``grace_hours``. The state is a row per active store.
+    The stream only keeps that table current. It has no watermark, so no load is ever dropped,
+    however late or oddly stamped. Silence is judged against a clock and not against other loads,
+    so an outage of the whole feed shows too.
     """
 
-    def __init__(self, spark: SparkSession, path: str, quiet_hours: int = 48, grace_hours: int = 2):
-        self._spark = spark
-        self._path = path
-        self._quiet = f"{quiet_hours} hours"
-        self._grace = f"{grace_hours} hours"
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = RevisableTable(spark, path, _SCHEMA, "month")
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of bronze sales lines."""
+        return follow(feed, self.table, self.apply, every)
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        """Note the loads of a batch's lines that name a store."""
         loaded = F.col("load_timestamp")
-        # Whole hours let even the busiest store shrink to a row per load before the shuffle.
-        hours = F.unix_date(loaded.cast("date")).cast("long") * 24 + F.hour(loaded)
-        ended = (
-            feed.where("store_id IS NOT NULL")
-            .withColumn("load_hour", F.timestamp_seconds(hours * 3600))
-            .withWatermark("load_hour", self._grace)
-            .groupBy("store_id", F.session_window("load_hour", self._quiet))
-            .agg(
-                F.min(loaded).alias("active_since"),
-                F.max(loaded).alias("silent_since"),
-                F.count("*").alias("line_count"),
-            )
+        loads = rows.dropna(subset=["store_id", "load_timestamp"]).withColumns(
+            {
+                "load_date": loaded.cast("date"),
+                "month": month_partition(date_id(loaded)),
+                "first_load": loaded,
+                "last_load": loaded,
+            }
         )
-        writer = cast_to(ended, _SCHEMA).writeStream.format("parquet").option("path", self._path)
-        return start_stream(writer, self._path, every)
+        self.table.fold(batch, _by_day(loads), _by_day)
+
+    def silences(self, now: datetime | None = None, quiet_hours: int = 48) -> DataFrame:
+        """Every time up to ``now`` (UTC) that a store delivered nothing for ``quiet_hours``.
+
+        ``resumed_at`` is null while it is still silent. Loads stamped after ``now`` do not count.
+        """
+        if quiet_hours < 24:
+            raise ValueError("loads are kept by day, so a silence must last at least 24 hours")
+        now = now or datetime.now(UTC)
+        in_utc = now.astimezone(UTC).replace(tzinfo=None) if now.tzinfo else now
+        clock = F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+        resumed = F.lead("first_load").over(Window.partitionBy("store_id").orderBy("load_date"))
+        hours = F.timestamp_diff("hour", F.col("silent_since"), F.coalesce("resumed_at", clock))
+        return (
+            self.table.read()
+            .where(F.col("first_load") <= clock)
+            .withColumn("resumed_at", resumed)
+            .select("store_id", F.col("last_load").alias("silent_since"), "resumed_at")
+            .withColumn("silent_hours", hours)
+            .where(F.col("silent_hours") >= quiet_hours)
+        )
+
 
-    def read(self) -> DataFrame:
-        """The silences so far."""
-        return self._spark.read.schema(_SCHEMA).parquet(self._path)
+def _by_day(loads: DataFrame) -> DataFrame:
+    return loads.groupBy("store_id", "load_date", "month").agg(
+        F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,7 +84,7 @@ def test_late_incidents_regrade_and_withdraw_an_alert(spark, tmp_path):
     assert_rows(job.read(), "store_id alert_level", [(1, "CRITICAL"), (2, "CRITICAL")])
 
     incidents.land((1, 20240205, 2))
-    with stopped_at(RevisableTable, "revise", call=2):  # after the totals, before the alerts
+    with stopped_at(RevisableTable, "revise", call=3):  # after the totals, before the alerts
         job.start(incidents.stream).awaitTermination()
     job.start(incidents.stream).awaitTermination()
     assert_rows(job.read(), "store_id alert_level", [(1, "ELEVATED"), (2, "CRITICAL")])
@@ -106,19 +108,24 @@ def test_raw_till_files_are_loaded_once_as_they_land(spark, tmp_path):
     assert_rows(ingest.rejects(), "line_no reason", [(2, "BAD_SHAPE")] * 2)
 
 
-def test_a_silence_is_reported_once_and_before_the_store_returns(spark, tmp_path, sales):
+def test_silences_survive_future_stamps_late_loads_and_a_dead_feed(spark, tmp_path, sales):
+    job = FeedSilences(spark, f"{tmp_path}/silences")
+
     def deliver(*loads):
         sales.land(*((store, None, 1, 1, moment) for store, moment in loads))
         job.start(sales.stream).awaitTermination()
 
-    job = FeedSilences(spark, f"{tmp_path}/silences", quiet_hours=24, grace_hours=0)
-    deliver((1, "2025-01-01T09:00"), (1, "2025-01-01T17:30"), (2, "2025-01-02T09:00"))
-    assert job.read().isEmpty()
-    silence = (1, "2025-01-01 09:00:00", "2025-01-01 17:30:00", 2)
-    deliver((2, "2025-01-03T08:00"))
-    assert_rows(job.read(), "", [silence])
-    deliver((1, "2025-01-03T10:00"))
-    assert_rows(job.read(), "", [silence])
+    def on(day):
+        return job.silences(datetime(2025, 1, day))
+
+    deliver((1, "2025-01-01"), (2, "2025-01-01"), (2, "2026-01-01"))
+    assert on(2).isEmpty()
+    deliver((1, "2025-01-02"), (1, "2025-01-05"))
+    gap = (1, "2025-01-02 00:00:00", "2025-01-05 00:00:00", 72)
+    assert_rows(on(6), "", [gap, (2, "2025-01-01 00:00:00", None, 120)])
+    deliver((1, "2025-01-03T12:00"))
+    assert_rows(on(6), "store_id", [(2,)])
+    assert_rows(on(18), "store_id resumed_at silent_hours", [(1, None, 312), (2, None, 408)])
 
 
 def test_a_table_that_has_lost_its_checkpoint_is_not_fed(spark, tmp_path, sales):
