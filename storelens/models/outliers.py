@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import or_zero
 from storelens.operators.calendar import week_anchors
-from storelens.operators.joins import lookup
+from storelens.operators.joins import lookup, union_all
 from storelens.operators.performance import all_weekly_totals
-from storelens.operators.sizing import measured
 from storelens.operators.totals import with_store
 from storelens.schema import STORE_WEEK, WEEK, Star
 from storelens.sources.scratch import checkpointed
 
 MEASURES = {"sales": "net_sales", "labour": "labour_cost", "shrinkage": "shrinkage_gbp"}
 
-# The squared distance that one ordinary week in a thousand exceeds (chi-squared, 3 degrees).
-OUTLIER_FROM = 16.27
+# A squared distance that under one ordinary week in two hundred exceeds. Normal theory promises far
+# fewer, but losses come in lumps and each store's spread is only estimated.
+OUTLIER_FROM = 25.0
+# A week with less than this share of the chain's usual rows per day is not fully loaded.
+MIN_LOADED_SHARE = 0.25
 # No store is taken to be steadier than this, or a flat write-off would alarm on a penny.
 MIN_SPREAD = 0.02
 MAD_TO_DEVIATION = 1.4826
@@ -36,13 +38,16 @@ def store_week_outlier_model(
     such as labour rising while sales fall. ``main_measure`` is the one furthest from normal.
 
     A week without sales or labour counts as zero, but one without a booked incident says nothing
-    about loss. A store with fewer than ``min_weeks`` weeks is listed but not scored.
+    about loss. Every week is listed. Its scores and verdict are null unless ``status`` is SCORED:
+    INCOMPLETE marks a week that the chain has hardly any rows for, such as one that only stray
+    dates reach, and SHORT_HISTORY a store with fewer than ``min_weeks`` other weeks.
     """
     totals = with_store(all_weekly_totals(star), star.dim_store)
     weeks = lookup(totals, week_anchors(star.dim_date), WEEK).withColumnRenamed(
         "shrinkage_value", "shrinkage_gbp"
     )
-    levels = checkpointed(_relative_levels(weeks))
+    weeks = _with_loaded(checkpointed(weeks))
+    levels = checkpointed(_relative_levels(weeks.where("is_loaded")))
     scores = checkpointed(_robust_scores(_without_season(levels), min_weeks))
 
     z_scores = [F.col(f"{name}_z") for name in MEASURES]
@@ -57,14 +62,27 @@ def store_week_outlier_model(
             for name, z in zip(MEASURES, z_scores, strict=True)
         )
     )
-    return scores.withColumn("distance", distance).select(
+    scored = scores.withColumn("distance", distance).select(
         *STORE_WEEK,
         *MEASURES.values(),
         *(F.round(f"{name}_z", 2).alias(f"{name}_z") for name in MEASURES),
         F.round(F.sqrt("distance"), 2).alias("outlier_score"),
-        F.coalesce(F.col("distance") >= outlier_from, F.lit(False)).alias("is_outlier"),
+        (F.col("distance") >= outlier_from).alias("is_outlier"),
         F.when(F.col("distance") >= outlier_from, furthest["name"]).alias("main_measure"),
+        F.nvl2("distance", F.lit("SCORED"), F.lit("SHORT_HISTORY")).alias("status"),
     )
+    stray = weeks.where("NOT is_loaded").select(*STORE_WEEK, *MEASURES.values())
+    return union_all([scored, stray.withColumn("status", F.lit("INCOMPLETE"))])
+
+
+def _with_loaded(weeks: DataFrame) -> DataFrame:
+    """Add ``is_loaded``. What is usual is weighted by rows, so many stray weeks do not lower it."""
+    rows = F.sum(F.expr("line_count + booking_count + incident_count"))
+    chain = weeks.groupBy(*WEEK).agg((rows / F.max("calendar_days")).alias("daily"))
+    daily, calendar = F.col("daily"), Window.partitionBy()
+    usual = F.sum(daily * daily).over(calendar) / F.sum(daily).over(calendar)
+    loaded = chain.select(*WEEK, (daily >= MIN_LOADED_SHARE * usual).alias("is_loaded"))
+    return lookup(weeks, checkpointed(loaded), WEEK)
 
 
 def _relative_levels(weeks: DataFrame) -> DataFrame:
@@ -93,7 +111,7 @@ def _without_season(levels: DataFrame) -> DataFrame:
         return surprise * F.sqrt(F.col("calendar_days") / 7)
 
     season = levels.groupBy(*WEEK).agg(*(F.avg(name).alias(f"chain_{name}") for name in MEASURES))
-    with_season = lookup(levels, measured(season), WEEK)
+    with_season = lookup(levels, checkpointed(season), WEEK)
     return with_season.withColumns({name: residual(name) for name in MEASURES})
 
 

@@ -1,162 +1,136 @@
 """Group stores by the mix of categories that they sell.
 
-This is k-means. MLlib's is not used, because its starting points depend on how the input is
-partitioned, and a store must not change peers when files are compacted.
+This is k-means on sparse (store, category, share) rows, so neither stores nor categories are
+limited. Many k-means++ starts run side by side, with the start's number as a grouping key. MLlib's
+is not used, because its starts depend on how the input is partitioned, and a store must not change
+peers when files are compacted. Here chance comes from hashes and all sums are of whole numbers.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.money import or_zero
 from storelens.operators.joins import lookup
 from storelens.operators.totals import with_store
 from storelens.schema import Star
 from storelens.sources.scratch import checkpointed
-from storelens.sources.tables import small_table
+from storelens.sources.tables import no_rows
 
-MAX_CATEGORIES = 4096
-SEEDING_SAMPLE = 1024
-SEEDING_ATTEMPTS = 64
-SETTLED_SHARE = 0.001
+STARTS, FINAL_STARTS = 64, 4
+# Shares and squared distances are summed as multiples of one over these.
+_SHARE_SCALE, _SQUARE_SCALE = 2.0**50, 2.0**60
 
 
-def store_peer_groups(star: Star, groups: int = 4) -> DataFrame:
+def store_peer_groups(star: Star, groups: int = 4, starts: int = STARTS) -> DataFrame:
     """Each selling store's peer group, and its distance from that group's mean category mix.
 
-    Starting centres come from a small weighted sample. Lloyd's iteration then runs on all stores
-    until at most one in a thousand would move. Groups are numbered by their smallest store id.
+    Every pass of Lloyd's iteration covers all stores, and then the worse half of the starts drops
+    out. It ends when the best start moves no store. Groups are numbered by their smallest store id.
     """
-    categories = _categories(star.dim_product)
-    stores = checkpointed(_profiles(star, categories))
-    if stores.isEmpty():
+    profiles = checkpointed(_profiles(star))
+    if profiles.isEmpty():
         schema = "store_id bigint, line_count bigint, peer_group int, distance double"
-        return small_table(stores.sparkSession, [], schema)
+        return no_rows(profiles.sparkSession, schema)
 
-    centres = _starting_centres(*_seeding_sample(stores, len(categories)), groups)
+    stores = _seeded(profiles, groups, starts)
     while True:
-        members = _members(stores, centres)
-        means = centres.copy()
-        for group in members:
-            means[group.nearest] = np.round(group.mean, 12)
-        moving = stores.where(_nearest(means) != _nearest(centres)).count()
-        if moving <= SETTLED_SHARE * sum(group.stores for group in members):
-            break
-        centres = means
-
-    numbering = [group.nearest for group in sorted(members, key=lambda group: group.first_store)]
-    return stores.withColumn("nearest", _nearest(centres)).select(
-        "store_id",
-        "line_count",
-        F.array_position(F.lit(numbering), F.col("nearest")).cast("int").alias("peer_group"),
-        F.sqrt(_squared_distances(means)[F.col("nearest")]).alias("distance"),
-    )
-
-
-def _categories(dim_product: DataFrame) -> list[str]:
-    names = dim_product.select("category").dropna().distinct().take(MAX_CATEGORIES + 1)
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"stores cannot be compared on more than {MAX_CATEGORIES} categories")
-    return sorted(row.category for row in names)
-
-
-def _profiles(star: Star, categories: list[str]) -> DataFrame:
-    """Each store's number of lines, and every category's share of them."""
-    categorised = star.dim_product.select("product_id", "category").dropna()
-    stores = (
-        lookup(star.fact_transactions, categorised, "product_id")
-        .groupBy("store_id", "category")
-        .count()
-        .groupBy("store_id")
-        .agg(
-            F.sum("count").alias("line_count"),
-            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("lines"),
+        stores = _with_nearest(stores.withColumn("group", F.col("nearest")), profiles, groups)
+        standings = stores.groupBy("start").agg(
+            -F.size(F.collect_set("group")),
+            F.sum(F.col("gap").cast("decimal(28,0)")),
+            F.bool_and(F.expr("nearest = group")).alias("settled"),
         )
-    )
-    shares = F.transform(
-        F.lit(categories).cast("array<string>"),
-        lambda name: F.coalesce(F.try_element_at("lines", name), F.lit(0)) / F.col("line_count"),
-    )
-    listed = with_store(stores, star.dim_store)
-    return listed.select("store_id", "line_count", shares.alias("profile"))
-
-
-def _mean_profile(width: int) -> Column:
-    return F.array(*(F.avg(F.col("profile")[at]) for at in range(width)))
+        ranked = sorted(standings.collect(), key=lambda row: (*row[1:3], row.start))
+        if ranked[0].settled:
+            return _numbered(stores.where(F.col("start") == ranked[0].start))
+        ahead = ranked[: max(len(ranked) // 2, FINAL_STARTS)]
+        stores = stores.where(F.col("start").isin([row.start for row in ahead]))
 
 
-def _squared_distance(centre: np.ndarray) -> Column:
-    squares = F.zip_with("profile", F.lit(centre), lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-
+def _profiles(star: Star) -> DataFrame:
+    """Each store's number of lines, and the share of every category that it sold."""
+    categorised = star.dim_product.select("product_id", "category").dropna()
+    lines = lookup(star.fact_transactions, categorised, "product_id")
+    sold = lines.groupBy("store_id", "category").count()
+    totals = sold.groupBy("store_id").agg(F.sum("count").alias("line_count"))
+    shares = sold.join(with_store(totals, star.dim_store), "store_id")
+    return shares.selectExpr("store_id", "line_count", "category", "count / line_count AS share")
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    return F.array(*map(_squared_distance, centres))
 
+def _seeded(profiles: DataFrame, groups: int, starts: int) -> DataFrame:
+    """In each start, draw one store per group with odds of its squared distance from those drawn.
 
-def _nearest(centres: np.ndarray) -> Column:
-    numbered = F.arrays_zip(
-        _squared_distances(centres), F.lit(list(range(len(centres)))).alias("centre")
+    Once every profile equals a drawn one, no further group is founded.
+    """
+    stores = profiles.select("store_id", "line_count").distinct()
+    stores = stores.selectExpr(
+        "*", f"explode(sequence(1, {starts})) AS start", "int(NULL) AS group", "1L AS gap"
     )
-    return F.array_min(numbered)["centre"]
-
-
-def _members(stores: DataFrame, centres: np.ndarray) -> list[Row]:
-    """For each centre, the number, smallest id and mean profile of the stores nearest to it."""
-    return (
-        stores.withColumn("nearest", _nearest(centres))
-        .groupBy("nearest")
-        .agg(
-            F.count("*").alias("stores"),
-            F.min("store_id").alias("first_store"),
-            _mean_profile(centres.shape[1]).alias("mean"),
+    for group in range(groups):
+        chance = F.shiftrightunsigned(F.xxhash64("store_id", "start", F.lit(group)), 12)
+        priority = F.col("gap") / -F.log((chance + 0.5) / 2**52)
+        founder = F.max(F.struct(priority, "store_id"))["store_id"].alias("founder")
+        founders = stores.where("gap > 0").groupBy("start").agg(founder)
+        founded = stores.join(F.broadcast(founders), "start", "left").withColumn(
+            "group", F.when(F.expr("store_id = founder"), group).otherwise(F.col("group"))
         )
-        .collect()
+        stores = _with_nearest(founded, profiles, groups)
+    return stores
+
+
+def _with_nearest(stores: DataFrame, profiles: DataFrame, groups: int) -> DataFrame:
+    """Add the group whose mean is ``nearest`` and the squared ``gap`` to it. A tie moves nobody."""
+    numbers, keys = range(groups), ["store_id", "line_count", "start", "group"]
+    entries = stores.select(keys).join(profiles.drop("line_count"), "store_id")
+
+    def by_group(value: Column) -> Column:
+        return F.array(*(F.sum(F.when(F.col("group") == at, value)) for at in numbers))
+
+    sizes = stores.groupBy("start").agg(by_group(F.lit(1)).alias("sizes"))
+    whole_share = F.rint(F.col("share") * _SHARE_SCALE).cast("long").cast("decimal(28,0)")
+    means = (F.expr(f"double(sums[{at}]) / sizes[{at}]") / _SHARE_SCALE for at in numbers)
+    centres = checkpointed(
+        entries.where("group IS NOT NULL")
+        .groupBy("start", "category")
+        .agg(by_group(whole_share).alias("sums"))
+        .join(F.broadcast(sizes), "start")
+        .select("start", "category", *(mean.alias(f"m{at}") for at, mean in enumerate(means)))
     )
 
+    # The categories that a store lacks count as the mean's whole square less the ones it has.
+    norms = centres.groupBy("start").agg(
+        F.array(*(F.sum(_square(F.col(f"m{at}"))) for at in numbers)).alias("norms")
+    )
+    own = (
+        F.sum(_square(F.col("share") - or_zero(f"m{at}")) - _square(or_zero(f"m{at}")))
+        for at in numbers
+    )
+    gaps = F.zip_with("own", "norms", lambda part, norm: part + norm)
+    closest = (F.array_position("gaps", F.col("gap")) - 1).cast("int")
+    nearest = F.when(F.expr("gaps[group] = gap"), F.col("group")).otherwise(closest)
+    return checkpointed(
+        lookup(entries, centres, ["start", "category"], "left")
+        .groupBy(keys)
+        .agg(F.array(*own).alias("own"))
+        .join(F.broadcast(norms), "start")
+        .withColumn("gaps", gaps)
+        .withColumn("gap", F.array_min("gaps"))
+        .select(*keys, "gap", nearest.alias("nearest"))
+    )
 
-def _seeding_sample(stores: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct profiles with weights, as a lightweight coreset (Bachem, Lucic and Krause, 2018).
 
-    Profiles far from the mean are likelier to be drawn, so that small, distinct groups are seen.
-    """
-    mean = np.round(stores.agg(_mean_profile(width)).first()[0], 12)
-    spread = round(stores.agg(F.avg(_squared_distance(mean))).first()[0], 12) or 1.0
-    uniform = (F.shiftrightunsigned(F.xxhash64("profile"), 12) + 0.5) / 2**52
-    drawn = (
-        stores.groupBy("profile")
-        .agg(F.count("*").alias("stores"))
-        .withColumn("pull", F.col("stores") * (_squared_distance(mean) + spread))
-        .withColumn("priority", F.col("pull") / uniform)
-        .orderBy(F.desc("priority"), "profile")
-        .take(SEEDING_SAMPLE + 1)
+def _square(value: Column) -> Column:
+    return F.rint(value * value * _SQUARE_SCALE).cast("long")
+
+
+def _numbered(stores: DataFrame) -> DataFrame:
+    firsts = stores.groupBy("group").agg(F.min("store_id").alias("first")).collect()
+    numbering = F.lit([row.group for row in sorted(firsts, key=lambda row: row.first)])
+    return stores.select(
+        "store_id",
+        "line_count",
+        F.array_position(numbering, F.col("group")).cast("int").alias("peer_group"),
+        F.sqrt(F.col("gap") / _SQUARE_SCALE).alias("distance"),
     )
-    bar = drawn.pop().priority if len(drawn) > SEEDING_SAMPLE else 0.0
-    weights = [row.stores * max(1.0, bar / row.pull) for row in drawn]
-    return np.array([row.profile for row in drawn]), np.array(weights)
-
-
-def _starting_centres(points: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
-    """The best of many k-means++ starts on the sample, among those that fill every group."""
-    random = np.random.default_rng(0)
-    groups = min(groups, len(points))
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> tuple[float, np.ndarray]:
-        odds, chosen = weights, []
-        for _ in range(groups):
-            chosen.append(random.choice(len(points), p=odds / odds.sum()))
-            odds = weights * squared_distances(points[chosen]).min(axis=1)
-        best, centres = (np.inf, points[chosen]), points[chosen]
-        while True:
-            distances = squared_distances(centres)
-            cost = weights @ distances.min(axis=1)
-            shares = np.eye(groups)[distances.argmin(axis=1)].T * weights
-            if cost >= best[0] or not shares.any(axis=1).all():
-                return best
-            best, centres = (cost, centres), shares @ points / shares.sum(axis=1, keepdims=True)
-
-    return min((attempt() for _ in range(SEEDING_ATTEMPTS)), key=lambda found: found[0])[1]

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.money import or_zero
 from storelens.operators.calendar import distinct_days
 from storelens.operators.distinct import count_distinct_by
 from storelens.operators.joins import lookup
@@ -17,6 +18,13 @@ from storelens.sources.scratch import checkpointed
 from storelens.sources.tables import small_table
 
 MONTHS, WEEKDAYS = 12, 7
+CELLS = MONTHS * WEEKDAYS
+MAX_LOG_STEP = 4.0
+
+# For each month-and-weekday cell, the two season factors that apply to it.
+_DESIGN = np.hstack(
+    [np.repeat(np.eye(MONTHS), WEEKDAYS, axis=0), np.tile(np.eye(WEEKDAYS), (MONTHS, 1))]
+)
 
 _FACTOR_SCHEMA = (
     "factor_type string, factor_key bigint, observed_days bigint, observed_lines bigint, "
@@ -28,25 +36,37 @@ def seasonal_factor_fit(star: Star, period_end: date, tolerance: float = 1e-9) -
     """Fit lines per day as store factor x month factor x weekday factor.
 
     Only days on which a store sold are observed, so openings, closures and outages do not bend
-    the seasons. The fit is iterative proportional fitting, run until the fitted totals of every
-    store, month and weekday match. Month and weekday factors each average 1.
+    the seasons. The fit runs until the fitted totals of every store, month and weekday match.
+    Month and weekday factors each average 1.
 
-    The facts are read once. Each pass then reads one row per store and returns 84 sums; the
-    store factors stay on the cluster.
+    For given seasons each store's factor is a plain ratio. That leaves a convex loss in the 19
+    season factors, on which Newton's method needs few passes even if stores barely overlap in
+    time. The facts are read once. Each pass then reads one row per store and returns 446 sums.
     """
     stores = checkpointed(_cells_by_store(star, period_end))
-    days, lines = _cell_sums(stores, F.col("days"), F.col("lines"))
-    month_lines, weekday_lines = lines.sum(axis=1), lines.sum(axis=0)
-
-    month, weekday = np.sign(month_lines), np.sign(weekday_lines)
+    days, lines = (_sums(stores, F.col(name), CELLS) for name in ("days", "lines"))
+    observed = lines @ _DESIGN
+    logs, step, best = np.zeros(len(observed)), np.zeros(len(observed)), np.inf
     while True:
-        fitted = stores.withColumn("factor", _store_factor(np.outer(month, weekday)))
-        (exposure,) = _cell_sums(fitted, F.col("days") * F.col("factor"))
-        totals = np.concatenate([month * (exposure @ weekday), weekday * (month @ exposure)])
-        if np.allclose(totals, [*month_lines, *weekday_lines], rtol=tolerance, atol=0):
+        expected, curvature, loss = _fitted_totals(stores, np.exp(_DESIGN @ (logs + step)))
+        loss -= observed @ (logs + step)
+        if loss > best + tolerance * lines.sum():  # the step overshot
+            step /= 2
+            continue
+        logs, best = logs + step, loss
+        if np.allclose(expected, observed, rtol=tolerance, atol=0):
             break
-        month, weekday = _fit_seasons(exposure, month_lines, weekday_lines, weekday)
+        # The slight ridge settles the directions that no observation fixes.
+        step = np.linalg.solve(curvature + np.diag(1e-12 * (expected + 1)), observed - expected)
+        step /= max(np.abs(step).max() / MAX_LOG_STEP, 1)
 
+    month, weekday = (
+        factors * np.count_nonzero(factors) / (factors.sum() or 1)
+        for factors in np.split(np.exp(logs) * (observed > 0), [MONTHS])
+    )
+    days, lines = days.reshape(MONTHS, WEEKDAYS), lines.reshape(MONTHS, WEEKDAYS)
+    exposure = _total(_weighted_days(np.outer(month, weekday).ravel()))
+    fitted = stores.withColumn("factor", F.col("observed_lines") / exposure)
     seasons = [
         (kind, int(at) + 1, int(days.sum(axis)[at]), int(lines.sum(axis)[at]), float(factors[at]))
         for kind, axis, factors in (("MONTH", 1, month), ("WEEKDAY", 0, weekday))
@@ -64,42 +84,50 @@ def _cells_by_store(star: Star, period_end: date) -> DataFrame:
     calendar = star.dim_date.where(F.col("full_date") <= F.lit(period_end)).withColumn("cell", cell)
     lines = lookup(star.fact_transactions, distinct_days(calendar, "cell"), "date_id")
     cells = count_distinct_by(lines, ["store_id", "cell"], "date_id", "days", lines=F.lit(1))
+
+    def dense(name: str) -> Column:
+        by_cell = F.map_from_entries(F.collect_list(F.struct("cell", name)))
+        in_cell = lambda at: or_zero(F.try_element_at(by_cell, at))
+        return F.transform(F.sequence(F.lit(0), F.lit(CELLS - 1)), in_cell).alias(name)
+
     stores = cells.groupBy("store_id").agg(
-        F.collect_list(F.struct("cell", "days", "lines")).alias("cells"),
+        dense("days"),
+        dense("lines"),
         F.sum("days").alias("observed_days"),
         F.sum("lines").alias("observed_lines"),
     )
     return with_store(stores, star.dim_store)
 
 
-def _store_factor(season: np.ndarray) -> Column:
-    """The factor that makes a store's fitted total equal its observed one."""
-    weight = F.lit(season.ravel())
-    weighted_days = F.aggregate(
-        "cells", F.lit(0.0), lambda total, cell: total + cell["days"] * weight[cell["cell"]]
+def _fitted_totals(stores: DataFrame, season: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The fitted lines per season factor, their derivatives, and the stores' part of the loss."""
+    lines, size = F.col("observed_lines"), _DESIGN.shape[1]
+    members = F.lit([np.flatnonzero(column).tolist() for column in _DESIGN.T])
+    in_season = lambda cells: _total(F.transform(cells, lambda at: F.col("cells")[at]))
+    shares = (
+        stores.withColumn("weights", _weighted_days(season))
+        .withColumn("exposure", _total(F.col("weights")))
+        .withColumn("cells", F.transform("weights", lambda weight: weight / F.col("exposure")))
+        .withColumn("seasons", F.transform(members, in_season))
     )
-    return F.col("observed_lines") / weighted_days
+    pairs = F.flatten(F.transform("seasons", lambda a: F.transform("seasons", lambda b: a * b)))
+    terms = F.transform(F.concat("cells", pairs, F.array(F.log("exposure"))), lambda x: x * lines)
+    cells, products, loss = np.split(_sums(shares, terms, CELLS + size**2 + 1), [CELLS, -1])
+    curvature = _DESIGN.T @ (cells[:, None] * _DESIGN) - products.reshape(size, size)
+    return cells @ _DESIGN, curvature, loss[0]
 
 
-def _cell_sums(stores: DataFrame, *values: Column) -> np.ndarray:
-    """Each value summed over all stores, as a month by weekday table."""
-    sums = np.zeros((len(values), MONTHS * WEEKDAYS))
-    per_cell = stores.select("*", F.inline("cells")).groupBy("cell").agg(*map(F.sum, values))
-    for cell, *totals in per_cell.collect():
-        sums[:, cell] = totals
-    return sums.reshape(-1, MONTHS, WEEKDAYS)
+def _weighted_days(season: np.ndarray) -> Column:
+    return F.zip_with("days", F.lit(season), lambda days, weight: days * weight)
 
 
-def _fit_seasons(
-    exposure: np.ndarray, month_lines: np.ndarray, weekday_lines: np.ndarray, weekday: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Balance month and weekday factors against each other while the store factors are held."""
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
-    def rescale(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-        factors = np.divide(observed, expected, out=np.zeros_like(observed), where=observed > 0)
-        return factors / factors[observed > 0].mean()
 
-    for _ in range(100):
-        month = rescale(month_lines, exposure @ weekday)
-        weekday = rescale(weekday_lines, month @ exposure)
-    return month, weekday
+def _sums(stores: DataFrame, values: Column, size: int) -> np.ndarray:
+    """An array of a fixed size, summed over all stores."""
+    sums = np.zeros(size)
+    for at, total in stores.select(F.posexplode(values)).groupBy("pos").sum("col").collect():
+        sums[at] = total
+    return sums

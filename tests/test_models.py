@@ -5,12 +5,13 @@ from __future__ import annotations
 import itertools
 import random
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.models import causes, forecast, labour_hours, outliers, peers
+from storelens.models import causes, forecast, labour_hours, outliers, peers, seasonality
 from storelens.queries import fitted, snapshot
 from tests.support import assert_rows, bag, duck, star_of
 
@@ -43,6 +44,22 @@ def test_seasonal_factors_reproduce_every_margin(spark, folder):
         assert kind == "STORE" or fit.factor.mean() == pytest.approx(1, rel=1e-12)
 
 
+def test_stores_that_overlap_by_a_single_day_are_fitted_in_few_passes():
+    lines = []
+    for store in range(1, 12):
+        first, last = date(2024, store, 1), date(2024, store + 1, 1)
+        for day in (first + timedelta(days) for days in range((last - first).days + 1)):
+            lines += [(store, int(f"{day:%Y%m%d}"))] * (1 + store % 3) * day.month
+    star = star_of(
+        dim_store=("store_id", zip(range(1, 12))), fact_transactions=("store_id date_id", lines)
+    )
+    with patch.object(seasonality, "_fitted_totals", wraps=seasonality._fitted_totals) as passes:
+        result = seasonality.seasonal_factor_fit(star, date(2024, 12, 31))
+    months = result.where("factor_type = 'MONTH'").select("factor_key", "factor").collect()
+    assert dict(months) == pytest.approx({month: month / 6.5 for month in range(1, 13)})
+    assert passes.call_count <= 15
+
+
 def test_labour_hours_match_least_squares(spark, folder):
     days = duck(folder).sql("""
         WITH sales AS (
@@ -164,8 +181,7 @@ def test_peer_groups_are_close_to_the_best_division():
     assert (result.distance**2).sum() <= 1.05 * min(scatter(profiles, each) for each in divisions)
 
 
-def test_peer_groups_settle_and_repeat_when_only_a_sample_seeds_them(monkeypatch):
-    monkeypatch.setattr(peers, "SEEDING_SAMPLE", 16)
+def test_peer_groups_settle_and_do_not_depend_on_the_partitioning():
     counts = np.random.default_rng(6).integers(1, 12, (90, 4))
     profiles, star = counts / counts.sum(axis=1, keepdims=True), star_selling(counts)
     result = peers.store_peer_groups(star)
@@ -176,6 +192,18 @@ def test_peer_groups_settle_and_repeat_when_only_a_sample_seeds_them(monkeypatch
     assert bag(again) == bag(result)
 
 
+def test_five_thousand_stores_and_categories_fall_into_their_four_kinds(spark):
+    ids = spark.range(5000)
+    mostly_one_of_four = "explode(array(id % 4, id % 4, id % 4, id)) AS product_id"
+    star = star_of(
+        dim_store=ids.toDF("store_id"),
+        dim_product=ids.selectExpr("id AS product_id", "string(id) AS category"),
+        fact_transactions=ids.selectExpr("id AS store_id", mostly_one_of_four),
+    )
+    expected = [(store, store % 4 + 1) for store in range(5000)]
+    assert_rows(peers.store_peer_groups(star, starts=8), "store_id peer_group", expected)
+
+
 def test_there_are_no_more_peer_groups_than_distinct_profiles():
     result = peers.store_peer_groups(star_selling([[1, 2], [3, 0], [2, 4], [0, 0]]))
     assert_rows(result, "store_id line_count peer_group", [(0, 3, 1), (1, 3, 2), (2, 6, 1)])
@@ -208,4 +236,25 @@ def test_outliers_include_a_week_that_no_single_measure_gives_away():
     joint, spike = result.where("is_outlier").orderBy("store_id").collect()
     assert max(abs(joint.sales_z), abs(joint.labour_z), abs(joint.shrinkage_z)) < 2
     assert spike.main_measure == "SHRINKAGE"
-    assert_rows(result.where("store_id = 12"), "outlier_score is_outlier", [(None, False)])
+    assert_rows(result.where("store_id = 12"), "is_outlier status", [(None, "SHORT_HISTORY")])
+
+
+def test_ordinary_noisy_weeks_seldom_alarm_and_stray_weeks_are_not_judged():
+    rng, sales, labour, losses = np.random.default_rng(7), [], [], []
+    for store, week in itertools.product(range(40), range(80)):
+        day = int(f"{date(2024, 1, 15) + timedelta(weeks=week):%Y%m%d}")
+        trade = (0.5 + store / 30) * (1 + 0.3 * np.sin(week / 8))
+        takings = rng.lognormal(2.5, 1, rng.poisson(70 * trade)).sum()
+        sales.append((store, day, 1, round(takings, 2)))
+        labour.append((store, day, round(150 * trade * rng.normal(1, 0.05), 2)))
+        incidents = rng.lognormal(1, 0.8, rng.poisson(4 * trade))
+        losses += [(store, day, round(value, 2)) for value in incidents]
+    star = star_of(
+        dim_store=("store_id", zip(range(40))),
+        fact_transactions=("store_id date_id quantity unit_price", [*sales, (3, 20251110, 1, 9)]),
+        fact_labour=("store_id date_id total_labour_cost", labour),
+        fact_shrinkage=("store_id date_id shrinkage_value", losses),
+    )
+    verdicts = bag(outliers.store_week_outlier_model(star), "status is_outlier")
+    assert verdicts.pop(("INCOMPLETE", None)) == 1 and verdicts.total() == 3200
+    assert verdicts["SCORED", True] < 3200 / 200
