@@ -1,84 +1,134 @@
-"""On-shelf availability, inferred from sales because the star holds no stock levels."""
+"""On-shelf availability, inferred from sales because the star holds no stock levels.
 
-from __future__ import annotations
+One store sells most products too seldom to judge any one of them. So each product's demand comes
+from the whole chain, and a store is judged on its range as a whole: the demand for the products
+that it did sell, against what its own traffic would have sold with every shelf full.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.money import percent
+from storelens.functions.money import whole_quotient
 from storelens.operators.calendar import numbered_weeks, week_of_day
 from storelens.operators.joins import lookup
 from storelens.operators.totals import with_store
 from storelens.schema import STORE_WEEK, WEEK, Star
+from storelens.sources.scratch import checkpointed
+
+# Demand is in lines per this many store-weeks, which makes it a whole number.
+DEMAND_SCALE = 10**6
+# Products are pooled in bands of demand about 10% wide, of which there are a few hundred at most.
+BANDS_PER_E_FOLD = 10
+TRAFFIC_ROUNDS = 4
 
 
-def availability_kpi(star: Star, range_weeks: int = 13, significance: float = 0.01) -> DataFrame:
+def availability_kpi(star: Star, window_weeks: int = 4) -> DataFrame:
     """How much of its range each store had on sale, for every week in which it sold.
 
-    The range is the listed, not discontinued products that the store sold in the last
-    ``range_weeks`` weeks, this one included. Most of them are too slow to sell every week, so
-    ``sold_pct`` is only a floor. A product is a suspected stock-out once it has been silent for
-    so long that, at its own recent rate, the chance of that is below ``significance``.
-    ``availability_pct`` is the share of the range that is not suspected.
+    The range is every listed product from the chain's first sale of it until it is marked as
+    discontinued, so one that stays away keeps lowering the score. It is weighted by demand. All
+    figures cover the last ``window_weeks`` weeks, this one included:
+
+    line_count, products_sold   the store's traffic, and the different products in it
+    sold_pct                    the share of the range that it sold at least once
+    availability_pct            that over the share expected with everything in stock, at most 100
     """
-    weeks = numbered_weeks(star.dim_date)
     days = week_of_day(star.dim_date).withColumn(
         "week_index", F.dense_rank().over(Window.orderBy(*WEEK))
     )
     current = star.dim_product.where("is_active IS NOT FALSE").select("product_id")
-    sold = lookup(star.fact_transactions.where("quantity > 0"), current, "product_id", "left_semi")
-    product_weeks = lookup(sold, days, "date_id").groupBy("store_id", "product_id", "week_index")
-
-    so_far = Window.partitionBy("store_id").orderBy("week_index")
-    store_weeks = (
-        _range_changes(product_weeks.count(), range_weeks, significance)
-        .groupBy("store_id", "week_index")
-        .agg(*(F.sum(change).alias(change) for change in ("sold", "ranged", "suspected")))
-        .withColumn("range_products", F.sum("ranged").over(so_far))
-        .withColumn("suspected_stockouts", F.sum("suspected").over(so_far))
-        .where("sold > 0")
+    lines = lookup(star.fact_transactions.where("quantity > 0"), current, "product_id", "left_semi")
+    by_week = lookup(lines, days, "date_id").groupBy("store_id", "product_id", "week_index")
+    sold = checkpointed(with_store(by_week.agg(F.count("*").alias("lines")), star.dim_store))
+
+    products, weeks = checkpointed(_demand(sold)), numbered_weeks(star.dim_date)
+    recent = _recent_sales(lookup(sold, products, "product_id"), window_weeks)
+    seen = F.col("sold_demand")
+    # Empty shelves cost traffic too, so each round first adds back the lines that they lost.
+    available = F.aggregate(
+        F.sequence(F.lit(1), F.lit(TRAFFIC_ROUNDS)),
+        F.lit(1.0),
+        lambda share, _: F.least(seen / _touched(F.col("line_count") / share), F.lit(1.0)),
     )
-    available = F.col("range_products") - F.col("suspected_stockouts")
-    return with_store(lookup(store_weeks, weeks, "week_index"), star.dim_store).select(
+    return lookup(recent, checkpointed(_range_by_week(products, weeks)), "week_index").select(
         *STORE_WEEK,
-        "range_products",
-        F.col("sold").alias("products_sold"),
-        "suspected_stockouts",
-        F.round(percent("sold", "range_products"), 2).alias("sold_pct"),
-        F.round(percent(available, "range_products"), 2).alias("availability_pct"),
+        "line_count",
+        "products_sold",
+        F.expr("round(100 * sold_demand / range_demand, 1)").alias("sold_pct"),
+        F.round(100 * available, 1).alias("availability_pct"),
     )
 
 
-def _range_changes(product_weeks: DataFrame, range_weeks: int, significance: float) -> DataFrame:
-    """When each selling week's product enters the range, turns suspect and leaves again.
+def _touched(lines: Column) -> Column:
+    """The demand for the products that so many lines are expected to include at least once."""
+
+    def add(total: Column, band: Column) -> Column:
+        lines_each = lines * (band["demand"] / band["products"]) / F.col("range_demand")
+        return total + band["demand"] * (1 - F.exp(-lines_each))
+
+    return F.aggregate("bands", F.lit(0.0), add)
+
+
+def _demand(sold: DataFrame) -> DataFrame:
+    """Each product's first week, and its lines per store-week of the chain up to its last sale.
 
-    A running sum of these changes gives the weekly counts without a row per silent product.
+    The weeks after that are left out, or a long stock-out would wear its demand away.
     """
-    week = F.col("week_index")
-    history = Window.partitionBy("store_id", "product_id").orderBy(week)
-    # The line that starts a silence is no evidence of the rate, so it is left out.
-    rate = (F.sum("count").over(history.rangeBetween(1 - range_weeks, 0)) - 1) / range_weeks
-    spells = product_weeks.withColumns(
-        {
-            "until": F.least(F.lead(week).over(history), week + range_weeks),
-            "suspect_from": week + F.ceil(F.try_divide(F.lit(-math.log(significance)), rate)),
-        }
+    exposure = (
+        sold.groupBy(F.col("week_index").alias("last_week"))
+        .agg(F.count_distinct("store_id").alias("stores"))
+        .withColumn("store_weeks", F.sum("stores").over(Window.orderBy("last_week")))
+    )
+    products = sold.groupBy("product_id").agg(
+        F.min("week_index").alias("first_week"),
+        F.max("week_index").alias("last_week"),
+        F.sum("lines").alias("lines"),
     )
+    demand = whole_quotient(F.col("lines") * DEMAND_SCALE, F.col("store_weeks")) + 1
+    exposed = lookup(products, checkpointed(exposure), "last_week")
+    return exposed.select("product_id", "first_week", demand.alias("demand"))
 
-    def change(at: Column, sold: int, ranged: int, suspected: Column) -> Column:
-        return F.struct(
-            at.cast("int").alias("week_index"),
-            F.lit(sold).alias("sold"),
-            F.lit(ranged).alias("ranged"),
-            suspected.alias("suspected"),
+
+def _range_by_week(products: DataFrame, weeks: DataFrame) -> DataFrame:
+    """For each week, the products launched so far: their total demand, and its bands."""
+    band = F.floor(F.log("demand") * BANDS_PER_E_FOLD).alias("band")
+    onwards = F.sequence("first_week", weeks.agg(F.max("week_index")).scalar())
+    return (
+        products.groupBy("first_week", band)
+        .agg(F.sum("demand").alias("demand"), F.count("*").alias("products"))
+        .withColumn("weeks", onwards)
+        .withColumn("week_index", F.explode("weeks"))
+        .groupBy("week_index", "band")
+        .agg(F.sum("demand").alias("demand"), F.sum("products").alias("products"))
+        .groupBy("week_index")
+        .agg(
+            F.sum("demand").alias("range_demand"),
+            F.sort_array(F.collect_list(F.struct("demand", "products"))).alias("bands"),
         )
+        .join(weeks, "week_index")
+    )
 
-    suspect = F.when(F.col("suspect_from") < F.col("until"), 1).otherwise(0)
-    changes = F.array(
-        change(week, 1, 1, F.lit(0)),
-        change(F.least("suspect_from", "until"), 0, 0, suspect),
-        change(F.col("until"), 0, -1, -suspect),
+
+def _recent_sales(sold: DataFrame, window_weeks: int) -> DataFrame:
+    """For each selling week, the store's lines, products and their demand within the window.
+
+    A sale adds its product, and takes it out again when the window or the next sale comes. A
+    running sum of those changes needs no row per silent product.
+    """
+    week = F.col("week_index")
+    next_sale = F.lead(week).over(Window.partitionBy("store_id", "product_id").orderBy(week))
+    changes = sold.withColumn("until", F.least(next_sale, week + window_weeks)).selectExpr(
+        "store_id",
+        "stack(2, week_index, lines, 1, demand, until, 0L, -1, -demand) "
+        "AS (week_index, lines, products, demand)",
     )
-    return spells.select("store_id", F.inline(changes))
+    so_far = Window.partitionBy("store_id").orderBy(week)
+    running = {
+        "line_count": F.sum("lines").over(so_far.rangeBetween(1 - window_weeks, 0)),
+        "products_sold": F.sum("products").over(so_far),
+        "sold_demand": F.sum("demand").over(so_far),
+    }
+    totals = (F.sum(name).alias(name) for name in ("lines", "products", "demand"))
+    return changes.groupBy("store_id", week).agg(*totals).withColumns(running).where("lines > 0")

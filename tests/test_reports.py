@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.operators import availability, kpi, quality, shrinkage
 from storelens.plans import reports
 from storelens.plans.extracts import manager_extract_path, write_manager_extracts
+from storelens.queries import snapshot
 from tests.support import assert_rows, bag, mini_star, star_of
 
 
@@ -131,19 +133,20 @@ def test_weekly_loss_rate_includes_days_without_sales(star):
     assert_rows(weekly, columns, [("Alpha", 5.25, "ABOVE_THRESHOLD"), beta])
 
 
-def test_only_a_fast_seller_that_goes_silent_is_a_suspected_stockout():
-    fast, slow, steady = 1, 2, 3
-    lines = [(20240115, fast)] * 70 + [(20240115, slow), (20240122, steady), (20240129, fast)]
-    star = star_of(
-        dim_store=("store_id", [(1,)]),
-        dim_product=("product_id", [(fast,), (slow,), (steady,)]),
-        fact_transactions=("date_id product_id store_id quantity", [(*at, 1, 1) for at in lines]),
-    )
-    assert_rows(
-        availability.availability_kpi(star),
-        "fiscal_week range_products products_sold suspected_stockouts availability_pct",
-        [(2, 2, 2, 0, 100), (3, 3, 1, 1, 66.67), (4, 3, 1, 0, 100)],
-    )
+def test_availability_falls_with_the_range_and_stays_down(spark, chain):
+    def by_period(tables):
+        weeks = availability.availability_kpi(tables).where("year = 2024 AND fiscal_week >= 27")
+        scores = weeks.groupBy(F.expr("store_id % 3 = 0"), F.expr("(fiscal_week - 27) div 7"))
+        return {row[:2]: row[2] for row in scores.avg("availability_pct").collect()}
+
+    whole = snapshot.star(spark, chain)
+    lost = "store_id % 3 = 0 AND product_id % 2 = 0 AND date_id >= 20240601"
+    halved = whole.fact_transactions.where(f"({lost}) IS NOT TRUE")
+    before, after = by_period(whole), by_period(whole.with_tables(fact_transactions=halved))
+    assert len(before) == 8
+    for (affected, period), score in after.items():
+        drop = before[affected, period] - score
+        assert drop > 15 if affected else abs(drop) < 2
 
 
 def test_a_report_run_replaces_its_reports(spark, star, tmp_path):
