@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.money import (
+    WIDE_MONEY,
     exact,
     line_pence,
     net_sales,
@@ -50,7 +51,7 @@ def product_abc_classes(star: Star, cuts: tuple[float, float] = ABC_CUTS) -> Dat
 def promotion_effect(star: Star) -> DataFrame:
     """For each listed product sold both on and off promotion, what the promotion changed.
 
-    ``discount_gbp`` is what the promoted units would have fetched more at the regular price.
+    ``discount_gbp`` is what the promoted units would have fetched more at the mean regular price.
     """
 
     def measures(prefix: str, applies: Column) -> list[Column]:
@@ -65,15 +66,17 @@ def promotion_effect(star: Star) -> DataFrame:
         return [value.alias(f"{prefix}_{name}") for name, value in figures.items()]
 
     promoted = F.col("is_promotion").eqNullSafe(True)
-    full_value = pounds(F.col("promoted_units") * pence("regular_price"))
+    # Both are scaled by the regular units, so that each figure needs one division and one rounding.
+    worth = _times("regular_sales", "promoted_units")
+    forgone = worth - _times("promoted_sales", "regular_units")
     return (
         valid_sales(star.fact_transactions)
         .groupBy("product_id")
         .agg(*measures("regular", ~promoted), *measures("promoted", promoted))
         .dropna(subset=["regular_units", "promoted_units"])
         .join(star.dim_product.select("product_id", "category"), "product_id")
-        .withColumn("discount_gbp", full_value - F.col("promoted_sales"))
-        .withColumn("discount_pct", F.round(percent("discount_gbp", full_value), 1))
+        .withColumn("discount_gbp", F.round(ratio(forgone, "regular_units", WIDE_MONEY), 2))
+        .withColumn("discount_pct", F.round(ratio(forgone, worth, WIDE_MONEY), 3) * 100)
     )
 
 
@@ -105,3 +108,7 @@ def supplier_margin(feed: DataFrame, product_list: DataFrame) -> DataFrame:
         .withColumn("realised_pct", F.round(percent("net_sales", "list_value"), 1))
         .withColumn("margin_pct", F.round(percent(margin, "net_sales"), 1))
     )
+
+
+def _times(sales: str, units: str) -> Column:
+    return (F.col(sales) * F.col(units)).cast(WIDE_MONEY)

@@ -20,7 +20,6 @@ from storelens.operators.calendar import (
 from storelens.operators.joins import lookup
 from storelens.operators.quality import today, valid_sales
 from storelens.operators.ranking import rank_within, with_run
-from storelens.operators.sizing import measured
 from storelens.operators.totals import store_totals, store_week_totals, with_store
 from storelens.schema import STORE_WEEK, WEEK, Star
 from storelens.sources.scratch import checkpointed
@@ -152,19 +151,14 @@ def peer_benchmark(star: Star, peer_groups: DataFrame) -> DataFrame:
     groups = stores.groupBy("peer_group").agg(*(F.sum(n).alias(f"group_{n}") for n in measures))
     sales, labour, loss = map(F.col, measures)
     peer_sales, peer_labour, peer_loss = (F.col(f"group_{n}") - F.col(n) for n in measures)
-    peer_rate = F.col("peer_labour_pct") + F.col("peer_shrinkage_pct")
-    return (
-        lookup(stores, measured(groups), "peer_group")
-        .select(
-            "store_id",
-            "peer_group",
-            "net_sales",
-            F.round(percent(labour, sales), 2).alias("labour_pct"),
-            F.round(percent(peer_labour, peer_sales), 2).alias("peer_labour_pct"),
-            F.round(percent(loss, sales), 2).alias("shrinkage_pct"),
-            F.round(percent(peer_loss, peer_sales), 2).alias("peer_shrinkage_pct"),
-            (labour + loss).alias("costs"),
-        )
-        .withColumn("excess_gbp", F.round(F.col("costs") - sales * peer_rate / 100, 2))
-        .drop("costs")
+    at_peer_rates = F.try_divide(sales * (peer_labour + peer_loss), peer_sales)
+    return lookup(stores, checkpointed(groups), "peer_group").select(
+        "store_id",
+        "peer_group",
+        "net_sales",
+        F.round(percent(labour, sales), 2).alias("labour_pct"),
+        F.round(percent(peer_labour, peer_sales), 2).alias("peer_labour_pct"),
+        F.round(percent(loss, sales), 2).alias("shrinkage_pct"),
+        F.round(percent(peer_loss, peer_sales), 2).alias("peer_shrinkage_pct"),
+        F.round(labour + loss - at_peer_rates.cast("decimal(28,6)"), 2).alias("excess_gbp"),
     )

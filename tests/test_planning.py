@@ -95,3 +95,18 @@ def test_a_store_is_benchmarked_against_its_peers_but_not_itself():
     together = [(1, 15.2, 4.8, 2.1, 2.4, 50.5), (2, 4.8, 15.2, 2.4, 2.1, -50.5)]
     assert_rows(benchmark((1, 1), (2, 1)), columns, together)
     assert_rows(benchmark((1, 1), (2, 2)), "peer_labour_pct excess_gbp", [(None, None)] * 2)
+
+
+def test_money_is_rounded_once_and_last():
+    lines = [(1, 1, 1, 1, False), (1, 1, 2, 0.5, False), (2, 1, 3000, 0.5, True)]
+    lines += [(1, 2, 1, 1, False)]
+    star = star_of(
+        dim_product=mini_star().dim_product,
+        fact_transactions=("store_id product_id quantity unit_price is_promotion", lines),
+        fact_labour=("store_id total_labour_cost", [(1, 1), (2, 600)]),
+    )
+    columns = "regular_price discount_gbp discount_pct"
+    assert_rows(merchandising.promotion_effect(star), columns, [(0.67, 500, 25)])
+    peers = table("store_id long, peer_group int", rows=[(1, 1), (2, 1)])
+    benchmark = performance.peer_benchmark(star, peers)
+    assert_rows(benchmark, "peer_labour_pct excess_gbp", [(40, -0.2), (33.33, 100)])
