@@ -10,8 +10,9 @@ from pyspark.sql.types import StringType
 
 from storelens.functions.money import exact, net_sales, pence, pounds
 from storelens.functions.text import fold_lower, till_id_number
-from storelens.operators.distinct import value_runs
+from storelens.operators.distinct import possible_repeats, value_runs
 from storelens.operators.joins import union_all
+from storelens.operators.running import with_peak_before, with_sum_before
 from storelens.schema import Star
 from storelens.sources.scratch import checkpointed
 
@@ -23,6 +24,8 @@ LABEL_COLUMNS = {
 
 # Ids are ordered within blocks of these sizes in turn, so no window holds over 65,536 rows.
 _BLOCK_BITS = (16, 32, 48, 63)
+# Gaps and reuses are few, so they are set against each other in far longer stretches of ids.
+_LEDGER_BITS = 24
 
 
 def dq_label_variants(
@@ -91,28 +94,60 @@ def dq_double_booked_incidents(incidents: DataFrame) -> DataFrame:
 
 
 def dq_transaction_id_gaps(lines: DataFrame) -> DataFrame:
-    """Each run of numbers that the serial transaction ids skip: lines that may never have arrived.
+    """Each run of numbers that the serial transaction ids skip, and how much of it is explained.
 
-    An id may be a number or a till id such as T00000042. Negative and unreadable ones are ignored.
+    A line that arrives under a wrong id leaves a gap too, so ``missing_ids`` is split three ways:
+
+    reused_ids        matched by different lines that share an earlier id; exact copies don't count
+    blank_ids         matched by lines without a usable id, which go to the shortest gaps first
+    unexplained_ids   the rest: lines that never arrived
+
+    An id may be a number or a till id such as T00000042. A negative one is not usable.
     """
     number = F.col("transaction_id")
     if isinstance(lines.schema["transaction_id"].dataType, StringType):
         number = till_id_number(number)
-    runs = checkpointed(value_runs(lines.select(number.alias("id")).where("id >= 0"), "id"))
+    lines = lines.withColumn("transaction_id", F.when(number >= 0, number))
+    blanks = lines.where("transaction_id IS NULL").distinct().agg(F.count("*")).scalar()
+
+    # In id order a gap adds to the lines owed and a reuse pays one back. New highs stay unpaid.
+    entries = _gaps(lines).unionByName(_reuses(lines))
+    ledger = checkpointed(entries.withColumn("range", F.shiftright("id", _LEDGER_BITS)))
+    ledger = with_sum_before(ledger, [], ["id"], F.col("lines"), "owed")
+    owed = F.col("owed") + F.col("lines")
+    gaps = (
+        with_peak_before(ledger, [], ["id"], owed, "peak")
+        .where("lines > 0")
+        .withColumn("short", F.greatest(owed - F.col("peak"), F.lit(0)))
+        .withColumn("range", F.struct("short", "range"))
+    )
+    blank = F.least("short", F.greatest(blanks - F.col("served"), F.lit(0)))
+    return with_sum_before(checkpointed(gaps), [], ["id"], F.col("short"), "served").select(
+        F.col("id").alias("first_missing_id"),
+        F.expr("id + lines - 1").alias("last_missing_id"),
+        F.col("lines").alias("missing_ids"),
+        F.expr("lines - short").alias("reused_ids"),
+        blank.alias("blank_ids"),
+        (F.col("short") - blank).alias("unexplained_ids"),
+    )
+
 
+def _reuses(lines: DataFrame) -> DataFrame:
+    """Each id that different lines share, with minus the number of those beyond the first."""
+    versions = possible_repeats(lines, "transaction_id").distinct()
+    shared = versions.groupBy(F.col("transaction_id").alias("id"))
+    return shared.agg((1 - F.count("*")).alias("lines")).where("lines < 0")
+
+
+def _gaps(lines: DataFrame) -> DataFrame:
+    """The first id and the length of each run of missing ids."""
+    numbered = lines.where("transaction_id IS NOT NULL")
+    runs = checkpointed(value_runs(numbered, "transaction_id"))
     neighbours = []
     for bits in _BLOCK_BITS:
         block = F.shiftright("first", bits)
         following = F.lead("first").over(Window.partitionBy(block).orderBy("first"))
         neighbours.append(runs.select("last", following.alias("next")))
         runs = runs.groupBy(block).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    missing = F.col("next") - F.col("last") - 1
-    return (
-        union_all(neighbours)
-        .where(missing > 0)
-        .select(
-            (F.col("last") + 1).alias("first_missing_id"),
-            (F.col("next") - 1).alias("last_missing_id"),
-            missing.alias("missing_ids"),
-        )
-    )
+    steps = union_all(neighbours).where("next - last > 1")
+    return steps.selectExpr("last + 1 AS id", "next - last - 1 AS lines")

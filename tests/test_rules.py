@@ -87,4 +87,22 @@ def test_id_gaps_are_found_across_words_and_blocks(kind):
     written = [*ids, -5] if kind == "long" else [*(f"T{id_:08d}" for id_ in ids), "T-0000005", "1"]
     lines = table(f"transaction_id {kind}", rows=zip([*written, None]))
     gaps = [(low + 1, high - 1, high - low - 1) for low, high in pairwise(ids) if high - low > 1]
-    assert_rows(consistency.dq_transaction_id_gaps(lines), "", gaps)
+    found = consistency.dq_transaction_id_gaps(lines)
+    assert_rows(found, "first_missing_id last_missing_id missing_ids", gaps)
+
+
+def test_gaps_left_by_reused_and_blank_ids_are_told_from_lost_lines():
+    arrived = [1, 2, 1, 4, None, 6, 10, 11, 11, 13, 2**30, 2**30, 2**30 + 2]
+    lines = [*((id_, at) for at, id_ in enumerate(arrived)), (6, 5)]  # the last is an exact copy
+    assert_rows(
+        consistency.dq_transaction_id_gaps(table("transaction_id long, quantity int", rows=lines)),
+        "first_missing_id reused_ids blank_ids unexplained_ids",
+        [
+            (3, 1, 0, 0),
+            (5, 0, 1, 0),
+            (7, 0, 0, 3),
+            (12, 1, 0, 0),
+            (14, 0, 0, 2**30 - 14),
+            (2**30 + 1, 1, 0, 0),
+        ],
+    )
