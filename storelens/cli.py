@@ -49,8 +49,10 @@ _OPTIONS = {
     "infer": {"action": "store_true", "help": "infer types from the text"},
     "layout": {"choices": ("star", "bronze"), "help": "the calendar's columns and week rule"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "now": {"type": datetime.fromisoformat, "help": "the time in UTC (default: the current time)"},
     "output": {"help": "where the results are stored"},
     "payroll": {"help": "folder in which the payroll feed's Parquet files land"},
+    "period_end": {"type": date.fromisoformat, "help": "last loaded day (default: today's date)"},
     "star": {"help": "folder of the six star tables, such as WAREHOUSE/gold"},
     "start": {"type": date.fromisoformat, "help": "first day, a 1 January"},
     "text": {"help": "the Spark SQL to run"},
@@ -66,9 +68,18 @@ def _command(run: Callable[..., DataFrame | None]) -> Callable[..., DataFrame |
 
 
 @_command
-def query(spark: SparkSession, name: str, data: str) -> DataFrame:
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    as_of: date | None = None,
+    period_end: date | None = None,
+) -> DataFrame:
     """Run a ready-made query on a snapshot."""
-    return reports.in_reading_order(name, all_queries()[name](spark, data))
+    run, today = all_queries()[name], as_of or datetime.now(UTC).date()
+    dates = {"as_of": today, "period_end": period_end or today}
+    wanted = {key: day for key, day in dates.items() if key in inspect.signature(run).parameters}
+    return reports.in_reading_order(name, run(spark, data, **wanted))
 
 
 @_command
@@ -230,10 +241,16 @@ def follow_quality(
 
 @_command
 def follow_silences(spark: SparkSession, feed: str, output: str, every: str | None = None) -> None:
-    """Stream: report the stores whose sales feed has gone quiet."""
+    """Stream: keep each store's load times current, for silent-stores."""
     FeedSilences(spark, output).start(read_feed(spark, feed, _SALES), every).awaitTermination()
 
 
+@_command
+def silent_stores(spark: SparkSession, output: str, now: datetime | None = None) -> DataFrame:
+    """Show the stores whose feed, as follow-silences stored it, has been quiet for two days."""
+    return FeedSilences(spark, output).silences(now).where("resumed_at IS NULL")
+
+
 @_command
 def follow_labour(
     spark: SparkSession, feed: str, payroll: str, output: str, every: str | None = None

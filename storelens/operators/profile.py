@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,5 +78,32 @@ def profile_columns(
     ).select(F.inline("columns"))
 
 
+def distinct_counts(tables: Mapping[str, DataFrame], unique: Collection[str] = ()) -> DataFrame:
+    """The exact number of non-null values in each column of each table.
+
+    Values travel as narrow (column, value) pairs, which shrink before the shuffle. The nearly
+    ``unique`` columns would crowd the others out of that step, so each is counted on its own.
+    """
+
+    def count(table: str, names: list[str]) -> DataFrame:
+        values = F.posexplode(F.array(*(F.col(name).cast("string") for name in names)))
+        counts = tables[table].select(values).distinct().groupBy("pos")
+        return counts.agg(F.count("col").alias("distinct_count")).select(
+            F.lit(table).alias("table_name"),
+            F.lit(names)[F.col("pos")].alias("column_name"),
+            "distinct_count",
+        )
+
+    def batches(names: list[str]) -> list[list[str]]:
+        together = [name for name in names if name not in unique]
+        return [together, *([name] for name in names if name in unique)]
+
+    return union_all(
+        count(table, names)
+        for table, rows in tables.items()
+        for names in filter(None, batches(rows.columns))
+    )
+
+
 def _mean_line_value() -> Column:
     return F.round(ratio(net_sales(), F.count(line_pence())), 2)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import consistency, diagnostics, profile, quality
@@ -25,9 +27,9 @@ def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_duplicates(star(spark, data_dir))
 
 
-def dq_impossible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_impossible_values(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Impossible prices, quantities and labour costs, future sales and outsized lines."""
-    return quality.dq_impossible_values(star(spark, data_dir), TODAY)
+    return quality.dq_impossible_values(star(spark, data_dir), as_of)
 
 
 def dq_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +47,11 @@ def dq_store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(quality.dq_store_coverage(star(spark, data_dir)))
 
 
-def dq_store_coverage_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_store_coverage_corrected(
+    spark: SparkSession, data_dir: str, period_end: date = STAR_END
+) -> DataFrame:
     """Each store's share of the loaded period's weekdays with sales, flagged below 90%."""
-    return as_doubles(quality.dq_store_coverage_corrected(star(spark, data_dir), STAR_END))
+    return as_doubles(quality.dq_store_coverage_corrected(star(spark, data_dir), period_end))
 
 
 def dq_labour_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +69,9 @@ def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(quality.dq_summary(star(spark, data_dir)))
 
 
-def quality_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_audit_run(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Store the eight audit reports; return one pass or fail row for each."""
-    return reports.quality_audit_run(star(spark, data_dir), work_folder(spark, "audit"), TODAY)
+    return reports.quality_audit_run(star(spark, data_dir), work_folder(spark, "audit"), as_of)
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +105,11 @@ def dq_double_booked_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(consistency.dq_double_booked_incidents(incidents))
 
 
-def store_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_feed_outages(
+    spark: SparkSession, data_dir: str, period_end: date = STAR_END
+) -> DataFrame:
     """Runs of trading days without sales, told into feed failures and closures by payroll."""
-    return diagnostics.store_feed_outages(star(spark, data_dir), STAR_END)
+    return diagnostics.store_feed_outages(star(spark, data_dir), period_end)
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

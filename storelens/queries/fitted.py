@@ -11,9 +11,11 @@ from storelens.operators import performance
 from storelens.queries.snapshot import STAR_END, as_doubles, star
 
 
-def seasonal_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_factor_fit(
+    spark: SparkSession, data_dir: str, period_end: date = STAR_END
+) -> DataFrame:
     """Store, month and weekday factors of daily trade, undistorted by closures and outages."""
-    return seasonality.seasonal_factor_fit(star(spark, data_dir), STAR_END)
+    return seasonality.seasonal_factor_fit(star(spark, data_dir), period_end)
 
 
 def store_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import date_from_id
 from storelens.functions.money import or_zero
 from storelens.operators import cleaning, conform, performance
-from storelens.operators.profile import profile_columns
+from storelens.operators.profile import distinct_counts, profile_columns
 from storelens.plans import promotion, reports
 from storelens.plans.loads import folder_manifest, manifest_load
 from storelens.plans.till_ingest import TillIngest
@@ -25,7 +27,7 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = {
         table: read_table(spark, data_dir, feed).schema.toDDL() for table, feed in FEEDS.items()
     }
-    catalog.create_layers(spark, _new_warehouse(spark), BRONZE_SCHEMAS | delivered)
+    catalog.create_layers(spark, catalog.session_warehouse(spark), BRONZE_SCHEMAS | delivered)
     return catalog.describe_layer(spark, "bronze")
 
 
@@ -75,12 +77,14 @@ def conform_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five feeds in the star layout; count rows, nulls and values per column."""
     conformed = conform.conform_bronze(bronze(spark, data_dir))
     stored = replace_tables({name: conformed[name] for name in FEEDS}, work_folder(spark, "star"))
-    return profile_columns(stored, distinct_count=lambda _, column: F.count_distinct(column))
+    counts = distinct_counts(stored, unique=["transaction_id"])
+    described = profile_columns(stored).join(counts, ["table_name", "column_name"], "left")
+    return described.fillna({"distinct_count": 0})
 
 
-def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_transactions(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Split the sales feed into silver and quarantine; return both, each line with its flag."""
-    flagged = cleaning.flag_transactions(bronze(spark, data_dir), TODAY)
+    flagged = cleaning.flag_transactions(bronze(spark, data_dir), as_of)
     silver, held = promotion.split_by_flag(flagged, "fact_transactions", _new_warehouse(spark))
     dated = silver.withColumn("transaction_date", date_from_id(F.col("date_id")))
     return as_doubles(dated.select(held.columns).union(held))
@@ -94,14 +98,14 @@ def silver_labour(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(both.drop("labour_id", "headcount"))
 
 
-def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_publish(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Publish the star to gold if all sixteen blocking rules pass; return the verdict per rule."""
-    return promotion.gold_publish(star(spark, data_dir), _new_warehouse(spark), TODAY)
+    return promotion.gold_publish(star(spark, data_dir), _new_warehouse(spark), as_of)
 
 
-def bronze_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_to_gold_run(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Take the feeds through cleaning and the gate to gold; return the labour KPI from gold."""
-    gold = promotion.bronze_to_gold(bronze(spark, data_dir), _new_warehouse(spark), TODAY)
+    gold = promotion.bronze_to_gold(bronze(spark, data_dir), _new_warehouse(spark), as_of)
     return as_doubles(performance.weekly_costs(gold))
 
 

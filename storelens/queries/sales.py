@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import availability, kpi, performance, planning, sketches, trade
@@ -88,11 +90,11 @@ def overspend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(performance.overspend_streaks(star(spark, data_dir)))
 
 
-def sales_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_vs_target(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """The new feed's weekly sales against each store's target, with the year's running gap."""
     feeds = bronze(spark, data_dir)
     return as_doubles(
-        performance.sales_vs_target(feeds.fact_transactions, feeds.dim_store, feeds.dim_date, TODAY)
+        performance.sales_vs_target(feeds.fact_transactions, feeds.dim_store, feeds.dim_date, as_of)
     )
 
 

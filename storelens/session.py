@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself runs on any session."""
+"""The Spark session that the command line uses. The library runs on any classic session."""
 
 from __future__ import annotations
 

@@ -106,6 +106,22 @@ def test_queries_are_run_by_name(awkward, capsys):
         run(f"query --name nothing --data {awkward}")
 
 
+def test_a_query_takes_today_from_the_command_line_or_the_clock(spark, awkward, tmp_path):
+    def future_dated(options=""):
+        command = f"query --name dq_impossible_values --data {awkward} --save-csv {tmp_path}"
+        assert run(f"{command} {options}") == 0
+        return dict(csv_scan(spark, str(tmp_path)).collect())["future_dated"]
+
+    assert future_dated("--as-of 2024-02-01") > future_dated("--as-of 2025-05-31")
+    assert future_dated() == 0
+
+
+def test_silent_stores_are_listed_against_the_clock(root, statuses, capsys):
+    statuses["follow-silences"].result()
+    assert run(f"silent-stores --output {root}/follow-silences --now 2030-01-01 --show 1") == 0
+    assert "only showing top 1 row" in capsys.readouterr().out
+
+
 def test_the_readme_lists_every_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in all_queries() if f"`{name}`" not in readme] == []
