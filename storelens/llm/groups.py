@@ -1,4 +1,4 @@
-"""Totals and running totals over groups that are too large for one task."""
+"""Totals and positions in groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.operators.running import with_sum_before
 from storelens.operators.sizing import shuffle_tasks
 from storelens.sources.scratch import stored
 
@@ -28,27 +29,6 @@ def with_totals(rows: DataFrame, keys: Sequence[str], spread: str, **totals: Tot
     return laned.join(lanes.withColumns(whole), [*keys, "lane"]).drop("lane")
 
 
-def with_sum_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over the rows that come earlier in the group.
-
-    The rows need a column ``range`` that cuts ``order`` into ascending stretches. Each stretch is
-    sorted on its own and starts from the total of those before it, so a group meets in one task
-    only as one number per stretch. No key may be null.
-    """
-    stretch = [*keys, "range"]
-    earlier = Window.partitionBy(*keys).orderBy("range")
-    starts = (
-        rows.groupBy(*stretch)
-        .agg(F.sum(value).alias("total"))
-        .select(*stretch, (F.sum("total").over(earlier) - F.col("total")).alias(name))
-    )
-    so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = F.sum(value).over(so_far) - value
-    return rows.join(starts, stretch).withColumn(name, F.col(name) + within)
-
-
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in ``order``, from 0, by a distributed sort."""
     ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())

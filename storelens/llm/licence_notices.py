@@ -6,67 +6,57 @@ from typing import NamedTuple
 
 
 class Family(NamedTuple):
-    """The names by which a family of licences is cited, and sentences of its standard notice."""
+    """The names and versions by which licences are cited, and sentences of their usual notice."""
 
     names: tuple[str, ...]
+    versions: tuple[str, ...] = ()
     sentences: tuple[str, ...] = ()
 
 
+_GNU_VERSIONS = ("version 2", "version 3", "3.0 or later")
+_CC_VERSIONS = ("2.0", "3.0", "4.0 International")
+
 FAMILIES = {
     "MIT": Family(
-        ("MIT License", "SPDX-License-Identifier: MIT"),
-        (
+        ("MIT License", "License: MIT", "SPDX-License-Identifier: MIT"),
+        sentences=(
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files",
         ),
     ),
     "Apache": Family(
-        ("Apache License", "Apache License, Version 2.0", "Apache-2.0"),
+        ("Apache License", "Apache-2.0"),
+        ("Version 2.0",),
         ("You may obtain a copy of the License at www.apache.org/licenses/LICENSE-2.0",),
     ),
     "BSD": Family(
-        ("BSD License", "BSD 3-Clause License", "BSD-2-Clause", "BSD-style license"),
-        (
+        ("BSD License", "BSD-3-Clause", "BSD-2-Clause", "BSD-style license"),
+        sentences=(
             "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met",
         ),
     ),
-    "GPL": Family(
-        (
-            "GNU General Public License",
-            "GNU General Public License, version 2",
-            "GNU GPL",
-            "GPL-3.0",
-            "GPL-2.0",
-            "GPLv3",
-            "GPLv2",
-        ),
-    ),
-    "LGPL": Family(("GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0")),
-    "AGPL": Family(("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0")),
-    "MPL": Family(("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0")),
-    "CC-BY": Family(("CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 License")),
-    "CC-BY-SA": Family(("CC BY-SA", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike")),
-    "CC-BY-ND": Family(("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives")),
+    "GPL": Family(("GNU General Public License", "GPL", "GPLv2", "GPLv3"), _GNU_VERSIONS),
+    "LGPL": Family(("GNU Lesser General Public License", "LGPL"), _GNU_VERSIONS),
+    "AGPL": Family(("GNU Affero General Public License", "AGPL"), _GNU_VERSIONS),
+    "MPL": Family(("Mozilla Public License", "MPL"), ("v. 2.0", "version 1.1")),
+    "CC-BY": Family(("CC BY", "Creative Commons Attribution"), _CC_VERSIONS),
+    "CC-BY-SA": Family(("CC BY-SA", "Creative Commons Attribution-ShareAlike"), _CC_VERSIONS),
+    "CC-BY-ND": Family(("CC BY-ND", "Creative Commons Attribution-NoDerivatives"), _CC_VERSIONS),
     "CC-BY-NC": Family(
-        (
-            "CC BY-NC",
-            "CC BY-NC 4.0",
-            "CC BY-NC-SA 3.0",
-            "CC BY-NC-ND 4.0",
-            "Creative Commons Attribution-NonCommercial",
-        ),
+        ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"),
+        _CC_VERSIONS,
     ),
     "public-domain": Family(
-        ("CC0 1.0", "CC0", "Unlicense"),
-        (
+        ("CC0", "Unlicense"),
+        sentences=(
             "This is free and unencumbered software released into the public domain",
             "Dedicated to the public domain",
         ),
     ),
     "all-rights-reserved": Family(
         (),
-        (
+        sentences=(
             "All rights reserved",
             "Copyright, all rights reserved",
             "No part of this publication may be reproduced without prior written permission",

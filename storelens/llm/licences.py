@@ -24,7 +24,8 @@ from storelens.sources.scratch import staged
 
 UNKNOWN = "unknown"
 # Each notice is learnt from this many copies. In the later ones, words are lost at this rate.
-COPIES, INTACT_COPIES, LOST_WORD_PCT = 10, 4, 8
+COPIES, INTACT_COPIES, LOST_WORD_PCT = 6, 3, 8
+FRAGMENT_WORDS = 9
 HELD_OUT_FOLDS = 5
 TEMPERATURES = (0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0)
 UNKNOWN_OFFSETS = (-3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 3.0)
@@ -86,9 +87,8 @@ def fit_licence_model(
     )
     with staged(examples.repartition(1).sortWithinPartitions(*examples.columns)) as examples:
         vectors = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features")
-        fitted = LogisticRegression(
-            family="multinomial", regParam=1e-4, standardization=False, maxIter=40
-        ).fit(vectors.transform(examples.where("NOT held_out")))
+        regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30)
+        fitted = regression.fit(vectors.transform(examples.where("NOT held_out")))
         weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist()))
         model = LicenceModel(classes, fitted.interceptVector.toArray().tolist(), weights, templates)
         return _calibrated(model, examples.where("held_out"))
@@ -174,8 +174,15 @@ def _log_sum_exp(logits: Column) -> Column:
 
 
 def _notices(family: Family) -> list[str]:
-    cited = [citation.format(name) for name, citation in product(family.names, CITATIONS)]
-    return [*cited, *family.sentences * len(CITATIONS)]
+    """Each name in each version and citation, and each sentence both whole and in fragments."""
+    cited = product(CITATIONS, family.names, ("", *family.versions))
+    fragments = [
+        " ".join(words[at : at + FRAGMENT_WORDS])
+        for words in map(str.split, family.sentences)
+        for at in range(len(words) - FRAGMENT_WORDS + 1)
+    ]
+    citations = [citation.format(f"{name} {version}") for citation, name, version in cited]
+    return [*citations, *family.sentences * len(CITATIONS), *fragments]
 
 
 def _labelled(spark: SparkSession, texts_by_class: Sequence[Sequence[str]]) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.columns import Workspace, spaced, words
-from storelens.llm.groups import numbered, with_sum_before
+from storelens.llm.groups import numbered
+from storelens.operators.running import with_sum_before
 from storelens.operators.sizing import shuffle_tasks
 from storelens.sources.scratch import stored
 
