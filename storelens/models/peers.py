@@ -8,14 +8,14 @@ peers when files are compacted. Here chance comes from hashes and all sums are o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from storelens.functions.money import or_zero
 from storelens.operators.joins import lookup
 from storelens.operators.totals import with_store
 from storelens.schema import Star
-from storelens.sources.scratch import checkpointed
+from storelens.sources.scratch import checkpointed, rounds
 from storelens.sources.tables import no_rows
 
 STARTS, FINAL_STARTS = 64, 4
@@ -34,19 +34,18 @@ def store_peer_groups(star: Star, groups: int = 4, starts: int = STARTS) -> Data
         schema = "store_id bigint, line_count bigint, peer_group int, distance double"
         return no_rows(profiles.sparkSession, schema)
 
-    stores = _seeded(profiles, groups, starts)
-    while True:
-        stores = _with_nearest(stores.withColumn("group", F.col("nearest")), profiles, groups)
-        standings = stores.groupBy("start").agg(
-            -F.size(F.collect_set("group")),
-            F.sum(F.col("gap").cast("decimal(28,0)")),
-            F.bool_and(F.expr("nearest = group")).alias("settled"),
-        )
-        ranked = sorted(standings.collect(), key=lambda row: (*row[1:3], row.start))
-        if ranked[0].settled:
-            return _numbered(stores.where(F.col("start") == ranked[0].start))
-        ahead = ranked[: max(len(ranked) // 2, FINAL_STARTS)]
-        stores = stores.where(F.col("start").isin([row.start for row in ahead]))
+    with rounds() as advance:
+        stores = _unplaced(profiles, starts)
+        for group in range(groups):
+            stores = advance(_with_nearest(_with_founder(stores, group), profiles, groups))
+        while True:
+            moved = stores.withColumn("group", F.col("nearest"))
+            stores = advance(_with_nearest(moved, profiles, groups))
+            ranked = _standings(stores)
+            if ranked[0].settled:
+                return _numbered(checkpointed(stores.where(F.col("start") == ranked[0].start)))
+            ahead = ranked[: max(len(ranked) // 2, FINAL_STARTS)]
+            stores = stores.where(F.col("start").isin([row.start for row in ahead]))
 
 
 def _profiles(star: Star) -> DataFrame:
@@ -59,25 +58,40 @@ def _profiles(star: Star) -> DataFrame:
     return shares.selectExpr("store_id", "line_count", "category", "count / line_count AS share")
 
 
-def _seeded(profiles: DataFrame, groups: int, starts: int) -> DataFrame:
-    """In each start, draw one store per group with odds of its squared distance from those drawn.
-
-    Once every profile equals a drawn one, no further group is founded.
-    """
+def _unplaced(profiles: DataFrame, starts: int) -> DataFrame:
+    """Every store in every start, in no group and all equally far from one."""
     stores = profiles.select("store_id", "line_count").distinct()
-    stores = stores.selectExpr(
+    return stores.selectExpr(
         "*", f"explode(sequence(1, {starts})) AS start", "int(NULL) AS group", "1L AS gap"
     )
-    for group in range(groups):
-        chance = F.shiftrightunsigned(F.xxhash64("store_id", "start", F.lit(group)), 12)
-        priority = F.col("gap") / -F.log((chance + 0.5) / 2**52)
-        founder = F.max(F.struct(priority, "store_id"))["store_id"].alias("founder")
-        founders = stores.where("gap > 0").groupBy("start").agg(founder)
-        founded = stores.join(F.broadcast(founders), "start", "left").withColumn(
-            "group", F.when(F.expr("store_id = founder"), group).otherwise(F.col("group"))
-        )
-        stores = _with_nearest(founded, profiles, groups)
-    return stores
+
+
+def _with_founder(stores: DataFrame, group: int) -> DataFrame:
+    """In each start, draw a store for a new group, with odds of its squared gap to the others.
+
+    Once every profile equals a founder's, nobody is drawn.
+    """
+    chance = F.shiftrightunsigned(F.xxhash64("store_id", "start", F.lit(group)), 12)
+    priority = F.col("gap") / -F.log((chance + 0.5) / 2**52)
+    founder = F.max(F.struct(priority, "store_id"))["store_id"].alias("founder")
+    founders = stores.where("gap > 0").groupBy("start").agg(founder)
+    placed = F.when(F.expr("store_id = founder"), group).otherwise(F.col("group"))
+    return _with_start(stores, founders).withColumn("group", placed)
+
+
+def _with_start(rows: DataFrame, per_start: DataFrame) -> DataFrame:
+    """Join a table with one row per start, which is therefore small."""
+    return rows.join(F.broadcast(per_start), "start", "left")
+
+
+def _standings(stores: DataFrame) -> list[Row]:
+    """The starts, best first: by the groups that they fill, then by their sum of squared gaps."""
+    standings = stores.groupBy("start").agg(
+        F.size(F.collect_set("group")).alias("groups"),
+        F.sum(F.col("gap").cast("decimal(28,0)")).alias("scatter"),
+        F.bool_and(F.expr("nearest = group")).alias("settled"),
+    )
+    return sorted(standings.collect(), key=lambda row: (-row.groups, row.scatter, row.start))
 
 
 def _with_nearest(stores: DataFrame, profiles: DataFrame, groups: int) -> DataFrame:
@@ -90,14 +104,10 @@ def _with_nearest(stores: DataFrame, profiles: DataFrame, groups: int) -> DataFr
 
     sizes = stores.groupBy("start").agg(by_group(F.lit(1)).alias("sizes"))
     whole_share = F.rint(F.col("share") * _SHARE_SCALE).cast("long").cast("decimal(28,0)")
-    means = (F.expr(f"double(sums[{at}]) / sizes[{at}]") / _SHARE_SCALE for at in numbers)
-    centres = checkpointed(
-        entries.where("group IS NOT NULL")
-        .groupBy("start", "category")
-        .agg(by_group(whole_share).alias("sums"))
-        .join(F.broadcast(sizes), "start")
-        .select("start", "category", *(mean.alias(f"m{at}") for at, mean in enumerate(means)))
-    )
+    means = (F.expr(f"double(sums[{n}]) / sizes[{n}] / {_SHARE_SCALE} AS m{n}") for n in numbers)
+    members = entries.where("group IS NOT NULL").groupBy("start", "category")
+    sums = _with_start(members.agg(by_group(whole_share).alias("sums")), sizes)
+    centres = checkpointed(sums.select("start", "category", *means))
 
     # The categories that a store lacks count as the mean's whole square less the ones it has.
     norms = centres.groupBy("start").agg(
@@ -110,11 +120,9 @@ def _with_nearest(stores: DataFrame, profiles: DataFrame, groups: int) -> DataFr
     gaps = F.zip_with("own", "norms", lambda part, norm: part + norm)
     closest = (F.array_position("gaps", F.col("gap")) - 1).cast("int")
     nearest = F.when(F.expr("gaps[group] = gap"), F.col("group")).otherwise(closest)
-    return checkpointed(
-        lookup(entries, centres, ["start", "category"], "left")
-        .groupBy(keys)
-        .agg(F.array(*own).alias("own"))
-        .join(F.broadcast(norms), "start")
+    compared = lookup(entries, centres, ["start", "category"], "left").groupBy(keys)
+    return (
+        _with_start(compared.agg(F.array(*own).alias("own")), norms)
         .withColumn("gaps", gaps)
         .withColumn("gap", F.array_min("gaps"))
         .select(*keys, "gap", nearest.alias("nearest"))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +54,22 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def rounds() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For an iteration: a function that stages each round's table and removes the one before.
+
+    Checkpoints will not do here. They keep the optimiser's size estimate, which each round's joins
+    square, until planning takes longer than the work.
+    """
+    with ExitStack() as held:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                return held.enter_context(staged(rows))
+
+        yield advance
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. Lost blocks are recomputed from lineage."""

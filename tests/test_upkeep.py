@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -207,3 +208,16 @@ def test_a_store_gets_a_version_per_change_and_keeps_its_past_sales():
         "region sales_then sales_now",
         [("North", 100, 0), ("West", 100, 0), ("East", 300, 500), (None, 500, 500)],
     )
+
+
+def test_an_iteration_keeps_one_round_on_disk_and_none_at_its_end(spark):
+    def staged_tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("staged-*"))
+
+    before, rows = staged_tables(), spark.range(2)
+    with scratch.rounds() as advance:
+        for _ in range(3):
+            rows = advance(rows.selectExpr("id + 1 AS id"))
+            assert len(staged_tables() - before) == 1
+        assert_rows(rows, "id", [(3,), (4,)])
+    assert staged_tables() == before
