@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.groups import with_totals
-from storelens.sources.scratch import stored
+from storelens.sources.scratch import checkpointed, rounds
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,10 +19,11 @@ def component_roots(links: DataFrame) -> DataFrame:
     The root is the smallest node of the component, and has no row of its own. Every round is
     stored in the shared folder, so a lost executor costs one round at most.
     """
-    links = stored(links.select("low", "high").distinct(), "links")
-    while not _all_stars(links):
-        links = stored(_small_star(_large_star(links)), "links")
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with rounds() as advance:
+        links = advance(links.select("low", "high").distinct())
+        while not _all_stars(links):
+            links = advance(_small_star(_large_star(links)))
+        return checkpointed(links.selectExpr("high AS node", "low AS root"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from storelens.llm.components import component_roots
 from storelens.llm.groups import with_totals
 from storelens.llm.workers import map_texts
 from storelens.operators.joins import lookup, union_all
-from storelens.sources.scratch import stored
+from storelens.sources.scratch import checkpointed, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -66,7 +66,7 @@ def close_pairs(
     crowded = fingerprints.selectExpr("fingerprint", "0L AS bucket", "-1L AS varying").distinct()
     levels = []
     while not levels or not crowded.isEmpty():
-        levels.append(stored(_shared_buckets(crowded, max_distance + 2), "buckets"))
+        levels.append(checkpointed(_shared_buckets(crowded, max_distance + 2)))
         crowded = levels[-1].where(F.col("members") > limit)
     small = union_all(levels).where(F.col("members") <= limit)
     low, high = (small.select("bucket", F.col("fingerprint").alias(end)) for end in ("low", "high"))
@@ -97,7 +97,7 @@ def near_duplicate_groups(
     )
     totals = {"component_id": (F.min, "first"), "group_size": (F.sum, "copies")}
     groups = with_totals(rooted, ["group_root"], "fingerprint", **totals).drop("first", "copies")
-    matched = lookup(rows, stored(groups.where("group_size > 1"), "groups"), "fingerprint", "left")
+    matched = lookup(rows, checkpointed(groups.where("group_size > 1")), "fingerprint", "left")
     alone = {"component_id": "key", "group_size": F.lit(1), "group_root": "fingerprint"}
     filled = matched.withColumns({name: F.coalesce(name, own) for name, own in alone.items()})
     return space.finish(filled, *alone)

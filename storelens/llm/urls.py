@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storelens.llm.columns import Workspace, or_empty
 from storelens.llm.groups import with_totals
 from storelens.operators.joins import lookup
-from storelens.sources.scratch import stored
+from storelens.sources.scratch import checkpointed, rounds, stored
 
 ALLOW, BLOCK = "allow", "block"
 # Branches are compared within bands of their bad share, by a z-test at the 5% level.
@@ -75,20 +75,11 @@ def learn_templates(
     counts = zip(_COUNTS, (F.count("*"), F.count("is_bad"), F.count_if("is_bad")))
     leaves = shapes.groupBy("host", "shape").agg(*(count.alias(name) for name, count in counts))
     segments = F.array_remove(F.split("shape", "/", levels), "")
-    leaves = stored(leaves.withColumn("template", F.lit("")), "templates")
-    for level in range(leaves.agg(F.max(F.size(segments))).first()[0] or 0):
-        leaves = leaves.withColumn("segment", F.get(segments, level))
-        names = stored(_branch_names(leaves.dropna(subset="segment"), min_pages), "branches")
-        named = lookup(leaves, names, ["host", "template", "segment"], "left")
-        step = F.nvl2("segment", F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))), F.lit(""))
-        grown = named.withColumn("template", F.concat("template", step))
-        leaves = stored(grown.drop("segment", "name"), "templates")
-
-    summed = _with_label_totals(leaves, ["host"], "shape", "host")
-    summed = _with_label_totals(summed, ["host", "template"], "shape", "own")
-    host_share = F.col("host_bad") / (F.col("host_labelled") + prior_labels)
-    share = (F.col("own_bad") + prior_labels * host_share) / (F.col("own_labelled") + prior_labels)
-    return stored(summed.select("host", "shape", "template", share.alias("bad_share")), "templates")
+    with rounds() as advance:
+        leaves = advance(leaves.withColumn("template", F.lit("")))
+        for level in range(leaves.agg(F.max(F.size(segments))).first()[0] or 0):
+            leaves = advance(_grown(leaves, F.get(segments, level), min_pages))
+        return stored(_with_bad_shares(leaves, prior_labels), "templates")
 
 
 def judge_urls(
@@ -123,6 +114,23 @@ def _shape(path: Column) -> Column:
     return F.regexp_replace(without_ids, "[0-9]+", "{n}")
 
 
+def _grown(leaves: DataFrame, segment: Column, min_pages: int) -> DataFrame:
+    """Extend each shape's template by its next segment, if it has one."""
+    leaves = leaves.withColumn("segment", segment)
+    names = checkpointed(_branch_names(leaves.dropna(subset="segment"), min_pages))
+    named = lookup(leaves, names, ["host", "template", "segment"], "left")
+    step = F.nvl2("segment", F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))), F.lit(""))
+    return named.withColumn("template", F.concat("template", step)).drop("segment", "name")
+
+
+def _with_bad_shares(leaves: DataFrame, prior_labels: float) -> DataFrame:
+    summed = _with_label_totals(leaves, ["host"], "shape", "host")
+    summed = _with_label_totals(summed, ["host", "template"], "shape", "own")
+    host_share = F.col("host_bad") / (F.col("host_labelled") + prior_labels)
+    share = (F.col("own_bad") + prior_labels * host_share) / (F.col("own_labelled") + prior_labels)
+    return summed.select("host", "shape", "template", share.alias("bad_share"))
+
+
 def _branch_names(leaves: DataFrame, min_pages: int) -> DataFrame:
     """The ``name`` of each segment with enough pages: its own, or that of its merged branch."""
     parent = ["host", "template"]
@@ -139,7 +147,7 @@ def _branch_names(leaves: DataFrame, min_pages: int) -> DataFrame:
     similar = labelled * (share - pooled) ** 2 <= SIMILAR_Z**2 * pooled * (1 - pooled)
     tested = banded.withColumn("merges", (labelled >= min_pages) & similar)
     merged = with_totals(
-        stored(tested, "branches"),
+        checkpointed(tested),
         [*kin, "merges"],
         "segment",
         members=(F.sum, F.lit(1)),
