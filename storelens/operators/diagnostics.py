@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import line_pence, net_sales, or_zero, pence, pounds
 from storelens.operators.calendar import distinct_days, store_period_grid, trading_days
-from storelens.operators.distinct import possible_repeats
+from storelens.operators.distinct import possible_repeats, word_and_bit
 from storelens.operators.joins import lookup, mark_known, union_all
 from storelens.operators.quality import RELATIONS
 from storelens.operators.ranking import with_run

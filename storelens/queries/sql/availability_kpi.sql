@@ -37,7 +37,7 @@ WITH weeks AS (
 )
 SELECT store_id, year, fiscal_week, line_count, products_sold,
        round(100 * seen / whole, 1) AS sold_pct,
-       round(100 * list_reduce([1, 0, 0, 0, 0]::DOUBLE[], lambda part, step: least(1, seen / list_sum(
+       round(100 * list_reduce([1, 0, 0, 0, 0]::DOUBLE[], lambda part, n: least(1, seen / list_sum(
            [pool[1] * (1 - exp(-line_count / part * pool[2] / whole)) FOR pool IN pools]
        ))), 1) AS availability_pct
 FROM recent JOIN ranges USING (week_index)
