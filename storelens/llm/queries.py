@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import knn, language_model, licences, pieces, quality_rules, recipe, simhash, urls
+from storelens.llm import (
+    knn,
+    language_model,
+    licences,
+    pieces,
+    quality_rules,
+    recipe,
+    simhash,
+    urls,
+)
 from storelens.llm.columns import fold
 from storelens.sources.scratch import work_folder
 from storelens.sources.tables import read_table

@@ -27,7 +27,8 @@ def audited(rows):
 
 
 def test_each_reply_gets_an_example_in_which_only_it_is_trainable():
-    said = [("system", "S"), ("user", "😀"), ("assistant", "A"), ("assistant", "</s>"), ("user", "?")]
+    said = [("system", "S"), ("user", "😀"), ("assistant", "A"), ("assistant", "</s>")]
+    said += [("user", "unanswered")]
     examples = chat.expand_examples(table(TURNS, rows=[(1, n, *x) for n, x in enumerate(said)]))
     first = "<s>[SYS]S[/SYS][INST]😀[/INST][REPLY]A</s>"
     found = [

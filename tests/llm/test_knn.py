@@ -22,7 +22,8 @@ def brute_force(queries, data, k):
 
 
 def clustered(rng):
-    return rng.integers(-900, 900, (6, 5))[rng.integers(6, size=600)] + rng.integers(9, size=(600, 5))
+    centres = rng.integers(-900, 900, (6, 5))
+    return centres[rng.integers(6, size=600)] + rng.integers(9, size=(600, 5))
 
 
 @pytest.mark.parametrize(
@@ -49,11 +50,9 @@ def test_rows_go_only_to_the_groups_that_can_need_them():
 
 
 def test_components_are_floored_and_unusable_ones_are_null():
-    rows = table("x array<float>", rows=[([-0.001, 0.5, math.nan, -math.inf, 1e30, None],), (None,)])
-    assert [row[0] for row in rows.select(knn.quantised("x")).collect()] == [
-        [-1, 128, None, None, None, None],
-        None,
-    ]
+    vectors = [[-0.001, 0.5, math.nan, -math.inf, 1e30, None], None]
+    rows = table("x array<float>", rows=zip(vectors)).select(knn.quantised("x")).collect()
+    assert [row[0] for row in rows] == [[-1, 128, None, None, None, None], None]
 
 
 def test_the_join_takes_odd_rows_and_empty_tables():

@@ -62,7 +62,8 @@ def test_a_hot_source_is_spread_over_the_tasks(spark):
 
 def test_the_mix_repeats_whole_texts_and_cuts_after_a_word():
     rows = [(1, " a\t😀\n c ", 3, 5), (2, "d e", 2, 2), (3, "f", 1, 0), (4, None, 0, 0)]
-    mix = mixing.mixed_documents(table("doc_id long, text string, size long, taken long", rows=rows))
+    planned = table("doc_id long, text string, size long, taken long", rows=rows)
+    mix = mixing.mixed_documents(planned)
     assert_rows(mix, "doc_id epoch text", [(1, 0, " a\t😀\n c "), (1, 1, " a\t😀"), (2, 0, "d e")])
 
 

@@ -9,7 +9,14 @@ import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from storelens.llm import pieces
-from tests.llm.corpus import CLASHING, ODD_ROWS, assert_clashes_kept, documents, odd_documents, prose
+from tests.llm.corpus import (
+    CLASHING,
+    ODD_ROWS,
+    assert_clashes_kept,
+    documents,
+    odd_documents,
+    prose,
+)
 from tests.support import assert_rows, table
 
 MODEL = Path(os.environ["TOKENIZER_DIR"], pieces.DEFAULT_MODEL)

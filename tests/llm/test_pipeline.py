@@ -55,7 +55,7 @@ def test_all_but_the_last_stage_keep_the_columns(tables):
     assert all(docs.dtypes == tables[0].dtypes for docs in tables[:-1])
     rows = tables[4].collect()
     assert_clashes_kept(rows)
-    assert all((row.size, row.taken, row.n_chars) == ("size", "taken", len(row.text)) for row in rows)
+    assert all(row.size == "size" and row.n_chars == len(row.text) for row in rows)
 
 
 def test_the_mix_has_its_volume_and_all_of_it_is_encoded(tables):

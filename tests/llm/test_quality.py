@@ -70,7 +70,8 @@ def test_the_rules_keep_all_clean_documents_and_no_junk(spoilt):
 def test_the_rules_take_odd_rows_and_empty_tables(neutral):
     docs = odd_documents("KEPT")
     rows = judge_quality(docs, fit_ratios(docs, F.col("doc_id") > 5, buckets=64)).collect()
-    assert len(rows) == len(ODD_ROWS) and [row.kept for row in rows if row.doc_id == 6] == [True] * 2
+    assert len(rows) == len(ODD_ROWS)
+    assert [row.kept for row in rows if row.doc_id == 6] == [True] * 2
     assert all(row.log_ratio == 0 and not row.kept for row in rows if row.n_words == 0)
     assert_clashes_kept(rows)
     assert judge_quality(documents([]), neutral).isEmpty()

@@ -51,7 +51,8 @@ def test_a_chain_and_a_hub_each_become_one_component():
     chain = random.Random(2).sample(range(-10, 20), 30)
     links = [*map(sorted, pairwise(chain)), *((spoke, 500) for spoke in range(100, 400))]
     expected = [*((node, -10) for node in range(-9, 20)), *((n, 100) for n in range(101, 400))]
-    assert_rows(component_roots(table("low long, high long", rows=links)), "", [*expected, (500, 100)])
+    roots = component_roots(table("low long, high long", rows=links))
+    assert_rows(roots, "", [*expected, (500, 100)])
 
 
 def test_groups_follow_chains_and_take_their_smallest_key():

@@ -49,7 +49,8 @@ def test_templates_carry_verdicts_to_unlabelled_pages():
         "/ads/1000.html": ("/ads/{n}.html", "allow"),
         "/en/777.html": ("/{de|...}/{n}.html", "allow"),
     }
-    rows = [(f"http://a.test{path}", bad) for path, bad in [*rows, *dict.fromkeys(unlabelled).items()]]
+    rows += [(path, None) for path in unlabelled]
+    rows = [(f"http://a.test{path}", bad) for path, bad in rows]
     rows += [("http://b.test/ads/1.html", True)]
     result = judged(table(PAGES, rows=rows), [urls.UrlRule("allow", "a.test", "/ads/1000")])
     expected = [(path, *outcome) for path, outcome in unlabelled.items()]
