@@ -15,7 +15,7 @@ from storelens.functions.money import or_zero
 from storelens.operators.joins import lookup
 from storelens.operators.totals import with_store
 from storelens.schema import Star
-from storelens.sources.scratch import checkpointed, rounds
+from storelens.sources.scratch import checkpointed, iteration
 from storelens.sources.tables import no_rows
 
 STARTS, FINAL_STARTS = 64, 4
@@ -34,7 +34,7 @@ def store_peer_groups(star: Star, groups: int = 4, starts: int = STARTS) -> Data
         schema = "store_id bigint, line_count bigint, peer_group int, distance double"
         return no_rows(profiles.sparkSession, schema)
 
-    with rounds() as advance:
+    with iteration() as advance:
         stores = _unplaced(profiles, starts)
         for group in range(groups):
             stores = advance(_with_nearest(_with_founder(stores, group), profiles, groups))

@@ -21,7 +21,7 @@ from storelens.sources.scratch import checkpointed
 DEMAND_SCALE = 10**6
 # Products are pooled in bands of demand about 10% wide, of which there are a few hundred at most.
 BANDS_PER_E_FOLD = 10
-TRAFFIC_ROUNDS = 4
+TRAFFIC_STEPS = 4
 
 
 def availability_kpi(star: Star, window_weeks: int = 4) -> DataFrame:
@@ -46,9 +46,9 @@ def availability_kpi(star: Star, window_weeks: int = 4) -> DataFrame:
     products, weeks = checkpointed(_demand(sold)), numbered_weeks(star.dim_date)
     recent = _recent_sales(lookup(sold, products, "product_id"), window_weeks)
     seen = F.col("sold_demand")
-    # Empty shelves cost traffic too, so each round first adds back the lines that they lost.
+    # Empty shelves cost traffic too, so each step first adds back the lines that they lost.
     available = F.aggregate(
-        F.sequence(F.lit(1), F.lit(TRAFFIC_ROUNDS)),
+        F.sequence(F.lit(1), F.lit(TRAFFIC_STEPS)),
         F.lit(1.0),
         lambda share, _: F.least(seen / _touched(F.col("line_count") / share), F.lit(1.0)),
     )

@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType
 from storelens.functions.money import exact, net_sales, pence, pounds
 from storelens.functions.text import fold_lower, till_id_number
 from storelens.operators.distinct import possible_repeats, value_runs
-from storelens.operators.joins import union_all
+from storelens.operators.joins import lookup, union_all
+from storelens.operators.ranking import weigh_ahead
 from storelens.operators.running import with_peak_before, with_sum_before
 from storelens.schema import Star
 from storelens.sources.scratch import checkpointed
@@ -55,22 +56,24 @@ def dq_price_outliers(star: Star, factor: float = 3) -> DataFrame:
     median is exact and needs only each product's tally of lines per price, never its lines.
     """
     price, usual = F.col("unit_price"), F.col("usual_price")
-    product = Window.partitionBy("product_id")
-    lines_up_to_price = F.sum("line_count").over(product.orderBy(price))
     flag = F.when(price > usual * exact(factor), "PRICE_HIGH").when(
         price * exact(factor) < usual, "PRICE_LOW"
     )
-    return (
-        star.fact_transactions.where(price > 0)
-        .groupBy("product_id", price)
-        .agg(F.count("*").alias("line_count"), net_sales().alias("net_sales"))
-        .join(star.dim_product.select("product_id"), "product_id")
-        .withColumn("past_half", lines_up_to_price * 2 >= F.sum("line_count").over(product))
-        .withColumn("usual_price", F.min(F.when(F.col("past_half"), price)).over(product))
-        .withColumn("dq_flag", flag)
-        .where("dq_flag IS NOT NULL")
-        .drop("past_half")
+    priced = star.fact_transactions.where(price > 0)
+    listed = lookup(priced, star.dim_product.select("product_id"), "product_id", "left_semi")
+    tallies = checkpointed(
+        listed.groupBy("product_id", price).agg(
+            F.count("*").alias("line_count"), net_sales().alias("net_sales")
+        )
+    )
+    medians = (
+        weigh_ahead(tallies, ["product_id"], "unit_price", F.col("line_count"))
+        .where("2 * ahead <= group_total")
+        .groupBy("product_id")
+        .agg(F.min(price).alias("usual_price"))
     )
+    compared = lookup(tallies, checkpointed(medians), "product_id")
+    return compared.withColumn("dq_flag", flag).where("dq_flag IS NOT NULL")
 
 
 def dq_double_booked_incidents(incidents: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from storelens.functions.money import exact, line_pence, pence, pounds, whole_qu
 from storelens.functions.text import till_id
 from storelens.operators.calendar import distinct_days, store_period_grid
 from storelens.operators.joins import lookup
+from storelens.operators.running import with_ranges, with_sum_before
+from storelens.sources.scratch import checkpointed
 
 SUBCATEGORIES = 3
 
@@ -28,13 +30,15 @@ def flatten_catalogue(catalogue: DataFrame, order_by: str = "category") -> DataF
     )
     size = F.col("size")
     page_start = F.sum(size).over(Window.partitionBy("category").orderBy("page")) - size
-    category_start = F.sum(size).over(Window.orderBy("place", "category")) - size
+    order = ["place", "category"]
+    ranged = checkpointed(with_ranges(categories, order))
+    starts = with_sum_before(ranged, [], order, size, "category_start")
 
     position = F.col("page_start") + F.col("pos")
     return (
         catalogue.select("category", "page", "items")
         .join(pages.withColumn("page_start", page_start), ["category", "page"])
-        .join(categories.select("category", category_start.alias("category_start")), "category")
+        .join(starts.select("category", "category_start"), "category")
         .select("category", "category_start", "page_start", F.posexplode("items"))
         .select(
             (F.col("category_start") + position + 1).alias("product_id"),

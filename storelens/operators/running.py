@@ -18,6 +18,11 @@ from storelens.functions.money import or_zero
 Order = Sequence[Column | str]
 
 
+def with_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Add a ``range`` for any order. It comes from a sample, so store the rows before use."""
+    return rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+
+
 def with_sum_before(
     rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:

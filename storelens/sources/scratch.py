@@ -55,10 +55,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def rounds() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """For an iteration: a function that stages each round's table and removes the one before.
+def iteration() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stages each step's table and removes the one before.
 
-    Checkpoints will not do here. They keep the optimiser's size estimate, which each round's joins
+    Checkpoints will not do here. They keep the optimiser's size estimate, which each step's joins
     square, until planning takes longer than the work.
     """
     with ExitStack() as held:

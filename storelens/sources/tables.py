@@ -115,6 +115,7 @@ def _move_tables_in(
 ) -> None:
     def move(name: str) -> None:
         move_in(draft / name, SharedPath(spark, f"{folder}/{name}"), no_rows(spark, schemas[name]))
+        spark.catalog.refreshByPath(f"{folder}/{name}")
 
     run_together(move, schemas)
     (draft / _READY).write_json({})

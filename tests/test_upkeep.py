@@ -210,12 +210,12 @@ def test_a_store_gets_a_version_per_change_and_keeps_its_past_sales():
     )
 
 
-def test_an_iteration_keeps_one_round_on_disk_and_none_at_its_end(spark):
+def test_an_iteration_keeps_one_step_on_disk_and_none_at_its_end(spark):
     def staged_tables():
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("staged-*"))
 
     before, rows = staged_tables(), spark.range(2)
-    with scratch.rounds() as advance:
+    with scratch.iteration() as advance:
         for _ in range(3):
             rows = advance(rows.selectExpr("id + 1 AS id"))
             assert len(staged_tables() - before) == 1
