@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond", 2014. The number
-of links never grows, and the rounds needed grow about with the logarithm of the nodes.
+of links never grows, and the steps needed grow about with the logarithm of the nodes.
 """
 
 from __future__ import annotations
@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.groups import with_totals
-from storelens.sources.scratch import checkpointed, rounds
+from storelens.sources.scratch import checkpointed, iteration
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From links (low, high) with low < high, each linked ``node`` with its ``root``.
 
-    The root is the smallest node of the component, and has no row of its own. Every round is
-    stored in the shared folder, so a lost executor costs one round at most.
+    The root is the smallest node of the component, and has no row of its own. Every step is
+    stored in the shared folder, so a lost executor costs one step at most.
     """
-    with rounds() as advance:
+    with iteration() as advance:
         links = advance(links.select("low", "high").distinct())
         while not _all_stars(links):
             links = advance(_small_star(_large_star(links)))

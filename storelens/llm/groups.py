@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.operators.running import with_sum_before
+from storelens.operators.running import with_ranges, with_sum_before
 from storelens.operators.sizing import shuffle_tasks
 from storelens.sources.scratch import stored
 
@@ -31,6 +31,5 @@ def with_totals(rows: DataFrame, keys: Sequence[str], spread: str, **totals: Tot
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in ``order``, from 0, by a distributed sort."""
-    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
-    # The ranges come from a sample, so they are stored before they are read twice.
-    return with_sum_before(stored(ranged, "ranges"), [], order, F.lit(1), name).drop("range")
+    ranged = stored(with_ranges(rows, order), "ranges")
+    return with_sum_before(ranged, [], order, F.lit(1), name).drop("range")

@@ -91,7 +91,27 @@ def fit_licence_model(
         fitted = regression.fit(vectors.transform(examples.where("NOT held_out")))
         weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist()))
         model = LicenceModel(classes, fitted.interceptVector.toArray().tolist(), weights, templates)
-        return _calibrated(model, examples.where("held_out"))
+        return calibrated(model, examples.where("held_out"))
+
+
+def calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
+    """Fold in the temperature and the offset of ``UNKNOWN`` with the least held-out log loss."""
+    grid = constant(list(product(TEMPERATURES, UNKNOWN_OFFSETS)), "array<array<double>>")
+    setting = F.col("setting")
+    adjust = lambda logit, at: logit / setting[0] + F.when(at == 0, setting[1]).otherwise(0)
+    losses = (
+        held_out.select("label", model.logits(F.col("ngrams")).alias("logits"))
+        .withColumn("setting", F.explode(grid))
+        .withColumn("logits", F.transform("logits", adjust))
+        .groupBy("setting")
+        .agg(F.sum(_log_sum_exp(F.col("logits")) - F.expr("logits[label]")).alias("loss"))
+    )
+    temperature, offset = min((row.loss, row.setting) for row in losses.collect())[1]
+    scaled = lambda logits: [round(logit / temperature, 4) for logit in logits]
+    intercepts = scaled(model.intercepts)
+    intercepts[0] += offset
+    weights = {ngram: scaled(logits) for ngram, logits in model.weights.items()}
+    return replace(model, intercepts=intercepts, weights=weights)
 
 
 def scan_licences(
@@ -212,23 +232,3 @@ def _background(docs: DataFrame, text: str, size: int, templates: list) -> DataF
     rows = split.select(F.lit(0).alias("label"), _words(paragraph).alias("words"), F.lit(0))
     every_template = F.flatten(constant(templates, "array<array<array<string>>>"))
     return _with_ngrams(rows).where(_best_containment(every_template, F.col("ngrams")) <= 0.5)
-
-
-def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
-    """Fold in the temperature and the offset of ``UNKNOWN`` with the least held-out log loss."""
-    grid = constant(list(product(TEMPERATURES, UNKNOWN_OFFSETS)), "array<array<double>>")
-    setting = F.col("setting")
-    adjust = lambda logit, at: logit / setting[0] + F.when(at == 0, setting[1]).otherwise(0)
-    losses = (
-        held_out.select("label", model.logits(F.col("ngrams")).alias("logits"))
-        .withColumn("setting", F.explode(grid))
-        .withColumn("logits", F.transform("logits", adjust))
-        .groupBy("setting")
-        .agg(F.sum(_log_sum_exp(F.col("logits")) - F.expr("logits[label]")).alias("loss"))
-    )
-    temperature, offset = min((row.loss, row.setting) for row in losses.collect())[1]
-    scaled = lambda logits: [round(logit / temperature, 4) for logit in logits]
-    intercepts = scaled(model.intercepts)
-    intercepts[0] += offset
-    weights = {ngram: scaled(logits) for ngram, logits in model.weights.items()}
-    return replace(model, intercepts=intercepts, weights=weights)

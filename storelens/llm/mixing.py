@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from storelens.llm.columns import Workspace, spaced, words
 from storelens.llm.groups import numbered
 from storelens.operators.running import with_sum_before
-from storelens.operators.sizing import shuffle_tasks
+from storelens.operators.sizing import hot_key_test, shuffle_tasks
 from storelens.sources.scratch import stored
 
 RANGES_PER_TASK = 4
@@ -25,9 +25,12 @@ RANGES_PER_TASK = 4
 def with_sizes(
     docs: DataFrame, key: str = "doc_id", text: str = "text", seed: int = 0
 ) -> DataFrame:
-    """Add each document's ``size`` in words (null: 0) and its ``draw``, a repeatable random key."""
-    size = F.size(words(text)).cast("long")
-    return docs.withColumns({"size": size, "draw": F.xxhash64(F.lit(seed), key, text)})
+    """Add each document's ``size`` in words (null: 0) and its ``draw``, a repeatable random key.
+
+    Repeated rows share a draw, so ``lot`` notes the input partition by which they can be split.
+    """
+    size, draw = F.size(words(text)).cast("long"), F.xxhash64(F.lit(seed), key, text)
+    return docs.withColumns({"size": size, "draw": draw, "lot": F.spark_partition_id()})
 
 
 def source_sizes(sized: DataFrame, source: str = "source") -> DataFrame:
@@ -47,7 +50,7 @@ def source_targets(weighted: DataFrame, volume: float, max_epochs: float) -> Dat
 
     A target stops at ``max_epochs`` times its source, and the excess is shared again until none is
     above. A source without tokens, or with a null or non-positive weight, gets nothing. If all
-    sources stop, the mix is smaller than asked. Each round collects one row.
+    sources stop, the mix is smaller than asked. Each pass collects one row.
     """
     sources = stored(weighted.select("source", "source_size", "weight"), "sources")
     weight, limit = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_epochs)
@@ -73,9 +76,10 @@ def mix_to_targets(sized: DataFrame, targets: DataFrame, source: str = "source")
     """
     # A struct equals itself even if it holds null, so the null source joins like any other.
     pool = lambda name: F.struct(F.col(name).alias("source"))
-    space = Workspace(sized, pool=pool(source), size=F.col("size"), draw=F.col("draw"))
-    range_bits = (RANGES_PER_TASK * shuffle_tasks(sized)).bit_length()
-    ranged = space.rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
+    space = Workspace(
+        sized, pool=pool(source), range=_range(sized), size=F.col("size"), draw=F.col("draw")
+    )
+    ranged = space.rows
     budgets = (
         ranged.select("pool", "range")
         .distinct()
@@ -104,6 +108,20 @@ def mixed_documents(mixed: DataFrame, text: str = "text") -> DataFrame:
     return space.finish(copies.withColumn(space.aside(text), cut), "epoch")
 
 
+def _range(sized: DataFrame) -> Column:
+    """Ascending stretches of the draws. These are uniform, so their top bits need no sampling.
+
+    A draw that very many repeated rows share gets stretches of its own, one per lot.
+    """
+    bits = (RANGES_PER_TASK * shuffle_tasks(sized)).bit_length()
+    top, is_hot = F.shiftright("draw", 64 - bits), hot_key_test(sized, ["draw"])
+    if is_hot is None:
+        return top
+    hot = F.lit([row.draw for row in sized.where(is_hot).select("draw").distinct().collect()])
+    hot_below = F.size(F.filter(hot, lambda draw: draw < F.col("draw")))
+    return F.struct(top, hot_below, F.when(is_hot, F.col("lot")).otherwise(-1))
+
+
 def _first_words(text: Column, count: Column) -> Column:
     """The text up to the end of its ``count``-th word, with its own white space."""
 

@@ -43,6 +43,6 @@ def scored_by_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def planned_mix(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, which include the source, with the words that the mix takes."""
-    sized = stored(mixing.with_sizes(docs).select(*keep, "size", "draw"), "sized")
+    sized = stored(mixing.with_sizes(docs).select(*keep, "size", "draw", "lot"), "sized")
     weighted = mixing.with_cycling_weights(mixing.source_sizes(sized), SOURCE_WEIGHTS)
     return mixing.mix_to_targets(sized, mixing.source_targets(weighted, MIX_VOLUME, MAX_EPOCHS))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storelens.llm.columns import Workspace, or_empty
 from storelens.llm.groups import with_totals
 from storelens.operators.joins import lookup
-from storelens.sources.scratch import checkpointed, rounds, stored
+from storelens.sources.scratch import checkpointed, iteration, stored
 
 ALLOW, BLOCK = "allow", "block"
 # Branches are compared within bands of their bad share, by a z-test at the 5% level.
@@ -75,7 +75,7 @@ def learn_templates(
     counts = zip(_COUNTS, (F.count("*"), F.count("is_bad"), F.count_if("is_bad")))
     leaves = shapes.groupBy("host", "shape").agg(*(count.alias(name) for name, count in counts))
     segments = F.array_remove(F.split("shape", "/", levels), "")
-    with rounds() as advance:
+    with iteration() as advance:
         leaves = advance(leaves.withColumn("template", F.lit("")))
         for level in range(leaves.agg(F.max(F.size(segments))).first()[0] or 0):
             leaves = advance(_grown(leaves, F.get(segments, level), min_pages))

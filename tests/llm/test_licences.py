@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
-from storelens.llm.licences import UNKNOWN, fit_licence_model, scan_licences
+from storelens.llm.licences import (
+    UNKNOWN,
+    LicenceModel,
+    calibrated,
+    fit_licence_model,
+    scan_licences,
+)
 from tests.llm.corpus import ODD_ROWS, assert_clashes_kept, documents, odd_documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 NOTICES = {
     "This library is distributed under the MIT licence.": "MIT",
@@ -55,6 +63,14 @@ def test_a_prediction_that_no_template_confirms_is_only_reported(model):
     assert [(found.family, found.confirmed) for found in row.findings] == [("BSD", False)]
 
 
+def test_calibration_brings_an_overconfident_model_to_the_true_odds():
+    sure = LicenceModel([UNKNOWN, "MIT"], [0.0, 0.0], {"mit": [0.0, 5.0]}, [[], [["mit"]]])
+    seen = [(1, ["mit"])] * 9 + [(0, ["mit"]), (0, []), (1, [])]
+    fitted = calibrated(sure, table("label int, ngrams array<string>", rows=seen))
+    log_odds = fitted.weights["mit"][1] + fitted.intercepts[1] - fitted.intercepts[0]
+    assert 1 / (1 + math.exp(-log_odds)) == pytest.approx(0.9, abs=0.03)
+
+
 def test_the_scan_takes_odd_rows_and_empty_tables():
     model = fit_licence_model(documents([]))
     rows = scan_licences(odd_documents("licence", "logits"), model).collect()

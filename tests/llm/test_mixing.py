@@ -50,13 +50,15 @@ def test_each_source_is_cut_at_its_exact_budget_at_any_partitioning():
         assert_rows(mixing.mix_to_targets(layout, targets), "doc_id taken", expected.items())
 
 
-def test_a_hot_source_is_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("key", ["id", "if(id % 8 = 0, id, 1)"], ids=["source", "repeated row"])
+def test_a_hot_source_or_row_is_spread_over_the_tasks(spark, key):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
-    sized = session.range(8000).selectExpr("'hot' AS source", "2L AS size", "xxhash64(id) AS draw")
-    targets = session.sql("SELECT 'hot' AS source, 16000L AS source_size, 9001D AS target")
-    tasks = mixing.mix_to_targets(sized, targets).select(F.spark_partition_id(), "taken").collect()
-    assert sum(taken for _, taken in tasks) == 9001
+    docs = session.range(0, 8000, 1, 32).selectExpr(f"{key} AS doc_id", "'a b' text", "'x' source")
+    targets = session.sql("SELECT 'x' AS source, 16000L AS source_size, 9001D AS target")
+    mixed = mixing.mix_to_targets(mixing.with_sizes(docs), targets)
+    tasks = mixed.select(F.spark_partition_id(), "taken").collect()
+    assert Counter(taken for _, taken in tasks) == {2: 4500, 1: 1, 0: 3499}
     assert max(Counter(task for task, _ in tasks).values()) < 4000
 
 
