@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -12,6 +13,7 @@ from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -140,15 +142,29 @@ def data_files(folder: Path) -> set[Path]:
 
 
 @contextmanager
-def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the jobs of a block read from files and write to them."""
-    context, counts = spark.sparkContext._jsc.sc(), Counter()
-    first_stage = context.dagScheduler().nextStageId()
-    yield counts
+def counting_rows(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the rows that a block's jobs read from files and write to them, from an event log."""
+    context, jvm, counts = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    name = f"events-{uuid4().hex}"
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
     context.listenerBus().waitUntilEmpty()
-    for stage in range(first_stage, context.dagScheduler().nextStageId()):
-        metrics = context.statusStore().lastStageAttempt(stage)
-        counts.update(read=metrics.inputRecords(), written=metrics.outputRecords())
+    context.addSparkListener(log)
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / name).read_text().splitlines()):
+        if metrics := event.get("Task Metrics"):
+            counts["read"] += metrics["Input Metrics"]["Records Read"]
+            counts["written"] += metrics["Output Metrics"]["Records Written"]
 
 
 def plan_of(result: DataFrame) -> str:

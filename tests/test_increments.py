@@ -80,7 +80,7 @@ def test_a_longer_history_adds_no_work(spark, tmp_path, job):
     costs = []
     for weeks in (20, 200):
         apply = job(spark, f"{tmp_path}/{weeks}", weeks_back(spark, 0, weeks))
-        with counting_rows(spark) as rows:
+        with counting_rows(spark, tmp_path) as rows:
             apply(weeks_back(spark, -1, 1))
         costs.append(rows)
     assert costs[0]["written"] > 0
@@ -92,6 +92,6 @@ def test_a_backlog_of_many_months_is_read_once(spark, tmp_path):
     feed.write.parquet(f"{tmp_path}/in")
     days = spark.createDataFrame(calendar(spark).toArrow())
     weekly = WeeklySalesTable(f"{tmp_path}/weeks", days)
-    with counting_rows(spark) as rows:
+    with counting_rows(spark, tmp_path) as rows:
         weekly.add_by_load_month(spark.read.parquet(f"{tmp_path}/in"))
     assert len(weekly.table.applied()) == 5 and rows["read"] < 1.5 * 20 * STORES

@@ -118,9 +118,9 @@ def test_a_report_writes_nothing(spark, awkward, name):
     assert set(shared.rglob("part-*")) <= before
 
 
-def test_a_ranking_reads_the_facts_behind_it_once(spark, skewed):
+def test_a_ranking_reads_the_facts_behind_it_once(spark, skewed, tmp_path):
     totals = skewed.groupBy("key", "value").count()
-    with counting_rows(spark) as rows:
+    with counting_rows(spark, tmp_path) as rows:
         rank_within(totals, ["key"], "count", "place").collect()
     assert rows["read"] == 6000
 
