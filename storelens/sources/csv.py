@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from storelens.concurrency import run_together
 from storelens.sources.scratch import checkpointed
@@ -33,8 +33,10 @@ _SPELLINGS = {
     "double": r"-?(0|[1-9]\d{0,14})(\.\d+)?([eE][-+]?\d+)?",
     "boolean": r"(?i)(true|false)",
     "date": r"\d{4}-\d\d-\d\d",
-    "timestamp": r"\d{4}-\d\d-\d\d([T ]\d\d:\S+)?",
+    "timestamp": r"\d{4}-\d\d-\d\d[T ]\d\d:\S+",
 }
+# The type that also holds all values of a narrower one.
+_HOLDS = {"bigint": "int", "double": "int", "timestamp": "date"}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
@@ -89,7 +91,8 @@ def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
 
 
 def _is_blank() -> Column:
-    return F.btrim("text", F.lit(" \t\r")) == ""
+    """Trimming is slow, so it is tried only on lines that sort before all visible text."""
+    return (F.col("text") < "!") & (F.btrim("text", F.lit(" \t\r")) == "")
 
 
 def _maybe_quoted(name: str) -> str:
@@ -177,17 +180,18 @@ def _parsed(records: DataFrame, fields: StructType) -> DataFrame:
 def _inferred(records: DataFrame, names: Sequence[str]) -> StructType:
     """For each column the narrowest type that all its values have, and text if there is none."""
     as_text = [StructField(f"c{at}", StringType()) for at in range(len(names))]
-    texts = _parsed(records, StructType(as_text))
-
-    def narrowest(column: str) -> str:
-        cases = (
-            f"WHEN bool_and({column} RLIKE r'^{spelling}\\z' AND "
-            f"try_cast({column} AS {kind}) IS NOT NULL) FILTER (WHERE {column} IS NOT NULL) "
-            f"THEN '{kind}'"
-            for kind, spelling in _SPELLINGS.items()
-        )
-        return f"CASE {' '.join(cases)} ELSE 'string' END"
+    values = _parsed(records, StructType(as_text)).select(F.posexplode(F.array("*")))
+    value = F.col("col")
+    fitting = (
+        F.when(value.rlike(rf"^{spelling}\z") & value.try_cast(kind).isNotNull(), kind)
+        for kind, spelling in _SPELLINGS.items()
+    )
+    typed = values.dropna().select("pos", F.coalesce(*fitting, F.lit("string")))
+    found = typed.distinct().collect()
+
+    def narrowest(column: int) -> DataType:
+        kinds = {kind for at, kind in found if at == column}
+        kinds -= set(map(_HOLDS.get, kinds))
+        return DataType.fromDDL(kinds.pop() if len(kinds) == 1 else "string")
 
-    kinds = texts.selectExpr(*map(narrowest, texts.columns)).first()
-    quoted = (f"`{name.replace('`', '``')}`" for name in names)
-    return StructType.fromDDL(", ".join(map(" ".join, zip(quoted, kinds, strict=True))))
+    return StructType([StructField(name, narrowest(at)) for at, name in enumerate(names)])
