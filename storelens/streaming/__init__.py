@@ -2,6 +2,5 @@
 
 Lines arrive weeks late and none may be dropped, so no watermark on the date of sale could ever
 free a state store. The state is therefore the stored table itself: each micro-batch is reduced
-first and then merged, once, into just the partitions that it touches. Only ``silences`` works
-purely in load time, and can leave its state to Spark.
+first and then merged, once, into just the partitions that it touches.
 """
