@@ -14,12 +14,10 @@ _SET_BITS = np.argsort(1 - ((np.arange(256)[:, None] >> np.arange(8)) & 1), axis
 
 
 class PackedInts:
-    """Non-negative integers of one width, up to 56 bits. The first word holds the width."""
+    """Non-negative integers of one width, up to 63 bits. The first word holds the width."""
 
     def __init__(self, words: np.ndarray):
         self.words, self.width = words, int(words[0])
-        # The 64 bits that begin at each byte.
-        self._windows = np.ndarray(words.nbytes - 15, "<i8", words, offset=8, strides=(1,))
 
     @classmethod
     def of(cls, values: np.ndarray, width: int) -> PackedInts:
@@ -30,12 +28,14 @@ class PackedInts:
         words = np.zeros(3 + len(values) * width // 64, np.uint64)
         words[0] = width
         np.add.at(words, at, values << shift)
-        np.add.at(words, at + 1, values >> 1 >> (63 - shift))
+        np.add.at(words, at + 1, values >> (64 - shift))
         return cls(words)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         bits = positions * self.width
-        return (self._windows[bits >> 3] >> (bits & 7)) & ((1 << self.width) - 1)
+        at, shift = bits >> 6, (bits & 63).view(np.uint64)
+        values = (self.words[1:].take(at) >> shift) | (self.words[2:].take(at) << (64 - shift))
+        return values.view(np.int64) & ((1 << self.width) - 1)
 
 
 class EliasFano:
@@ -70,17 +70,24 @@ class EliasFano:
     def _zeros(self) -> _BitFinder:
         return _BitFinder(~self._highs)
 
-    def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first value that is at least each target, and whether it is equal."""
+    def successor(
+        self, targets: np.ndarray, starts: np.ndarray | int, stops: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """In each range, where the first value of at least the target is, and whether it is equal.
+
+        The position is the range's stop if there is no such value.
+        """
         highs, lows = targets >> self._lows.width, targets & ((1 << self._lows.width) - 1)
-        first, end = self._bucket_start(highs), self._bucket_start(highs + 1)
-        last = end.copy()
-        open_ = np.flatnonzero(first < last)
-        while len(open_):
-            middle = (first[open_] + last[open_]) >> 1
-            below = self._lows[middle] < lows[open_]
-            first[open_[below]], last[open_[~below]] = middle[below] + 1, middle[~below]
-            open_ = open_[first[open_] < last[open_]]
+        first, end = (np.clip(self._bucket_start(highs + n), starts, stops) for n in (0, 1))
+        # A binary search of the low bits. Long buckets come first, and only they take long steps.
+        steps = np.frexp(end - first)[1].astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        at, last, wanted = first[order], end[order] - 1, lows[order]
+        for step in range(int(steps.max(initial=0)), 0, -1):
+            part = slice(np.count_nonzero(steps >= step))
+            probes = np.minimum(at[part] + (2 ** (step - 1) - 1), last[part])
+            at[part] += (probes + 1 - at[part]) * (self._lows[probes] < wanted[part])
+        first[order] = at
         return first, (first < end) & (self._lows[first] == lows)
 
     def _bucket_start(self, highs: np.ndarray) -> np.ndarray:
@@ -96,10 +103,15 @@ class _BitFinder:
         self._words = words
         self._before = np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)])
         self.count = int(self._before[-1])
+        # The word that holds every eighth set bit.
+        self._hints = np.repeat(np.arange(len(words)), np.diff((self._before + 7) >> 3))
 
     def find(self, ranks: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self._before, ranks, side="right") - 1
-        words, ranks = self._words[at], (ranks - self._before[at]).astype(np.uint8)
+        at, through = self._hints.take(ranks >> 3), self._before[1:]
+        at += through.take(at) <= ranks
+        far = np.flatnonzero(through.take(at) <= ranks)
+        at[far] = np.searchsorted(through, ranks[far], side="right")
+        words, ranks = self._words.take(at), (ranks - self._before.take(at)).astype(np.uint8)
         offsets = np.zeros(len(at), np.uint8)
         for half in (32, 16, 8):
             in_lower = np.bitwise_count(words & np.uint64((1 << half) - 1))
@@ -107,4 +119,4 @@ class _BitFinder:
             ranks -= in_lower * upper
             offsets += upper * np.uint8(half)
             words >>= upper * np.uint8(half)
-        return 64 * at + offsets + _SET_BITS[words.astype(np.uint8), ranks]
+        return 64 * at + offsets + _SET_BITS.take(8 * (words.view(np.int64) & 255) + ranks)

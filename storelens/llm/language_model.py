@@ -5,14 +5,14 @@ word of the context, so a shard answers for a token alone, back-off included. A
 for one shard is split over several by the word before it. Each part then backs off to its own
 bigram estimate, which keeps every context's probabilities summing to one.
 
-Trigrams travel to their shard as compressed arrays, one row per block and shard. For training they
+Trigrams travel in parcels: a row packs all that one block sends to one shard. For training they
 are counted first. The number of shards grows with the corpus, so the memory of a task does not.
 No shard is broadcast or collected: a task maps the files that it needs from the model's folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -27,18 +27,21 @@ from pyspark.sql import functions as F
 
 from storelens.llm import token_blocks
 from storelens.llm.ngram_trie import COSTS_PER_DECADE, Trie, quantised, row_order, runs
-from storelens.llm.token_blocks import Frequencies, pack, unpack
+from storelens.llm.token_blocks import Frequencies
+from storelens.llm.varints import pack, unpack
 from storelens.llm.workers import offsets_of
 from storelens.sources.files import SharedPath
-from storelens.sources.scratch import staged, stored
+from storelens.sources.scratch import staged
 from storelens.sources.tables import table_create
 
-SHARD_TOKENS = 2**20
-# A word is split into parts that fill at most this share of a shard each.
-PART_SHARE = 1 / 8
+SHARD_TOKENS, LOT_TOKENS = 2**20, 2**17
+# A frequent word is split into parts so small that this many would fill a shard.
+PARTS_PER_SHARD = 8
+
+Batches = Iterator[pa.RecordBatch]
 
 _PACKED = ("last", "earlier", "word", "tag")
-_PARCEL = "shard long, block long, " + ", ".join(f"{name} binary" for name in _PACKED)
+_PARCEL = "shard long, block long, size long, " + ", ".join(f"{name} binary" for name in _PACKED)
 
 
 @dataclass(frozen=True)
@@ -50,12 +53,9 @@ class Layout:
 
     def shard_of(self, last: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """The shard for each context of two word ids."""
-        part_tokens = max(PART_SHARE * self.frequencies.tokens / self.shards, 1)
-        # Ids fall with frequency, so only the lowest can fill more than one part.
-        low_ids = np.arange(int(self.shards / PART_SHARE) + 2)
-        parts = np.clip(np.ceil(self.frequencies.count(low_ids) / part_tokens), 1, self.shards)
-        part = _scattered(earlier) % parts.astype(np.int64)[np.minimum(last, low_ids[-1])]
-        return (_scattered(last) + part) % self.shards
+        part_tokens = self.frequencies.tokens // (self.shards * PARTS_PER_SHARD) + 1
+        parts = np.minimum(self.frequencies.count(last) // part_tokens + 1, self.shards)
+        return (_scattered(last) + _scattered(earlier) % parts) % self.shards
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ def score(
     """
     tokenised = token_blocks.word_blocks(docs, key, text, F.lit(False))
     with _freeing_shuffles(docs.sparkSession), staged(tokenised) as words:
-        blocks = stored(token_blocks.id_blocks(words, model.vocabulary), "tokens")
+        blocks = token_blocks.store_id_blocks(words, model.vocabulary)
     return _score(blocks, model, key)
 
 
@@ -138,7 +138,7 @@ def _train(
     spark = docs.sparkSession
     with staged(token_blocks.word_blocks(docs, key, text, trains)) as words:
         vocabulary = table_create(token_blocks.count_words(words), f"{folder}/vocabulary")
-        blocks = stored(token_blocks.id_blocks(words, vocabulary), "tokens")
+        blocks = token_blocks.store_id_blocks(words, vocabulary)
     frequencies = token_blocks.frequencies_of(vocabulary)
     layout = Layout(frequencies, frequencies.tokens // shard_tokens + 1)
     shared, tries = spark.sparkContext.broadcast(layout), SharedPath(spark, f"{folder}/tries")
@@ -168,41 +168,42 @@ def _score(blocks: DataFrame, model: LanguageModel, key: str) -> DataFrame:
         .mapInArrow(partial(_placed_trigrams, shared), _PARCEL)
         # A merge join brings each shard's parcels together, and lets Spark split a busy shard.
         .join(model.shards.select("shard", "file").hint("merge"), "shard", "left")
-        .mapInArrow(partial(_look_up, shared), "block long, documents binary, costs binary")
+        .mapInArrow(partial(_look_up, shared), "owner long, documents binary, costs binary")
     )
     schema = f"""
-        key {blocks.schema["keys"].dataType.elementType.simpleString()},
-        n_tokens long, n_known long, train_tokens long, base_score double, score double
+        block long, place long, key {blocks.schema["keys"].dataType.elementType.simpleString()},
+        n_tokens long, n_known long, train_tokens long, base_score double
     """
-    by_block = blocks.groupBy("block").cogroup(costs.groupBy("block"))
-    scores = by_block.applyInArrow(lambda block, parts: _add_up(shared, block, parts), schema)
+    documents = blocks.mapInArrow(partial(_base_scores, shared), schema)
+    by_block = documents.groupBy("block").cogroup(costs.groupBy("owner"))
+    scores = by_block.applyInArrow(_add_up, f"{schema}, score double").drop("block", "place")
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scores.withColumn("perplexity", perplexity).withColumnRenamed("key", key)
 
 
-def _counted_trigrams(layout: Broadcast, blocks: Iterable[pa.RecordBatch]):
+def _counted_trigrams(layout: Broadcast, blocks: Batches) -> Batches:
     """Each block's distinct training trigrams, tagged with their counts."""
-    for block in _rows(blocks):
-        chosen = np.repeat(block["trains"], block["lengths"])
-        columns = _by_shard(layout.value, [column[chosen] for column in _trigrams(layout, block)])
+    for block in _one_by_one(blocks):
+        chosen = np.repeat(_listed(block, "trains"), _listed(block, "lengths"))
+        trigrams = [column[chosen] for column in _trigrams(layout.value, block)]
+        columns = _by_shard(layout.value, trigrams)
         starts, run = runs(*columns)
-        yield from _parcels(block["block"], *(each[starts] for each in columns), np.bincount(run))
+        yield _parcels(block, *(column[starts] for column in columns), np.bincount(run))
 
 
-def _placed_trigrams(layout: Broadcast, blocks: Iterable[pa.RecordBatch]):
-    """All trigrams of each block, tagged with their document's position in it."""
-    for block in _rows(blocks):
-        documents = np.repeat(np.arange(len(block["lengths"])), block["lengths"])
-        columns = _by_shard(layout.value, [*_trigrams(layout, block), documents])
-        yield from _parcels(block["block"], *columns)
+def _placed_trigrams(layout: Broadcast, blocks: Batches) -> Batches:
+    """All trigrams of each block, tagged with their document's place in it."""
+    for block in _one_by_one(blocks):
+        tagged = [*_trigrams(layout.value, block), _owners(_listed(block, "lengths"))]
+        yield _parcels(block, *_by_shard(layout.value, tagged))
 
 
-def _trigrams(layout: Broadcast, block: dict) -> list[np.ndarray]:
+def _trigrams(layout: Layout, block: pa.RecordBatch) -> list[np.ndarray]:
     """(last, earlier, word) for every token. A document begins as if after two ends."""
-    words, end = unpack(block["tokens"]), layout.value.frequencies.end_id
+    words, end = unpack(block["tokens"]), layout.frequencies.end_id
     last = np.append(end, words[:-1])
     earlier = np.append(end, last[:-1])
-    earlier[offsets_of(block["lengths"])[:-1]] = end
+    earlier[offsets_of(_listed(block, "lengths"))[:-1]] = end
     return [last, earlier, words]
 
 
@@ -212,15 +213,18 @@ def _by_shard(layout: Layout, columns: list[np.ndarray]) -> list[np.ndarray]:
     return [column[order] for column in (shards, *columns)]
 
 
-def _parcels(block: int, shards: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    starts = runs(shards)[0]
-    spans = list(pairwise([*starts, len(shards)]))
-    packed = {name: [pack(all_[a:b]) for a, b in spans] for name, all_ in zip(_PACKED, columns)}
-    if spans:
-        yield pa.record_batch({"shard": shards[starts], "block": [block] * len(spans), **packed})
+def _parcels(block: pa.RecordBatch, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    starts, run = runs(shards)
+    labels = {
+        "shard": shards[starts],
+        "block": pa.repeat(block["block"][0], len(starts)),
+        "size": np.bincount(run),
+    }
+    contents = {name: pack(column, starts) for name, column in zip(_PACKED, columns, strict=True)}
+    return pa.record_batch(labels | contents)
 
 
-def _merged_counts(parcels: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+def _merged_counts(parcels: Batches) -> list[np.ndarray]:
     """Add up a shard's counts as they arrive, so that memory follows its distinct trigrams."""
 
     def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
@@ -230,51 +234,82 @@ def _merged_counts(parcels: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
         return [*(each[order[starts]] for each in trigrams), np.add.reduceat(counts[order], starts)]
 
     parts, waiting = [], 0
-    for parcel in _rows(parcels):
-        parts.append([unpack(parcel[name]) for name in _PACKED])
+    for lot in _lots(parcels):
+        parts.append([unpack(lot[name]) for name in _PACKED])
         waiting += len(parts[-1][0])
         if waiting > max(2 * SHARD_TOKENS, len(parts[0][0])):
             parts, waiting = [merged(parts)], 0
     return merged(parts)
 
 
-def _look_up(layout: Broadcast, parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _look_up(layout: Broadcast, parcels: Batches) -> Batches:
     """The cost of each parcel's trigrams, summed by document."""
     open_trie, unigrams = lru_cache(1)(Trie.open), layout.value.frequencies.probability
-    for parcel in _rows(parcels):
-        last, earlier, words, documents = (unpack(parcel[name]) for name in _PACKED)
-        if parcel["file"]:
-            costs = open_trie(parcel["file"]).cost(last, earlier, words, unigrams)
-        else:
-            costs = quantised(unigrams(words))
-        totals = np.bincount(documents, costs).astype(np.int64)
-        charged = np.flatnonzero(totals)
-        sums = {"documents": [pack(charged)], "costs": [pack(totals[charged])]}
-        yield pa.record_batch({"block": [parcel["block"]], **sums})
-
-
-def _add_up(layout: Broadcast, block: pa.Table, parts: pa.Table) -> pa.Table:
-    frequencies, words = layout.value.frequencies, unpack(block["tokens"][0].as_py())
-    lengths = block["lengths"][0].values.to_numpy().astype(np.int64)
-    starts, costs = offsets_of(lengths)[:-1], np.zeros(len(lengths), np.int64)
-    for part in parts.to_pylist():
-        costs[unpack(part["documents"])] += unpack(part["costs"])
-    return pa.table(
-        {
-            "key": block["keys"][0].values,
+    for lot in _lots(parcels):
+        *trigrams, documents = (unpack(lot[name]) for name in _PACKED)
+        order, file = row_order(*trigrams), lot["file"][0].as_py()
+        asked, costs = [column[order] for column in trigrams], np.empty(len(order), np.int64)
+        if file:
+            costs[order] = open_trie(file).cost(*asked, unigrams)
+        else:  # training sent nothing to this shard
+            costs[order] = quantised(unigrams(asked[-1]))
+        yield _by_document(lot, documents, costs)
+
+
+def _by_document(lot: pa.RecordBatch, documents: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
+    parcels = _owners(lot["size"].to_numpy())
+    order = row_order(parcels, documents)
+    firsts = runs(parcels, documents[order])[0]
+    starts = runs(parcels[firsts])[0]
+    sums = {"documents": documents[order[firsts]], "costs": np.add.reduceat(costs[order], firsts)}
+    packed = {name: pack(column, starts) for name, column in sums.items()}
+    return pa.record_batch({"owner": lot["block"], **packed})
+
+
+def _lots(parcels: Batches) -> Batches:
+    """Parcels of one shard, enough at a time that their common contexts are searched once."""
+    for batch in parcels:
+        filled = offsets_of(batch["size"].to_numpy())[:-1] // LOT_TOKENS
+        starts = runs(batch["shard"].to_numpy(), filled)[0]
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
+def _base_scores(layout: Broadcast, blocks: Batches) -> Batches:
+    """A row per document, with its place in its block and all that needs no trie."""
+    frequencies = layout.value.frequencies
+    for block in _one_by_one(blocks):
+        words, lengths = unpack(block["tokens"]), _listed(block, "lengths").astype(np.int64)
+        starts = offsets_of(lengths)[:-1]
+        columns = {
+            "block": pa.repeat(block["block"][0], len(starts)),
+            "place": np.arange(len(starts)),
+            "key": block["keys"].flatten(),
             "n_tokens": lengths,
             "n_known": np.add.reduceat(np.sign(words), starts),
-            "train_tokens": np.full(len(lengths), frequencies.tokens),
+            "train_tokens": np.full(len(starts), frequencies.tokens),
             "base_score": np.add.reduceat(np.log10(frequencies.probability(words)), starts),
-            "score": -costs / COSTS_PER_DECADE,
         }
-    )
+        yield pa.record_batch(columns)
+
+
+def _add_up(documents: pa.Table, parts: pa.Table) -> pa.Table:
+    costs = np.bincount(unpack(parts["documents"]), unpack(parts["costs"]), len(documents))
+    scores = -costs[documents["place"].to_numpy()] / COSTS_PER_DECADE
+    return documents.append_column("score", pa.array(scores))
+
+
+def _one_by_one(batches: Batches) -> Batches:
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+
+
+def _listed(block: pa.RecordBatch, name: str) -> np.ndarray:
+    return block[name].flatten().to_numpy(zero_copy_only=False)
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for at in range(len(batch)):
-            yield from batch.slice(at, 1).to_pylist()
+def _owners(lengths: np.ndarray) -> np.ndarray:
+    """For each item of consecutive runs of these lengths, the number of its run."""
+    return np.repeat(np.arange(len(lengths)), lengths)
 
 
 def _scattered(ids: np.ndarray) -> np.ndarray:

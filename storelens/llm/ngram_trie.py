@@ -8,7 +8,7 @@ weights and leaves carry probabilities.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,13 +45,16 @@ class Level:
 
     def child(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node for each word under its parent; -1 if there is none, or the parent is -1."""
-        nodes, asked = np.full(len(words), -1), np.flatnonzero(parents >= 0)
-        starts, run = runs(parents[asked])
-        distinct = parents[asked[starts]]
-        bases, ends = self.values[self.pointers[distinct]], self.pointers[distinct + 1]
-        positions, equal = self.values.successor(bases[run] + words[asked] + 1)
-        nodes[asked] = np.where(equal & (positions <= ends[run]), positions - 1, -1)
-        return nodes
+        distinct, copy_of = runs(parents, words)
+        nodes, asked = np.full(len(distinct), -1), np.flatnonzero(parents[distinct] >= 0)
+        parents, words = parents[distinct[asked]], words[distinct[asked]]
+        starts, run = runs(parents)
+        before, last = (self.pointers[parents[starts] + n] for n in (0, 1))
+        # A parent's words ascend, so none lies further into its run than its id.
+        span = before[run] + 1, np.minimum(last[run], before[run] + words + 1) + 1
+        positions, equal = self.values.successor(self.values[before][run] + words + 1, *span)
+        nodes[asked] = positions * equal - 1
+        return nodes[copy_of]
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,7 @@ class Trie:
         self, last: np.ndarray, earlier: np.ndarray, words: np.ndarray, unigrams: Unigrams
     ) -> np.ndarray:
         """The cost of each word after its two predecessors. Sorted input is searched fastest."""
-        starts, run = runs(last)
-        tops = self.levels[0].child(np.zeros(len(starts), np.int64), last[starts])[run]
+        tops = self.levels[0].child(np.zeros_like(last), last)
         total, pending = np.zeros(len(words), np.int64), np.ones(len(words), bool)
         for usable, middle in ((earlier != ANY, earlier), (True, np.full(len(words), ANY))):
             at = np.flatnonzero(pending & usable)
@@ -129,14 +131,34 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def row_order(*columns: np.ndarray) -> np.ndarray:
-    """The order that sorts rows of non-negative integers. Several times faster than ``lexsort``."""
-    key = np.zeros(len(columns[0]), np.int64)
-    for column in columns:
-        span = int(column.max(initial=0)) + 1
-        if (int(key.max(initial=0)) + 1) * span >= 2**63:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * span + column
-    return np.argsort(key)
+    """The order that sorts rows of non-negative integers, as ``lexsort`` would find it.
+
+    Sorting plain numbers is several times faster than sorting positions. So each pass sorts as
+    many of the rows' bits, lowest first, as fit in one number beside the position.
+    """
+    order = places = np.arange(len(columns[0]))
+    place_bits = len(places).bit_length()
+    for digit in _digits(columns, 63 - place_bits):
+        keys = digit.take(order) << place_bits | places
+        keys.sort()
+        order = order.take(keys & ((1 << place_bits) - 1))
+    return order
+
+
+def _digits(columns: Sequence[np.ndarray], digit_bits: int) -> Iterator[np.ndarray]:
+    """The columns read as one long number, in pieces from its lowest bits up."""
+    digit, used = 0, 0
+    for column in reversed(columns):
+        width, done = int(column.max(initial=0)).bit_length(), 0
+        while done < width:
+            taken = min(width - done, digit_bits - used)
+            digit |= (column >> done & ((1 << taken) - 1)) << used
+            done, used = done + taken, used + taken
+            if used == digit_bits:
+                yield digit
+                digit, used = 0, 0
+    if used:
+        yield digit
 
 
 def _smoothed_ngrams(last, earlier, words, counts, unigrams: Unigrams) -> list[np.ndarray]:

@@ -1,6 +1,6 @@
 """A corpus as blocks of word ids, numbered by a vocabulary of any size.
 
-A block is one row for a few megabytes of whole documents. Its tokens are one compressed array, so
+A block is one row for a few megabytes of whole documents. Its tokens are one packed array, so
 only its distinct words are joined with the vocabulary, and the most frequent word costs one row
 per block. Ids count from 1 in order of falling frequency, and 0 is a word that training never saw.
 """
@@ -9,20 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.groups import numbered
+from storelens.llm.varints import pack, unpack
 from storelens.llm.workers import ship_library, text_slices
+from storelens.sources.scratch import staged, stored
 
 BLOCK_BYTES = 8 * 2**20
 # The token that ends every document. No word is empty, so no text can hold it.
 END = ""
+# Most tokens are among this many words, whose counts are looked up without a search.
+_COMMON_WORDS = 2**17
 
 
 @dataclass(frozen=True)
@@ -41,27 +45,20 @@ class Frequencies:
 
     def count(self, ids: np.ndarray) -> np.ndarray:
         """How often each word occurred in training."""
-        return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
+        counts, rare = self._common.take(ids, mode="clip"), np.flatnonzero(ids >= _COMMON_WORDS)
+        counts[rare] = self._search(ids.take(rare))
+        return counts
 
     def probability(self, ids: np.ndarray) -> np.ndarray:
         """The add-one unigram probability, with one share for all unknown words."""
         return (self.count(ids) + 1) / (self.tokens + self.types + 1)
 
+    @cached_property
+    def _common(self) -> np.ndarray:
+        return self._search(np.arange(_COMMON_WORDS))
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers. Their first bytes, second bytes and so on are kept apart."""
-    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    squeezer = zstandard.ZstdCompressor(level=1).compressobj(narrow.nbytes)
-    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    parts = [squeezer.compress(plane.tobytes()) + squeezer.flush(end_block) for plane in planes]
-    return b"".join([bytes([narrow.itemsize]), *parts, squeezer.flush()])
-
-
-def unpack(data: bytes) -> np.ndarray:
-    """The integers that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    return planes.T.copy().view(f"<u{data[0]}").ravel().astype(np.int64)
+    def _search(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
 
 
 def word_blocks(docs: DataFrame, key: str, text: str, trains: Column) -> DataFrame:
@@ -110,15 +107,22 @@ def frequencies_of(vocabulary: DataFrame) -> Frequencies:
     return Frequencies(np.append(0, first), np.append(0, counts), *totals)
 
 
-def id_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The blocks without their own word lists, and with vocabulary ids as ``tokens``."""
+def store_id_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Store the blocks without their own word lists, and with vocabulary ids as ``tokens``.
+
+    The ids are packed and stored first, so the join's shuffle can go before the tokens move.
+    """
     ids = (
-        blocks.select("block", F.posexplode("words").alias("at", "word"))
+        blocks.select(F.col("block").alias("owner"), F.posexplode("words").alias("at", "word"))
         .join(vocabulary, "word")
-        .select(F.col("block").alias("owner"), "at", "id")
+        .select("owner", "at", "id")
+        .groupBy("owner")
+        .applyInArrow(_packed_ids, "owner long, ids binary")
     )
     bare = blocks.drop("words", "counts")
-    return bare.groupBy("block").cogroup(ids.groupBy("owner")).applyInArrow(_renumber, bare.schema)
+    with staged(ids) as ids:
+        paired = bare.groupBy("block").cogroup(ids.groupBy("owner"))
+        return stored(paired.applyInArrow(_renumber, bare.schema), "tokens")
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,11 +142,17 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "counts": np.bincount(tokens[counted], minlength=len(coded.dictionary)),
         }
         row = [pa.ListArray.from_arrays([0, len(values)], values) for values in columns.values()]
-        yield pa.record_batch([*row, [pack(tokens)]], names=[*columns, "tokens"])
+        yield pa.record_batch([*row, pack(tokens)], names=[*columns, "tokens"])
+
+
+def _packed_ids(known: pa.Table) -> pa.Table:
+    places = known["at"].to_numpy()
+    ids = np.zeros(places.max() + 1, np.int64)
+    ids[places] = known["id"].to_numpy()
+    return pa.table({"owner": known["owner"][:1], "ids": pack(ids)})
 
 
 def _renumber(block: pa.Table, known: pa.Table) -> pa.Table:
-    tokens = unpack(block["tokens"][0].as_py())
-    ids = np.zeros(tokens.max() + 1, np.int64)
-    ids[known["at"].to_numpy()] = known["id"].to_numpy()
-    return block.set_column(block.schema.get_field_index("tokens"), "tokens", [[pack(ids[tokens])]])
+    ids = np.append(unpack(known["ids"]), 0)  # the last stands for all later, unknown words
+    tokens = ids.take(unpack(block["tokens"]), mode="clip")
+    return block.set_column(block.schema.get_field_index("tokens"), "tokens", pack(tokens))
