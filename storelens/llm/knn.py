@@ -4,9 +4,9 @@ The join follows Lu et al., "Efficient Processing of k Nearest Neighbor Joins us
 2012. Inner products become distances when all vectors are put on one sphere: data vectors by an
 extra coordinate and queries by scaling, neither of which changes a ranking.
 
-1. Queries and data are grouped by their nearest pivot, and each cell is summarised.
-2. From the summaries alone, each query group gets a reach that all its answers lie within.
-3. A data row is copied only to the groups that can reach it.
+1. Queries and data go to the cell of their nearest pivot, and each cell is summarised.
+2. From the summaries alone, each cell gets a reach that all answers to its queries lie within.
+3. Neighbouring cells form groups. A data row is copied only to the groups that can reach it.
 4. Each group is solved exactly, in tiles of bounded size, and the tiles' answers are merged.
 
 The saving depends on the data. Clustered vectors go to few groups. Evenly spread ones of high
@@ -29,10 +29,10 @@ from storelens.llm.columns import constant
 from storelens.llm.workers import offsets_of, ship_library
 from storelens.sources.scratch import stored
 
-MAX_PIVOTS = 1024
-TILE_QUERIES, TILE_ROWS = 2048, 8192
+MAX_PIVOTS, MIN_GROUPS = 1024, 8
+TILE_ROWS = 16_384
 # Rows per matrix product, which keeps the largest matrix at a few megabytes.
-_STEP = 256
+_STEP = 64
 # Distances on the unit sphere are good to about 1e-8, so bounds widened by this are safe.
 _SLACK = 1e-6
 _POINT = "row long, id long, vector array<long>"
@@ -70,7 +70,7 @@ def top_k(
     k: int,
     key: str = "vec_id",
     vector: str = "vector",
-    tile: tuple[int, int] = (TILE_QUERIES, TILE_ROWS),
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products of integer vectors: query_id, rank, key, score.
 
@@ -79,14 +79,16 @@ def top_k(
     Shorter vectors are padded with zeros. A row takes no part if its key, its vector or a component
     is null, or if its squared length is 2**62 or more, since a score might not fit a long. If
     either side is empty, so is the result. Other columns are ignored.
+
+    A task holds about ``tile_rows`` queries and as many data rows. Lower it for very wide vectors.
     """
-    asked, copies = routed(queries, data, k, key, vector)
-    query_tiles, data_tiles = _tile_counts(asked, tile[0]), _tile_counts(copies, tile[1])
+    asked, copies = routed(queries, data, k, key, vector, tile_rows)
+    query_tiles, data_tiles = _tile_counts(asked, tile_rows), _tile_counts(copies, tile_rows)
 
     def in_tiles(rows: DataFrame, split: dict[str, Column], repeat: dict[str, Column]):
         own = {name: F.pmod(F.xxhash64("row"), count) for name, count in split.items()}
         every = {name: F.explode(F.sequence(F.lit(0), count - 1)) for name, count in repeat.items()}
-        return rows.withColumns(own | every).groupBy("cell", "query_tile", "data_tile")
+        return rows.withColumns(own | every).groupBy("group", "query_tile", "data_tile")
 
     left = in_tiles(asked, {"query_tile": query_tiles}, {"data_tile": data_tiles})
     right = in_tiles(copies, {"data_tile": data_tiles}, {"query_tile": query_tiles})
@@ -100,9 +102,14 @@ def top_k(
 
 
 def routed(
-    queries: DataFrame, data: DataFrame, k: int, key: str = "vec_id", vector: str = "vector"
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    key: str = "vec_id",
+    vector: str = "vector",
+    group_queries: int = TILE_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
-    """The queries by ``cell``, and a copy of each data row for every cell that may need it.
+    """The queries by ``group``, and a copy of each data row for every group that may need it.
 
     Only the pivots, at most ``MAX_PIVOTS``, and k + 2 numbers for each are collected.
     """
@@ -112,7 +119,7 @@ def routed(
     asked, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     longest, data_width = data.agg(F.max("length"), F.max(F.size("vector"))).first()
     if not asked or longest is None:
-        nothing = "0L AS row", "id", "vector", "0 AS cell"
+        nothing = "0L AS row", "id", "vector", "0 AS group"
         return queries.limit(0).selectExpr(*nothing), data.limit(0).selectExpr(*nothing)
 
     sphere = Sphere(max(query_width, data_width), longest)
@@ -122,17 +129,31 @@ def routed(
     queries = stored(_in_cells(queries, sphere, pivots, as_queries=True), "queries")
     data = stored(_in_cells(data, sphere, pivots, as_queries=False), "vectors")
     reach = _reaches(queries, data, pivots.value, k)
+    group_of = _grouped(pivots.value, max(math.ceil(asked / group_queries), MIN_GROUPS))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        membership = np.eye(group_of.max() + 1, dtype=np.float32)[group_of]
         for batch in _steps(batches):
             points = sphere.place(batch["vector"], as_queries=False)
-            needed = _distances(points, pivots.value) <= reach
-            cells = np.nonzero(needed)[1].astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets_of(needed.sum(axis=1)), cells)
-            yield batch.append_column("cells", lists)
+            needed = (_distances(points, pivots.value) <= reach) @ membership > 0
+            groups = np.nonzero(needed)[1].astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets_of(needed.sum(axis=1)), groups)
+            yield batch.append_column("groups", lists)
+
+    own_group = constant(group_of.tolist(), "array<int>")[F.col("cell")]
+    sent = data.drop("cell", "distance").mapInArrow(route, f"{_POINT}, groups array<int>")
+    return (
+        queries.withColumn("group", own_group).drop("cell", "distance"),
+        sent.withColumn("group", F.explode("groups")).drop("groups"),
+    )
+
 
-    sent = data.drop("cell", "distance").mapInArrow(route, f"{_POINT}, cells array<int>")
-    return queries.drop("distance"), sent.withColumn("cell", F.explode("cells")).drop("cells")
+def _grouped(pivots: np.ndarray, groups: int) -> np.ndarray:
+    """Each cell's group: that of the nearest of some pivots that lie far apart."""
+    apart, leaders = _distances(pivots, pivots), [0]
+    while len(leaders) < min(groups, len(pivots)):
+        leaders.append(apart[leaders].min(axis=0).argmax())
+    return apart[leaders].argmin(axis=0)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -175,11 +196,11 @@ def _reaches(queries: DataFrame, data: DataFrame, pivots: np.ndarray, k: int) ->
 
 
 def _tile_counts(rows: DataFrame, tile_rows: int) -> Column:
-    """Into how many parts the row's cell must be cut, so that even a hot cell makes small tiles."""
+    """Into how many parts the row's group must be cut, so that even a hot one makes small tiles."""
     counts = [1] * MAX_PIVOTS
-    for cell, size in rows.groupBy("cell").count().collect():
-        counts[cell] = math.ceil(size / tile_rows)
-    return constant(counts, "array<long>")[F.col("cell")]
+    for group, size in rows.groupBy("group").count().collect():
+        counts[group] = math.ceil(size / tile_rows)
+    return constant(counts, "array<long>")[F.col("group")]
 
 
 def _solve(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
@@ -218,4 +239,4 @@ def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch.slice(first, 4 * _STEP) for first in range(0, len(batch), 4 * _STEP))
+        yield from (batch.slice(first, 16 * _STEP) for first in range(0, len(batch), 16 * _STEP))

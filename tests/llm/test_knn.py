@@ -37,8 +37,9 @@ def clustered(rng):
 )
 def test_the_join_is_exact(draw):
     rows = list(enumerate(draw(np.random.default_rng(3)).tolist()))
+    rows += [(600 + copy, rows[0][1]) for copy in range(300)]  # a third are one vector
     queries, data = table(VECTORS, rows=rows[::5]), table(VECTORS, rows=rows)
-    assert_rows(knn.top_k(queries, data, 5, tile=(8, 200)), "", brute_force(rows[::5], rows, 5))
+    assert_rows(knn.top_k(queries, data, 5, tile_rows=50), "", brute_force(rows[::5], rows, 5))
 
 
 def test_rows_go_only_to_the_groups_that_can_need_them():
@@ -46,7 +47,7 @@ def test_rows_go_only_to_the_groups_that_can_need_them():
     points = 9000 * np.eye(4, dtype=int)[rng.integers(4, size=800)] + rng.integers(9, size=(800, 4))
     data = table(VECTORS, rows=enumerate(points.tolist()))
     asked, copies = knn.routed(data, data, 5)
-    assert copies.count() < 0.3 * 800 * asked.select("cell").distinct().count()
+    assert copies.count() < 0.3 * 800 * asked.select("group").distinct().count()
 
 
 def test_components_are_floored_and_unusable_ones_are_null():
