@@ -6,9 +6,7 @@ start of every word is the node ``START``. The forward pass runs over all words
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from heapq import heappop, heappush
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, count, pairwise
 from typing import NamedTuple
 
@@ -19,7 +17,7 @@ from storelens.llm.workers import offsets_of
 START = 0
 NEVER = 2**62
 
-Incoming = dict[int, list[tuple[int, int, int, int]]]
+Incoming = Callable[[int], list[list[int]]]
 
 
 class Edges(NamedTuple):
@@ -86,41 +84,48 @@ class Lattice:
         return pieces, offsets, regrets
 
     def incoming(self, words: np.ndarray) -> Incoming:
-        """The edges into each node of some words: (source, piece, score, forward at the source)."""
+        """The edges into a node of these words: (source, piece, score, forward at the source)."""
         wanted = np.zeros(len(self._word_ends), bool)
         wanted[words] = True
         at = np.flatnonzero(wanted[self._word_of])
+        at = at[np.argsort(self._edges.ends[at], kind="stable")]
         sources = self._sources[at]
-        columns = (sources, self._edges.pieces[at], self._edges.scores[at], self._forward[sources])
-        by_node = defaultdict(list)
-        for node, edge in zip(self._edges.ends[at].tolist(), zip(*(c.tolist() for c in columns))):
-            by_node[node].append(edge)
-        return by_node
+        rows = np.column_stack(
+            [sources, self._edges.pieces[at], self._edges.scores[at], self._forward[sources]]
+        )
+        first = offsets_of(np.bincount(self._edges.ends[at], minlength=len(self._forward)))
+        return lambda node: rows[first[node] : first[node + 1]].tolist()
 
     def search(
-        self, words: Sequence[int], incoming: Incoming
+        self, words: Sequence[int], incoming: Incoming, n_best: int
     ) -> Iterator[tuple[int, list[list[int]]]]:
-        """All paths through a sequence of words, best first: the loss, and the pieces by word.
+        """The best paths through a sequence of words, in order: the loss, and the pieces by word.
 
         Paths grow from the end. The forward score is exactly the best that a partial path can
-        still gain, and ties go to the newest, so no step is spent off the next result.
+        still gain, and ties go to the newest. So no step is spent off the next result, and no
+        more partial paths need be kept than results are wanted.
         """
         word_ends = self._word_ends[words].tolist()
-        before = [0, *accumulate(self.scores[words].tolist())]
-        newest_first = count(-1, -1)
-        heap = [(-before[-1], 0, len(words), START, 0, None)]
-        while heap:
-            _, _, word, node, gained, path = heappop(heap)
+        before, serial = [0, *accumulate(self.scores[words].tolist())], count()
+        frontier = [(before[-1], next(serial), len(words), START, 0, None)]
+        while frontier and n_best:
+            _, _, word, node, gained, path = frontier.pop()
             if node == START and word == 0:
-                pieces = [[] for _ in word_ends]
-                while path:
-                    word, piece, path = path
-                    pieces[word].append(piece)
-                yield before[-1] - gained, pieces
+                n_best -= 1
+                yield before[-1] - gained, _pieces_by_word(path, len(words))
                 continue
             if node == START:
                 word, node = word - 1, word_ends[word - 1]
-            for source, piece, score, ahead in incoming[node]:
+            for source, piece, score, ahead in incoming(node):
                 bound = gained + score + ahead + before[word]
-                step = (word, source, gained + score, (word, piece, path))
-                heappush(heap, (-bound, next(newest_first), *step))
+                longer = (word, piece, path)
+                frontier.append((bound, next(serial), word, source, gained + score, longer))
+            frontier = sorted(frontier)[-n_best:]
+
+
+def _pieces_by_word(path: tuple | None, words: int) -> list[list[int]]:
+    pieces = [[] for _ in range(words)]
+    while path:
+        word, piece, path = path
+        pieces[word].append(piece)
+    return pieces

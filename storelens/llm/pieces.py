@@ -1,8 +1,9 @@
 """SentencePiece encoding with the N best segmentations of each text, and decoding.
 
-No piece spans two words, so a text's lattice is a chain of word lattices, and each distinct word
-of a batch is solved once. The N best paths can differ from the best only in the N - 1 words whose
-second choice costs least, so the A* search runs through those. Neither direction shuffles.
+A text is cut into words wherever no piece can span the cut. Its lattice is then a chain of word
+lattices, and each distinct word of a batch is solved once. The N best paths can differ from the
+best only in the N - 1 words whose second choice costs least, so the A* search runs through those.
+Neither encoding nor decoding shuffles.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from storelens.llm.lattice import Edges, Lattice
 from storelens.llm.workers import offsets_of, ship_library, text_slices, utf8
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**19
 # Scores are whole numbers of this unit, so that equal paths tie exactly.
 SCORE_UNIT = 1e-6
 # SentencePiece scores an unknown character this far below its rarest piece.
@@ -66,8 +67,11 @@ class Vocabulary:
                 self.surfaces.append(name.replace(SPACE_MARK, " ").encode())
                 ordinary.append(piece)
         self.ids = {self.surfaces[piece]: piece for piece in ordinary}
-        if any(b" " in surface.lstrip(b" ") for surface in self.ids):
-            raise ValueError("the model has pieces that span words")
+        # Whether two bytes can be neighbours inside a piece or a character.
+        self.joins = np.zeros((256, 256), bool)
+        self.joins[:, 0x80:0xC0] = True
+        for pair in {pair for surface in self.ids for pair in pairwise(surface)}:
+            self.joins[pair] = True
 
         scores = np.array([model.get_score(piece) for piece in ordinary])
         if np.array_equal(scores, scores.round()):
@@ -199,7 +203,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
 
 
 def _segment(texts: list[bytes], vocabulary: Vocabulary, n_best: int) -> dict[str, object]:
-    words, first_words, distinct = _words(texts, vocabulary.prefix)
+    words, first_words, distinct = _words(texts, vocabulary)
     word_offsets = offsets_of(pc.binary_length(distinct).to_numpy())
     data = np.frombuffer(distinct.buffers()[2] or b"", np.uint8, word_offsets[-1])
     lattice = Lattice(vocabulary.matches(data, word_offsets), word_offsets)
@@ -219,7 +223,7 @@ def _segment(texts: list[bytes], vocabulary: Vocabulary, n_best: int) -> dict[st
     def alternatives(places: np.ndarray, score: int, origin: int) -> Iterator[tuple[float, list]]:
         spans = (first_ids[places[:, None] + (0, 1)] - origin).tolist()
         best = [flat[origin + start : origin + stop].tolist() for start, stop in spans]
-        for loss, pieces in lattice.search(words[places], incoming):
+        for loss, pieces in lattice.search(words[places], incoming, n_best):
             if edits := [(*at, new) for at, old, new in zip(spans, best, pieces) if new != old]:
                 yield (score - loss) * SCORE_UNIT, edits
 
@@ -233,13 +237,12 @@ def _segment(texts: list[bytes], vocabulary: Vocabulary, n_best: int) -> dict[st
     }
 
 
-def _words(texts: list[bytes], prefix: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Cut texts before each run of spaces: word numbers, each text's first word, distinct words."""
-    padded = [text and prefix + text for text in texts]
+def _words(texts: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All words as numbers, where each text's words start, and the distinct words by number."""
+    padded = [text and vocabulary.prefix + text for text in texts]
     data, bounds = b"".join(padded), offsets_of([len(text) for text in padded])
-    spaces = np.frombuffer(data, np.uint8) == ord(" ")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = spaces[1:] & ~spaces[:-1]
+    codes, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ~vocabulary.joins[codes[:-1], codes[1:]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
