@@ -63,11 +63,14 @@ def close_pairs(
     """
     # Above this many fingerprints, enough bits vary for every block to get one.
     limit = max(bucket_limit, 2 ** (max_distance + 1))
-    crowded = fingerprints.selectExpr("fingerprint", "0L AS bucket", "-1L AS varying").distinct()
-    levels = []
+    blocks, levels = max_distance + 2, []
+    masks = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
+    crowded = fingerprints.selectExpr("fingerprint", "0L AS bucket").distinct()
+    crowded = crowded.withColumn("blocks", F.lit(np.array(masks, np.uint64).view(np.int64)))
     while not levels or not crowded.isEmpty():
-        levels.append(checkpointed(_shared_buckets(crowded, max_distance + 2)))
+        levels.append(checkpointed(_shared_buckets(crowded, blocks)))
         crowded = levels[-1].where(F.col("members") > limit)
+        crowded = crowded.withColumn("blocks", _dealt_bits(F.col("varying"), blocks))
     small = union_all(levels).where(F.col("members") <= limit)
     low, high = (small.select("bucket", F.col("fingerprint").alias(end)) for end in ("low", "high"))
     close = F.expr("low < high") & (F.expr("bit_count(low ^ high)") <= max_distance)
@@ -131,10 +134,8 @@ def _shared_buckets(rows: DataFrame, blocks: int) -> DataFrame:
     """Put each fingerprint in one sub-bucket per pair of blocks, and keep those with company."""
     masks = F.col("blocks")
     pairs = F.array(*(masks[a].bitwiseOR(masks[b]) for a, b in combinations(range(blocks), 2)))
-    placed = (
-        rows.withColumn("blocks", _dealt_bits(F.col("varying"), blocks))
-        .select("fingerprint", "bucket", F.explode(pairs).alias("mask"))
-        .selectExpr("fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket")
+    placed = rows.withColumn("mask", F.explode(pairs)).selectExpr(
+        "fingerprint", "xxhash64(bucket, mask, fingerprint & mask) AS bucket"
     )
     totals = {
         "members": (F.sum, F.lit(1)),
