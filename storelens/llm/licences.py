@@ -64,7 +64,7 @@ def fit_licence_model(
 ) -> LicenceModel:
     """Train and calibrate the classifier.
 
-    One paragraph each from at most ``max_background`` hash-chosen documents shows what ordinary
+    One paragraph each from at most ``max_background`` hash-chosen texts shows what ordinary
     text is like here, unless it resembles a template. The table may be empty. The vocabulary comes
     from the notices, so the model's size does not depend on the corpus.
     """
@@ -226,7 +226,10 @@ def _damaged(notices: DataFrame) -> DataFrame:
 
 def _background(docs: DataFrame, text: str, size: int, templates: list) -> DataFrame:
     """Paragraphs of the corpus as examples of ``UNKNOWN``."""
-    chosen = docs.select(or_empty(text).alias("text")).orderBy(F.xxhash64("text")).limit(size)
+    chance = F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63
+    # Without this filter, every partition would send its own first texts to one task.
+    drawn = docs.select(or_empty(text).alias("text")).where(chance * docs.count() < size)
+    chosen = drawn.distinct().orderBy(chance).limit(size)
     split = chosen.select(F.split(_normalised(F.col("text")), _PARAGRAPH_END).alias("all"))
     paragraph = F.col("all")[F.pmod(F.hash("all"), F.size("all"))]
     rows = split.select(F.lit(0).alias("label"), _words(paragraph).alias("words"), F.lit(0))
