@@ -60,6 +60,18 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
     ignored, and an empty table gives an empty result. Nothing is truncated, so a conversation must
     fit in a row, as its last example does. A long one's examples are built by several tasks.
     """
+    ordinary, long = expand_by_length(turns, keep_unanswered)
+    return ordinary.union(long)
+
+
+def expand_by_length(
+    turns: DataFrame, keep_unanswered: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``expand_examples`` in two tables: for ordinary conversations, and long ones.
+
+    The first is still partitioned by ``conv_id``, so grouping it by conversation, as
+    ``audit_examples`` does, moves no text again. The second is spread over tasks.
+    """
     role, text = or_empty("role"), or_empty("text")
     turn = F.struct(F.isnull("turn").alias("last"), "turn", role.alias("role"), text.alias("text"))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
@@ -78,25 +90,9 @@ def expand_examples(turns: DataFrame, keep_unanswered: bool = False) -> DataFram
     firsts = F.sequence(F.lit(0), F.size("ends"), F.lit(EXAMPLES_PER_TASK))
     lots = rendered.withColumn("first", F.explode(firsts))
     is_long = F.col("n_turns") > EXAMPLES_PER_TASK
-    lots = lots.where(~is_long).union(lots.where(is_long).repartition("conv_id", "first"))
-
-    own_ends = F.slice("ends", F.col("first") + 1, EXAMPLES_PER_TASK)
-    held = F.col("end.turns")
-    examples = lots.select("*", F.posexplode(own_ends).alias("at", "end")).select(
-        "conv_id",
-        F.expr("first + at").alias("example"),
-        F.expr("first + at + 1 = size(ends)").alias("is_last"),
-        held.alias("n_turns"),
-        F.concat_ws("", F.lit(BEGIN), F.slice("parts", 1, held)).alias("text"),
-        F.when(F.col("end.reply"), F.length(F.element_at("parts", held))).alias("reply_chars"),
-    )
-    opening, closing = map(len, MARKS[TRAINABLE_ROLE])
-    length, reply = F.length("text"), F.col("reply_chars")
-    span = {
-        "loss_start": F.coalesce(length - reply + opening, length),
-        "loss_end": F.nvl2(reply, length - closing, length),
-    }
-    return examples.withColumns(span).drop("reply_chars")
+    needed = F.slice("parts", 1, F.array_max(_own_ends()["turns"]))
+    spread = lots.where(is_long).withColumn("parts", needed).repartition("conv_id", "first")
+    return _examples(lots.where(~is_long)), _examples(spread)
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -145,6 +141,30 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     )
 
 
+def _own_ends() -> Column:
+    return F.slice("ends", F.col("first") + 1, EXAMPLES_PER_TASK)
+
+
+def _examples(lots: DataFrame) -> DataFrame:
+    """The examples of each lot: a conversation's rendered turns and the first example to build."""
+    held = F.col("end.turns")
+    examples = lots.select("*", F.posexplode(_own_ends()).alias("at", "end")).select(
+        "conv_id",
+        F.expr("first + at").alias("example"),
+        F.expr("first + at + 1 = size(ends)").alias("is_last"),
+        held.alias("n_turns"),
+        F.concat_ws("", F.lit(BEGIN), F.slice("parts", 1, held)).alias("text"),
+        F.when(F.col("end.reply"), F.length(F.element_at("parts", held))).alias("reply_chars"),
+    )
+    opening, closing = map(len, MARKS[TRAINABLE_ROLE])
+    length, reply = F.length("text"), F.col("reply_chars")
+    span = {
+        "loss_start": F.coalesce(length - reply + opening, length),
+        "loss_end": F.nvl2(reply, length - closing, length),
+    }
+    return examples.withColumns(span).drop("reply_chars")
+
+
 def _render(role: Column, text: Column) -> Column:
     opener, middle, closer = map(F.lit, OTHER_MARKS)
     turn = F.concat(opener, escape(role), middle, escape(text), closer)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm import chat
 from tests.llm.corpus import with_clashes
-from tests.support import assert_rows, table
+from tests.support import assert_rows, plan_of, table
 
 TURNS = "conv_id long, turn long, role string, text string"
 DIGESTS = "conv_id n_turns turns_sha256 loss_chars loss_sha256"
@@ -52,6 +52,15 @@ def test_no_text_or_role_can_forge_a_turn():
     assert not any(control in text for text in escaped for control in chat.CONTROLS)
 
 
+def test_ordinary_conversations_are_expanded_and_audited_in_one_shuffle():
+    said = {size: [("assistant", str(at)) for at in range(size)] for size in (3, 64, 65, 128)}
+    rows = [(size, at, *turn) for size, turns in said.items() for at, turn in enumerate(turns)]
+    ordinary, long = map(chat.audit_examples, chat.expand_by_length(table(TURNS, rows=rows)))
+    assert plan_of(ordinary).count("Exchange") == 1
+    assert_rows(ordinary, DIGESTS, [digests(size, said[size]) for size in (3, 64)])
+    assert_rows(long, DIGESTS, [digests(size, said[size]) for size in (65, 128)])
+
+
 def test_formatting_takes_odd_rows_and_empty_tables():
     long = "[" + "\\" * 200_000 + "INST]"
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "assistant", None)]
