@@ -5,12 +5,14 @@ Each is a few arrays of 64-bit words, so it works the same on a memory-mapped fi
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 
-# For each byte, the positions of its set bits, lowest first.
-_SET_BITS = np.argsort(1 - ((np.arange(256)[:, None] >> np.arange(8)) & 1), axis=1, kind="stable")
+from storelens.llm.workers import offsets_of
+
+# Set bits are found from a count for every 16 bits and a hint for every fourth set bit.
+_UNIT_BITS, _HINT_SHIFT = 16, 2
 
 
 class PackedInts:
@@ -63,8 +65,15 @@ class EliasFano:
         return self._ones.count
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        highs = self._ones.find(positions) - positions
-        return (highs << self._lows.width) | self._lows[positions]
+        return self._values(positions, self._ones.find(positions))
+
+    def pairs(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at these positions and at the next ones, for the cost of about one search."""
+        own, following = self._ones.find_two(positions)
+        return self._values(positions, own), self._values(positions + 1, following)
+
+    def _values(self, positions: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        return ((bits - positions) << self._lows.width) | self._lows[positions]
 
     @cached_property
     def _zeros(self) -> _BitFinder:
@@ -78,7 +87,7 @@ class EliasFano:
         The position is the range's stop if there is no such value.
         """
         highs, lows = targets >> self._lows.width, targets & ((1 << self._lows.width) - 1)
-        first, end = (np.clip(self._bucket_start(highs + n), starts, stops) for n in (0, 1))
+        first, end = (np.minimum(np.maximum(edge, starts), stops) for edge in self._bucket(highs))
         # A binary search of the low bits. Long buckets come first, and only they take long steps.
         steps = np.frexp(end - first)[1].astype(np.int8)
         order = np.argsort(-steps, kind="stable")
@@ -90,33 +99,47 @@ class EliasFano:
         first[order] = at
         return first, (first < end) & (self._lows[first] == lows)
 
-    def _bucket_start(self, highs: np.ndarray) -> np.ndarray:
-        """How many values have a smaller high part."""
+    def _bucket(self, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the values with each high part begin and end."""
         zeros = np.clip(highs - 1, 0, self._zeros.count - 1)
-        return np.where(highs > 0, self._zeros.find(zeros) - zeros, 0)
+        own, following = self._zeros.find_two(zeros)
+        edge, is_first = own - zeros, highs == 0
+        return edge * ~is_first, np.where(is_first, edge, following - zeros - 1)
 
 
 class _BitFinder:
-    """Finds the k-th set bit, from a running count of the bits in each word."""
+    """Finds the k-th set bit, from a running count of the bits in each unit."""
 
     def __init__(self, words: np.ndarray):
-        self._words = words
-        self._before = np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)])
+        self._words, self._units = words, words.view(np.uint16)
+        self._before = offsets_of(np.bitwise_count(self._units))
         self.count = int(self._before[-1])
-        # The word that holds every eighth set bit.
-        self._hints = np.repeat(np.arange(len(words)), np.diff((self._before + 7) >> 3))
+        hints_before = -(-self._before >> _HINT_SHIFT)
+        self._hints = np.repeat(np.arange(len(self._units), dtype=np.int32), np.diff(hints_before))
 
     def find(self, ranks: np.ndarray) -> np.ndarray:
-        at, through = self._hints.take(ranks >> 3), self._before[1:]
+        at, through = self._hints.take(ranks >> _HINT_SHIFT).astype(np.int64), self._before[1:]
         at += through.take(at) <= ranks
         far = np.flatnonzero(through.take(at) <= ranks)
         at[far] = np.searchsorted(through, ranks[far], side="right")
-        words, ranks = self._words.take(at), (ranks - self._before.take(at)).astype(np.uint8)
-        offsets = np.zeros(len(at), np.uint8)
-        for half in (32, 16, 8):
-            in_lower = np.bitwise_count(words & np.uint64((1 << half) - 1))
-            upper = ranks >= in_lower
-            ranks -= in_lower * upper
-            offsets += upper * np.uint8(half)
-            words >>= upper * np.uint8(half)
-        return 64 * at + offsets + _SET_BITS.take(8 * (words.view(np.int64) & 255) + ranks)
+        entries = self._units.take(at) * np.int64(_UNIT_BITS) + ranks - self._before.take(at)
+        return at * _UNIT_BITS + _set_bits().take(entries)
+
+    def find_two(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each set bit and the next one. After the last comes the end of the words."""
+        own = self.find(ranks)
+        rest = self._words.take(own >> 6) >> (own & 63).view(np.uint64) >> np.uint64(1)
+        following = own + np.bitwise_count(rest ^ (rest - np.uint64(1)))
+        beyond = np.flatnonzero(rest == 0)
+        following[beyond] = 64 * len(self._words)
+        beyond = beyond[ranks[beyond] + 1 < self.count]
+        following[beyond] = self.find(ranks[beyond] + 1)
+        return own, following
+
+
+@cache
+def _set_bits() -> np.ndarray:
+    """For each value of a unit, the positions of its set bits, lowest first."""
+    units = np.arange(2**_UNIT_BITS, dtype=np.uint16)
+    clear = np.unpackbits((~units).view(np.uint8), bitorder="little").reshape(-1, _UNIT_BITS)
+    return np.argsort(clear, axis=1, kind="stable").astype(np.uint8)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import token_blocks
-from storelens.llm.ngram_trie import COSTS_PER_DECADE, Trie, quantised, row_order, runs
+from storelens.llm.ngram_trie import COSTS_PER_DECADE, Trie, quantised, row_order, run_starts
 from storelens.llm.token_blocks import Frequencies
 from storelens.llm.varints import pack, unpack
 from storelens.llm.workers import offsets_of
@@ -54,8 +54,11 @@ class Layout:
     def shard_of(self, last: np.ndarray, earlier: np.ndarray) -> np.ndarray:
         """The shard for each context of two word ids."""
         part_tokens = self.frequencies.tokens // (self.shards * PARTS_PER_SHARD) + 1
-        parts = np.minimum(self.frequencies.count(last) // part_tokens + 1, self.shards)
-        return (_scattered(last) + _scattered(earlier) % parts) % self.shards
+        # Ids go by falling count, so only the first few can have more than one part.
+        home, split = _scattered(last), np.flatnonzero(last <= self.shards * PARTS_PER_SHARD)
+        parts = np.minimum(self.frequencies.count(last[split]) // part_tokens + 1, self.shards)
+        home[split] += _scattered(earlier[split]) % parts
+        return home % self.shards
 
 
 @dataclass(frozen=True)
@@ -187,8 +190,9 @@ def _counted_trigrams(layout: Broadcast, blocks: Batches) -> Batches:
         chosen = np.repeat(_listed(block, "trains"), _listed(block, "lengths"))
         trigrams = [column[chosen] for column in _trigrams(layout.value, block)]
         columns = _by_shard(layout.value, trigrams)
-        starts, run = runs(*columns)
-        yield _parcels(block, *(column[starts] for column in columns), np.bincount(run))
+        starts = run_starts(*columns[1:])
+        counts = np.diff(starts, append=len(columns[0]))
+        yield _parcels(block, *(column[starts] for column in columns), counts)
 
 
 def _placed_trigrams(layout: Broadcast, blocks: Batches) -> Batches:
@@ -214,11 +218,11 @@ def _by_shard(layout: Layout, columns: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def _parcels(block: pa.RecordBatch, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    starts, run = runs(shards)
+    starts = run_starts(shards)
     labels = {
         "shard": shards[starts],
         "block": pa.repeat(block["block"][0], len(starts)),
-        "size": np.bincount(run),
+        "size": np.diff(starts, append=len(shards)),
     }
     contents = {name: pack(column, starts) for name, column in zip(_PACKED, columns, strict=True)}
     return pa.record_batch(labels | contents)
@@ -230,7 +234,7 @@ def _merged_counts(parcels: Batches) -> list[np.ndarray]:
     def merged(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
         *trigrams, counts = map(np.concatenate, zip(*parts))
         order = row_order(*trigrams)
-        starts = runs(*(column[order] for column in trigrams))[0]
+        starts = run_starts(*(column[order] for column in trigrams))
         return [*(each[order[starts]] for each in trigrams), np.add.reduceat(counts[order], starts)]
 
     parts, waiting = [], 0
@@ -259,8 +263,8 @@ def _look_up(layout: Broadcast, parcels: Batches) -> Batches:
 def _by_document(lot: pa.RecordBatch, documents: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
     parcels = _owners(lot["size"].to_numpy())
     order = row_order(parcels, documents)
-    firsts = runs(parcels, documents[order])[0]
-    starts = runs(parcels[firsts])[0]
+    firsts = run_starts(parcels, documents[order])
+    starts = run_starts(parcels[firsts])
     sums = {"documents": documents[order[firsts]], "costs": np.add.reduceat(costs[order], firsts)}
     packed = {name: pack(column, starts) for name, column in sums.items()}
     return pa.record_batch({"owner": lot["block"], **packed})
@@ -270,7 +274,7 @@ def _lots(parcels: Batches) -> Batches:
     """Parcels of one shard, enough at a time that their common contexts are searched once."""
     for batch in parcels:
         filled = offsets_of(batch["size"].to_numpy())[:-1] // LOT_TOKENS
-        starts = runs(batch["shard"].to_numpy(), filled)[0]
+        starts = run_starts(batch["shard"].to_numpy(), filled)
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
 

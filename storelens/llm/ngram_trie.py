@@ -21,6 +21,8 @@ from storelens.llm.workers import offsets_of
 ANY = 0
 # A cost is -log10(probability) in steps of 1/256, so 12 bits reach 1e-16 with an error under 0.5%.
 COST_BITS, COSTS_PER_DECADE = 12, 256
+# This many trigrams are searched at a time, so that the working arrays stay in the CPU's cache.
+SEARCH_ROWS = 2**15
 
 Unigrams = Callable[[np.ndarray], np.ndarray]
 
@@ -49,9 +51,10 @@ class Level:
         nodes, asked = np.full(len(distinct), -1), np.flatnonzero(parents[distinct] >= 0)
         parents, words = parents[distinct[asked]], words[distinct[asked]]
         starts, run = runs(parents)
-        before, last = (self.pointers[parents[starts] + n] for n in (0, 1))
+        before, last = self.pointers.pairs(parents[starts])
         # A parent's words ascend, so none lies further into its run than its id.
-        span = before[run] + 1, np.minimum(last[run], before[run] + words + 1) + 1
+        first = before[run] + 1
+        span = first, np.minimum(last[run], first + words) + 1
         positions, equal = self.values.successor(self.values[before][run] + words + 1, *span)
         nodes[asked] = positions * equal - 1
         return nodes[copy_of]
@@ -80,6 +83,13 @@ class Trie:
         self, last: np.ndarray, earlier: np.ndarray, words: np.ndarray, unigrams: Unigrams
     ) -> np.ndarray:
         """The cost of each word after its two predecessors. Sorted input is searched fastest."""
+        cuts = range(SEARCH_ROWS, len(words), SEARCH_ROWS)
+        parts = zip(*(np.split(column, cuts) for column in (last, earlier, words)))
+        return np.concatenate([self._search(*part, unigrams) for part in parts])
+
+    def _search(
+        self, last: np.ndarray, earlier: np.ndarray, words: np.ndarray, unigrams: Unigrams
+    ) -> np.ndarray:
         tops = self.levels[0].child(np.zeros_like(last), last)
         total, pending = np.zeros(len(words), np.int64), np.ones(len(words), bool)
         for usable, middle in ((earlier != ANY, earlier), (True, np.full(len(words), ANY))):
@@ -125,9 +135,18 @@ def quantised(probabilities: np.ndarray) -> np.ndarray:
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal rows starts, and the run of each row."""
-    changes = np.ones(len(columns[0]), bool)
-    changes[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.flatnonzero(changes), np.cumsum(changes) - 1
+    starts, run = run_starts(*columns), np.zeros(len(columns[0]), np.int64)
+    run[starts[1:]] = 1
+    return starts, np.cumsum(run, out=run)
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts."""
+    changes = np.zeros(len(columns[0]), bool)
+    changes[:1] = True
+    for column in columns:
+        changes[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(changes)
 
 
 def row_order(*columns: np.ndarray) -> np.ndarray:
@@ -139,9 +158,12 @@ def row_order(*columns: np.ndarray) -> np.ndarray:
     order = places = np.arange(len(columns[0]))
     place_bits = len(places).bit_length()
     for digit in _digits(columns, 63 - place_bits):
-        keys = digit.take(order) << place_bits | places
+        keys = digit if order is places else digit.take(order)
+        keys <<= place_bits
+        keys |= places
         keys.sort()
-        order = order.take(keys & ((1 << place_bits) - 1))
+        keys &= (1 << place_bits) - 1
+        order = keys if order is places else order.take(keys)
     return order
 
 
@@ -152,7 +174,7 @@ def _digits(columns: Sequence[np.ndarray], digit_bits: int) -> Iterator[np.ndarr
         width, done = int(column.max(initial=0)).bit_length(), 0
         while done < width:
             taken = min(width - done, digit_bits - used)
-            digit |= (column >> done & ((1 << taken) - 1)) << used
+            digit |= (column if taken == width else column >> done & ((1 << taken) - 1)) << used
             done, used = done + taken, used + taken
             if used == digit_bits:
                 yield digit
@@ -164,30 +186,39 @@ def _digits(columns: Sequence[np.ndarray], digit_bits: int) -> Iterator[np.ndarr
 def _smoothed_ngrams(last, earlier, words, counts, unigrams: Unigrams) -> list[np.ndarray]:
     """All trigrams and bigrams in trie order, with their context's back-off cost and their own."""
     order = row_order(last, words)
-    starts, bigram = runs(last[order], words[order])
-    pair_last, pair_words = last[order[starts]], words[order[starts]]
+    starts, bigram = runs(last, words[order])  # ``last`` is in order already
+    pair_last, pair_words = last[starts], words[order[starts]]
+    pair_starts, pair_context = runs(pair_last)
     # A bigram counts once for each different word before it.
-    pair_spare, pair_chance = _kneser_ney(
-        runs(pair_last)[1], np.bincount(bigram), unigrams(pair_words)
-    )
+    pair_counts = np.bincount(bigram)
+    pair_backoffs, pair_chance = _kneser_ney(pair_context, pair_counts, unigrams(pair_words))
     lower = np.empty(len(words))
     lower[order] = pair_chance[bigram]
-    spare, chance = _kneser_ney(runs(last, earlier)[1], counts, lower)
+    backoffs, chance = _kneser_ney(runs(last, earlier)[1], counts, lower)
+
+    # Under each last word, the bigrams come before the trigrams.
+    two_at = starts[pair_starts][pair_context] + np.arange(len(starts))
+    three_at = np.delete(np.arange(len(words) + len(starts)), two_at)
+
+    def interleaved(three: np.ndarray, two: np.ndarray | int) -> np.ndarray:
+        both = np.empty(len(three_at) + len(two_at), three.dtype)
+        both[three_at], both[two_at] = three, two
+        return both
 
-    before = np.searchsorted(last, pair_last)
-    trigrams = (last, earlier, words, quantised(spare), quantised(chance))
-    bigrams = (pair_last, ANY, pair_words, quantised(pair_spare), quantised(pair_chance))
-    return [np.insert(three, before, two) for three, two in zip(trigrams, bigrams, strict=True)]
+    trigrams = (last, earlier, words, backoffs, quantised(chance))
+    bigrams = (pair_last, ANY, pair_words, pair_backoffs, quantised(pair_chance))
+    return list(map(interleaved, trigrams, bigrams))
 
 
 def _kneser_ney(
     contexts: np.ndarray, counts: np.ndarray, lower: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram, the share that its context leaves to ``lower``, and its probability."""
+    """For each n-gram, the cost of its context's back-off to ``lower``, and its probability."""
     discounts = _discounts(counts)[np.minimum(counts, 3) - 1]
     totals = np.bincount(contexts, counts)
-    spare = (np.bincount(contexts, discounts) / totals)[contexts]
-    return spare, (counts - discounts) / totals[contexts] + spare * lower
+    spare = np.bincount(contexts, discounts) / totals
+    chances = (counts - discounts) / totals[contexts] + spare[contexts] * lower
+    return quantised(spare)[contexts], chances
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:

@@ -8,25 +8,23 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from storelens.llm.workers import offsets_of
-
 _MORE = 0x80
 
 
 def pack(values: np.ndarray, starts: np.ndarray | int = 0) -> pa.BinaryArray:
     """One binary value for each list, given all their integers and where each list starts."""
-    sizes = np.ones(len(values), np.int8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    offsets = offsets_of(sizes)
-    data, at, rest = np.empty(offsets[-1], np.uint8), offsets[:-1], values
-    while len(at):
-        data[at] = rest.astype(np.uint8) | _MORE
-        longer = np.flatnonzero(rest >= _MORE)
-        at, rest = at.take(longer) + 1, rest.take(longer) >> 7
-    data[offsets[1:] - 1] -= _MORE
-    bounds = offsets[np.append(starts, len(values))].astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    largest = int(values.max(initial=1))
+    rest, width = values.astype(np.min_scalar_type(largest)), -(-largest.bit_length() // 7)
+    digits = np.empty((len(values), width), np.uint8)
+    for place in range(width):
+        digits[:, place] = rest.astype(np.uint8) | (rest >= _MORE) * np.uint8(_MORE)
+        rest >>= 7
+    # Only padding is zero, apart from the single byte of the number zero.
+    used = digits != 0
+    used[:, 0] = True
+    at = np.flatnonzero(used)
+    bounds = np.searchsorted(at, np.append(starts, len(values)) * width).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(digits.take(at))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 

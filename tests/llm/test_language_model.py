@@ -30,6 +30,7 @@ def test_sequences_are_read_and_searched_like_plain_arrays(values, others):
     values, targets = np.sort(values), np.array([*values, *others])
     sequence = EliasFano(*EliasFano.of(values).arrays)
     assert np.array_equal(sequence[np.arange(len(sequence))], values)
+    assert np.array_equal(sequence.pairs(np.arange(len(values) - 1)), [values[:-1], values[1:]])
     for start, stop in [(0, len(values)), (len(values) // 3, len(values) // 2)]:
         positions, equal = sequence.successor(targets, start, stop)
         assert np.array_equal(positions, start + np.searchsorted(values[start:stop], targets))
