@@ -10,7 +10,7 @@ inside it. No link is lost, and no task sees more than a small bucket.
 from __future__ import annotations
 
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import xxhash
@@ -29,6 +29,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 BUCKET_LIMIT = 64
+# A text's shingles are hashed and counted this many at a time.
+SHINGLE_LOT = 2**14
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -38,11 +40,14 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     is one shingle, and a text with none has the fingerprint zero.
     """
     words = text.lower().split()
-    runs = zip(*(words[at:] for at in range(min(shingle_words, len(words)))))
-    digests = b"".join(map(xxhash.xxh64_digest, map(b" ".join, runs), repeat(HASH_SEED)))
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    runs = zip(*(islice(words, at, None) for at in range(min(shingle_words, len(words)))))
+    digests = map(xxhash.xxh64_digest, map(b" ".join, runs), repeat(HASH_SEED))
+    votes, shingles = np.zeros(64, np.int64), 0
+    while lot := b"".join(islice(digests, SHINGLE_LOT)):
+        bits = np.unpackbits(np.frombuffer(lot, np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        shingles += len(bits)
+    return int.from_bytes(np.packbits(votes > shingles // 2).tobytes(), "big", signed=True)
 
 
 def with_fingerprints(

@@ -66,12 +66,16 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def map_texts(
     spark: SparkSession, function: Callable[[bytes], object], result: DataType, text: Column
 ) -> Column:
-    """``function`` of each whole text. Texts travel in Arrow batches and are handled one by one."""
+    """``function`` of each whole text as bytes, null as empty.
+
+    Texts travel in Arrow batches, and only one at a time is copied out of its batch.
+    """
     ship_library(spark)
     arrow_type = to_arrow_type(result)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(data) for data in utf8(texts)], arrow_type)
+        each = texts.cast(pa.large_binary())
+        return pa.array([function(text.as_py() or b"") for text in each], arrow_type)
 
     # Marked so that a filter on the result is not pushed below it, which would run it twice.
     return F.arrow_udf(apply, result).asNondeterministic()(text)
