@@ -1,9 +1,10 @@
 """Language-model scoring with an unpruned trigram model in sharded Elias-Fano tries.
 
 The model is interpolated, modified Kneser-Ney over an add-one unigram. It is sharded by the last
-word of the context, so a shard answers for a token alone, back-off included. A word too frequent
-for one shard is split over several by the word before it. Each part then backs off to its own
-bigram estimate, which keeps every context's probabilities summing to one.
+word of the context. A word too frequent for one shard is split over several: its trigrams by the
+word before it, and its bigrams by the word after it. Continuation counts, context totals and
+discounts are added up over all shards, so no score depends on how many there are. A token is looked
+up in its trigram's shard, and only if that lacks the bigram too, in its bigram's shard.
 
 Trigrams travel in parcels: a row packs all that one block sends to one shard. For training they
 are counted first. The number of shards grows with the corpus, so the memory of a task does not.
@@ -21,17 +22,30 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import token_blocks
-from storelens.llm.ngram_trie import COSTS_PER_DECADE, Trie, quantised, row_order, run_starts
+from storelens.llm.ngram_trie import (
+    ANY,
+    COSTS_PER_DECADE,
+    TALLY,
+    Totals,
+    Trie,
+    locate,
+    quantised,
+    row_order,
+    run_starts,
+    runs,
+    tallies,
+)
 from storelens.llm.token_blocks import Frequencies
 from storelens.llm.varints import pack, unpack
 from storelens.llm.workers import offsets_of
-from storelens.sources.files import SharedPath
-from storelens.sources.scratch import staged
+from storelens.sources.files import OwnFolder, SharedPath
+from storelens.sources.scratch import staged, stored
 from storelens.sources.tables import table_create
 
 SHARD_TOKENS, LOT_TOKENS = 2**20, 2**17
@@ -41,7 +55,12 @@ PARTS_PER_SHARD = 8
 Batches = Iterator[pa.RecordBatch]
 
 _PACKED = ("last", "earlier", "word", "tag")
-_PARCEL = "shard long, block long, size long, " + ", ".join(f"{name} binary" for name in _PACKED)
+_BIGRAM = ("last", "word", "tag")
+_PARCEL = "shard long, sender long, size long, " + ", ".join(f"{name} binary" for name in _PACKED)
+_BIGRAMS = ", ".join(f"{name} binary" for name in _BIGRAM)
+_TALLIES = "context long, " + ", ".join(f"{name} long" for name in TALLY)
+# The context under which trigrams are tallied. Bigrams go under their split word, or under ``ANY``.
+_TRIGRAMS = -1
 
 
 @dataclass(frozen=True)
@@ -51,13 +70,16 @@ class Layout:
     frequencies: Frequencies
     shards: int
 
-    def shard_of(self, last: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        """The shard for each context of two word ids."""
+    def parts(self, last: np.ndarray) -> np.ndarray:
+        """Over how many shards each word is split."""
         part_tokens = self.frequencies.tokens // (self.shards * PARTS_PER_SHARD) + 1
+        return np.minimum(self.frequencies.count(last) // part_tokens + 1, self.shards)
+
+    def shard_of(self, last: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        """A trigram's shard, given the word before ``last``, or a bigram's, given the one after."""
         # Ids go by falling count, so only the first few can have more than one part.
         home, split = _scattered(last), np.flatnonzero(last <= self.shards * PARTS_PER_SHARD)
-        parts = np.minimum(self.frequencies.count(last[split]) // part_tokens + 1, self.shards)
-        home[split] += _scattered(earlier[split]) % parts
+        home[split] += _scattered(neighbour[split]) % self.parts(last[split])
         return home % self.shards
 
 
@@ -68,6 +90,7 @@ class LanguageModel:
     vocabulary: DataFrame
     shards: DataFrame
     layout: Layout
+    totals: Totals
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> LanguageModel:
@@ -75,7 +98,8 @@ class LanguageModel:
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
         shards = int(SharedPath(spark, f"{folder}/shard_count").read_text())
         layout = Layout(token_blocks.frequencies_of(vocabulary), shards)
-        return cls(vocabulary, spark.read.parquet(f"{folder}/shards"), layout)
+        totals = _totals_of(spark.read.parquet(f"{folder}/totals"))
+        return cls(vocabulary, spark.read.parquet(f"{folder}/shards"), layout, totals)
 
 
 def train(
@@ -144,42 +168,160 @@ def _train(
         blocks = token_blocks.store_id_blocks(words, vocabulary)
     frequencies = token_blocks.frequencies_of(vocabulary)
     layout = Layout(frequencies, frequencies.tokens // shard_tokens + 1)
-    shared, tries = spark.sparkContext.broadcast(layout), SharedPath(spark, f"{folder}/tries")
-    tries.make_folder()
-    tries_uri = tries.uri()
+    shared = spark.sparkContext.broadcast(layout)
+    with _ngram_counts(blocks, shared, folder) as counts:
+        tallied = counts.where("context IS NOT NULL").groupBy("context")
+        sums = tallied.agg(*(F.sum(name).alias(name) for name in TALLY))
+        totals = _totals_of(table_create(sums, f"{folder}/totals"))
+        shards = _store_tries(counts.where("shard IS NOT NULL"), shared, totals, folder)
+    SharedPath(spark, f"{folder}/shard_count").write_text(str(layout.shards))
+    return LanguageModel(vocabulary, shards, layout, totals), blocks
+
 
-    def build(
+@contextmanager
+def _ngram_counts(blocks: DataFrame, layout: Broadcast, folder: str) -> Iterator[DataFrame]:
+    """The counts of the whole corpus, for the length of a block, in three kinds of row.
+
+    shard, file              the file with a shard's distinct trigrams and their counts
+    shard, last, word, tag   bigrams of split words that a shard needs, with continuation counts
+    context and a tally      one shard's share of the ``Totals``
+    """
+    files = OwnFolder(blocks.sparkSession, folder, "counts")
+    files.make_folder()
+    files_uri = files.uri()
+
+    def count(
         shard: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        trie = Trie.estimate(_merged_counts(parcels), shared.value.frequencies.probability)
+        yield from _count_shard(layout.value, shard[0], parcels, files_uri).to_batches()
+
+    try:
+        parcels = blocks.drop("keys").mapInArrow(partial(_counted_trigrams, layout), _PARCEL)
+        own = parcels.groupBy("shard").applyInArrow(count, f"{_PARCEL}, file string, {_TALLIES}")
+        with staged(own) as own:
+            sent = own.where("sender IS NOT NULL").select("shard", "sender", "size", *_BIGRAM)
+            schema = f"shard long, {_BIGRAMS}, {_TALLIES}"
+            with staged(sent.groupBy("shard").applyInArrow(_sum_bigrams, schema)) as summed:
+                kept = own.where("sender IS NULL").select("shard", "file", "context", *TALLY)
+                yield kept.unionByName(summed, allowMissingColumns=True)
+    finally:
+        files.remove()
+
+
+def _count_shard(layout: Layout, shard: pa.Scalar, parcels: Batches, folder: str) -> pa.Table:
+    """Save and tally a shard's trigrams, and send its share of split words' bigrams on."""
+    last, _, words, counts = trigrams = _merged_counts(parcels)
+    file = f"{folder}/{shard}-{uuid4().hex}.parquet"
+    _save_counts(trigrams, file)
+    words = words[row_order(last, words)]  # ``last`` is in order already
+    starts = run_starts(last, words)
+    bigrams = last[starts], words[starts], np.diff(starts, append=len(last))
+    split = layout.parts(bigrams[0]) > 1
+    whole = bigrams[-1][~split]
+    return _stacked(
+        _bigram_parcels(layout, shard, *(column[split] for column in bigrams)),
+        {"shard": [shard], "file": [file]},
+        _tallied(np.full(len(counts), _TRIGRAMS), counts),
+        _tallied(np.full(len(whole), ANY), whole),
+    )
+
+
+def _sum_bigrams(parcels: pa.Table) -> pa.Table:
+    """Add up and tally a shard's bigrams. It keeps them all, and tells each sender its sums."""
+    last, words, counts = (unpack(parcels[name]) for name in _BIGRAM)
+    order = row_order(last, words)
+    starts, bigram = runs(last[order], words[order])
+    sums = np.add.reduceat(counts[order], starts)
+    counts[order] = sums[bigram]
+    tags = pack(counts, offsets_of(parcels["size"].to_numpy())[:-1])
+    last, words = last[order[starts]], words[order[starts]]
+    return _stacked(
+        {"shard": parcels["sender"], "last": parcels["last"], "word": parcels["word"], "tag": tags},
+        {"shard": parcels["shard"][:1], "last": pack(last), "word": pack(words), "tag": pack(sums)},
+        _tallied(last, sums),
+    )
+
+
+def _tallied(contexts: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    starts, run = runs(contexts)
+    return {"context": contexts[starts], **dict(zip(TALLY, tallies(run, counts).T, strict=True))}
+
+
+def _totals_of(sums: DataFrame) -> Totals:
+    """Collect one row for each split word, and two more."""
+    rows = sums.toArrow()
+    places = rows["context"].to_numpy() - _TRIGRAMS
+    table = np.zeros((places.max(initial=ANY - _TRIGRAMS) + 1, len(TALLY)), np.int64)
+    table[places] = np.column_stack([rows[name].to_numpy() for name in TALLY])
+    return Totals(table[0], table[1:])
+
+
+def _store_tries(counts: DataFrame, layout: Broadcast, totals: Totals, folder: str) -> DataFrame:
+    """Smooth each shard's counts into a trie file, and store the list of these files."""
+    spark = counts.sparkSession
+    shared, tries = spark.sparkContext.broadcast(totals), SharedPath(spark, f"{folder}/tries")
+    tries.make_folder()
+    tries_uri = tries.uri()
+
+    def build(rows: pa.Table) -> pa.Table:
+        trigrams = _load_counts(rows["file"].drop_null().to_pylist())
+        bigrams = [unpack(rows[name].drop_null()) for name in _BIGRAM]
+        trie = Trie.estimate(trigrams, layout.value.frequencies.probability, shared.value, bigrams)
         # Each attempt writes a file of its own. The one that Spark commits is the one listed.
-        file = f"{tries_uri}/{shard[0]}-{uuid4().hex}.trie"
+        file = f"{tries_uri}/{rows['shard'][0]}-{uuid4().hex}.trie"
         sizes = {"ngrams": [len(trie.levels[-1].values) - 1], "bytes": [trie.save(file)]}
-        yield pa.record_batch({"shard": list(shard), "file": [file], **sizes})
+        return pa.table({"shard": rows["shard"][:1], "file": [file], **sizes})
 
-    parcels = blocks.drop("keys").mapInArrow(partial(_counted_trigrams, shared), _PARCEL)
+    # Spark does not see how large the files are, and would merge these tasks if left to choose.
+    tasks = min(layout.value.shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_shard = counts.select("shard", "file", *_BIGRAM).repartition(tasks, "shard").groupBy("shard")
     listing = "shard long, file string, ngrams long, bytes long"
-    shards = table_create(parcels.groupBy("shard").applyInArrow(build, listing), f"{folder}/shards")
-    SharedPath(spark, f"{folder}/shard_count").write_text(str(layout.shards))
-    return LanguageModel(vocabulary, shards, layout), blocks
+    return table_create(by_shard.applyInArrow(build, listing), f"{folder}/shards")
+
+
+def _save_counts(trigrams: list[np.ndarray], uri: str) -> None:
+    """Keep a shard's counts in a file until the totals are known, which saves a second shuffle."""
+    store, path = locate(uri)
+    encoding = {"use_dictionary": False, "column_encoding": "DELTA_BINARY_PACKED"}
+    pq.write_table(pa.table(trigrams, names=_PACKED), path, filesystem=store, **encoding)
+
+
+def _load_counts(uris: list[str]) -> list[np.ndarray]:
+    """The counts in a shard's file. A shard with only bigrams of split words has none."""
+    if not uris:
+        return [np.empty(0, np.int64) for _ in _PACKED]
+    store, path = locate(*uris)
+    with pq.ParquetFile(path, filesystem=store) as file:
+        return [column.to_numpy() for column in file.read(use_threads=False).columns]
 
 
 def _score(blocks: DataFrame, model: LanguageModel, key: str) -> DataFrame:
-    shared = blocks.sparkSession.sparkContext.broadcast(model.layout)
-    costs = (
-        blocks.drop("keys")
-        .mapInArrow(partial(_placed_trigrams, shared), _PARCEL)
+    spark = blocks.sparkSession
+    shared, totals = map(spark.sparkContext.broadcast, (model.layout, model.totals))
+
+    def answered(parcels: DataFrame) -> DataFrame:
         # A merge join brings each shard's parcels together, and lets Spark split a busy shard.
-        .join(model.shards.select("shard", "file").hint("merge"), "shard", "left")
-        .mapInArrow(partial(_look_up, shared), "owner long, documents binary, costs binary")
-    )
+        located = parcels.join(model.shards.select("shard", "file").hint("merge"), "shard", "left")
+        answer = f"owner long, documents binary, costs binary, {_BIGRAMS}"
+        return located.mapInArrow(partial(_look_up, shared, totals), answer)
+
+    def send_on(answers: pa.Table) -> pa.Table:
+        bigrams = (unpack(answers[name]) for name in _BIGRAM)
+        return pa.table(_bigram_parcels(shared.value, answers["owner"][0], *bigrams))
+
     schema = f"""
         block long, place long, key {blocks.schema["keys"].dataType.elementType.simpleString()},
         n_tokens long, n_known long, train_tokens long, base_score double
     """
     documents = blocks.mapInArrow(partial(_base_scores, shared), schema)
-    by_block = documents.groupBy("block").cogroup(costs.groupBy("owner"))
-    scores = by_block.applyInArrow(_add_up, f"{schema}, score double").drop("block", "place")
+    trigrams = blocks.drop("keys").mapInArrow(partial(_placed_trigrams, shared), _PARCEL)
+    with _freeing_shuffles(spark), staged(answered(trigrams)) as first:
+        unsettled = first.where(F.length("word") > 0).select("owner", *_BIGRAM)
+        second = answered(unsettled.groupBy("owner").applyInArrow(send_on, _PARCEL))
+        costs = first.union(second).drop(*_BIGRAM)
+        by_block = documents.groupBy("block").cogroup(costs.groupBy("owner"))
+        scores = by_block.applyInArrow(_add_up, f"{schema}, score double").drop("block", "place")
+        scores = stored(scores, "scores")
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     return scores.withColumn("perplexity", perplexity).withColumnRenamed("key", key)
 
@@ -192,14 +334,14 @@ def _counted_trigrams(layout: Broadcast, blocks: Batches) -> Batches:
         columns = _by_shard(layout.value, trigrams)
         starts = run_starts(*columns[1:])
         counts = np.diff(starts, append=len(columns[0]))
-        yield _parcels(block, *(column[starts] for column in columns), counts)
+        yield _parcels(block["block"][0], *(column[starts] for column in columns), counts)
 
 
 def _placed_trigrams(layout: Broadcast, blocks: Batches) -> Batches:
     """All trigrams of each block, tagged with their document's place in it."""
     for block in _one_by_one(blocks):
         tagged = [*_trigrams(layout.value, block), _owners(_listed(block, "lengths"))]
-        yield _parcels(block, *_by_shard(layout.value, tagged))
+        yield _parcels(block["block"][0], *_by_shard(layout.value, tagged))
 
 
 def _trigrams(layout: Layout, block: pa.RecordBatch) -> list[np.ndarray]:
@@ -217,11 +359,19 @@ def _by_shard(layout: Layout, columns: list[np.ndarray]) -> list[np.ndarray]:
     return [column[order] for column in (shards, *columns)]
 
 
-def _parcels(block: pa.RecordBatch, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+def _bigram_parcels(
+    layout: Layout, sender: pa.Scalar, last: np.ndarray, words: np.ndarray, tags: np.ndarray
+) -> pa.RecordBatch:
+    shards = layout.shard_of(last, words)
+    order, earlier = row_order(shards), np.full(len(shards), ANY)
+    return _parcels(sender, shards[order], last[order], earlier, words[order], tags[order])
+
+
+def _parcels(sender: pa.Scalar, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     starts = run_starts(shards)
     labels = {
         "shard": shards[starts],
-        "block": pa.repeat(block["block"][0], len(starts)),
+        "sender": pa.repeat(sender, len(starts)),
         "size": np.diff(starts, append=len(shards)),
     }
     contents = {name: pack(column, starts) for name, column in zip(_PACKED, columns, strict=True)}
@@ -246,28 +396,33 @@ def _merged_counts(parcels: Batches) -> list[np.ndarray]:
     return merged(parts)
 
 
-def _look_up(layout: Broadcast, parcels: Batches) -> Batches:
-    """The cost of each parcel's trigrams, summed by document."""
+def _look_up(layout: Broadcast, totals: Broadcast, parcels: Batches) -> Batches:
+    """Each parcel's costs, summed by document, and its bigrams that another shard must settle."""
     open_trie, unigrams = lru_cache(1)(Trie.open), layout.value.frequencies.probability
     for lot in _lots(parcels):
-        *trigrams, documents = (unpack(lot[name]) for name in _PACKED)
-        order, file = row_order(*trigrams), lot["file"][0].as_py()
-        asked, costs = [column[order] for column in trigrams], np.empty(len(order), np.int64)
-        if file:
-            costs[order] = open_trie(file).cost(*asked, unigrams)
-        else:  # training sent nothing to this shard
-            costs[order] = quantised(unigrams(asked[-1]))
-        yield _by_document(lot, documents, costs)
-
-
-def _by_document(lot: pa.RecordBatch, documents: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
+        last, earlier, words, documents = (unpack(lot[name]) for name in _PACKED)
+        costs, found = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        if file := lot["file"][0].as_py():  # otherwise training sent nothing to this shard
+            order = row_order(last, earlier, words)
+            known, missing = open_trie(file).search(last[order], earlier[order], words[order])
+            costs[order], found[order] = known, ~missing
+        at = np.flatnonzero(~found)
+        at_home = layout.value.shard_of(last[at], words[at]) == lot["shard"][0].as_py()
+        unseen, unsettled = at[at_home], at[~at_home]
+        costs[unseen] += totals.value.backoff(last[unseen]) + quantised(unigrams(words[unseen]))
+        starts = np.searchsorted(unsettled, offsets_of(lot["size"].to_numpy())[:-1])
+        bigrams = (pack(column[unsettled], starts) for column in (last, words, documents))
+        yield pa.record_batch(_by_document(lot, documents, costs) | dict(zip(_BIGRAM, bigrams)))
+
+
+def _by_document(lot: pa.RecordBatch, documents: np.ndarray, costs: np.ndarray) -> dict:
     parcels = _owners(lot["size"].to_numpy())
     order = row_order(parcels, documents)
     firsts = run_starts(parcels, documents[order])
     starts = run_starts(parcels[firsts])
     sums = {"documents": documents[order[firsts]], "costs": np.add.reduceat(costs[order], firsts)}
     packed = {name: pack(column, starts) for name, column in sums.items()}
-    return pa.record_batch({"owner": lot["block"], **packed})
+    return {"owner": lot["sender"], **packed}
 
 
 def _lots(parcels: Batches) -> Batches:
@@ -303,6 +458,11 @@ def _add_up(documents: pa.Table, parts: pa.Table) -> pa.Table:
     return documents.append_column("score", pa.array(scores))
 
 
+def _stacked(*parts: pa.RecordBatch | dict) -> pa.Table:
+    """Rows of several kinds as one table, with nulls in the columns that a kind lacks."""
+    return pa.concat_tables(map(pa.table, parts), promote_options="default").combine_chunks()
+
+
 def _one_by_one(batches: Batches) -> Batches:
     return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
 

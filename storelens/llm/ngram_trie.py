@@ -3,13 +3,15 @@
 The layout follows Pibiri and Venturini, "Efficient Data Structures for Massive N-Gram Datasets",
 2017. A path reads (last word, word before it, next word), so all that is known about a context
 lies under one node. The middle word ``ANY`` leads to the bigrams. Middle nodes carry back-off
-weights and leaves carry probabilities.
+weights and leaves carry probabilities. A word that is split over several shards has the back-off
+weight of its bigrams in ``Totals`` instead, as no one trie holds all of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,40 @@ ANY = 0
 COST_BITS, COSTS_PER_DECADE = 12, 256
 # This many trigrams are searched at a time, so that the working arrays stay in the CPU's cache.
 SEARCH_ROWS = 2**15
+# A tally of n-grams: the sum of their counts, then how many of them have each count.
+TALLY = ("total", "ones", "twos", "threes", "fours", "more")
 
 Unigrams = Callable[[np.ndarray], np.ndarray]
 
+_NO_BIGRAMS = np.empty((3, 0), np.int64)
+
+
+@dataclass(frozen=True)
+class Totals:
+    """What smoothing must know of the whole corpus, whichever shard it works on.
+
+    trigrams   the tally of all trigrams
+    bigrams    a tally for each split word, by id; row ``ANY`` is for all other words together
+    """
+
+    trigrams: np.ndarray
+    bigrams: np.ndarray
+
+    @cached_property
+    def bigram_discounts(self) -> np.ndarray:
+        """The discounts of continuation counts."""
+        return _discounts(self.bigrams.sum(axis=0))
+
+    def is_split(self, last: np.ndarray) -> np.ndarray:
+        """Whether each word has a tally of its own."""
+        return (last != ANY) & (last < len(self.bigrams))
+
+    def backoff(self, last: np.ndarray) -> np.ndarray:
+        """The cost of backing off from each split word to the unigram, and 0 for other words."""
+        costs, split = np.zeros(len(last), np.int64), self.is_split(last)
+        costs[split] = quantised(_spare(self.bigrams[last[split]], self.bigram_discounts))
+        return costs
+
 
 @dataclass(frozen=True)
 class Level:
@@ -69,9 +102,19 @@ class Trie:
     costs: PackedInts
 
     @classmethod
-    def estimate(cls, trigrams: Sequence[np.ndarray], unigrams: Unigrams) -> Trie:
-        """Smooth sorted, distinct (last, earlier, next, count) columns, down to ``unigrams``."""
-        *path, backoffs, costs = _smoothed_ngrams(*trigrams, unigrams)
+    def estimate(
+        cls,
+        trigrams: Sequence[np.ndarray],
+        unigrams: Unigrams,
+        totals: Totals | None = None,
+        split_bigrams: Sequence[np.ndarray] = _NO_BIGRAMS,
+    ) -> Trie:
+        """Smooth sorted, distinct (last, earlier, next, count) columns, down to ``unigrams``.
+
+        Unless these are all the trigrams of the corpus, give its ``totals`` and the split words'
+        (last, next, continuation count in the whole corpus), in any order and with any repeats.
+        """
+        *path, backoffs, costs = _smoothed_ngrams(*trigrams, unigrams, totals, split_bigrams)
         levels, nodes = [], np.zeros(len(costs), np.int64)
         for depth, words in enumerate(path):
             starts, children = runs(nodes, words)
@@ -83,13 +126,22 @@ class Trie:
         self, last: np.ndarray, earlier: np.ndarray, words: np.ndarray, unigrams: Unigrams
     ) -> np.ndarray:
         """The cost of each word after its two predecessors. Sorted input is searched fastest."""
+        costs, unseen = self.search(last, earlier, words)
+        costs[unseen] += quantised(unigrams(words[unseen]))
+        return costs
+
+    def search(
+        self, last: np.ndarray, earlier: np.ndarray, words: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The costs as far as this trie knows them, and where it lacks even the bigram."""
         cuts = range(SEARCH_ROWS, len(words), SEARCH_ROWS)
         parts = zip(*(np.split(column, cuts) for column in (last, earlier, words)))
-        return np.concatenate([self._search(*part, unigrams) for part in parts])
+        costs, unseen = zip(*(self._search(*part) for part in parts))
+        return np.concatenate(costs), np.concatenate(unseen)
 
     def _search(
-        self, last: np.ndarray, earlier: np.ndarray, words: np.ndarray, unigrams: Unigrams
-    ) -> np.ndarray:
+        self, last: np.ndarray, earlier: np.ndarray, words: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         tops = self.levels[0].child(np.zeros_like(last), last)
         total, pending = np.zeros(len(words), np.int64), np.ones(len(words), bool)
         for usable, middle in ((earlier != ANY, earlier), (True, np.full(len(words), ANY))):
@@ -100,14 +152,13 @@ class Trie:
             total[at[found]] += self.costs[leaves[found]]
             total[at[backed]] += self.backoffs[contexts[backed]]
             pending[at[found]] = False
-        total[pending] += quantised(unigrams(words[pending]))
-        return total
+        return total, pending
 
     def save(self, uri: str) -> int:
         """Write the arrays, each after its length, and return the file's size."""
         parts = [part for level in self.levels for part in (level.pointers, level.values)]
         arrays = [array for part in parts for array in part.arrays]
-        store, path = _locate(uri)
+        store, path = locate(uri)
         with store.open_output_stream(path) as file:
             for array in (*arrays, self.backoffs.words, self.costs.words):
                 file.write(np.uint64(len(array)).tobytes() + array.tobytes())
@@ -116,7 +167,7 @@ class Trie:
     @classmethod
     def open(cls, uri: str) -> Trie:
         """Map a saved trie into memory. From a store that is not mounted it is fetched instead."""
-        store, path = _locate(uri)
+        store, path = locate(uri)
         mounted = isinstance(store, fs.LocalFileSystem)
         with pa.memory_map(path) if mounted else store.open_input_file(path) as file:
             rest, arrays = np.frombuffer(file.read_buffer(), np.uint64), []
@@ -133,6 +184,15 @@ def quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.clip(costs, 0, 2**COST_BITS - 1).astype(np.int16)
 
 
+def tallies(contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A ``TALLY`` of the positive counts for each context, numbered from 0."""
+    sums, width = np.bincount(contexts, counts), len(TALLY)
+    cells = contexts * width + np.minimum(counts, width - 1)
+    rows = np.bincount(cells, minlength=len(sums) * width).reshape(-1, width)
+    rows[:, 0] = sums
+    return rows
+
+
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal rows starts, and the run of each row."""
     starts, run = run_starts(*columns), np.zeros(len(columns[0]), np.int64)
@@ -183,22 +243,27 @@ def _digits(columns: Sequence[np.ndarray], digit_bits: int) -> Iterator[np.ndarr
         yield digit
 
 
-def _smoothed_ngrams(last, earlier, words, counts, unigrams: Unigrams) -> list[np.ndarray]:
+def _smoothed_ngrams(
+    last, earlier, words, counts, unigrams: Unigrams, totals: Totals | None, split_bigrams
+) -> list[np.ndarray]:
     """All trigrams and bigrams in trie order, with their context's back-off cost and their own."""
-    order = row_order(last, words)
-    starts, bigram = runs(last, words[order])  # ``last`` is in order already
-    pair_last, pair_words = last[starts], words[order[starts]]
+    pair_last, pair_words, pair_counts, pair_of = _bigrams(last, words, *split_bigrams)
     pair_starts, pair_context = runs(pair_last)
-    # A bigram counts once for each different word before it.
-    pair_counts = np.bincount(bigram)
-    pair_backoffs, pair_chance = _kneser_ney(pair_context, pair_counts, unigrams(pair_words))
-    lower = np.empty(len(words))
-    lower[order] = pair_chance[bigram]
-    backoffs, chance = _kneser_ney(runs(last, earlier)[1], counts, lower)
+    heads, tallied = pair_last[pair_starts], tallies(pair_context, pair_counts)
+    if totals is None:
+        totals = Totals(tallies(np.zeros_like(counts), counts)[0], tallied.sum(0, keepdims=True))
+    split, discounts = totals.is_split(heads), totals.bigram_discounts
+    tallied[split] = totals.bigrams[heads[split]]
+    spare, kept = _spare(tallied, discounts), pair_counts - _discount_of(pair_counts, discounts)
+    pair_chance = kept / tallied[:, 0][pair_context] + spare[pair_context] * unigrams(pair_words)
+    pair_backoffs = np.where(split, 0, quantised(spare))[pair_context]
+    backoffs, chance = _kneser_ney(
+        runs(last, earlier)[1], counts, _discounts(totals.trigrams), pair_chance[pair_of]
+    )
 
     # Under each last word, the bigrams come before the trigrams.
-    two_at = starts[pair_starts][pair_context] + np.arange(len(starts))
-    three_at = np.delete(np.arange(len(words) + len(starts)), two_at)
+    two_at = np.searchsorted(last, heads)[pair_context] + np.arange(len(pair_last))
+    three_at = np.delete(np.arange(len(words) + len(pair_last)), two_at)
 
     def interleaved(three: np.ndarray, two: np.ndarray | int) -> np.ndarray:
         both = np.empty(len(three_at) + len(two_at), three.dtype)
@@ -210,27 +275,51 @@ def _smoothed_ngrams(last, earlier, words, counts, unigrams: Unigrams) -> list[n
     return list(map(interleaved, trigrams, bigrams))
 
 
+def _bigrams(last, words, split_last, split_words, split_counts) -> list[np.ndarray]:
+    """Sorted, distinct (last, next, continuation count) columns, and each trigram's row in them."""
+    last, words = np.append(split_last, last), np.append(split_words, words)
+    order = row_order(last, words)
+    starts, bigram = runs(last[order], words[order])
+    # A bigram counts once for each different word before it.
+    firsts, counts = order[starts], np.diff(starts, append=len(order))
+    # The sort is stable, so a bigram with a count from all shards has that row first.
+    summed = np.flatnonzero(firsts < len(split_counts))
+    counts[summed] = split_counts[firsts[summed]]
+    rows = np.empty_like(order)
+    rows[order] = bigram
+    return [last[firsts], words[firsts], counts, rows[len(split_counts) :]]
+
+
 def _kneser_ney(
-    contexts: np.ndarray, counts: np.ndarray, lower: np.ndarray
+    contexts: np.ndarray, counts: np.ndarray, discounts: np.ndarray, lower: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each n-gram, the cost of its context's back-off to ``lower``, and its probability."""
-    discounts = _discounts(counts)[np.minimum(counts, 3) - 1]
+    discounts = _discount_of(counts, discounts)
     totals = np.bincount(contexts, counts)
     spare = np.bincount(contexts, discounts) / totals
     chances = (counts - discounts) / totals[contexts] + spare[contexts] * lower
     return quantised(spare)[contexts], chances
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
+def _spare(tallied: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """The share of each tally's total that the discounts free for the order below."""
+    total, ones, twos, *more = tallied.T
+    return (ones * discounts[0] + twos * discounts[1] + sum(more) * discounts[2]) / total
+
+
+def _discount_of(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return discounts.take(counts - 1, mode="clip")
+
+
+def _discounts(tally: np.ndarray) -> np.ndarray:
     """Chen and Goodman's discounts for counts of 1, 2 and more, kept within sensible bounds."""
-    times = np.arange(1, 4)
-    with_count = np.bincount(np.minimum(counts, 5), minlength=6) + 1
+    times, with_count = np.arange(1, 4), tally + 1
     scale = with_count[1] / (with_count[1] + 2 * with_count[2])
     estimates = times - (times + 1) * scale * with_count[times + 1] / with_count[times]
     return np.clip(estimates, 0.5, times)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's view of a path that Hadoop has spelled out."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":

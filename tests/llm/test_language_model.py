@@ -133,6 +133,40 @@ def test_a_sharded_model_is_opened_again_and_beats_the_unigram_on_new_text(spark
     assert all(row.score > row.base_score / 2 and 2.5 < row.perplexity < 6 for row in rows)
 
 
+def skewed(seed):
+    """Made-up text with a few very frequent words, of which "kalo" has only one successor."""
+    words = [f"w{rank % 300}" for rank in np.random.default_rng(seed).zipf(1.3, 50)]
+    return " ".join("kalo kaka" if word == "w2" else word for word in words)
+
+
+def test_scores_are_the_same_with_one_shard_and_with_many(spark, tmp_path):
+    texts = [*map(skewed, range(100)), "kalo w1 kalo w3 kalo w4 new kalo new w1 w5", None]
+    three = Counter(trigram for text in texts[:80] for trigram in trigrams_of(text))
+    one = Counter(trigram[2:] for trigram in three.elements())
+    unigram = lambda word: (one[word] + 1) / (one.total() + len(one) + 1)
+    two = Counter(trigram[1:] for trigram in three)
+    bigram = smoothed(two, unigram)
+    plain = {1: unigram, 2: bigram, 3: smoothed(three, bigram)}
+    rounded = lambda chance: round(math.log10(chance) * COSTS_PER_DECADE) / COSTS_PER_DECADE
+
+    def expected(ngram):
+        chance, lower = plain[len(ngram)](ngram), ngram[1:]
+        if ngram in three or ngram in two or not lower:
+            return rounded(chance)
+        return rounded(chance / plain[len(lower)](lower)) + expected(lower)
+
+    docs, trains, scores = documents(texts), F.col("doc_id") < 80, []
+    for size in (10**6, 1000, 20):
+        rows = language_model.train_and_score(docs, f"{tmp_path}/{size}", trains, shard_tokens=size)
+        scores.append({row.doc_id: row.score for row in rows.collect()})
+    reopened = language_model.LanguageModel.open(spark, f"{tmp_path}/20")
+    scores.append({row.doc_id: row.score for row in language_model.score(docs, reopened).collect()})
+
+    assert scores[1:] == [scores[0]] * 3
+    assert scores[0] == {at: sum(map(expected, trigrams_of(text))) for at, text in enumerate(texts)}
+    assert not list(tmp_path.glob("*/*counts*"))
+
+
 def test_scoring_takes_odd_rows(tmp_path):
     docs = odd_documents("score", "trains", "block")
     scores = language_model.train_and_score(docs, str(tmp_path), F.col("doc_id") > 3)
