@@ -67,8 +67,9 @@ def finish_replacing(spark: SparkSession, folder: str, tables: Collection[str])
     """Complete a replacement of any of these tables that was stopped while it moved files."""
     for name in SharedPath(spark, folder).names():
         draft = SharedPath(spark, f"{folder}/{name}")
-        schemas = name.startswith(_DRAFT) and (draft / _READY).read_json()
-        if schemas and not set(tables).isdisjoint(schemas):
+        # A draft of other tables may belong to a running load, whose note can vanish mid-read.
+        concerned = name.startswith(_DRAFT) and any((draft / table).exists() for table in tables)
+        if concerned and (schemas := (draft / _READY).read_json()):
             _move_tables_in(spark, draft, folder, schemas)
 
 

@@ -126,3 +126,16 @@ def test_a_table_that_cannot_be_written_leaves_all_of_gold_as_it_was(spark, publ
     with pytest.raises(Exception, match="on purpose"):
         promotion.gold_publish(gold.with_tables(dim_store=broken), warehouse, TODAY)
     assert data_files(Path(warehouse.gold)) == files
+
+
+def test_a_table_is_replaced_while_the_load_of_another_finishes(spark, tmp_path, monkeypatch):
+    with stopped_at(SharedPath, "move_to"):
+        tables.table_replace(spark.range(1), f"{tmp_path}/stores")
+    (note,), read_text = tmp_path.glob("_draft*/_ready.json"), SharedPath.read_text
+
+    def read_just_too_late(path):
+        note.unlink()
+        return read_text(path)
+
+    monkeypatch.setattr(SharedPath, "read_text", read_just_too_late)
+    assert_rows(tables.table_replace(spark.range(2), f"{tmp_path}/days"), "id", [(0,), (1,)])
