@@ -120,7 +120,7 @@ def load_star(spark: SparkSession, csv: str, output: str, infer: bool = False) -
 @_command
 def export_star(spark: SparkSession, star: str, csv: str) -> None:
     """Write the six tables of a star as CSV extracts."""
-    export_tables(read_star(spark, star), csv)
+    export_tables(read_star(spark, star), csv, compressed=False)
 
 
 @_command

@@ -20,6 +20,15 @@ from storelens.concurrency import run_together
 from storelens.sources.scratch import checkpointed
 
 ROWS_PER_FILE = 2_000_000
+# A gzip file is read by one task, so only many small parts keep a load parallel.
+ROWS_PER_GZIP_FILE = 250_000
+
+_PLAIN = {"maxRecordsPerFile": ROWS_PER_FILE}
+_GZIP = {
+    "maxRecordsPerFile": ROWS_PER_GZIP_FILE,
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+}
 
 _QUOTED = r'"(?:[^"]++|"")*+'
 _LEAVES_QUOTE_OPEN = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
@@ -65,9 +74,10 @@ def csv_scan(spark: SparkSession, path: str, schema: str | StructType | None = N
     return _parsed(rows, fields or _inferred(rows, names))
 
 
-def csv_sink(rows: DataFrame, path: str) -> None:
+def csv_sink(rows: DataFrame, path: str, *, compressed: bool = False) -> None:
     """Replace a folder of headed CSV parts. Every value reads back as it was, but '' as null."""
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).options(
+    rows.write.options(
+        **(_GZIP if compressed else _PLAIN),
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     ).csv(
@@ -85,9 +95,17 @@ def extract_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.csv"
 
 
-def export_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each table as a CSV extract under its own name."""
-    run_together(lambda name: csv_sink(tables[name], extract_path(folder, name)), tables)
+def export_tables(tables: Mapping[str, DataFrame], folder: str, *, compressed: bool = True) -> None:
+    """Write each table as a CSV extract under its own name.
+
+    Plain text takes several times the room of the stored table, so the parts are gzipped unless
+    ``compressed`` is false. ``csv_scan`` reads both kinds alike.
+    """
+
+    def export(name: str) -> None:
+        csv_sink(tables[name], extract_path(folder, name), compressed=compressed)
+
+    run_together(export, tables)
 
 
 def _is_blank() -> Column:

@@ -70,6 +70,11 @@ def test_a_job_stores_its_output(root, statuses, name):
     assert data_files(root / name)
 
 
+def test_the_exported_star_is_plain_text(root):
+    parts = list(root.glob("star/dim_store.csv/part-*"))
+    assert parts and all(part.read_bytes().startswith(b"store_id,") for part in parts)
+
+
 def test_from_extracts_to_gold(spark, root):
     question = "SELECT count(*) AS lines, count(DISTINCT transaction_id) FROM fact_transactions"
     assert run(f"sql --star {root}/gold --save-csv {root}/answer --text", question) == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from datetime import datetime
 from itertools import product
@@ -26,7 +27,7 @@ from storelens.sources.catalog import (
     register_layer,
     run_sql,
 )
-from storelens.sources.csv import csv_scan, csv_sink
+from storelens.sources.csv import csv_scan, csv_sink, export_tables
 from storelens.sources.revisable import RevisableTable
 from storelens.sources.text import numbered_lines
 from tests.support import (
@@ -65,6 +66,39 @@ def test_exported_sales_read_back_exactly_with_two_decimals(spark, awkward, tmp_
     assert text.startswith(TILL_HEADER) and ",9,1,10.00,10.00,SALE\n" in text
 
 
+def test_an_extract_is_the_same_headed_csv_in_under_half_the_room(spark, tmp_path):
+    lines = spark.range(20_000, numPartitions=1).selectExpr(
+        "id AS transaction_id",
+        "20240101 + id div 1000 AS date_id",
+        "pmod(hash(id), 150) AS store_id",
+        "100000 + pmod(hash(id, 1), 2000) AS product_id",
+        "CAST(pmod(hash(id, 2), 9999) / 100 AS decimal(8,2)) AS unit_price",
+        "id % 7 = 0 AS is_promotion",
+    )
+    csv_sink(lines, f"{tmp_path}/plain")
+    export_tables({"sales": lines}, str(tmp_path))
+    (plain,), (part,) = tmp_path.glob("plain/part-*"), tmp_path.glob("sales.csv/part-*")
+    assert part.stat().st_size < plain.stat().st_size / 2
+    assert gzip.decompress(part.read_bytes()) == plain.read_bytes()
+
+
+def test_awkward_text_survives_a_compressed_extract(spark, tmp_path):
+    texts = ["a\nb", "a\r\nb", "\r", " x ", 'a "b", c', '"', "x\\", "\na,b\n", "竹😀", None]
+    rows = table("a string, b string", rows=[("a", "b"), *((t, t) for t in texts)] * 2)
+    export_tables({"texts": rows}, str(tmp_path))
+    assert {part.suffix for part in tmp_path.glob("texts.csv/part-*")} == {".gz"}
+    assert bag(csv_scan(spark, f"{tmp_path}/texts.csv", rows.schema)) == bag(rows)
+
+
+def test_an_extract_written_by_one_task_is_read_by_several(spark, tmp_path):
+    export_tables({"ids": spark.range(600_000, numPartitions=1)}, str(tmp_path))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    read = csv_scan(session, f"{tmp_path}/ids.csv", "id bigint")
+    shares = dict(read.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(shares) == 600_000 and max(shares) < 300_000
+
+
 @pytest.fixture
 def small_splits(spark):
     """A session to which a few hundred bytes are a large file."""
