named_table_load: check and count rows while loading them

Symptom: Each load read its extract once for headers and quotes and again for the values, then reopened the stored table to count it.
Evidence: At 10 times sf0.1 the job read 81,642,983 rows in 14 scans and 33 stages; 17.9 million were first passes over extracts that hold no text, and 10.4 million were the recounts.
Fix: Rows are counted during the write. An extract declared as only integers, decimals and booleans has its headers read from each file's first bytes and its lines checked during that write too, before the old table is touched. Other or irregular extracts keep both passes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1654 -> 1443 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 4.34 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8599 -> 7254 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 39.41 -> 26.13 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1653 -> 1454 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 4.59 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,13 +7,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.concurrency import run_together
 from storelens.operators.conform import stamp_load
 from storelens.schema import EXTRACT_SCHEMAS
 from storelens.sources.catalog import Warehouse, create_layer, register_tables
-from storelens.sources.csv import csv_scan, extract_path
+from storelens.sources.csv import IrregularExtract, LateCheck, csv_scan, extract_path
 from storelens.sources.files import SharedPath
 from storelens.sources.tables import small_table, table_replace
 
@@ -51,16 +52,26 @@ def manifest_load(
     if len({extract.table for extract in manifest}) < len(manifest):
         raise ValueError("a manifest may list each table only once")
 
+    def store(extract: Extract, check: LateCheck | None = None) -> int:
+        rows = csv_scan(spark, extract.path, extract.schema, check)
+        if loaded_at and extract.table == "fact_transactions":
+            rows = stamp_load(rows, loaded_at)
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        table_replace(counted, f"{target}/{extract.table}", check)
+        return written.get["rows"]
+
     def load(extract: Extract) -> tuple[str, str, int]:
         if not SharedPath(spark, extract.path).exists():
             log.warning("%s not found; %s is left as it is", extract.path, extract.table)
             return extract.table, "MISSING", 0
-        rows = csv_scan(spark, extract.path, extract.schema)
-        if loaded_at and extract.table == "fact_transactions":
-            rows = stamp_load(rows, loaded_at)
-        stored = table_replace(rows, f"{target}/{extract.table}")
+        try:
+            rows_loaded = store(extract, LateCheck())
+        except IrregularExtract as reason:
+            log.info("%s is read again: %s", extract.path, reason)
+            rows_loaded = store(extract)
         register_tables(spark, target, [extract.table])
-        return extract.table, "LOADED", stored.count()
+        return extract.table, "LOADED", rows_loaded
 
     loads = list(run_together(load, manifest).values())
     total = ("TOTAL", "TOTAL", sum(rows for _, _, rows in loads))

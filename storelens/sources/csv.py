@@ -11,12 +11,15 @@ from __future__ import annotations
 import csv
 import re
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from storelens.concurrency import run_together
+from storelens.sources.files import SharedPath
 from storelens.sources.scratch import checkpointed
 
 ROWS_PER_FILE = 2_000_000
@@ -46,13 +49,46 @@ _SPELLINGS = {
 }
 # The type that also holds all values of a narrower one.
 _HOLDS = {"bigint": "int", "double": "int", "timestamp": "date"}
+# No value of these types can hold a line break. Doubles and dates can, as they are trimmed.
+_ONE_LINE_TYPES = {"byte", "short", "integer", "long", "decimal", "boolean"}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+class IrregularExtract(Exception):
+    """The rows that were read under a ``LateCheck`` must be discarded and read without one."""
+
+
+class LateCheck:
+    """Lets ``csv_scan`` check an extract's lines in the same pass that reads their values.
+
+    Call it once all the rows have been written, and before anything relies on them.
+    """
+
+    def __init__(self) -> None:
+        self._seen: Observation | None = None
+
+    def watch(self, lines: DataFrame, irregular: Column) -> DataFrame:
+        """The same lines, over which the aggregate ``irregular`` is taken as they pass."""
+        self._seen = Observation()
+        return lines.observe(self._seen, irregular.alias("irregular"))
+
+    def __call__(self) -> None:
+        if self._seen and self._seen.get["irregular"]:
+            raise IrregularExtract("a line leaves a quote open or repeats the header")
+
+
+def csv_scan(
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType | None = None,
+    check: LateCheck | None = None,
+) -> DataFrame:
     """Read a headed CSV file or folder; without a schema, types are inferred in an extra pass.
 
     A first pass checks every file's header against the schema. A value that does not fit its type
     fails the read. So does a stray quote in an unquoted value, if other values span lines.
+
+    Where the schema has only integers, decimals and booleans, every sound record is one line, and
+    a caller that can discard the rows may pass a ``check`` to save that first pass.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -62,9 +98,18 @@ def csv_scan(spark: SparkSession, path: str, schema: str | StructType | None = N
     )
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = fields.names if fields else _first_header(lines)
-    is_header = F.col("text").rlike(rf"(?i)^{','.join(map(_maybe_quoted, names))}\r?\z")
-    spans_lines, repeats_header = _inspect(lines, is_header, names)
+    header = rf"(?i)^{','.join(map(_maybe_quoted, names))}\r?"
+    long_enough = F.octet_length("text") >= len(",".join(names))  # spares shorter lines the match
+    is_header = long_enough & F.col("text").rlike(rf"{header}\z")
+
+    if check and fields and all(field.dataType.typeName() in _ONE_LINE_TYPES for field in fields):
+        files = lines.inputFiles()
+        if _all_start_with(spark, files, header):
+            irregular = (F.count_if(is_header) != len(files)) | F.bool_or(_leaves_quote_open())
+            watched = check.watch(lines.select("text"), irregular)
+            return _parsed(watched.where(~is_header & ~_is_blank()), fields)
 
+    spans_lines, repeats_header = _inspect(lines, is_header, names)
     records = _rejoined(lines) if spans_lines else lines
     rows = records.where(~is_header & ~_is_blank())
     if repeats_header:
@@ -113,6 +158,10 @@ def _is_blank() -> Column:
     return (F.col("text") < "!") & (F.btrim("text", F.lit(" \t\r")) == "")
 
 
+def _leaves_quote_open() -> Column:
+    return F.col("text").contains('"') & F.col("text").rlike(_LEAVES_QUOTE_OPEN)
+
+
 def _maybe_quoted(name: str) -> str:
     return '"?' + re.escape(name.replace('"', '""')) + '"?'
 
@@ -124,16 +173,30 @@ def _first_header(lines: DataFrame) -> list[str]:
     return next(csv.reader([first.text]))
 
 
+def _all_start_with(spark: SparkSession, files: Sequence[str], header: str) -> bool:
+    """Whether each file's very first line matches the pattern, judged by its first bytes alone."""
+    length = len(header.encode())  # the pattern is longer than any line that it matches
+
+    def is_headed(file: str) -> bool:
+        try:
+            start = SharedPath(spark, unquote(file)).read_start(length)
+        except Py4JJavaError:  # the full pass reports or skips this file, as Spark is set to
+            return False
+        line, ended, _ = start.decode("utf-8-sig", "replace").partition("\n")
+        return bool(ended and re.fullmatch(header, line, re.ASCII))
+
+    return all(run_together(is_headed, files).values())
+
+
 def _inspect(lines: DataFrame, is_header: Column, names: Sequence[str]) -> tuple[bool, bool]:
     """Check the headers. Say whether a value spans lines, and whether a row reads like a header."""
-    text = F.col("text")
     files = (
         lines.where(~_is_blank())
         .groupBy("file", "block")
         .agg(
             F.min_by(is_header, "serial").alias("headed"),
             F.count_if(is_header).alias("headers"),
-            F.bool_or(text.contains('"') & text.rlike(_LEAVES_QUOTE_OPEN)).alias("spans"),
+            F.bool_or(_leaves_quote_open()).alias("spans"),
         )
         .groupBy("file")
         .agg(

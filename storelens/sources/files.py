@@ -62,6 +62,17 @@ class SharedPath:
         finally:
             stream.close()
 
+    def read_start(self, length: int) -> bytes:
+        """Up to so many bytes from the start of a file, unpacked if it is compressed."""
+        codecs = self._spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec = codecs(self._file_system.getConf()).getCodec(self._path)
+        stream = self._file_system.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
     def read_json(self) -> dict | None:
         """The content of a note; None if it is absent or its writer was stopped halfway."""
         try:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 import pyarrow as pa
@@ -36,23 +36,28 @@ def table_create(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def table_replace(rows: DataFrame, path: str) -> DataFrame:
+def table_replace(rows: DataFrame, path: str, check: Callable[[], None] | None = None) -> DataFrame:
     """Replace a table's columns and rows as ``replace_tables`` does, and return it as stored."""
     folder, _, name = SharedPath(rows.sparkSession, path).uri().rpartition("/")
-    return replace_tables({name: rows}, folder)[name]
+    return replace_tables({name: rows}, folder, check)[name]
 
 
-def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def replace_tables(
+    tables: Mapping[str, DataFrame], folder: str, check: Callable[[], None] | None = None
+) -> dict[str, DataFrame]:
     """Replace several tables of one folder, and return them as stored.
 
     No old table is touched until all new ones are whole, so the rows may derive from the old
     tables, and a failed write changes nothing. The finished files are then moved in, not copied.
+    ``check`` is called just before that, and can still call the replacement off by raising.
     """
     spark = next(iter(tables.values())).sparkSession
     finish_replacing(spark, folder, tables)
     draft = OwnFolder(spark, folder, _DRAFT)
     try:
         run_together(lambda name: table_create(tables[name], f"{draft}/{name}"), tables)
+        if check:
+            check()
     except Exception:
         draft.remove()
         raise

@@ -34,6 +34,7 @@ from tests.support import (
     TILL_HEADER,
     assert_rows,
     bag,
+    counting_rows,
     duck,
     mini_star,
     stopped_at,
@@ -190,6 +191,70 @@ def test_a_wrong_header_or_value_stops_the_load_and_keeps_the_table(spark, tmp_p
     assert os.listdir(tmp_path / "bronze") == ["stores"]
 
 
+@pytest.mark.parametrize(("kind", "passes"), [("decimal(8,2)", 1), ("string", 2)])
+def test_a_load_reads_numbers_once_text_twice_and_never_its_table(spark, tmp_path, kind, passes):
+    rows = spark.range(1000, numPartitions=3).selectExpr("id", f"CAST(id AS {kind}) AS price")
+    export_tables({"a+b 100%": rows}, str(tmp_path))
+    manifest = [Extract(f"{tmp_path}/a+b 100%.csv", "sales", f"id bigint, price {kind}")]
+    with counting_rows(spark, tmp_path) as counts:
+        report = manifest_load(spark, manifest, f"{tmp_path}/bronze")
+    assert counts == {"read": passes * 1003, "written": 1000}
+    assert_rows(report, "rows_loaded", [(1000,)] * 2)
+    assert bag(spark.read.parquet(f"{tmp_path}/bronze/sales")) == bag(rows)
+
+
+@pytest.mark.parametrize(
+    ("files", "expected"),
+    [
+        ([], []),
+        (["1,2\n"], []),
+        (["", "1,2", "\n \n1,2\n3,4\n"], [(3, 4)]),
+        (['\ufeff"1",2\r\n,\r\n \r\n"3",\n\n,4'], [(None, None), (3, None), (None, 4)]),
+        (["1,2\n" + "3,4\n" * 200] * 2, [(3, 4)] * 400),
+        (["1,2\n3,4\n1,2\n", "1,2\n"], [(3, 4), (1, 2)]),
+    ],
+)
+def test_odd_extracts_of_numbers_load_whole(small_splits, tmp_path, files, expected):
+    (tmp_path / "weeks").mkdir()
+    for number, text in enumerate(files):
+        (tmp_path / f"weeks/{number}.csv").write_bytes(text.encode())
+    manifest = [Extract(f"{tmp_path}/weeks", "weeks", "`1` int, `2` int")]
+    report = manifest_load(small_splits, manifest, f"{tmp_path}/bronze")
+    assert_rows(report, "rows_loaded", [(len(expected),)] * 2)
+    assert_rows(small_splits.read.parquet(f"{tmp_path}/bronze/weeks"), "", expected)
+
+
+def test_a_gzip_part_without_bytes_is_passed_over(spark, tmp_path):
+    export_tables({"ids": spark.range(5)}, str(tmp_path))
+    (tmp_path / "ids.csv/empty.csv.gz").touch()
+    manifest = [Extract(f"{tmp_path}/ids.csv", "ids", "id bigint")]
+    assert_rows(manifest_load(spark, manifest, f"{tmp_path}/bronze"), "rows_loaded", [(5,)] * 2)
+
+
+# The corrupted extracts are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "error"),
+    [
+        ("size,id\n2,3\n", "does not start with the header"),
+        ("2,3\nid,size\n", "does not start with the header"),
+        ("id,size\n2,3\nid,size\n", "MALFORMED_RECORD"),
+        ("id,size\n2,many\n", "MALFORMED_RECORD"),
+        ("id,size\n2,3\r4,5\n", "MALFORMED_RECORD"),
+        ('id,size\n2,"3\n4"\n', "MALFORMED_RECORD"),
+        ('id,size\n2,"3\n', "unbalanced quotes"),
+    ],
+)
+def test_a_broken_extract_of_numbers_keeps_the_table(spark, tmp_path, text, error):
+    table("id int", rows=[(1,)]).write.parquet(f"{tmp_path}/bronze/stores")
+    export_tables({"stores": table("id int, size int", rows=[(8, 9)])}, str(tmp_path))
+    (tmp_path / "stores.csv/late.csv").write_bytes(text.encode())
+    manifest = [Extract(f"{tmp_path}/stores.csv", "stores", "id int, size int")]
+    with pytest.raises(Exception, match=error):
+        manifest_load(spark, manifest, f"{tmp_path}/bronze")
+    assert_rows(spark.read.parquet(f"{tmp_path}/bronze/stores"), "id", [(1,)])
+    assert os.listdir(tmp_path / "bronze") == ["stores"]
+
+
 def test_the_star_arrives_whole_through_inferred_types(spark, awkward):
     source, columns = duck(awkward), layers.star_csv_load(spark, awkward).collect()
     assert len(columns) == sum(len(source.table(name).columns) for name in STAR_SCHEMAS)
