@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -47,6 +47,8 @@ _SPELLINGS = {
     "date": r"\d{4}-\d\d-\d\d",
     "timestamp": r"\d{4}-\d\d-\d\d[T ]\d\d:\S+",
 }
+# For these a right spelling is not enough, as in 2025-02-30.
+_NEED_CAST = {"bigint", "date", "timestamp"}
 # The type that also holds all values of a narrower one.
 _HOLDS = {"bigint": "int", "double": "int", "timestamp": "date"}
 # No value of these types can hold a line break. Doubles and dates can, as they are trimmed.
@@ -82,7 +84,7 @@ def csv_scan(
     schema: str | StructType | None = None,
     check: LateCheck | None = None,
 ) -> DataFrame:
-    """Read a headed CSV file or folder; without a schema, types are inferred in an extra pass.
+    """Read a headed CSV file or folder; without a schema, types are inferred from all values.
 
     A first pass checks every file's header against the schema. A value that does not fit its type
     fails the read. So does a stray quote in an unquoted value, if other values span lines.
@@ -98,25 +100,18 @@ def csv_scan(
     )
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = fields.names if fields else _first_header(lines)
-    header = rf"(?i)^{','.join(map(_maybe_quoted, names))}\r?"
     long_enough = F.octet_length("text") >= len(",".join(names))  # spares shorter lines the match
-    is_header = long_enough & F.col("text").rlike(rf"{header}\z")
+    is_header = long_enough & F.col("text").rlike(rf"{_header_pattern(names)}\z")
+    if not fields:
+        return _inferred(lines, is_header, names)
 
-    if check and fields and all(field.dataType.typeName() in _ONE_LINE_TYPES for field in fields):
+    if check and all(field.dataType.typeName() in _ONE_LINE_TYPES for field in fields):
         files = lines.inputFiles()
-        if _all_start_with(spark, files, header):
+        if _all_start_with(spark, files, _header_pattern(names)):
             irregular = (F.count_if(is_header) != len(files)) | F.bool_or(_leaves_quote_open())
             watched = check.watch(lines.select("text"), irregular)
             return _parsed(watched.where(~is_header & ~_is_blank()), fields)
-
-    spans_lines, repeats_header = _inspect(lines, is_header, names)
-    records = _rejoined(lines) if spans_lines else lines
-    rows = records.where(~is_header & ~_is_blank())
-    if repeats_header:
-        place = F.row_number().over(Window.partitionBy("file").orderBy("block", "serial"))
-        alike = records.where(is_header).withColumn("place", place)
-        rows = rows.union(alike.where("place > 1").drop("place"))
-    return _parsed(rows, fields or _inferred(rows, names))
+    return _parsed(_rows(lines, is_header, *_inspect(lines, is_header, names)), fields)
 
 
 def csv_sink(rows: DataFrame, path: str, *, compressed: bool = False) -> None:
@@ -166,6 +161,10 @@ def _maybe_quoted(name: str) -> str:
     return '"?' + re.escape(name.replace('"', '""')) + '"?'
 
 
+def _header_pattern(names: Sequence[str]) -> str:
+    return rf"(?i)^{','.join(map(_maybe_quoted, names))}\r?"
+
+
 def _first_header(lines: DataFrame) -> list[str]:
     first = lines.where((F.col("block") == 0) & ~_is_blank()).first()
     if first is None:
@@ -188,8 +187,27 @@ def _all_start_with(spark: SparkSession, files: Sequence[str], header: str) -> b
     return all(run_together(is_headed, files).values())
 
 
-def _inspect(lines: DataFrame, is_header: Column, names: Sequence[str]) -> tuple[bool, bool]:
-    """Check the headers. Say whether a value spans lines, and whether a row reads like a header."""
+def _inspect(
+    lines: DataFrame,
+    is_header: Column,
+    names: Sequence[str],
+    alongside: Callable[[DataFrame], None] | None = None,
+) -> tuple[bool, bool]:
+    """Check the headers. Say whether a value spans lines, and whether a row reads like a header.
+
+    ``alongside`` is a job that reads all the lines anyway. Where every file's very first line is
+    the header, the answers are taken during that job and need no pass of their own.
+    """
+    if alongside:
+        paths = lines.inputFiles()
+        if _all_start_with(lines.sparkSession, paths, _header_pattern(names)):
+            seen = Observation()
+            spans = F.bool_or(_leaves_quote_open()).alias("spans")
+            headers = F.count_if(is_header).alias("headers")
+            alongside(lines.select("text").observe(seen, spans, headers))
+            return bool(seen.get["spans"]), seen.get["headers"] != len(paths)
+        alongside(lines)
+
     files = (
         lines.where(~_is_blank())
         .groupBy("file", "block")
@@ -213,6 +231,19 @@ def _inspect(lines: DataFrame, is_header: Column, names: Sequence[str]) -> tuple
     return bool(spans), (headers or 0) > 1
 
 
+def _rows(
+    lines: DataFrame, is_header: Column, spans_lines: bool, repeats_header: bool
+) -> DataFrame:
+    """The records, without blank lines and each file's header."""
+    records = _rejoined(lines) if spans_lines else lines
+    rows = records.where(~is_header & ~_is_blank())
+    if repeats_header:
+        place = F.row_number().over(Window.partitionBy("file").orderBy("block", "serial"))
+        alike = records.where(is_header).withColumn("place", place)
+        rows = rows.union(alike.where("place > 1").drop("place"))
+    return rows.select("text")
+
+
 def _rejoined(lines: DataFrame) -> DataFrame:
     """Join the lines of each record that spans several, even across the blocks of a file.
 
@@ -251,28 +282,65 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     return untouched.union(counted.where(~in_span).select(lines.columns)).union(joined)
 
 
-def _parsed(records: DataFrame, fields: StructType) -> DataFrame:
-    text = F.col("text")
+def _values(text: Column, fields: StructType, mode: str) -> Column:
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    values = F.from_csv(record, fields.toNullable().toDDL(), {"escape": '"', "mode": "FAILFAST"})
-    return records.select(values.alias("values")).select("values.*")
+    options = {"escape": '"', "mode": mode}
+    return F.from_csv(record, fields.toNullable().toDDL(), options).alias("values")
 
 
-def _inferred(records: DataFrame, names: Sequence[str]) -> StructType:
-    """For each column the narrowest type that all its values have, and text if there is none."""
-    as_text = [StructField(f"c{at}", StringType()) for at in range(len(names))]
-    values = _parsed(records, StructType(as_text)).select(F.posexplode(F.array("*")))
-    value = F.col("col")
-    fitting = (
-        F.when(value.rlike(rf"^{spelling}\z") & value.try_cast(kind).isNotNull(), kind)
-        for kind, spelling in _SPELLINGS.items()
-    )
-    typed = values.dropna().select("pos", F.coalesce(*fitting, F.lit("string")))
-    found = typed.distinct().collect()
+def _parsed(records: DataFrame, fields: StructType) -> DataFrame:
+    return records.select(_values(F.col("text"), fields, "FAILFAST")).select("values.*")
+
+
+def _inferred(lines: DataFrame, is_header: Column, names: Sequence[str]) -> DataFrame:
+    """The rows, each column with the narrowest type that all its values have, or else as text.
+
+    A line that is a whole record is typed while it is inspected. Only other records, such as
+    those that span lines, take a further pass.
+    """
+    text, width, found = F.col("text"), len(names), []
+
+    def is_whole(line: Column) -> Column:
+        return line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\r?\z")
+
+    def type_whole_lines(inspected: DataFrame) -> None:
+        # Other lines stay as nulls, since Spark loses what it observed if no row is left.
+        marked = inspected.where(~_is_blank()).withColumn("doubt", ~is_whole(text))
+        whole = marked.withColumn("text", F.when(~F.col("doubt") & ~is_header, text))
+        found.extend(_kinds(whole, width, "PERMISSIVE"))
+
+    spans_lines, repeats_header = _inspect(lines, is_header, names, type_whole_lines)
+    rows = _rows(lines, is_header, spans_lines, repeats_header)
+    if spans_lines:
+        rows = checkpointed(rows)
+    if repeats_header or any(value.doubt for value in found):
+        others = rows.where(text.contains("\n") | is_header | ~is_whole(text))
+        hides_whole_line = text.contains("\n") & F.exists(F.split(text, "\n"), is_whole)
+        rest = _kinds(others.withColumn("doubt", hides_whole_line), width)
+        found.extend(rest)
+        if any(value.doubt for value in rest):  # a line inside a value was typed as a record
+            found = _kinds(rows.withColumn("doubt", F.lit(False)), width)
 
     def narrowest(column: int) -> DataType:
-        kinds = {kind for at, kind in found if at == column}
+        kinds = {value.kind for value in found if value.pos == column} - {"void"}
         kinds -= set(map(_HOLDS.get, kinds))
         return DataType.fromDDL(kinds.pop() if len(kinds) == 1 else "string")
 
-    return StructType([StructField(name, narrowest(at)) for at, name in enumerate(names)])
+    fields = [StructField(name, narrowest(at)) for at, name in enumerate(names)]
+    return _parsed(rows, StructType(fields))
+
+
+def _kinds(records: DataFrame, width: int, mode: str = "FAILFAST") -> list[Row]:
+    """Each distinct ``pos`` and ``kind`` of the values, with their record's flag ``doubt``."""
+    as_text = StructType([StructField(f"c{at}", StringType()) for at in range(width)])
+    split = records.select("doubt", _values(F.col("text"), as_text, mode))
+    values = split.select("doubt", F.posexplode(F.array("values.*")))
+    value = F.col("col")
+
+    def fits(kind: str) -> Column:
+        spelled = value.rlike(rf"^{_SPELLINGS[kind]}\z")
+        return spelled & value.try_cast(kind).isNotNull() if kind in _NEED_CAST else spelled
+
+    fitting = (F.when(fits(kind), kind) for kind in _SPELLINGS)
+    narrowest = F.coalesce(F.when(value.isNull(), "void"), *fitting, F.lit("string"))
+    return values.select("pos", narrowest.alias("kind"), "doubt").distinct().collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 from datetime import datetime
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ from tests.support import (
     counting_rows,
     duck,
     mini_star,
+    plan_of,
     stopped_at,
     table,
 )
@@ -155,6 +156,72 @@ def test_inferred_types_change_no_value(spark, tmp_path):
     assert kinds == ["int", "bigint", "double", "boolean", "date", "string", "string"]
 
 
+def test_inferring_types_takes_no_pass_of_its_own(spark, tmp_path):
+    rows = "".join(f'{number},"a, ""b"""\n' for number in range(999))
+    (tmp_path / "names.csv").write_text(f"id,name\n{rows}0.5,\n")
+    with counting_rows(spark, tmp_path) as counts:
+        read = csv_scan(spark, f"{tmp_path}/names.csv")
+    assert read.dtypes == [("id", "double"), ("name", "string")]
+    assert 1000 < counts["read"] < 1100
+
+
+def test_lines_that_were_rejoined_for_their_types_are_not_rejoined_again(spark, tmp_path):
+    (tmp_path / "names.csv").write_text('id,name\n1,"two\nlines"\n')
+    assert "Exchange" not in plan_of(csv_scan(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("size", [2, 3])
+def test_a_mixed_column_is_text_unless_one_type_holds_the_other(spark, tmp_path, size):
+    values = ["1", "3000000000", "1e999", "True", "2025-01-02", "2025-01-02 03:04", "2025-02-30"]
+    held = {
+        ("1", "3000000000"): "bigint",
+        ("1", "1e999"): "double",
+        ("2025-01-02", "2025-01-02 03:04"): "timestamp",
+    }
+    columns = list(combinations(values, size))
+    header = ",".join(f"mix{at}" for at in range(len(columns)))
+    for number, row in enumerate(zip(*columns)):
+        (tmp_path / f"{number}.csv").write_text(f"{header}\n{','.join(row)}\n")
+    kinds = [kind for _, kind in csv_scan(spark, str(tmp_path)).dtypes]
+    assert kinds == [held.get(column, "string") for column in columns]
+
+
+@pytest.mark.parametrize(
+    ("text", "kind", "ids"),
+    [
+        ("", "string", []),
+        (",\n \n,\n", "string", [None, None]),
+        ("1,a\r\n1,a\n,b\n", "int", [1, 1, None]),
+        ("1,a\n9999999999999999999,b\n", "string", ["1", "9999999999999999999"]),
+        ("1,a\nid,name\n", "string", ["1", "id"]),
+        ('1,a\n2.5,5" pot\n', "double", [1, 2.5]),
+        ('1,a\n2.5,"two\nlines"\n', "double", [1, 2.5]),
+        ('2.5,a\n1,"two\nlines"\n', "double", [2.5, 1]),
+        ('3000000000,a\n2,"b\n' + "no,row\n" * 50 + 'c"\n', "bigint", [3000000000, 2]),
+    ],
+)
+def test_types_come_from_every_record_and_nothing_else(small_splits, tmp_path, text, kind, ids):
+    (tmp_path / "names.csv").write_bytes(f"id,name\n{text}".encode())
+    read = csv_scan(small_splits, str(tmp_path))
+    assert read.dtypes == [("id", kind), ("name", "string")]
+    assert_rows(read, "id", zip(ids))
+
+
+def test_every_header_is_checked_while_types_are_inferred(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("id,name\n1,a\n")
+    (tmp_path / "late.csv").write_text('\n \nid,name\n2.5,"b\nc"\n')
+    assert_rows(csv_scan(spark, str(tmp_path)), "", [(1, "a"), (2.5, "b\nc")])
+    (tmp_path / "bare.csv").write_text("3,d\n")
+    with pytest.raises(ValueError, match="bare.csv does not start with the header"):
+        csv_scan(spark, str(tmp_path))
+
+
+def test_a_record_of_the_wrong_width_stops_the_inference(spark, tmp_path):
+    (tmp_path / "names.csv").write_text("id,name\n1,a\n2,b,surplus\n")  # made up for the test
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        csv_scan(spark, str(tmp_path))
+
+
 def test_a_manifest_replaces_tables_and_skips_missing_files(spark, tmp_path, caplog):
     for name in ("stores", "days"):
         table("old string", rows=[("kept",)]).write.parquet(f"{tmp_path}/bronze/{name}")
