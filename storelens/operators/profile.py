@@ -25,9 +25,11 @@ def profile_overview(lines: DataFrame) -> DataFrame:
     )
 
 
-def profile_values(lines: DataFrame) -> DataFrame:
-    """One row: the range and mean of prices, the range of quantities and the mean line value."""
+def line_summary(lines: DataFrame) -> DataFrame:
+    """One row with the measures behind both ``profile_values`` and ``profile_totals``."""
     return lines.agg(
+        F.count("*").alias("transactions"),
+        net_sales().alias("total_sales"),
         F.min("unit_price").alias("min_price"),
         F.max("unit_price").alias("max_price"),
         ratio(money_sum("unit_price"), F.count("unit_price")).alias("avg_price"),
@@ -37,13 +39,28 @@ def profile_values(lines: DataFrame) -> DataFrame:
     )
 
 
-def profile_totals(lines: DataFrame) -> DataFrame:
-    """One row: sales lines, total sales in pounds and in millions, and the mean line value."""
-    return lines.agg(
-        F.count("*").alias("transactions"),
-        net_sales().alias("total_sales"),
-        _mean_line_value().alias("avg_basket"),
-        F.round(ratio(net_sales(), F.lit(1_000_000)), 3).alias("total_sales_millions"),
+def profile_values(lines: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """One row: the range and mean of prices, the range of quantities and the mean line value.
+
+    A caller that has already computed the lines' ``line_summary`` passes it to save a scan.
+    """
+    summary = line_summary(lines) if summary is None else summary
+    return summary.select(
+        "min_price", "max_price", "avg_price", "min_qty", "max_qty", "avg_transaction_value"
+    )
+
+
+def profile_totals(lines: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """One row: sales lines, total sales in pounds and in millions, and the mean line value.
+
+    A caller that has already computed the lines' ``line_summary`` passes it to save a scan.
+    """
+    summary = line_summary(lines) if summary is None else summary
+    return summary.select(
+        "transactions",
+        "total_sales",
+        F.col("avg_transaction_value").alias("avg_basket"),
+        F.round(ratio("total_sales", F.lit(1_000_000)), 3).alias("total_sales_millions"),
     )
 
 

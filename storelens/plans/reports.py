@@ -12,7 +12,7 @@ from storelens.operators import anomalies, kpi, profile, quality, shrinkage
 from storelens.operators.joins import union_all
 from storelens.plans.loads import folder_manifest, manifest_load
 from storelens.schema import STAR_SCHEMAS, Star
-from storelens.sources.scratch import staged
+from storelens.sources.scratch import checkpointed, staged
 from storelens.sources.tables import read_star, replace_tables, table_replace
 
 # The order in which people read each report; a leading minus means highest first.
@@ -116,10 +116,11 @@ def store_review_run(spark: SparkSession, csv_folder: str, output: str) -> DataF
     if missing := [load.table_name for load in loads.where("status = 'MISSING'").collect()]:
         raise FileNotFoundError(f"{csv_folder} has no extract of {', '.join(missing)}")
     star = read_star(spark, f"{output}/star")
+    summary = checkpointed(profile.line_summary(star.fact_transactions))
     reports = {
         "profile_overview": profile.profile_overview(star.fact_transactions),
-        "profile_values": profile.profile_values(star.fact_transactions),
-        "profile_totals": profile.profile_totals(star.fact_transactions),
+        "profile_values": profile.profile_values(star.fact_transactions, summary),
+        "profile_totals": profile.profile_totals(star.fact_transactions, summary),
         "labour_period_review": kpi.labour_period_review(star),
         "static_zscore_alerts": anomalies.static_zscore_alerts(star),
     }

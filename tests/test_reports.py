@@ -11,7 +11,8 @@ from storelens.operators import availability, kpi, quality, shrinkage
 from storelens.plans import reports
 from storelens.plans.extracts import manager_extract_path, write_manager_extracts
 from storelens.queries import snapshot
-from tests.support import assert_rows, bag, mini_star, star_of
+from storelens.sources.csv import export_tables
+from tests.support import assert_rows, bag, counting_rows, mini_star, star_of
 
 
 @pytest.fixture(scope="module")
@@ -161,6 +162,33 @@ def test_reading_order(star):
     assert [row.net_sales for row in ordered.collect()] == [500, 200, 0, 300]
 
 
+def test_the_review_scans_the_sales_once_for_values_and_totals(spark, star, tmp_path):
+    lines = ("date_id store_id quantity unit_price", [(20240102, 1, 2, 1.5)] * 20_000)
+    export_tables(star_of(fact_transactions=lines, dim_store=star.dim_store), f"{tmp_path}/csv")
+    with counting_rows(spark, tmp_path) as counts:
+        reports.store_review_run(spark, f"{tmp_path}/csv", str(tmp_path))
+    # The other three scans are for the load, the overview and the labour review.
+    assert counts["read"] // 20_000 == 4
+
+
+@pytest.mark.parametrize(
+    ("lines", "values", "totals"),
+    [
+        ([], (None,) * 6, (0, None, None, None)),
+        (
+            [(300, 2.5), (300, 2.5), (-1, 1), (None, 10), (900, None), (None, None)],
+            (1, 10, 4, -1, 900, 499.67),
+            (6, 1499, 499.67, 0.001),
+        ),
+    ],
+)
+def test_the_review_profiles_null_repeated_and_no_sales(spark, tmp_path, lines, values, totals):
+    export_tables(star_of(fact_transactions=("quantity unit_price", lines)), f"{tmp_path}/csv")
+    reports.store_review_run(spark, f"{tmp_path}/csv", str(tmp_path))
+    assert_rows(spark.read.parquet(f"{tmp_path}/reports/profile_values"), "", [values])
+    assert_rows(spark.read.parquet(f"{tmp_path}/reports/profile_totals"), "", [totals])
+
+
 def test_a_manager_sees_only_their_current_stores(spark, tmp_path):
     def extracts(*emails):
         star = star_of(
